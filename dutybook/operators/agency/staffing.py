@@ -95,7 +95,7 @@ def _match(
     has been seen for its day and nobody on it is left.
     """
     lengths = locals_.groupBy("area").agg(F.count("*").alias("list_length"))
-    handed = waiting.select("visit_id", "visit_date", F.lit(None).alias("worker_id")).limit(0)
+    handed = waiting.selectExpr("visit_id", "visit_date", "bigint(NULL) AS worker_id").limit(0)
     while not waiting.isEmpty():
         lanes = scratch.stage(_lanes(waiting, lengths))
         taken = busy.unionByName(handed.select(*_WORKER_DAY))

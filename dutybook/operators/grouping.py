@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dutybook.operators.numbering import SLICE, sorted_slices
-from dutybook.operators.skew import hot_keys, join_skewed, task_count
+from dutybook.operators.skew import find_hot_keys, join_skewed, task_count
 
 # A group's members are dealt into tiles of about this many before they are paired.
 TILE_MEMBERS = 500
@@ -24,11 +24,11 @@ def join_in_order(
         in_order = F.sort_array(F.collect_list(F.struct(position, text)))
         return F.array_join(in_order[text], separator).alias(text)
 
-    hot = hot_keys(present, key)
-    ordinary = present.where(~F.col(key).isin(hot)).groupBy(key).agg(joined(order_by))
-    if not hot:
-        return ordinary
-    sliced = sorted_slices(present.where(F.col(key).isin(hot)), [key, order_by])
+    is_hot = find_hot_keys(present, key)
+    if is_hot is None:
+        return present.groupBy(key).agg(joined(order_by))
+    ordinary = present.where(~is_hot).groupBy(key).agg(joined(order_by))
+    sliced = sorted_slices(present.where(is_hot), [key, order_by])
     pieces = sliced.groupBy(key, SLICE).agg(joined(order_by))
     return ordinary.unionByName(pieces.groupBy(key).agg(joined(SLICE)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dutybook.operators.numbering import PLACE, SLICE, sorted_slices
-from dutybook.operators.skew import hot_keys
+from dutybook.operators.skew import find_hot_keys
 
 
 @dataclass(frozen=True)
@@ -61,12 +61,11 @@ def following(value: Column) -> Measure:
 def running(
     rows: DataFrame, key: str, order_by: Sequence[Column | str], **measures: Measure
 ) -> DataFrame:
-    """Append ``measures``, each taken over the rows of one ``key`` in the order ``order_by``."""
-    hot = hot_keys(rows, key)
-    if not hot:
+    """Append ``measures``, each over the rows of one non-null ``key`` in the order ``order_by``."""
+    is_hot = find_hot_keys(rows, key)
+    if is_hot is None:
         return _inside(rows, Window.partitionBy(key).orderBy(*order_by), measures)
 
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     sliced = sorted_slices(rows.where(is_hot), [key, *order_by])
     unsliced = rows.where(~is_hot).withColumn(SLICE, F.lit(0))
     window = Window.partitionBy(key, SLICE).orderBy(*order_by)

@@ -23,17 +23,19 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null values of ``key`` that hold too many rows for one task, judged by a sample.
+def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
+    """A test for the values of ``key`` that hold too many rows for one task; None if none does.
 
-    The answer only steers how work is divided, never what is computed. It has at most one value
-    per task, because any further key holds less than a task's fair share anyway.
+    The sizes are estimated from a sample, since they only steer how work is divided and never what
+    is computed. At most one key per task is hot, as any further one holds under a task's share.
     """
     limit = hot_key_rows(rows)
     fraction = min(1.0, _SIGHTINGS / limit)
-    seen = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    key_hash = F.xxhash64(key)
+    seen = rows.select(key).sample(fraction, seed=0).groupBy(key_hash).count()
     heaviest = seen.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in heaviest.take(task_count(rows))]
+    hot = [hashed for hashed, _ in heaviest.take(task_count(rows))]
+    return key_hash.isin(hot) if hot else None
 
 
 def join_skewed(

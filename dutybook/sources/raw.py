@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dutybook.sources import files
+
 VISIT_VALUES = (
     "worker_id bigint, home_id bigint, visit_date date, done boolean, feedback string, "
     "paid decimal(12,2)"
@@ -64,7 +66,11 @@ class RawTables:
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(RAW_SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(RAW_SCHEMAS[table]).parquet(self.path_of(table))
+
+    def path_of(self, table: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{table}.parquet"
 
     def members(self, kind: str) -> DataFrame:
         """The roster's employees, workers or owners, with their id as ``<kind>_id``."""
@@ -75,6 +81,8 @@ class RawTables:
 
         With ``batch_bytes=None`` each batch takes all files that are waiting.
         """
+        if not files.exists(self.spark, self.path_of(table)):
+            raise FileNotFoundError(self.path_of(table))
         reader = self.spark.readStream.schema(STREAM_SCHEMAS[table])
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)

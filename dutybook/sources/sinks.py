@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from dutybook.sources import files
 from dutybook.sources.scratch import new_folder
 
+_PART = "part="
+
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to ``path``, all or nothing and at most once, and return the stored table."""
@@ -85,11 +87,22 @@ class OutputFolder:
 
     def read_appended(self, name: str, schema: StructType | str) -> DataFrame:
         """All rows of a table that grows by ``appended`` parts."""
-        parts = files.list_names(self.spark, self.path_of(name))
-        paths = [self.path_of(f"{name}/{part}") for part in parts if part.startswith("part=")]
+        return self._read(name, self._parts(name), schema)
+
+    def read_latest(self, name: str, schema: StructType | str, before: int) -> DataFrame:
+        """The rows of a table's highest-numbered part under ``before``; none if there is none."""
+        earlier = sorted(part for part in map(int, self._parts(name)) if part < before)
+        return self._read(name, earlier[-1:], schema)
+
+    def _parts(self, name: str) -> list[str]:
+        entries = files.list_names(self.spark, self.path_of(name))
+        return [entry.removeprefix(_PART) for entry in entries if entry.startswith(_PART)]
+
+    def _read(self, name: str, parts: Sequence[int | str], schema: StructType | str) -> DataFrame:
+        paths = [self.path_of(appended(name, part)) for part in parts]
         return read_parts(self.spark, paths, schema)
 
 
 def appended(table: str, part: int | str) -> str:
     """The name under which to write one part of a growing table; each part is added only once."""
-    return f"{table}/part={part}"
+    return f"{table}/{_PART}{part}"

@@ -1,19 +1,21 @@
 """Streams of the time clock."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutybook.functions.wallclock import HOUR_US, floor_to, from_micros, moment, to_micros
+from dutybook.functions.wallclock import EPOCH, HOUR_US, MICROSECOND, from_micros, to_micros
+from dutybook.operators.timeclock.punches import PUNCH_IDS, unclosed_punches
 from dutybook.operators.timeclock.timesheets import weekly_hours
 from dutybook.sources.keyed import KeyedTable
 from dutybook.sources.raw import RawTables
+from dutybook.sources.scratch import Scratch
 from dutybook.sources.sinks import OutputFolder, appended
 from dutybook.streaming.job import StreamJob
 
-# How far behind the newest punch of its stream a punch may arrive.
-PUNCH_DELAY = timedelta(minutes=1)
+# The clock of a stream that has brought nothing yet.
+_NEVER_US = (datetime.min - EPOCH) // MICROSECOND
 
 
 class WeeklyHours(StreamJob):
@@ -48,52 +50,49 @@ class WeeklyHours(StreamJob):
 class OverdueShifts(StreamJob):
     """Appends to ``alerts`` each in-punch that no out-punch follows within ``max_hours``.
 
-    Takes a stream of in-punches and one of out-punches, both in time order. An in-punch waits in
-    the join's state until both streams have moved past its deadline, and old punches are then
-    forgotten. A punch without an employee is a tick: it only shows that a quiet stream's clock has
-    moved on. With ``until``, only deadlines before that time are judged.
+    Takes a stream of in-punches and one of out-punches, both in time order. An in-punch is judged
+    once its own stream has moved past it and the other past its deadline. A punch without an
+    employee is a tick: it only shows that a quiet stream's clock has moved on. With ``until``, only
+    deadlines before that time are judged.
+
+    Punches that meet within a batch are settled there. Each batch leaves in ``waiting`` only the
+    shifts still open and the out-punches that are ahead of the in-punches, whereas a join of the
+    two streams would store every punch of a backlog before it could drop any.
     """
 
     def __init__(self, out: OutputFolder, max_hours: int = 16, until: datetime | None = None):
         super().__init__(out)
-        self.max_hours = max_hours
-        self.until = until
+        self.limit_us = max_hours * HOUR_US
+        self.until_us = ((until or datetime.max) - EPOCH) // MICROSECOND
 
     def transform(self, in_punches: DataFrame, out_punches: DataFrame) -> DataFrame:
-        # Punches also join on a period as long as the deadline, which spreads an id that is used
-        # again and again. An out-punch can close a shift from its own period or the one before.
-        length = self.max_hours * HOUR_US
-        period = floor_to(F.unix_micros("at"), length)
-        ins = _timed(in_punches).withColumn("period", period)
-        outs = _timed(out_punches).withColumn("period", F.explode(F.array(period, period - length)))
-        closes = F.expr(
-            "ins.shift = outs.shift AND ins.period = outs.period AND outs.at >= ins.at"
-            f" AND outs.at <= ins.at + INTERVAL {self.max_hours:d} HOURS"
-        )
-        paired = ins.alias("ins").join(outs.alias("outs"), closes, "left")
-        clock_in = from_micros(F.unix_micros("ins.at")).alias("clock_in")
-        return paired.where("outs.at IS NULL").select("ins.shift.*", clock_in)
+        ins = in_punches.withColumn("is_in", F.lit(True))
+        both = ins.unionByName(out_punches.withColumn("is_in", F.lit(False)))
+        return both.select(*PUNCH_IDS, "is_in", to_micros(F.col("punched_at")).alias("at"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Filtering only here keeps Spark from dropping ticks before they have moved the watermark.
-        overdue = batch.where(F.isnotnull("employee_id"))
-        if self.until:
-            last_judged = moment(self.until - timedelta(hours=self.max_hours))
-            overdue = overdue.where(F.col("clock_in") < last_judged)
-        self.out.write(appended("alerts", batch_id), overdue)
+        punches = batch.union(self.out.read_latest("waiting", batch.schema, before=batch_id))
+        clocks = dict(punches.groupBy("is_in").max("at").dropna().collect())
+        in_clock, out_clock = (clocks.get(is_in, _NEVER_US) for is_in in (True, False))
+
+        at, is_in, is_tick = F.col("at"), F.col("is_in"), F.isnull("employee_id")
+        ins, outs = punches.where(is_in & ~is_tick), punches.where(~is_in & ~is_tick)
+        is_due = (at < in_clock) & (at + self.limit_us < min(out_clock, self.until_us))
+        with Scratch(self.spark) as scratch:
+            unclosed = scratch.stage(unclosed_punches(ins, outs, self.limit_us))
+            alerts = unclosed.where(is_due).select(*PUNCH_IDS, from_micros(at).alias("clock_in"))
+            # Each stream's newest punches stay, so that its clock is known in a batch without any.
+            recent = punches.where((at >= in_clock) | (~is_in & (at == out_clock)))
+            waiting = recent.unionByName(unclosed.where(~is_due)).distinct()
+            self.out.write_all(
+                {appended("alerts", batch_id): alerts, appended("waiting", batch_id): waiting}
+            )
 
     def result(self) -> DataFrame:
         schema = "shift_id bigint, employee_id bigint, clock_in timestamp_ntz"
         return self.out.read_appended("alerts", schema)
 
 
-def _timed(punches: DataFrame) -> DataFrame:
-    """Distinct punches with a watermark, which needs the wall clock read as a zoned instant."""
-    at = F.timestamp_micros(to_micros(F.col("punched_at"))).alias("at")
-    timed = punches.select(F.struct("shift_id", "employee_id").alias("shift"), at)
-    return timed.withWatermark("at", f"{PUNCH_DELAY.seconds} seconds").dropDuplicates()
-
-
 def stream_overdue_shifts(
     spark: SparkSession,
     data_dir: str,

@@ -13,12 +13,15 @@ def stored_length(text: Column | str) -> Column:
 
 def fold(text: Column | str) -> Column:
     """Drop outer spaces and lower A to Z, leaving accented and other letters as they are."""
-    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
+    # Where the text is all ASCII, the much faster ``lower`` does the same.
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text))
+    return F.trim(lowered.otherwise(F.translate(text, ascii_uppercase, ascii_lowercase)))
 
 
 def tidy(text: Column | str) -> Column:
     """``fold``, with null read as empty and every run of spaces as one."""
-    return F.regexp_replace(fold(F.coalesce(text, F.lit(""))), " {2,}", " ")
+    squeezed = F.when(F.contains(text, F.lit("  ")), F.regexp_replace(fold(text), " +", " "))
+    return F.coalesce(squeezed, fold(text), F.lit(""))
 
 
 def join_fields(separator: str, *fields: str) -> Column:

@@ -10,7 +10,7 @@ from dutybook.defaults import ATTENDANCE_THRESHOLD
 from dutybook.functions.attendance import falls_short, rate_pct, was_done
 from dutybook.functions.wallclock import in_year
 from dutybook.operators.changes import is_delete, merge_changes, version_history
-from dutybook.operators.running import running, total
+from dutybook.operators.running import highest_before, running, total
 from dutybook.sources.scratch import stage
 
 COUNTS = ["total_visits", "done_visits"]
@@ -47,7 +47,7 @@ def running_attendance(visits: DataFrame, year: int, other_years: bool = False)
     written = visits.select("visit_id", *FACTS).where(F.isnotnull("worker_id"))
     return running(
         written if other_years else written.where(in_year("visit_date", year)),
-        "worker_id",
+        ["worker_id"],
         ["visit_id"],
         total_visits=total(counts.cast("int")),
         done_visits=total((counts & was_done()).cast("int")),
@@ -66,6 +66,25 @@ def attendance_breaches(
     return _first_per_worker(breaching, "visit_id", "visit_date", *COUNTS)
 
 
+def refused_misses(
+    visits: DataFrame, year: int, threshold: int = ATTENDANCE_THRESHOLD
+) -> DataFrame:
+    """The visits lost if the rule refuses a breaching write instead of removing the worker.
+
+    That is what a database does whose foreign key protects the worker. The counts are those of the
+    visits kept so far. Each refusal changes later rates, yet no replay is needed: the done visits
+    allow a number of misses, and a miss is refused just when it sets a new record above that.
+    """
+    allowed = F.expr(f"done_visits * {100 - threshold:d} div {threshold:d}")
+    misses = running_attendance(visits, year).where(~was_done())
+    excess = F.col("total_visits") - F.col("done_visits") - allowed
+    over = stage(misses.where(excess > 0))
+    records = running(over, ["worker_id"], ["visit_id"], record=highest_before(excess))
+    kept = (F.col("done_visits") + allowed).alias("total_visits")
+    refused = records.where(excess > F.coalesce("record", F.lit(0)))
+    return refused.select("worker_id", "visit_id", "visit_date", kept, "done_visits")
+
+
 def threshold_sweep(
     visits: DataFrame,
     year: int,
@@ -110,7 +129,7 @@ def no_show_streaks(visits: DataFrame, today: date, min_length: int = 3) -> Data
     )
     order = ["visit_date", "visit_id"]
     # The misses of one streak all follow the same number of done visits.
-    counted = running(past, "worker_id", order, done_so_far=total(was_done().cast("int")))
+    counted = running(past, ["worker_id"], order, done_so_far=total(was_done().cast("int")))
     streaks = (
         counted.where(~was_done())
         .groupBy("worker_id", "done_so_far")
@@ -175,7 +194,7 @@ def replay_trigger(
     )
     timeline = running(
         stage(steps),
-        "worker_id",
+        ["worker_id"],
         [F.asc_nulls_first("change_id")],
         total_visits=total(F.col("total_step")),
         done_visits=total(F.col("done_step")),

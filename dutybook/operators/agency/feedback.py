@@ -1,79 +1,112 @@
-"""Themes in the free-text feedback on visits, found without a dictionary of any language."""
+"""Themes in the free-text feedback on visits, found without a dictionary of any language.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+The words of one theme turn up together and avoid those of the others, while filler words go with
+everything. One pass over the distinct texts measures that as a matrix of correlations between the
+commonest words. Its size is fixed, and its leading eigenvectors sort the words into themes.
+"""
+
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.stat import Correlation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutybook.functions.attendance import was_done
 from dutybook.functions.text import words
-from dutybook.operators.skew import join_skewed
 from dutybook.sources.scratch import stage
 
-VOCABULARY_SIZE = 2_000
-TERMS_PER_THEME = 6
-# The theme of feedback that uses none of the vocabulary.
+# Themes are made of the commonest words that occur in at least this many different texts.
+VOCABULARY_SIZE = 600
+MIN_TEXTS = 6
+MAX_THEMES = 20
+TERMS_SHOWN = 6
+# A word belongs to a theme if it leans to it by this many standard errors, and to little else.
+MIN_LEANING = 2.0
+MIN_PURITY = 0.75
+# The theme of feedback that uses no word of any theme.
 NO_THEME = -1
 
 
-def feedback_themes(visits: DataFrame, themes: int = 8, seed: int = 0) -> DataFrame:
+def feedback_themes(visits: DataFrame, themes: int | None = None) -> DataFrame:
     """Per worker and theme: its ``tone``, its ``terms``, the ``mentions`` and their ``share_pct``.
 
-    Distinct texts are clustered by the words they use. A theme is a ``complaint`` if its visits
-    were missed more often than visits with feedback are in general, and otherwise ``praise``.
+    A comment goes to the theme of which it uses most words. A theme is a ``complaint`` if its
+    visits were missed more often than visits with feedback are in general, and otherwise
+    ``praise``. Unless it is given, the number of ``themes`` is read from the data.
     """
-    spark = visits.sparkSession
     comments = visits.where(F.isnotnull("worker_id") & (F.trim("feedback") != ""))
-    texts = stage(
-        comments.groupBy("feedback")
-        .agg(F.count("*").alias("uses"), F.count_if(~was_done()).alias("misses"))
-        .withColumn("words", F.array_distinct(words("feedback")))
+    lexicon = learn_lexicon(comments, themes)
+    themed = comments.withColumn("words", words("feedback")).withColumn("theme_id", _vote(lexicon))
+    mentions = stage(
+        themed.groupBy("worker_id", "theme_id").agg(
+            F.count("*").alias("mentions"), F.count_if(~was_done()).alias("misses")
+        )
     )
-    themed, terms = _cluster(texts, themes, seed)
-    themed = stage(themed.select("feedback", "uses", "misses", "theme_id"))
 
-    outcomes = themed.groupBy("theme_id").sum("uses", "misses").collect()
+    outcomes = mentions.groupBy("theme_id").sum("mentions", "misses").collect()
     uses, misses = sum(row[1] for row in outcomes), sum(row[2] for row in outcomes)
-    legend = spark.createDataFrame(
-        [
-            (theme, "complaint" if missed * uses > misses * used else "praise", terms.get(theme))
-            for theme, used, missed in outcomes
-        ],
-        "theme_id int, tone string, terms string",
-    )
-
-    mentions = (
-        join_skewed(comments, themed, "feedback")
-        .groupBy("worker_id", "theme_id")
-        .agg(F.count("*").alias("mentions"))
-    )
-    share = F.expr("100 * mentions / sum(mentions) OVER (PARTITION BY worker_id)")
-    return mentions.join(F.broadcast(legend), "theme_id").select(
-        "worker_id", "theme_id", "tone", "terms", "mentions", share.alias("share_pct")
+    complaints = [theme for theme, used, missed in outcomes if missed * uses > misses * used]
+    theme_id = F.col("theme_id")
+    tone = F.when(theme_id.isin(complaints), "complaint").otherwise("praise")
+    terms = F.lit([" ".join(theme[:TERMS_SHOWN]) for theme in lexicon]).cast("array<string>")
+    of_worker = F.sum("mentions").over(Window.partitionBy("worker_id"))
+    return mentions.select(
+        "worker_id",
+        "theme_id",
+        F.when(theme_id != NO_THEME, tone).alias("tone"),
+        F.get(terms, theme_id).alias("terms"),
+        "mentions",
+        (100 * F.col("mentions") / of_worker).alias("share_pct"),
     )
 
 
-def _cluster(texts: DataFrame, themes: int, seed: int) -> tuple[DataFrame, dict[int, str]]:
-    """The texts with a ``theme_id``, and the words that set each theme apart."""
+def learn_lexicon(comments: DataFrame, themes: int | None = None) -> list[list[str]]:
+    """The words of each theme, the most telling first. A stock phrase counts only once."""
+    distinct = comments.select("feedback").distinct()
+    texts = stage(distinct.select(F.array_distinct(words("feedback")).alias("words")))
     usage = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = usage.where("count > 1").orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    unthemed = texts.withColumn("theme_id", F.lit(NO_THEME))
-    if not commonest:
-        return unthemed, {}
-
-    vocabulary = [word for word, _ in commonest]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    has_words = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    vectors = vectorizer.transform(texts.where(has_words))
-    model = KMeans(
-        k=themes, distanceMeasure="cosine", seed=seed, tol=0.01, predictionCol="theme_id"
-    ).fit(vectors)
-
-    centers = model.clusterCenters()
-    common_ground = sum(centers) / len(centers) if len(centers) > 1 else 0
-    terms = {}
-    for theme, center in enumerate(centers):
-        leading = (common_ground - center).argsort(kind="stable")[:TERMS_PER_THEME]
-        terms[theme] = " ".join(vocabulary[index] for index in leading if center[index] > 0)
-    themed = model.transform(vectors).drop("features")
-    return themed.unionByName(unthemed.where(~has_words)), terms
+    commonest = usage.where(F.col("count") >= MIN_TEXTS).orderBy(F.desc("count"), "word")
+    vocabulary = [word for word, _ in commonest.take(VOCABULARY_SIZE)]
+    if len(vocabulary) < 2:
+        return []
+
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "uses").transform(texts)
+    # Scaled to one length, a few rambling texts can't tie every word to every other.
+    scaled = Normalizer(inputCol="uses", outputCol="weights").transform(vectors)
+    correlations = np.nan_to_num(Correlation.corr(scaled, "weights").first()[0].toArray())
+    groups = _group_words(correlations, themes, standard_error=texts.count() ** -0.5)
+    return [[vocabulary[word] for word in group] for group in groups if group]
+
+
+def _group_words(
+    correlations: np.ndarray, themes: int | None, standard_error: float
+) -> list[list[int]]:
+    """Sort word numbers into themes. n themes span n - 1 axes, and each has a direction there."""
+    strengths, axes = np.linalg.eigh(correlations - np.eye(len(correlations)))
+    strengths, axes = strengths[::-1].clip(min=0), axes[:, ::-1]
+    themes = themes or int(np.diff(strengths[:MAX_THEMES]).argmin()) + 2
+    places = (axes * np.sqrt(strengths))[:, : themes - 1]
+    lengths = np.linalg.norm(places, axis=1).clip(min=np.finfo(float).tiny)
+
+    # Each direction is that of the word which the earlier directions explain least.
+    leanings = np.zeros((len(places), themes))
+    for theme in range(themes):
+        anchor = (lengths - leanings.max(axis=1)).argmax()
+        leanings[:, theme] = places @ places[anchor] / lengths[anchor]
+
+    leaning, nearest = leanings.max(axis=1), leanings.argmax(axis=1)
+    telling = (leaning > MIN_LEANING * standard_error) & (leaning > MIN_PURITY * lengths)
+    ranked = [word for word in np.argsort(-leaning) if telling[word]]
+    return [[word for word in ranked if nearest[word] == theme] for theme in range(themes)]
+
+
+def _vote(lexicon: list[list[str]]) -> Column:
+    """The number of the theme that has most of a row's ``words``."""
+
+    def votes(theme: list[str]) -> Column:
+        return F.size(F.filter("words", lambda word: word.isin(theme)))
+
+    # Of equal counts the lowest number wins, so no theme wins without a vote.
+    tallies = enumerate([F.lit(0), *map(votes, lexicon)], start=NO_THEME)
+    ballots = [F.struct((-count).alias("lack"), F.lit(no).alias("theme")) for no, count in tallies]
+    return F.array_min(F.array(*ballots))["theme"]

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from dutybook.functions.text import tidy
 from dutybook.functions.wallclock import month_start, months_apart
 from dutybook.operators.agency.billing import done_visits
-from dutybook.operators.components import label_groups
+from dutybook.operators.components import linked_groups
+from dutybook.operators.grouping import shared_values
 from dutybook.operators.skew import join_skewed
-from dutybook.operators.spelling import FEW_TEXTS, spelling_links
+from dutybook.operators.spelling import spelling_links
 from dutybook.sources.scratch import stage
 
 # HyperLogLog sketches of 2^14 buckets have a standard error under one percent.
@@ -47,17 +48,18 @@ def homes_served(visits: DataFrame, homes: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_home_groups(homes: DataFrame, few: int = FEW_TEXTS) -> DataFrame:
+def duplicate_home_groups(homes: DataFrame) -> DataFrame:
     """Homes registered more than once: the same door, with streets a chain of typos apart.
 
-    Homes that are spelt alike are collapsed first, so only distinct spellings are matched.
+    Homes that are spelt alike are linked to the first of them, and only distinct spellings are
+    matched with each other.
     """
-    door_fields = ("city", "district", "house_no", "unit_label")
-    door = F.struct(*[tidy(name).alias(name) for name in door_fields])
-    cleaned = homes.select("home_id", door.alias("block"), tidy("street").alias("text")).where(
-        "block.city <> '' AND block.district <> '' AND block.house_no <> '' AND text <> ''"
+    addressed = homes.where(
+        "trim(city) <> '' AND trim(district) <> '' AND trim(house_no) <> '' AND trim(street) <> ''"
     )
-    spellings = stage(cleaned.groupBy("block", "text").agg(F.min("home_id").alias("id")))
-    spelt = join_skewed(cleaned, spellings, ["block", "text"]).select("home_id", "id")
-    groups = label_groups(spelt, "id", spelling_links(spellings, few))
-    return groups.where("group_size > 1").select("home_id", "group_id", "group_size")
+    # Tidied text has no ASCII capitals left, so one is a safe separator.
+    door = F.concat_ws("X", *map(tidy, ("house_no", "unit_label", "district", "city")))
+    cleaned = stage(addressed.select("home_id", door, tidy("street")).toDF("id", "block", "text"))
+    spelt_alike = shared_values(cleaned, ["block", "text"], "id").select("id", "first_row_id")
+    spellings = cleaned.groupBy("block", "text").agg(F.min("id").alias("id"))
+    return linked_groups(spelt_alike.union(spelling_links(spellings)), "home_id")

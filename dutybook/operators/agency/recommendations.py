@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dutybook.operators.numbering import next_id
 from dutybook.operators.running import running, total
 from dutybook.operators.skew import join_skewed, repeat_rows
 from dutybook.sources.scratch import stage
@@ -26,18 +27,19 @@ def recommend_workers(visits: DataFrame, train_before: date, choices: int = 5) -
     pairs = stage(past.groupBy("home_id", "worker_id").agg(F.count("*").alias("visits")).dropna())
     reach = pairs.groupBy("worker_id").agg(F.count("*").alias("homes"))
 
-    by_reach = reach.select(_list_of(None), "worker_id", (-1 / F.col("homes")).alias("score"))
+    # A list goes by its worker's id, and the list of everyone by an id that no worker has.
+    everyone = F.lit(next_id(pairs, "worker_id")).alias("list_id")
+    by_reach = reach.select(everyone, "worker_id", (-1 / F.col("homes")).alias("score"))
     lists = stage(_tie_lists(pairs, reach).unionByName(by_reach))
-    ranked = running(lists, "list", [F.desc("score"), "worker_id"], place=total(F.lit(1)))
+    ranked = running(lists, ["list_id"], [F.desc("score"), "worker_id"], place=total(F.lit(1)))
 
     homes = pairs.groupBy("home_id").agg((F.count("*") + choices).alias("depth"))
-    own = join_skewed(pairs, homes, "home_id").select("home_id", "depth", _list_of("worker_id"))
-    readings = own.unionByName(homes.select("*", _list_of(None)))
-    lengths = lists.groupBy("list").agg(F.count("*").alias("length"))
-    readings = join_skewed(readings, lengths, "list")
+    own = join_skewed(pairs.selectExpr("home_id", "worker_id AS list_id"), homes, "home_id")
+    lengths = lists.groupBy("list_id").agg(F.count("*").alias("length"))
+    readings = join_skewed(own.unionByName(homes.select("*", everyone)), lengths, "list_id")
     places = repeat_rows(readings, F.least("depth", "length"), "place")
 
-    candidates = join_skewed(places, ranked, ["list", "place"])
+    candidates = join_skewed(places, ranked, ["list_id", "place"])
     scored = candidates.groupBy("home_id", "worker_id").agg(F.max("score").alias("score"))
     new = scored.join(pairs, ["home_id", "worker_id"], "left_anti")
     best_first = Window.partitionBy("home_id").orderBy(F.desc("score"), "worker_id")
@@ -45,14 +47,8 @@ def recommend_workers(visits: DataFrame, train_before: date, choices: int = 5) -
     return listed.where(F.col("choice_no") <= choices)
 
 
-def _list_of(worker: str | None) -> Column:
-    """The key of a worker's list, or with None that of the list of everyone."""
-    owner = F.col(worker) if worker else F.lit(0).cast("bigint")
-    return F.struct(F.lit(worker is None).alias("everyone"), owner.alias("owner")).alias("list")
-
-
 def _tie_lists(pairs: DataFrame, reach: DataFrame) -> DataFrame:
-    """For each worker's ``list``, the workers tied to them and their share of the ties.
+    """For each worker's list, the workers tied to them and their share of the ties.
 
     A home's regular is its most frequent worker, discounted for working everywhere, so that a pool
     account doesn't become everybody's regular.
@@ -64,11 +60,8 @@ def _tie_lists(pairs: DataFrame, reach: DataFrame) -> DataFrame:
         .agg(F.max_by("worker_id", loyalty).alias("regular"))
     )
     stand_ins = join_skewed(pairs, regulars, "home_id").where("worker_id <> regular")
-    both_ways = F.array(
-        F.struct(_list_of("regular"), "worker_id"),
-        F.struct(_list_of("worker_id"), F.col("regular").alias("worker_id")),
-    )
-    ties = stand_ins.select(F.inline(both_ways)).groupBy("list", "worker_id").count()
-    sums = ties.groupBy("list").agg(F.sum("count").alias("all_ties"))
+    both_ways = "stack(2, regular, worker_id, worker_id, regular) AS (list_id, worker_id)"
+    ties = stand_ins.selectExpr(both_ways).groupBy("list_id", "worker_id").count()
+    sums = ties.groupBy("list_id").agg(F.sum("count").alias("all_ties"))
     share = (F.col("count") / F.col("all_ties")).alias("score")
-    return join_skewed(ties, sums, "list").select("list", "worker_id", share)
+    return join_skewed(ties, sums, "list_id").select("list_id", "worker_id", share)

@@ -16,9 +16,12 @@ from dutybook.sources.sinks import in_parallel
 
 # How many workers a visit considers in the first pass; each further pass multiplies that.
 FIRST_DEPTH = 32
-DEPTH_GROWTH = 4
+DEPTH_GROWTH = 4.0
 
 _WORKER_DAY = ["worker_id", "visit_date"]
+_AREA = ["city", "district"]
+# The visits of one slot have the same candidates.
+_SLOT = ["visit_date", *_AREA]
 
 
 def double_booked_workers(visits: DataFrame) -> DataFrame:
@@ -49,84 +52,76 @@ def reassign_stranded_visits(
     most one. ``new_worker_id`` is null only if no such worker is left.
     """
     spark = visits.sparkSession
-    rated = year_counts(visits, today.year).join(workers, "worker_id", "left_semi")
-    areas = homes.dropna(subset=["city", "district"]).select(
-        "home_id", F.struct("city", "district").alias("area")
-    )
+    counts = year_counts(visits, today.year).join(workers, "worker_id", "left_semi")
+    areas = homes.select("home_id", *_AREA).dropna()
+    future = visits.where(F.col("visit_date") > today)
     with Scratch(spark) as scratch:
-        failing = rated.where(falls_short(threshold)).select("worker_id")
-        passing = rated.where(~falls_short(threshold)).select("worker_id")
-        future = visits.where(F.col("visit_date") > today)
-        theirs = join_skewed(future, failing, "worker_id", "left_semi")
-        placed = look_up(theirs, areas, "home_id").select("visit_id", *_WORKER_DAY, "area")
-        stranded, locals_, busy = in_parallel(
+        rated = scratch.stage(counts.select("worker_id", falls_short(threshold).alias("failing")))
+        theirs = join_skewed(future, rated.where("failing"), "worker_id", "left_semi")
+        placed = look_up(theirs, areas, "home_id").select("visit_id", "worker_id", *_SLOT)
+        stranded, known, busy = in_parallel(
             spark,
             lambda: scratch.stage(placed),
-            lambda: scratch.stage(_local_workers(visits, passing, areas, scratch)),
+            lambda: scratch.stage(_known_areas(visits, rated.where("NOT failing"), areas)),
             lambda: scratch.stage(future.select(*_WORKER_DAY).distinct()),
         )
-        handed = _match(stranded.drop("worker_id").dropna(), locals_, busy, depth, scratch)
-        new_workers = handed.select("visit_id", F.col("worker_id").alias("new_worker_id"))
+        handed = _match(stranded.drop("worker_id"), known, busy, depth, scratch)
         before = stranded.selectExpr("visit_id", "visit_date", "worker_id AS old_worker_id")
-        return stage(before.join(new_workers, "visit_id", "left"))
-
+        after = handed.selectExpr("visit_id", "worker_id AS new_worker_id")
+        return stage(before.join(after, "visit_id", "left"))
 
-def _local_workers(
-    visits: DataFrame, workers: DataFrame, areas: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """Each area's list of the workers who know it, with their ``place`` on it from 1.
 
-    Every list is shuffled in its own way, so that areas seldom turn to the same worker first.
-    """
-    done = visits.where("done").select("worker_id", "home_id")
-    reliable = join_skewed(done, workers, "worker_id", "left_semi")
-    known = join_skewed(reliable, areas, "home_id").select("area", "worker_id").distinct()
-    shuffled = [F.xxhash64("area", "worker_id"), "worker_id"]
-    return running(scratch.stage(known), "area", shuffled, place=total(F.lit(1)))
+def _known_areas(visits: DataFrame, workers: DataFrame, areas: DataFrame) -> DataFrame:
+    """The distinct areas in which each of ``workers`` has done a visit."""
+    served = visits.where("done").select("worker_id", "home_id").distinct()
+    theirs = join_skewed(served, workers, "worker_id", "left_semi")
+    return join_skewed(theirs, areas, "home_id").select(*_AREA, "worker_id").distinct()
 
 
 def _match(
-    waiting: DataFrame, locals_: DataFrame, busy: DataFrame, depth: int, scratch: Scratch
+    stranded: DataFrame, known: DataFrame, busy: DataFrame, depth: float, scratch: Scratch
 ) -> DataFrame:
     """A maximal matching of visits to workers' days, without pairing all visits with all workers.
 
-    In each pass every visit asks one free worker, and a worker who is asked twice for one day
-    takes the lower visit. A visit stops waiting when it is taken, or when its area's whole list
-    has been seen for its day and nobody on it is left.
+    Each area has a list of the workers who know it, shuffled in its own way so that areas seldom
+    turn to the same worker first. A pass deals the head of that list to the area's visits of each
+    day, and every further pass deals deeper. A visit stops waiting when it has a worker, or when
+    the whole list has been dealt for its day and nobody on it is left.
     """
-    lengths = locals_.groupBy("area").agg(F.count("*").alias("list_length"))
+    shuffled = [F.xxhash64(*_AREA, "worker_id"), "worker_id"]
+    lengths = known.groupBy(*_AREA).agg(F.count("*").alias("list_length"))
+    lists = scratch.stage(running(known, _AREA, shuffled, place=total(F.lit(1))))
+    waiting = scratch.stage(join_skewed(stranded, lengths, _AREA))
     handed = waiting.selectExpr("visit_id", "visit_date", "bigint(NULL) AS worker_id").limit(0)
     while not waiting.isEmpty():
-        lanes = scratch.stage(_lanes(waiting, lengths))
-        taken = busy.unionByName(handed.select(*_WORKER_DAY))
-        free = scratch.stage(_free_workers(lanes, locals_, taken, depth))
-        asked = free.groupBy("visit_id", "visit_date").agg(
-            F.min_by("worker_id", F.xxhash64("visit_id", "worker_id")).alias("worker_id")
-        )
-        agreed = asked.groupBy(*_WORKER_DAY).agg(F.min("visit_id").alias("visit_id"))
-        handed = scratch.stage(handed.unionByName(agreed))
-
-        spare = join_skewed(free, handed.select(*_WORKER_DAY), _WORKER_DAY, "left_anti")
-        unseen = lanes.where(F.col("list_length") / F.col("group_size") > depth)
-        hopeful = spare.select("slot").union(unseen.select("slot")).distinct()
-        unserved = lanes.join(handed, "visit_id", "left_anti")
-        waiting = join_skewed(unserved, hopeful, "slot", "left_semi").select(*waiting.columns)
-        waiting = scratch.stage(waiting)
+        numbered = running(waiting, _SLOT, ["visit_id"], lane=total(F.lit(1)))
+        dealt = _deal(with_group_size(numbered, *_SLOT), lists, depth)
+        taken = busy.union(handed.select(*_WORKER_DAY))
+        free = scratch.stage(join_skewed(dealt, taken, _WORKER_DAY, "left_anti"))
+        handed = scratch.stage(handed.unionByName(_agree(free)))
+
+        spare = join_skewed(free, handed, _WORKER_DAY, "left_anti").select(*_SLOT)
+        slots = waiting.groupBy(*_SLOT, "list_length").count()
+        undealt = slots.where(F.col("list_length") / F.col("count") > depth).select(*_SLOT)
+        unserved = waiting.join(handed, "visit_id", "left_anti")
+        hopeful = spare.union(undealt).distinct()
+        waiting = scratch.stage(join_skewed(unserved, hopeful, _SLOT, "left_semi"))
         depth *= DEPTH_GROWTH
     return handed
 
 
-def _lanes(waiting: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Number the ``group_size`` visits of each ``slot``, an area on one day, by ``lane``."""
-    slotted = waiting.withColumn("slot", F.struct("area", "visit_date"))
-    numbered = running(slotted, "slot", ["visit_id"], lane=total(F.lit(1)))
-    return join_skewed(with_group_size(numbered, "slot"), lengths, "area")
+def _deal(lanes: DataFrame, lists: DataFrame, depth: float) -> DataFrame:
+    """Give each of a slot's visits up to ``depth`` workers of the list, and no two the same."""
+    last = F.least("list_length", F.col("group_size") * depth).cast("bigint")
+    places = F.when(F.col("lane") <= last, F.sequence("lane", last, "group_size"))
+    dealt = join_skewed(lanes.withColumn("place", F.explode(places)), lists, ["place", *_AREA])
+    choice = (F.col("list_length") / F.col("group_size")).alias("choice")
+    return dealt.select("visit_id", "worker_id", *_SLOT, choice)
 
 
-def _free_workers(lanes: DataFrame, locals_: DataFrame, taken: DataFrame, depth: int) -> DataFrame:
-    """Deal each area's list to the visits of a day, ``depth`` workers each, and keep the free."""
-    last = F.least("list_length", (F.col("group_size") * float(depth))).cast("bigint")
-    places = F.when(F.col("lane") <= last, F.sequence("lane", last, "group_size"))
-    dealt = lanes.withColumn("place", F.explode(places)).join(locals_, ["area", "place"])
-    free = join_skewed(dealt, taken, _WORKER_DAY, "left_anti")
-    return free.select("visit_id", "slot", *_WORKER_DAY)
+def _agree(free: DataFrame) -> DataFrame:
+    """Each worker offers a day to the visit with least choice, and each visit takes one offer."""
+    need = F.struct("choice", F.xxhash64("visit_id", "worker_id"), "visit_id")
+    offers = free.groupBy(*_WORKER_DAY).agg(F.min_by("visit_id", need).alias("visit_id"))
+    any_one = F.min_by("worker_id", F.xxhash64(*_WORKER_DAY)).alias("worker_id")
+    return offers.groupBy("visit_id", "visit_date").agg(any_one)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dutybook.operators.blog.reports import distinct_links
-from dutybook.operators.components import label_groups
+from dutybook.operators.components import linked_groups
 from dutybook.operators.grouping import shared_values, with_fellows, with_group_size
 from dutybook.operators.skew import join_skewed
 from dutybook.sources.scratch import Scratch, stage
@@ -37,9 +37,9 @@ def coauthor_groups(authorship: DataFrame) -> DataFrame:
     """Each author's community: everyone reached through a chain of common posts."""
     links = authorship.select("person_id", "post_id").dropna()
     to_first_author = shared_values(links, ["post_id"], "person_id")
-    authors = links.select("person_id").distinct()
-    groups = label_groups(authors, "person_id", to_first_author.select("person_id", "first_row_id"))
-    return groups.select("person_id", "group_id", "group_size")
+    groups = linked_groups(to_first_author.select("person_id", "first_row_id"), "person_id")
+    authors = links.select("person_id").distinct().join(groups, "person_id", "left")
+    return authors.withColumn("group_id", F.coalesce("group_id", "person_id")).fillna(1)
 
 
 def author_influence(

@@ -45,3 +45,13 @@ def check_post_shared(authorship: DataFrame, posts: DataFrame) -> DataFrame:
     reason = F.when(F.isnull("is_shared"), "unknown_post").when(~F.col("is_shared"), "not_shared")
     flagged = flag_shared_posts(authorship, sharing)
     return flagged.select(*authorship.columns, reason.alias("reason")).dropna(subset=["reason"])
+
+
+def check_sole_author(authorship: DataFrame, posts: DataFrame) -> DataFrame:
+    """The unshared posts with several authors, which even a lenient sharing rule would refuse."""
+    authors = authorship.groupBy("post_id").agg(
+        F.count_distinct("person_id").alias("author_count"),
+        F.min("person_id").alias("first_person_id"),
+    )
+    unshared = posts.where("is_shared IS NOT TRUE")
+    return authors.where("author_count > 1").join(unshared, "post_id", "left_semi")

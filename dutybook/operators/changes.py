@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutybook.operators.running import following, running, total
+from dutybook.operators.skew import flag_matches
 
 INSERT = "I"
 DELETE = "D"
@@ -53,7 +54,7 @@ def version_history(
     writes = changes.select(key, *values, (~is_delete()).alias("is_version"), "change_id")
     timeline = running(
         stored.unionByName(writes.distinct(), allowMissingColumns=True),
-        key,
+        [key],
         [F.asc_nulls_first("change_id")],
         version_no=total(F.col("is_version").cast("int")),
         to_change_id=following(F.col("change_id")),
@@ -65,3 +66,17 @@ def version_history(
         "to_change_id",
         *values,
     )
+
+
+def feed_anomalies(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The changes that betray a lost one, with their ``anomaly``.
+
+    That is ``already_exists`` for an insert that meets its row, and ``no_such_row`` for any other
+    change that doesn't.
+    """
+    changed = table.join(changes.select(key).distinct(), key, "left_semi")
+    ended = version_history(changed, changes, key, []).selectExpr("to_change_id AS change_id")
+    met = flag_matches(changes.select("change_id", "op", key).distinct(), ended, "existed")
+    anomaly = F.when(F.col("existed"), "already_exists").otherwise("no_such_row")
+    misfits = met.where(F.col("existed") == (F.col("op") == INSERT))
+    return misfits.withColumn("anomaly", anomaly).drop("existed")

@@ -8,7 +8,6 @@ aggregate and a join, so no node's neighbours are ever gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dutybook.operators.grouping import with_group_size
 from dutybook.operators.skew import join_skewed, look_up
 from dutybook.sources.scratch import Scratch, stage
 
@@ -27,11 +26,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return stage(links)
 
 
-def label_groups(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Append ``group_id``, the lowest id linked to the row's ``node``, and ``group_size``."""
-    roots = connected_components(edges).toDF(node, "group_id")
-    labelled = look_up(rows, roots, node).withColumn("group_id", F.coalesce("group_id", node))
-    return with_group_size(labelled, "group_id")
+def linked_groups(edges: DataFrame, node: str) -> DataFrame:
+    """Each ``node`` that is linked to another, with ``group_id``, its root, and ``group_size``."""
+    links = connected_components(edges).toDF(node, "group_id")
+    sizes = links.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    roots = sizes.withColumn(node, F.col("group_id"))
+    return join_skewed(links, sizes, "group_id").unionByName(roots)
 
 
 def _all_stars(links: DataFrame) -> bool:

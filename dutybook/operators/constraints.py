@@ -91,8 +91,7 @@ def check_foreign_key(
 ) -> DataFrame:
     """Rows whose non-null ``column`` is missing from ``parent``."""
     parent_ids = parent.select(F.col(parent_column or column).alias(column))
-    orphans = join_skewed(rows.where(F.col(column).isNotNull()), parent_ids, column, "left_anti")
-    return orphans.select(*rows.columns)
+    return join_skewed(rows.where(F.col(column).isNotNull()), parent_ids, column, "left_anti")
 
 
 def check_allowed_values(rows: DataFrame, field: Field) -> DataFrame:

@@ -49,9 +49,9 @@ def with_fellows(rows: DataFrame, members: DataFrame, group: str, member: str) -
     return pairs.where(F.col(member) != F.col("fellow")).drop("_tile")
 
 
-def with_group_size(rows: DataFrame, group: str) -> DataFrame:
+def with_group_size(rows: DataFrame, *group: str) -> DataFrame:
     """Append ``group_size``, the number of rows that share the non-null ``group``."""
-    return join_skewed(rows, rows.groupBy(group).agg(F.count("*").alias("group_size")), group)
+    return join_skewed(rows, rows.groupBy(*group).agg(F.count("*").alias("group_size")), group)
 
 
 def shared_values(rows: DataFrame, value: list[str], row_id: str) -> DataFrame:

@@ -59,16 +59,16 @@ def following(value: Column) -> Measure:
 
 
 def running(
-    rows: DataFrame, key: str, order_by: Sequence[Column | str], **measures: Measure
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[Column | str], **measures: Measure
 ) -> DataFrame:
     """Append ``measures``, each over the rows of one non-null ``key`` in the order ``order_by``."""
-    is_hot = find_hot_keys(rows, key)
+    is_hot = find_hot_keys(rows, *key)
     if is_hot is None:
-        return _inside(rows, Window.partitionBy(key).orderBy(*order_by), measures)
+        return _inside(rows, Window.partitionBy(*key).orderBy(*order_by), measures)
 
-    sliced = sorted_slices(rows.where(is_hot), [key, *order_by])
+    sliced = sorted_slices(rows.where(is_hot), [*key, *order_by])
     unsliced = rows.where(~is_hot).withColumn(SLICE, F.lit(0))
-    window = Window.partitionBy(key, SLICE).orderBy(*order_by)
+    window = Window.partitionBy(*key, SLICE).orderBy(*order_by)
     partial = _inside(unsliced.unionByName(sliced.drop(PLACE)), window, measures)
 
     # One row per hot key and slice that it reaches into: under twice the number of tasks.
@@ -77,7 +77,7 @@ def running(
         name: measure.combine(F.col(name), F.col("_carried")[name])
         for name, measure in measures.items()
     }
-    joined = partial.join(carried, [key, SLICE], "left").withColumns(whole)
+    joined = partial.join(carried, [*key, SLICE], "left").withColumns(whole)
     return joined.select(*partial.drop(SLICE).columns)
 
 
@@ -85,10 +85,10 @@ def _inside(rows: DataFrame, window: WindowSpec, measures: dict[str, Measure]) -
     return rows.withColumns({name: measure.inside(window) for name, measure in measures.items()})
 
 
-def _carried(sliced: DataFrame, key: str, measures: dict[str, Measure]) -> DataFrame:
+def _carried(sliced: DataFrame, key: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """Per key and slice, what each measure takes from the other slices."""
     summaries = [measure.summary.alias(name) for name, measure in measures.items()]
-    slices = Window.partitionBy(key).orderBy(SLICE)
+    slices = Window.partitionBy(*key).orderBy(SLICE)
     carries = [measure.carry(F.col(name), slices).alias(name) for name, measure in measures.items()]
-    per_slice = sliced.groupBy(key, SLICE).agg(*summaries)
-    return per_slice.select(key, SLICE, F.struct(*carries).alias("_carried"))
+    per_slice = sliced.groupBy(*key, SLICE).agg(*summaries)
+    return per_slice.select(*key, SLICE, F.struct(*carries).alias("_carried"))

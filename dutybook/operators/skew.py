@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # The session setting for how many rows of one key a single task may be left to handle.
 HOT_KEY_ROWS_SETTING = "spark.dutybook.hotKeyRows"
@@ -23,7 +24,7 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
+def find_hot_keys(rows: DataFrame, *key: str) -> Column | None:
     """A test for the values of ``key`` that hold too many rows for one task; None if none does.
 
     The sizes are estimated from a sample, since they only steer how work is divided and never what
@@ -31,8 +32,8 @@ def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
     """
     limit = hot_key_rows(rows)
     fraction = min(1.0, _SIGHTINGS / limit)
-    key_hash = F.xxhash64(key)
-    seen = rows.select(key).sample(fraction, seed=0).groupBy(key_hash).count()
+    key_hash = F.xxhash64(*key)
+    seen = rows.select(*key).sample(fraction, seed=0).groupBy(key_hash).count()
     heaviest = seen.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
     hot = [hashed for hashed, _ in heaviest.take(task_count(rows))]
     return key_hash.isin(hot) if hot else None
@@ -41,25 +42,31 @@ def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
 def join_skewed(
     rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join that stays parallel when ``rows`` has hot keys.
+    """An inner, left, semi or anti join on equal ``keys`` that stays parallel on hot ones.
 
     Adaptive execution splits an oversized partition only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. That fails when ``other`` was just
-    grouped by the keys, or the result is about to be. Joining on the keys' hash as well gives the
-    join a partitioning of its own, which is always free to be split. Whether ``other`` is small
-    enough to broadcast instead is left to Spark's size check.
+    grouped by the keys, or the result is about to be. So the join compares a stand-in, the
+    complement of an integer key or else the keys' hash as well. That gives it a partitioning of
+    its own, which is always free to be split. Whether ``other`` is small enough to broadcast
+    instead is left to Spark's size check.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
-    left, right = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    theirs = {key: f"_their_{key}" for key in keys}
+    equal = {key: F.col(key) == F.col(theirs[key]) for key in keys}
+    integers = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
+    if integers:
+        stand_in = F.bitwise_not(integers[0]) == F.bitwise_not(theirs[integers[0]])
+        del equal[integers[0]]
+    else:
+        stand_in = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
+    joined = rows.join(other.withColumnsRenamed(theirs), [stand_in, *equal.values()], how)
+    return joined.drop(*theirs.values())
 
 
 def look_up(rows: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Append the columns of ``other``, which holds each key once, or nulls if it lacks the key."""
-    added = [name for name in other.columns if name not in rows.columns]
-    return join_skewed(rows, other, keys, "left").select(*rows.columns, *added)
+    return join_skewed(rows, other, keys, "left")
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Links between texts that are at most two edits apart, complete enough to group them exactly.
 
-Texts are compared only inside a block and among similar lengths. Where few texts meet, they are
-compared directly. Where many do, no pairs are formed at all: every text lists its patterns, which
-are the text with two gaps that each stand for one character or none. Two texts are within two
-edits exactly if they have a pattern in common, so linking each text to the first holder of each
-of its patterns connects the same groups, with work that grows in step with the number of texts.
+Texts meet only inside a block and among similar lengths. Where few meet, they are compared
+directly. Where many do, no pairs are formed at all. A *pattern* is what remains of a text when up
+to two characters are taken out, plus two gaps in it that each stand for one character or none. Two
+texts are within two edits exactly if they fit one pattern, so linking each text to the first that
+fits each of its patterns connects the same groups, with work in step with the number of texts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutybook.operators.grouping import shared_values
@@ -16,13 +16,19 @@ from dutybook.sources.scratch import stage
 
 MAX_EDITS = 2
 # Up to this many texts, comparing them is cheaper than listing their patterns.
-FEW_TEXTS = 256
+FEW_TEXTS = 500
 
 
 def spelling_links(texts: DataFrame, few: int = FEW_TEXTS) -> DataFrame:
     """Pairs of ids that connect all close texts, from distinct rows of ``id, block, text``."""
+    accompanied = shared_values(texts, ["block"], "id")
     length = F.length("text")
-    bands = texts.withColumn("band", F.explode(F.sequence(length - MAX_EDITS, length)))
+    bands = accompanied.select(
+        "id",
+        "text",
+        F.col("first_row_id").alias("block"),
+        F.explode(F.sequence(length - MAX_EDITS, length)).alias("band"),
+    )
     meeting = stage(shared_values(bands, ["block", "band"], "id"))
     links = _compare(meeting.where(F.col("holders") <= few))
     crowded = meeting.where(F.col("holders") > few).select("id", "block", "text")
@@ -32,38 +38,63 @@ def spelling_links(texts: DataFrame, few: int = FEW_TEXTS) -> DataFrame:
 
 
 def _compare(texts: DataFrame) -> DataFrame:
-    """Compare the texts of each band, a pair in the band that starts at its shorter length."""
-    shortest = texts.where(F.length("text") == F.col("band"))
-    others = texts.select(
-        "block", "band", F.col("id").alias("other_id"), F.col("text").alias("other")
+    """Compare each pair of texts once, in the band that starts at its shorter length."""
+    marked = texts.select("block", "band", "id", "text", _letters(F.col("text")).alias("letters"))
+    others = marked.toDF("block", "band", "other_id", "other", "other_letters")
+    pairs = marked.where("length(text) = band").join(others, ["block", "band"])
+    once = pairs.where("id < other_id OR length(other) > band")
+    # An edit adds at most one letter and removes at most one, which is far cheaper to test.
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * MAX_EDITS
+    close = F.when(alike, F.levenshtein("text", "other", MAX_EDITS) >= 0)
+    return once.where(close).select("id", "other_id")
+
+
+def _letters(text: Column) -> Column:
+    """The set of characters in a text, hashed into the bits of one number."""
+    one = F.lit(1).cast("bigint")
+    return F.aggregate(
+        F.split(text, ""),
+        one - one,
+        lambda bits, letter: bits.bitwiseOR(F.call_function("shiftleft", one, F.hash(letter))),
     )
-    pairs = shortest.join(others, ["block", "band"]).where("id <> other_id")
-    return pairs.where(F.levenshtein("text", "other", MAX_EDITS) >= 0).select("id", "other_id")
 
 
 def _share_pattern(texts: DataFrame) -> DataFrame:
-    """Link each text to the first holder of each of its patterns.
+    """Link each text to the first that fits each of its patterns.
 
-    Gap ``2i`` lies before character ``i`` and hides nothing; gap ``2i + 1`` hides that character.
+    Most remainders come from one text only, and get no patterns. How many texts can have the same
+    one depends on its length and the alphabet, not on the size of the block.
     """
-    numbered = shared_values(texts, ["block"], "id")
-    spread = numbered.repartition(task_count(texts), "id")
-    last_gap = 2 * F.length("text")
-    first, second = F.col("first_gap"), F.col("second_gap")
-    gaps = spread.withColumn("first_gap", F.explode(F.sequence(F.lit(0), last_gap))).withColumn(
-        "second_gap", F.explode(F.sequence(first + first % 2, last_gap))
-    )
-    patterns = gaps.select(
-        "id",
-        F.col("first_row_id").alias("block_id"),
-        _between(F.lit(0), first).alias("head"),
-        _between(first, second).alias("middle"),
-        _between(second, last_gap).alias("tail"),
-    )
-    shared = shared_values(patterns, ["block_id", "head", "middle", "tail"], "id")
-    return shared.select("id", "first_row_id")
+    remainder = ["key", "block", "remainder"]
+    same_remainder = Window.partitionBy(*remainder)
+    is_shared = F.min("id").over(same_remainder) < F.max("id").over(same_remainder)
+    patterns = _remainders(texts).withColumn("is_shared", is_shared).where("is_shared")
+
+    # A gap lies where a character was taken out. A spare one may lie anywhere.
+    anywhere = F.sequence(F.lit(0), F.length("remainder"))
+    for gap in ("gap", "other_gap"):
+        places = F.when(F.isnull(gap), anywhere).otherwise(F.array(gap))
+        patterns = patterns.withColumn(gap, F.explode(places))
+    gaps = F.least("gap", "other_gap"), F.greatest("gap", "other_gap")
+    return patterns.select("id", F.min("id").over(Window.partitionBy(*remainder, *gaps)))
+
 
+def _remainders(texts: DataFrame) -> DataFrame:
+    """Each text with none, one and two of its characters taken out, and the places they leave."""
 
-def _between(gap: Column, later_gap: Column) -> Column:
-    start, end = F.shiftright(gap + 1, 1), F.shiftright(later_gap, 1)
-    return F.col("text").substr(start + 1, end - start)
+    def without(text: str, place: str) -> Column:
+        shorter = F.overlay(text, F.lit(""), F.col(place) + 1, F.lit(1))
+        return F.coalesce(shorter, text)
+
+    def none_or_from(first: Column, text: str) -> Column:
+        places = F.when(first < F.length(text), F.sequence(first, F.length(text) - 1))
+        return F.explode_outer(F.concat(F.array(F.lit(None)), places))
+
+    return (
+        texts.repartition(task_count(texts), "id")
+        .withColumn("gap", none_or_from(F.lit(0), "text"))
+        .withColumn("shorter", without("text", "gap"))
+        .withColumn("other_gap", none_or_from(F.col("gap"), "shorter"))
+        .withColumn("remainder", without("shorter", "other_gap"))
+        .withColumn("key", F.xxhash64("block", "remainder"))
+    )

@@ -47,7 +47,7 @@ def _covered_time(shifts: DataFrame) -> DataFrame:
         wallclock.to_micros(F.col("clock_in")).alias("start"),
         wallclock.to_micros(F.col("clock_out")).alias("end"),
     )
-    ordered = running(spans, "employee_id", ["start"], covered_to=highest_before(F.col("end")))
+    ordered = running(spans, ["employee_id"], ["start"], covered_to=highest_before(F.col("end")))
     return ordered.withColumn("fresh_from", F.least(F.greatest("start", "covered_to"), "end"))
 
 

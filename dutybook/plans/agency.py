@@ -1,7 +1,7 @@
 """Jobs that load and change the cleaning agency's tables."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dutybook.catalog import HOMES, OWNERS, PRICES, VISITS, WORKERS
 from dutybook.defaults import AS_OF, ATTENDANCE_THRESHOLD, YEAR
 from dutybook.operators import changes, loading
-from dutybook.operators.agency import attendance
+from dutybook.operators.agency import attendance, rejections
 from dutybook.plans.loader import Loader
 from dutybook.sources.delimited import read_delimited
 from dutybook.sources.raw import RawTables
@@ -54,8 +54,8 @@ def agency_run(
         spark, out_dir, "agency_run", data_dir=data_dir, year=year, threshold=threshold
     )
     tables = _load(RawTables(spark, data_dir), out).tables
-    removals = attendance.attendance_breaches(tables["visits"], year, threshold)
-    removals = out.write("removals", removals)
+    breaches = partial(attendance.attendance_breaches, tables["visits"], year, threshold)
+    removals = out.write("removals", breaches)
     out.write("remaining_workers", tables["workers"].join(removals, "worker_id", "left_anti"))
 
     names = tables["workers"].select("worker_id", "full_name")
@@ -64,6 +64,15 @@ def agency_run(
     return rates.join(removed_at, "worker_id", "left")
 
 
+def rejection_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the visits that each rejected worker, owner or home costs, to see what to fix first.
+
+    Reads the quarantine of ``agency_load`` in ``out_dir``, and runs that load if it isn't there.
+    """
+    out = OutputFolder(spark, out_dir, "agency_load", data_dir=data_dir)
+    return rejections.lost_visits_by_cause(_load(RawTables(spark, data_dir), out).quarantine)
+
+
 def load_homes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``homes`` in their declared types; a bad house number becomes null and is flagged."""
     out = OutputFolder(spark, out_dir, "load_homes", data_dir=data_dir)
@@ -133,3 +142,9 @@ def visit_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     values = [name for name in VISITS.values if name != "feedback"]
     history = changes.version_history(raw["visits"], raw["visit_changes"], "visit_id", values)
     return out.write("visit_history", history)
+
+
+def feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the changes that show that the feed has lost an earlier one."""
+    raw = RawTables(spark, data_dir)
+    return changes.feed_anomalies(raw["visits"], raw["visit_changes"], "visit_id")

@@ -26,6 +26,13 @@ def attendance_breaches(
     return attendance.attendance_breaches(RawTables(spark, data_dir)["visits"], year, threshold)
 
 
+def refused_misses(
+    spark: SparkSession, data_dir: str, year: int = YEAR, threshold: int = ATTENDANCE_THRESHOLD
+) -> DataFrame:
+    """Find the missed visits that go unrecorded if a write under the threshold is refused."""
+    return attendance.refused_misses(RawTables(spark, data_dir)["visits"], year, threshold)
+
+
 def attendance_threshold_sweep(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Show how many workers other thresholds and minimum visit counts would remove."""
     return attendance.threshold_sweep(RawTables(spark, data_dir)["visits"], year)

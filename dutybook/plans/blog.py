@@ -1,9 +1,9 @@
 """Jobs of the blog."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutybook.catalog import ADDRESSES, AUTHORSHIP, PEOPLE, POSTS
@@ -13,7 +13,7 @@ from dutybook.operators.blog import accounts, network, reports, roles
 from dutybook.operators.skew import join_skewed
 from dutybook.plans.loader import Loader
 from dutybook.sources.raw import RawTables
-from dutybook.sources.sinks import OutputFolder, in_parallel
+from dutybook.sources.sinks import OutputFolder
 
 
 def _load(raw: RawTables, out: OutputFolder, as_of: datetime) -> Loader:
@@ -56,32 +56,21 @@ def blog_run(
     posts, authorship = tables["posts"], tables["authorship"]
     people = out.write("people_with_digest", _with_digest(tables["people"]))
 
-    def lines(name: str, report: DataFrame, row_id: str, text: str) -> DataFrame:
-        count: Column = F.col("author_count") if "author_count" in report.columns else F.lit(None)
-        return out.write(f"reports/{name}", report).select(
-            F.lit(name).alias("report"),
-            F.col(row_id).alias("row_id"),
-            F.col(text).alias("line_text"),
-            count.cast("bigint").alias("author_count"),
-        )
-
-    def directory() -> DataFrame:
-        report = reports.people_directory(people, tables["addresses"])
-        return lines("directory", report, "person_id", "details")
-
-    def counts() -> DataFrame:
-        report = reports.author_counts(posts, authorship)
-        return lines("author_counts", report, "post_id", "published_on")
-
-    def bylines() -> DataFrame:
-        report = reports.author_lists(posts, authorship, people)
-        return lines("author_lists", report, "post_id", "authors")
-
-    def logins() -> DataFrame:
-        report = accounts.match_credentials(raw["login_attempts"], people)
-        return lines("logins", report, "attempt_id", "full_name")
-
-    return reduce(DataFrame.union, in_parallel(spark, directory, counts, bylines, logins))
+    directory, counts, bylines, logins = out.write_all(
+        {
+            "reports/directory": partial(reports.people_directory, people, tables["addresses"]),
+            "reports/author_counts": partial(reports.author_counts, posts, authorship),
+            "reports/author_lists": partial(reports.author_lists, posts, authorship, people),
+            "reports/logins": accounts.match_credentials(raw["login_attempts"], people),
+        }
+    )
+    lines = [
+        directory.selectExpr("'directory'", "person_id", "details", "NULL"),
+        counts.selectExpr("'author_counts'", "post_id", "published_on", "author_count"),
+        bylines.selectExpr("'author_lists'", "post_id", "authors", "NULL"),
+        logins.selectExpr("'logins'", "attempt_id", "full_name", "NULL"),
+    ]
+    return reduce(DataFrame.union, lines).toDF("report", "row_id", "line_text", "author_count")
 
 
 def append_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,6 +113,12 @@ def flag_shared_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles.flag_shared_posts(raw["authorship"], raw["posts"])
 
 
+def check_sole_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the posts that are not shared but have several authors."""
+    raw = RawTables(spark, data_dir)
+    return roles.check_sole_author(raw["authorship"], raw["posts"])
+
+
 def people_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all people, with each reader's addresses in one string."""
     raw = RawTables(spark, data_dir)

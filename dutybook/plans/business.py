@@ -47,6 +47,6 @@ def duplicate_home_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return homes.duplicate_home_groups(RawTables(spark, data_dir)["homes"])
 
 
-def feedback_themes(spark: SparkSession, data_dir: str, themes: int = 8) -> DataFrame:
+def feedback_themes(spark: SparkSession, data_dir: str, themes: int | None = None) -> DataFrame:
     """Find the themes of praise and complaint in visit feedback, and count them per worker."""
     return feedback.feedback_themes(RawTables(spark, data_dir)["visits"], themes)

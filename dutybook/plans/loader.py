@@ -1,6 +1,5 @@
 """The validated load that all three systems start with."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,13 +30,12 @@ class Loader:
 
     def _load(self, spec: TableSpec, rows: DataFrame) -> None:
         verdicts = judge(rows, spec, self.tables)
-        verdicts = replace(verdicts, rows=verdicts.rows.persist())
-        outputs = {
-            spec.name: verdicts.accepted,
-            f"quarantine/{spec.name}": verdicts.rejected.drop(*NOT_QUARANTINED),
-        }
+        # Both outputs come from one evaluation of the joins with the parents.
+        verdicts.rows.persist()
         try:
-            self.tables[spec.name], self.quarantine[spec.name] = self.out.write_all(outputs)
+            rejected = verdicts.rejected.drop(*NOT_QUARANTINED)
+            self.quarantine[spec.name] = self.out.write(f"quarantine/{spec.name}", rejected)
+            self.tables[spec.name] = self.out.write(spec.name, verdicts.accepted)
         finally:
             verdicts.rows.unpersist()
 

@@ -1,10 +1,4 @@
 -- The homes that a load accepts.
 SELECT *
-FROM ({{load_homes}})
+FROM ({{well_formed_homes}})
 WHERE owner_id IN (SELECT member_id FROM ({{accepted_members}}) WHERE member_kind = 'owner')
-  AND home_size IN ('pequena', 'media', 'grande')
-  AND house_no IS NOT NULL
-  AND length(rtrim(city, ' ')) <= 100
-  AND length(rtrim(district, ' ')) <= 100
-  AND length(rtrim(street, ' ')) <= 100
-  AND (unit_label IS NULL OR length(rtrim(unit_label, ' ')) <= 100)

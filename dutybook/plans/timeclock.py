@@ -1,6 +1,7 @@
 """Jobs of the time clock."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from dutybook.operators import numbering
 from dutybook.operators.timeclock import estimates, shifts, timesheets
 from dutybook.plans.loader import Loader
 from dutybook.sources.raw import RawTables
-from dutybook.sources.sinks import OutputFolder, in_parallel
+from dutybook.sources.sinks import OutputFolder
 
 
 def timeclock_run(
@@ -28,14 +29,15 @@ def timeclock_run(
     loader.load((SHIFTS, raw["shifts"]))
     employees = loader.tables["employees"]
 
-    backfilled = shifts.backfill_missing_shifts(employees, loader.tables["shifts"], as_of)
-    stored = out.write("backfilled_shifts", backfilled)
-    in_parallel(
-        spark,
-        lambda: out.write("reports/hours_ranking", shifts.hours_worked_ranking(employees, stored)),
-        lambda: out.write("reports/open_shifts", shifts.open_shifts(employees, stored)),
+    backfill = partial(shifts.backfill_missing_shifts, employees, loader.tables["shifts"], as_of)
+    backfilled = out.write("backfilled_shifts", backfill)
+    out.write_all(
+        {
+            "reports/hours_ranking": partial(shifts.hours_worked_ranking, employees, backfilled),
+            "reports/open_shifts": partial(shifts.open_shifts, employees, backfilled),
+        }
     )
-    return shifts.employee_totals(employees, stored)
+    return shifts.employee_totals(employees, backfilled)
 
 
 def backfill_missing_shifts(

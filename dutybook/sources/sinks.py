@@ -20,6 +20,10 @@ from dutybook.sources.scratch import new_folder
 
 _PART = "part="
 
+# Operators that number or slice rows start working when they are called. Given as a function,
+# they are not called at all if their table is already there.
+Rows = DataFrame | Callable[[], DataFrame]
+
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to ``path``, all or nothing and at most once, and return the stored table."""
@@ -34,11 +38,16 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 def read_parts(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """The rows of any number of published tables with one schema."""
     if not paths:
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     reader = spark.read.schema(schema).option("recursiveFileLookup", True)
     return reader.parquet(*paths)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that it costs no task."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
@@ -76,11 +85,16 @@ class OutputFolder:
         """Where the table ``name`` lies."""
         return f"{self.path}/{name}"
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: Rows) -> DataFrame:
         """Publish one table and return it as stored."""
-        return publish(rows, self.path_of(name))
-
-    def write_all(self, tables: dict[str, DataFrame]) -> list[DataFrame]:
+        path = self.path_of(name)
+        if isinstance(rows, DataFrame):
+            return publish(rows, path)
+        if files.exists(self.spark, path):
+            return self.spark.read.parquet(path)
+        return publish(rows(), path)
+
+    def write_all(self, tables: dict[str, Rows]) -> list[DataFrame]:
         """Publish several tables at the same time and return them as stored, in the same order."""
         steps = [lambda table=table: self.write(*table) for table in tables.items()]
         return in_parallel(self.spark, *steps)

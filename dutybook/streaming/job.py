@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dutybook.sources.sinks import OutputFolder, read_parts
+from dutybook.sources.sinks import OutputFolder, no_rows
 
 
 class StreamJob(ABC):
@@ -58,7 +58,7 @@ class StreamJob(ABC):
     def _hand_over(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream runs in a copy of the session without adaptive execution. The union
         # moves its batch into ours, where skewed joins are split and small shuffles merged.
-        ours = read_parts(self.spark, [], batch.schema).union(batch.persist())
+        ours = no_rows(self.spark, batch.schema).union(batch.persist())
         try:
             # Spark commits the stream's state only once the batch has been read in full, which a
             # replay that finds its outputs already written would never do.

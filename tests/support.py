@@ -1,7 +1,8 @@
 """Helpers to build small tables and to compare results."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -122,6 +123,13 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     assert bag(actual) == bag(expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def files_under(folder: Path | str) -> set[Path]:
     """All files in a folder tree."""
     return {path for path in Path(folder).rglob("*") if path.is_file()}

@@ -12,7 +12,7 @@ from dutybook.operators.components import connected_components
 from dutybook.operators.numbering import SLICE, assign_ids, sorted_slices
 from dutybook.operators.spelling import spelling_links
 from tests.by_hand import edit_distance, lowest_linked
-from tests.support import bag, frame, listed, settings
+from tests.support import bag, frame, listed, plan_of, settings
 
 
 @pytest.fixture
@@ -58,7 +58,7 @@ def test_running_measures_equal_plain_windows(lopsided):
     value, window = F.col("value"), Window.partitionBy("key").orderBy("id")
     sliced = running.running(
         lopsided,
-        "key",
+        ["key"],
         ["id"],
         total=running.total(value),
         highest=running.highest_before(value),
@@ -86,8 +86,8 @@ def test_skewed_join_is_split_between_two_aggregates_on_its_key(spark, lopsided,
     with settings(spark, tiny_limits):
         result = skew.join_skewed(lopsided, sizes, "key", how).groupBy("key").sum()
         rows = [tuple(row) for row in result.collect()]
-        assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
-    assert bag(rows) == bag(lopsided.join(sizes, "key", how).groupBy("key").sum())
+        assert "skew=true" in plan_of(result)
+    assert bag(rows) == bag(lopsided.join(sizes, "key", how).groupBy("key").sum(), *result.columns)
 
 
 def test_skewed_join_matches_keys_of_different_widths(spark):

@@ -218,10 +218,12 @@ def test_planted_themes_are_found_with_their_tone(spark):
         for worker, (done, words) in themes.items()
         for _ in range(150)
     ]
+    rambling = " ".join(words for _, words in themes.values())
+    rows += [(5, True, rambling + "!" * count) for count in range(20)]
     rows += [(4, True, "🧹 123"), (4, True, " "), (4, None, None), (None, True, "tidy")]
     visits = frame(spark, "worker_id bigint, done boolean, feedback string", rows)
 
-    found = {row.worker_id: row for row in feedback.feedback_themes(visits, themes=3).collect()}
+    found = {row.worker_id: row for row in feedback.feedback_themes(visits).collect()}
     for worker, (done, words) in themes.items():
         assert (found[worker].mentions, found[worker].share_pct) == (150, 100)
         assert found[worker].tone == ("praise" if done else "complaint")
@@ -229,6 +231,15 @@ def test_planted_themes_are_found_with_their_tone(spark):
     assert (found[4].theme_id, found[4].mentions) == (feedback.NO_THEME, 1)
 
 
+def test_themes_learned_from_words_alone_tell_missed_visits_from_done_ones(spark, sample_dir):
+    missed = """SELECT worker_id, count(*) FROM visits
+                WHERE NOT done AND trim(feedback) <> '' AND worker_id IS NOT NULL GROUP BY ALL"""
+    expected = Counter(dict(listed(run_sql(missed, sample_dir))))
+    complaints = business.feedback_themes(spark, sample_dir).where("tone = 'complaint'")
+    found = Counter(dict(listed(complaints.groupBy("worker_id").sum("mentions"))))
+    assert (found & expected).total() > 0.8 * max(found.total(), expected.total())
+
+
 def test_every_comment_is_counted_under_one_theme(spark, awkward, awkward_dir):
     comments = Counter(
         visit[1] for visit in awkward["visits"] if visit[1] is not None and visit[5]

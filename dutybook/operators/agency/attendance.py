@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dutybook.defaults import ATTENDANCE_THRESHOLD
 from dutybook.functions.attendance import falls_short, rate_pct, was_done
 from dutybook.functions.wallclock import in_year
-from dutybook.operators.changes import is_delete, merge_changes, version_history
+from dutybook.operators.changes import changed_rows, is_delete, merge_changes, version_history
 from dutybook.operators.running import highest_before, running, total
 from dutybook.sources.scratch import stage
 
@@ -167,7 +167,7 @@ def replay_trigger(
 
     No write is replayed in turn. Each version of a visit adds to its worker's counts at the change
     that made it and takes that back at the change that ended it, so a running sum gives the counts
-    at every change. The stored visits, which have no change id, come first.
+    at every change. It starts from the counts of the stored visits, which have no change id.
     """
     counts = F.coalesce(in_year("visit_date", year), F.lit(False))
 
@@ -175,32 +175,28 @@ def replay_trigger(
         return F.struct(
             F.col(change_id).alias("change_id"),
             F.lit(sign > 0).alias("written"),
-            (sign * counts.cast("int")).alias("total_step"),
-            (sign * (counts & was_done()).cast("int")).alias("done_step"),
+            (sign * counts.cast("int")).alias("total_visits"),
+            (sign * (counts & was_done()).cast("int")).alias("done_visits"),
         )
 
-    versions = version_history(visits, changes, "visit_id", FACTS).where(F.isnotnull("worker_id"))
-    entries = versions.select(
-        "worker_id", F.inline(F.array(entry("from_change_id", 1), entry("to_change_id", -1)))
-    )
+    stored = visits.where(in_year("visit_date", year)).select("visit_id", *FACTS)
+    changed = stage(changed_rows(stored, changes, "visit_id"))
+    versions = version_history(changed, changes, "visit_id", FACTS)
+    entries = F.inline(F.array(entry("from_change_id", 1), entry("to_change_id", -1)))
     steps = (
-        entries.where("written OR change_id IS NOT NULL")
+        versions.select("worker_id", entries)
+        .dropna(subset=["worker_id", "change_id"])
         .groupBy("worker_id", "change_id")
-        .agg(
-            F.bool_or("written").alias("written"),
-            F.sum("total_step").alias("total_step"),
-            F.sum("done_step").alias("done_step"),
-        )
+        .agg(F.bool_or("written").alias("written"), *[F.sum(name).alias(name) for name in COUNTS])
     )
     timeline = running(
-        stage(steps),
+        stage(steps.unionByName(year_counts(visits, year), allowMissingColumns=True)),
         ["worker_id"],
         [F.asc_nulls_first("change_id")],
-        total_visits=total(F.col("total_step")),
-        done_visits=total(F.col("done_step")),
+        **{name: total(F.col(name)) for name in COUNTS},
     )
-    tested = timeline.where("written AND change_id IS NOT NULL")
-    return _first_per_worker(tested.where(falls_short(threshold, min_visits)), "change_id", *COUNTS)
+    fired = timeline.where(F.col("written") & falls_short(threshold, min_visits))
+    return _first_per_worker(fired, "change_id", *COUNTS)
 
 
 def _first_per_worker(rows: DataFrame, order_by: str, *values: str) -> DataFrame:

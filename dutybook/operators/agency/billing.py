@@ -8,7 +8,7 @@ from dutybook.functions.wallclock import month_start
 from dutybook.operators.skew import join_skewed, look_up
 
 # A price list of up to this many rows is sent to every executor; a longer one is shuffled.
-BROADCAST_PRICE_ROWS = 100_000
+BROADCAST_PRICE_ROWS = 10_000
 TOTAL = "decimal(22,2)"
 
 

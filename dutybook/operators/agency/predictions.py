@@ -1,6 +1,7 @@
 """Forecasts for planning. Each model is fitted in closed form from one aggregate of the visits."""
 
 from datetime import date, timedelta
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ WEEKDAY_PRIOR_VISITS = 200
 
 # A week this much older counts half as much in a city's level of demand.
 LEVEL_HALF_LIFE_WEEKS = 4
+# The weight of a week in the other half of the fortnight.
+OFF_WEEK_WEIGHT = 0.25
 # Growth is measured between the two latest periods of this length.
 GROWTH_PERIOD_WEEKS = 26
 # The part of the measured growth that is expected to go on.
@@ -55,29 +58,36 @@ def demand_forecast(
 ) -> DataFrame:
     """``expected_visits`` per city for ``weeks`` weeks from ``first_week``, from earlier visits.
 
-    A city's level is its weekly demand averaged with more weight on recent weeks. Single cities
-    are too noisy to show a trend, so the level grows at the damped rate of the whole agency.
+    A city's level is its weekly demand averaged with more weight on recent weeks, and, since many
+    homes book fortnightly, on those an even number of weeks away. Single cities are too noisy to
+    show a trend, so the level grows at the damped rate of the whole agency.
     """
     past = visits.where(F.col("visit_date") < first_week)
     placed = join_skewed(past, homes.select("home_id", "city").dropna(), "home_id")
-    age = F.floor((F.datediff(F.lit(first_week), "visit_date") - 1) / 7).alias("age")
-    demand = stage(placed.groupBy("city", age).count())
+    weeks_ago = F.floor((F.datediff(F.lit(first_week), "visit_date") - 1) / 7)
+    demand = stage(placed.groupBy("city", weeks_ago.alias("age")).count())
 
+    # One total per week of the calendar.
     totals = dict(demand.groupBy("age").sum("count").collect())
-    history = max(totals, default=0) + 1
-    decay = 0.5 ** (1 / LEVEL_HALF_LIFE_WEEKS)
-    weights = [decay**weeks_ago for weeks_ago in range(history)]
-    level_age = sum(weeks_ago * weight for weeks_ago, weight in enumerate(weights)) / sum(weights)
-    growth = _weekly_growth(totals) if history >= 2 * GROWTH_PERIOD_WEEKS else 0.0
+    ages = range(max(totals, default=0) + 1)
+    growth = _weekly_growth(totals) if len(ages) >= 2 * GROWTH_PERIOD_WEEKS else 0.0
 
     def forecast(week: int) -> Column:
-        expected = F.col("level") * max(0.0, 1 + growth * (level_age + 1 + week))
-        week_start = F.lit(first_week + timedelta(weeks=week))
-        return F.struct(week_start.alias("week_start"), expected.alias("expected_visits"))
+        weights = [_weight(age + 1 + week) for age in ages]
+        lead_time = fmean(ages, weights) + 1 + week
+        level = F.sum(F.col("count") * _weight(F.col("age") + 1 + week)) / sum(weights)
+        return F.struct(
+            F.lit(first_week + timedelta(weeks=week)).alias("week_start"),
+            (level * max(0.0, 1 + growth * lead_time)).alias("expected_visits"),
+        )
 
-    level = F.sum(F.col("count") * F.pow(F.lit(decay), "age")) / sum(weights)
-    levels = demand.groupBy("city").agg(level.alias("level"))
-    return levels.select("city", F.inline(F.array(*map(forecast, range(weeks)))))
+    ahead = demand.groupBy("city").agg(F.array(*map(forecast, range(weeks))).alias("weeks"))
+    return ahead.select("city", F.inline("weeks"))
+
+
+def _weight(weeks_before: int | Column) -> float | Column:
+    """How much a past week counts toward the forecast of one that many weeks later."""
+    return 0.5 ** (weeks_before / LEVEL_HALF_LIFE_WEEKS) * OFF_WEEK_WEIGHT ** (weeks_before % 2)
 
 
 def _weekly_growth(totals: dict[int, int]) -> float:

@@ -28,7 +28,7 @@ def people_directory(people: DataFrame, addresses: DataFrame) -> DataFrame:
     address = join_fields(", ", "district", "street", "house_no", "postcode")
     lines = addresses.select("person_id", "address_id", address.alias("addresses"))
     of_readers = join_skewed(lines, reader_ids(people), "person_id", "left_semi")
-    listed = join_in_order(of_readers, "person_id", "address_id", "addresses", "; ")
+    listed = join_in_order(of_readers, "person_id", "address_id", "addresses", "; ", addresses)
     details = F.when(F.expr(IS_READER), F.coalesce("addresses", F.lit(NO_ADDRESS_LABEL))).when(
         F.expr(IS_AUTHOR), AUTHOR_LABEL
     )
@@ -56,7 +56,7 @@ def author_lists(
     """Every post with its authors' names, null without any, in dictionary order of title."""
     names = people.select("person_id", F.col("full_name").alias("authors"))
     named = join_skewed(distinct_links(authorship), names, "person_id")
-    bylines = join_in_order(named, "post_id", "person_id", "authors", ", ")
+    bylines = join_in_order(named, "post_id", "person_id", "authors", ", ", authorship)
     listed = posts.select("post_id", "title").join(bylines, "post_id", "left")
     alphabetical = F.collate("title", collation).asc_nulls_last()
     return assign_ids(listed, [alphabetical, "title", "post_id"], "row_pos")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dutybook.operators.running import following, running, total
 from dutybook.operators.skew import flag_matches
+from dutybook.sources.scratch import stage
 
 INSERT = "I"
 DELETE = "D"
@@ -30,6 +31,11 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     return ranked.where("_age = 1").drop("_age")
 
 
+def changed_rows(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The stored rows that the feed has a change for."""
+    return table.join(changes.select(key).distinct(), key, "left_semi")
+
+
 def merge_changes(
     table: DataFrame, changes: DataFrame, key: str, values: Sequence[str]
 ) -> DataFrame:
@@ -56,6 +62,7 @@ def version_history(
         stored.unionByName(writes.distinct(), allowMissingColumns=True),
         [key],
         [F.asc_nulls_first("change_id")],
+        sized_like=changes,
         version_no=total(F.col("is_version").cast("int")),
         to_change_id=following(F.col("change_id")),
     )
@@ -74,7 +81,7 @@ def feed_anomalies(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     That is ``already_exists`` for an insert that meets its row, and ``no_such_row`` for any other
     change that doesn't.
     """
-    changed = table.join(changes.select(key).distinct(), key, "left_semi")
+    changed = stage(changed_rows(table.select(key), changes, key))
     ended = version_history(changed, changes, key, []).selectExpr("to_change_id AS change_id")
     met = flag_matches(changes.select("change_id", "op", key).distinct(), ended, "existed")
     anomaly = F.when(F.col("existed"), "already_exists").otherwise("no_such_row")

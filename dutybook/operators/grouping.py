@@ -11,12 +11,13 @@ TILE_MEMBERS = 500
 
 
 def join_in_order(
-    rows: DataFrame, key: str, order_by: str, text: str, separator: str
+    rows: DataFrame, key: str, order_by: str, text: str, separator: str, sized_like: DataFrame
 ) -> DataFrame:
     """Per non-null ``key``, the non-null values of ``text`` as one string, in order.
 
     A hot key's values are sorted and joined slice by slice, so that its last task only has to
     glue a few pieces together. The finished string is one value and must fit in Spark's 2 GB.
+    ``sized_like`` is the table, cheap to read, in which hot keys are looked for.
     """
     present = rows.select(key, order_by, text).dropna(subset=[key, text])
 
@@ -24,7 +25,7 @@ def join_in_order(
         in_order = F.sort_array(F.collect_list(F.struct(position, text)))
         return F.array_join(in_order[text], separator).alias(text)
 
-    is_hot = find_hot_keys(present, key)
+    is_hot = find_hot_keys(sized_like, key)
     if is_hot is None:
         return present.groupBy(key).agg(joined(order_by))
     ordinary = present.where(~is_hot).groupBy(key).agg(joined(order_by))

@@ -12,6 +12,7 @@ from dutybook.operators.constraints import does_not_fit, not_allowed, too_long
 from dutybook.operators.numbering import assign_ids, next_id
 from dutybook.operators.skew import look_up, repeat_rows
 from dutybook.operators.spec import ForeignKey, RuleViolation, TableSpec
+from dutybook.sources.scratch import stage
 
 # An optional column of offered rows: the names of the columns that each insert omitted.
 LEFT_OUT = "left_out"
@@ -69,10 +70,11 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, as_of: datetime) -> DataFra
     return rows.withColumns(filled)
 
 
-def load_table(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def load_table(rows: DataFrame, spec: TableSpec, *also: Column) -> DataFrame:
     """Select the declared columns by name and coerce them to their types, checking no other rule.
 
-    A value that doesn't fit becomes null, and its column is listed in ``failed_columns``.
+    A value that doesn't fit becomes null, and its column is listed in ``failed_columns``. The
+    expressions ``also`` are added as they come out on the offered values.
     """
     types = dict(rows.dtypes)
     typed = [field.coerced(types[field.name]).alias(field.name) for field in spec.fields]
@@ -82,17 +84,14 @@ def load_table(rows: DataFrame, spec: TableSpec) -> DataFrame:
         if types[field.name] != field.type
     ]
     failed_columns = F.array_remove(F.array(F.lit(""), *failed), "")
-    return rows.select(*typed, failed_columns.alias("failed_columns"))
+    return rows.select(*typed, *also, failed_columns.alias("failed_columns"))
 
 
 def to_declared(rows: DataFrame, spec: TableSpec, *also: str) -> DataFrame:
     """Valid rows as stored: in their declared types, and fixed-width text without its padding."""
     types = dict(rows.dtypes)
-    stored = [
-        (field.compared() if field.fixed_width else field.coerced(types[field.name]))
-        for field in spec.fields
-    ]
-    return rows.select(*stored, *also).toDF(*spec.columns, *also)
+    stored = [field.stored(types[field.name]).alias(field.name) for field in spec.fields]
+    return rows.select(*stored, *also)
 
 
 def judge(
@@ -129,7 +128,7 @@ def append_rows(
     """
     if spec.serial and spec.serial not in rows.columns:
         rows = assign_ids(rows, [order_by], spec.serial, start=next_id(table, spec.serial))
-    judged = _judge_values(apply_defaults(rows, spec, as_of), spec, parents)
+    judged = stage(_judge_values(apply_defaults(rows, spec, as_of), spec, parents))
     for key, rule in ((spec.primary_key, "repeated_key"), (spec.unique, "repeated_value")):
         if key:
             judged = _first_holder_wins(judged, spec, key, rule, order_by, table)
@@ -222,21 +221,31 @@ def _first_holder_wins(
     table: DataFrame | None = None,
 ) -> DataFrame:
     """Reject the good rows whose ``key`` an earlier good row, or the stored ``table``, holds."""
-    compared = {f"_{name}": spec[name].compared() for name in key}
+
+    def with_key(rows: DataFrame) -> DataFrame:
+        types = dict(rows.dtypes)
+        return rows.withColumns({f"_{name}": spec[name].stored(types[name]) for name in key})
+
+    claimed = [f"_{name}" for name in key]
     good = F.col(BROKEN_RULE).isNull()
-    keyed = judged.withColumns(compared)
-    claims = keyed.where(good).select(*compared, order_by, F.lit(False).alias("_stored"))
+    keyed = with_key(judged)
+    claims = keyed.where(good).select(*claimed, order_by, F.lit(False).alias("_stored"))
     if table is not None:
-        held = table.withColumns(compared).select(*compared, F.lit(True).alias("_stored"))
+        # A small append thus only scans the table's keys and doesn't shuffle them.
+        held = with_key(table).join(keyed.select(*claimed).distinct(), claimed, "left_semi")
+        held = held.select(*claimed, F.lit(True).alias("_stored"))
         claims = claims.unionByName(held, allowMissingColumns=True)
 
-    claimed = claims.dropna(subset=list(compared)).groupBy(*compared)
-    holders = claimed.agg(
-        F.min(order_by).alias("_first"),
-        F.bool_or("_stored").alias("_stored"),
-        F.count("*").alias("_claims"),
+    holders = (
+        claims.dropna(subset=claimed)
+        .groupBy(*claimed)
+        .agg(
+            F.min(order_by).alias("_first"),
+            F.bool_or("_stored").alias("_stored"),
+            F.count("*").alias("_claims"),
+        )
     )
-    contested = look_up(keyed, holders.where("_claims > 1"), list(compared))
+    contested = look_up(keyed, holders.where("_claims > 1"), claimed)
     lost = good & (F.col("_stored") | (F.col(order_by) != F.col("_first")))
     return _reject(contested, _Rule(rule, ", ".join(key), lost)).select(*judged.columns)
 

@@ -48,6 +48,7 @@ def assign_ids(
         size = F.col(block)
         earlier_in_slice = F.sum(size).over(Window.partitionBy(SLICE).orderBy(PLACE)) - size
 
+    # One number per slice, so at most one per shuffle task.
     slice_sizes = dict(sliced.groupBy(SLICE).agg(F.sum(size)).collect())
     slice_starts = [start]
     for number in range(max(slice_sizes, default=0)):

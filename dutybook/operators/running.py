@@ -59,10 +59,17 @@ def following(value: Column) -> Measure:
 
 
 def running(
-    rows: DataFrame, key: Sequence[str], order_by: Sequence[Column | str], **measures: Measure
+    rows: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[Column | str],
+    sized_like: DataFrame | None = None,
+    **measures: Measure,
 ) -> DataFrame:
-    """Append ``measures``, each over the rows of one non-null ``key`` in the order ``order_by``."""
-    is_hot = find_hot_keys(rows, *key)
+    """Append ``measures``, each over the rows of one non-null ``key`` in the order ``order_by``.
+
+    ``rows`` is read more than once. ``sized_like`` can name a cheaper table with the same hot keys.
+    """
+    is_hot = find_hot_keys(sized_like or rows, *key)
     if is_hot is None:
         return _inside(rows, Window.partitionBy(*key).orderBy(*order_by), measures)
 

@@ -78,8 +78,9 @@ def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 def repeat_rows(rows: DataFrame, times: Column, copy_no: str = "copy_no") -> DataFrame:
     """Give every row ``times`` copies, numbered from 1; many copies are made by many tasks."""
     times, chunk = times.cast("bigint"), hot_key_rows(rows)
-    chunk_starts = F.sequence(F.lit(1).cast("bigint"), times, F.lit(chunk))
-    chunks = rows.where(times > 0).withColumn("_first", F.explode(chunk_starts))
+    few = rows.where(times.between(1, chunk)).withColumn("_first", F.lit(1).cast("bigint"))
+    chunk_starts = F.explode(F.sequence(F.lit(1), times, F.lit(chunk)))
+    many = rows.where(times > chunk).withColumn("_first", chunk_starts)
+    chunks = few.union(many.repartition(task_count(rows), *many.columns))
     numbers = F.sequence("_first", F.least(F.col("_first") + (chunk - 1), times))
-    spread = chunks.repartition(task_count(rows), *chunks.columns)
-    return spread.withColumn(copy_no, F.explode(numbers)).drop("_first")
+    return chunks.withColumn(copy_no, F.explode(numbers)).drop("_first")

@@ -40,6 +40,10 @@ class Field:
             return parse_integer(F.col(self.name), self.type)
         return F.col(self.name).try_cast(self.type)
 
+    def stored(self, offered_type: str) -> Column:
+        """The offered value as a table keeps it: coerced, and without padding."""
+        return self.compared() if self.fixed_width else self.coerced(offered_type)
+
 
 @dataclass(frozen=True)
 class Check:

@@ -10,6 +10,7 @@ from dutybook.catalog import HOMES, OWNERS, PRICES, VISITS, WORKERS
 from dutybook.defaults import AS_OF, ATTENDANCE_THRESHOLD, YEAR
 from dutybook.operators import changes, loading
 from dutybook.operators.agency import attendance, rejections
+from dutybook.operators.constraints import does_not_fit
 from dutybook.plans.loader import Loader
 from dutybook.sources.delimited import read_delimited
 from dutybook.sources.raw import RawTables
@@ -90,9 +91,10 @@ def load_visit_files(
     that can't be read becomes null too, and the stored ``failed_columns`` names it.
     """
     out = OutputFolder(spark, out_dir, "load_visit_files", paths=list(paths))
-    typed = loading.load_table(read_delimited(spark, paths, VISITS.columns), VISITS)
-    overflow = F.array_contains("failed_columns", "paid")
-    return out.write("visits", typed.withColumn("paid_overflow", overflow)).drop("failed_columns")
+    is_number = F.col("paid").try_cast("double").isNotNull()
+    overflow = (does_not_fit(VISITS["paid"], "string") & is_number).alias("paid_overflow")
+    typed = loading.load_table(read_delimited(spark, paths, VISITS.columns), VISITS, overflow)
+    return out.write("visits", typed).drop("failed_columns")
 
 
 def append_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dutybook.operators.loading import judge
+from dutybook.operators.loading import judge, to_declared
 from dutybook.operators.spec import TableSpec
 from dutybook.sources.sinks import OutputFolder, in_parallel
 
@@ -30,14 +30,16 @@ class Loader:
 
     def _load(self, spec: TableSpec, rows: DataFrame) -> None:
         verdicts = judge(rows, spec, self.tables)
-        # Both outputs come from one evaluation of the joins with the parents.
-        verdicts.rows.persist()
-        try:
-            rejected = verdicts.rejected.drop(*NOT_QUARANTINED)
-            self.quarantine[spec.name] = self.out.write(f"quarantine/{spec.name}", rejected)
-            self.tables[spec.name] = self.out.write(spec.name, verdicts.accepted)
-        finally:
-            verdicts.rows.unpersist()
+        rejected = verdicts.rejected.drop(*NOT_QUARANTINED)
+        quarantined = self.out.write(f"quarantine/{spec.name}", rejected)
+        if spec.serial in spec.primary_key:
+            # Leaving out the few rejected ids is cheaper than joining every parent again.
+            others = rows.dropna(subset=spec.serial).join(quarantined, spec.serial, "left_anti")
+            accepted = to_declared(others, spec)
+        else:
+            accepted = verdicts.accepted
+        self.quarantine[spec.name] = quarantined
+        self.tables[spec.name] = self.out.write(spec.name, accepted)
 
     def outcomes(self, spec: TableSpec, source_table: str, *also: Column) -> DataFrame:
         """From the stored outputs, whether each offered row of a table was ``accepted``."""

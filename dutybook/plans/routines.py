@@ -47,10 +47,11 @@ _REPORTS = (
 
 
 def register_attendance(spark: SparkSession, data_dir: str) -> None:
-    """Define ``workers``, ``visits`` and the function ``attendance_rate(worker, year)``."""
+    """Define ``roster``, ``workers``, ``visits`` and ``attendance_rate(worker, year)``."""
     raw = RawTables(spark, data_dir)
     raw.members("worker").createOrReplaceTempView("workers")
-    raw["visits"].createOrReplaceTempView("visits")
+    for table in ("roster", "visits"):
+        raw[table].createOrReplaceTempView(table)
     yearly = attendance.count_visits(raw["visits"], F.year("visit_date").alias("visit_year"))
     yearly.withColumn("rate_pct", rate_pct()).createOrReplaceTempView("yearly_attendance")
     _create_function(spark, _ATTENDANCE_RATE)

@@ -38,9 +38,10 @@ def read_delimited(spark: SparkSession, paths: Sequence[str], columns: Sequence[
     """Read ``columns`` as text, by name, from files or folders that each have their own order.
 
     A missing column, a line with the wrong number of fields, or a file whose header differs from
-    that of its neighbours in the folder fails the read instead of shifting values.
+    that of its neighbours in the folder fails the read instead of shifting values. Blank lines are
+    skipped, so a record needs one field that is not blank, such as its id.
     """
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, inferSchema=False, enforceSchema=False, mode="FAILFAST")
     deliveries = [reader.csv(path).select(*columns) for path in paths]
     fields = [_unescape(F.col(name)).alias(name) for name in columns]
     return reduce(DataFrame.unionByName, deliveries).select(*fields)

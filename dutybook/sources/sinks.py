@@ -101,20 +101,15 @@ class OutputFolder:
 
     def read_appended(self, name: str, schema: StructType | str) -> DataFrame:
         """All rows of a table that grows by ``appended`` parts."""
-        return self._read(name, self._parts(name), schema)
+        path = self.path_of(name)
+        return read_parts(self.spark, [path] if files.exists(self.spark, path) else [], schema)
 
     def read_latest(self, name: str, schema: StructType | str, before: int) -> DataFrame:
         """The rows of a table's highest-numbered part under ``before``; none if there is none."""
-        earlier = sorted(part for part in map(int, self._parts(name)) if part < before)
-        return self._read(name, earlier[-1:], schema)
-
-    def _parts(self, name: str) -> list[str]:
         entries = files.list_names(self.spark, self.path_of(name))
-        return [entry.removeprefix(_PART) for entry in entries if entry.startswith(_PART)]
-
-    def _read(self, name: str, parts: Sequence[int | str], schema: StructType | str) -> DataFrame:
-        paths = [self.path_of(appended(name, part)) for part in parts]
-        return read_parts(self.spark, paths, schema)
+        parts = [int(entry.removeprefix(_PART)) for entry in entries if entry.startswith(_PART)]
+        paths = [self.path_of(appended(name, part)) for part in sorted(parts) if part < before]
+        return read_parts(self.spark, paths[-1:], schema)
 
 
 def appended(table: str, part: int | str) -> str:

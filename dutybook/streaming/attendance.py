@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dutybook.defaults import ATTENDANCE_THRESHOLD, YEAR
 from dutybook.functions.attendance import falls_short, rate_pct, was_done
 from dutybook.functions.wallclock import in_year
-from dutybook.operators.agency.attendance import COUNTS, year_counts
+from dutybook.operators.agency.attendance import COUNTS, FACTS, count_visits
 from dutybook.operators.changes import is_delete, latest_changes
 from dutybook.sources.keyed import INITIAL_BATCH, KeyedTable
 from dutybook.sources.raw import RawTables
@@ -49,7 +50,13 @@ class AttendanceMonitor(StreamJob):
         self.stored = visits.where(in_year("visit_date", year))
         self.ledger = KeyedTable(self.spark, out.path_of("ledger"), _LEDGER, ["visit_id"])
         self.rates = KeyedTable(self.spark, out.path_of("rates"), RATES, ["worker_id"])
-        self.rates.upsert(self._rated(year_counts(visits, year)), INITIAL_BATCH)
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.rates.upsert(self._rated(count_visits(self.stored)), INITIAL_BATCH)
+        return super().start(*streams, every=every)
+
+    def transform(self, changes: DataFrame) -> DataFrame:
+        return changes.select("change_id", "op", "visit_id", *FACTS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         moves = self.ledger.upsert(self._moves(batch, batch_id), batch_id)

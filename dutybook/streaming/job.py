@@ -16,6 +16,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Only a job whose ``transform`` keeps no state may turn this off.
+    cache_batches = True
 
     def __init__(self, out: OutputFolder):
         self.out = out
@@ -56,6 +58,9 @@ class StreamJob(ABC):
         return self.result()
 
     def _hand_over(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.cache_batches:
+            self.write_batch(batch, batch_id)
+            return
         # A stateful stream runs in a copy of the session without adaptive execution. The union
         # moves its batch into ours, where skewed joins are split and small shuffles merged.
         ours = no_rows(self.spark, batch.schema).union(batch.persist())

@@ -16,6 +16,8 @@ from dutybook.streaming.job import StreamJob
 class VisitIntake(StreamJob):
     """Validates arriving visits into ``visits`` and ``quarantine``, however late they are."""
 
+    cache_batches = False
+
     def __init__(self, out: OutputFolder, workers: DataFrame, homes: DataFrame):
         super().__init__(out)
         self.parents = {"workers": workers, "homes": homes}
@@ -46,6 +48,8 @@ class VisitUpsert(StreamJob):
     marker. So a late or repeated change can't win, and the stream needs no state of its own.
     """
 
+    cache_batches = False
+
     def __init__(self, out: OutputFolder):
         super().__init__(out)
         self.states = KeyedTable(

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from dutybook.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.awkward import awkward_tables
-from tests.support import local_session, settings, write_tables
+from tests.support import AS_ON_A_CLUSTER, local_session, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,11 +36,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small tables take the paths of large ones: shuffled joins and sliced hot keys."""
-    large = {
-        HOT_KEY_ROWS_SETTING: "5",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield

@@ -10,9 +10,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from dutybook.operators.skew import HOT_KEY_ROWS_SETTING
 from dutybook.session import build_session
 from dutybook.sources.raw import RAW_SCHEMAS, STREAM_SCHEMAS
 
+# Make small tables take the paths of large ones: shuffled joins and sliced hot keys.
+AS_ON_A_CLUSTER = {
+    HOT_KEY_ROWS_SETTING: "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -100,9 +108,13 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def _fetched(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def listed(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in the order in which they come."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    table = _fetched(rows)
     return list(zip(*[table[name].to_pylist() for name in columns or table.column_names]))
 
 
@@ -115,9 +127,9 @@ def bag(rows: DataFrame | pa.Table | list, *columns: str) -> Counter:
     )
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows."""
-    actual = result.toArrow()
+    actual = _fetched(result)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert bag(actual) == bag(expected)

@@ -110,7 +110,7 @@ def test_a_hot_key_s_texts_are_joined_in_order(lopsided):
     expected = {}
     for key, text in listed(texts.dropna(), "key", "text"):
         expected[key] = f"{expected[key]}, {text}" if key in expected else text
-    joined = grouping.join_in_order(texts.repartition(5), "key", "id", "text", ", ")
+    joined = grouping.join_in_order(texts.repartition(5), "key", "id", "text", ", ", lopsided)
     assert dict(listed(joined)) == expected
 
 

@@ -1,13 +1,15 @@
 """Every job with a fixed result returns what its SQL definition says."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import groupby
 from operator import itemgetter
 
+import pyarrow as pa
 import pytest
 
 from dutybook.cli import jobs
 from dutybook.definitions import definition
-from tests.support import assert_same, listed, run_sql
+from tests.support import AS_ON_A_CLUSTER, assert_same, listed, run_sql, settings
 
 # Jobs without one fixed result, or whose result SQL can't state; other tests cover them.
 WITHOUT_DEFINITION = {
@@ -37,17 +39,39 @@ EAGER = {
 }
 
 
+def run_side_by_side(request, spark, folder: str) -> dict[str, Future]:
+    """Run the jobs of all selected tests that use the calling fixture, several at a time."""
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in users]
+
+    def run(name: str) -> pa.Table:
+        return jobs()[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_side_by_side(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    with settings(spark, AS_ON_A_CLUSTER):
+        return run_side_by_side(request, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_same(jobs()[name](spark, sample_dir), run_sql(definition(name), sample_dir))
+def test_on_sample_tables(sample_runs, sample_dir, name):
+    assert_same(sample_runs[name].result(), run_sql(definition(name), sample_dir))
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
+def test_on_awkward_tables(awkward_runs, awkward_dir, name):
     expected = run_sql(definition(name), awkward_dir)
     assert expected.num_rows > 0
-    assert_same(jobs()[name](spark, awkward_dir), expected)
+    assert_same(awkward_runs[name].result(), expected)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -122,7 +122,7 @@ def test_shift_length_estimate_covers_odd_shifts_and_ignores_their_ends(spark, a
     assert set(listed(untrained, "expected_hours")) == {(8.0,)}
 
 
-def test_demand_forecast_is_as_good_as_repeating_the_last_eight_weeks(spark, sample_dir):
+def test_demand_forecast_beats_repeating_the_last_eight_weeks(spark, sample_dir):
     placed = "SELECT city, visit_date FROM visits JOIN homes USING (home_id)"
     demand = Counter(
         (city, day - timedelta(days=day.weekday()))
@@ -134,7 +134,7 @@ def test_demand_forecast_is_as_good_as_repeating_the_last_eight_weeks(spark, sam
     for city, week, expected in listed(scheduling.visit_demand_forecast(spark, sample_dir)):
         error += abs(expected - demand[city, week])
         plain_error += abs(mean(demand[city, past] for past in last_weeks) - demand[city, week])
-    assert 0 < error <= 1.05 * plain_error
+    assert 0 < error < plain_error
 
 
 def test_demand_forecast_follows_steady_and_vanished_cities(spark):

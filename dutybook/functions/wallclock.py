@@ -53,6 +53,12 @@ def day_of(name: str) -> Column:
     return F.col(name).cast("date")
 
 
+def printed_date(day: Column) -> Column:
+    """A date as DD/MM/YYYY; null for null."""
+    printed = F.format_string("%02d/%02d/%04d", F.day(day), F.month(day), F.year(day))
+    return F.when(day.isNotNull(), printed)
+
+
 def month_start(name: str) -> Column:
     """The first day of the month of a date or timestamp column."""
     return F.trunc(day_of(name), "month")

@@ -20,7 +20,7 @@ from dutybook.functions.recurrence import (
 )
 from dutybook.functions.wallclock import day_of, month_start
 from dutybook.operators.numbering import assign_ids
-from dutybook.operators.skew import flag_matches, join_skewed
+from dutybook.operators.skew import flag_matches
 from dutybook.operators.spec import RuleViolation
 
 OnError = Literal["skip", "raise"]
@@ -121,16 +121,13 @@ def decide_without_clashes(requests: DataFrame, visits: DataFrame) -> DataFrame:
     Appends ``anchor``, ``date_count`` and ``outcome``: ``booked``, ``clash`` or ``empty``.
 
     Whether a request fits depends on which earlier ones did, so a worker's requests have to be
-    taken in turn. Parallel steps first refuse all that can't win whatever happens, and what is
-    left for a worker is bound by the calendar, not by the number of their requests.
+    taken in turn. Parallel steps first boil them down to those that could win at all, and their
+    visits to distinct days. What is left of a worker is then bound by the calendar, however many
+    requests and visits they have.
     """
-    counted = with_date_count(requests.distinct())
-    contenders = _contenders(counted)
-    busy = visits.select("worker_id", "visit_date").distinct()
-    clashing = join_skewed(expand_dates(contenders), busy, busy.columns, "left_semi")
-    free = contenders.join(clashing.select("request_id").distinct(), "request_id", "left_anti")
-
-    decided = flag_matches(counted, _grant_in_turn(free), "booked")
+    counted = with_date_count(requests)
+    granted = _grant_in_turn(_contenders(counted), visits)
+    decided = flag_matches(counted.distinct(), granted, "booked")
     date_count = F.when(F.isnull("worker_id"), 0).otherwise(F.col("date_count"))
     outcome = F.when(date_count == 0, "empty").when(F.col("booked"), "booked").otherwise("clash")
     return decided.withColumns({"date_count": date_count, "outcome": outcome}).drop("booked")
@@ -149,8 +146,8 @@ def _contenders(counted: DataFrame) -> DataFrame:
     return earliest.withColumn("shortest", shortest).where("date_count = shortest").drop("shortest")
 
 
-def _grant_in_turn(contenders: DataFrame) -> DataFrame:
-    """The ``request_id`` of each contender that shares no date with an earlier granted one."""
+def _grant_in_turn(contenders: DataFrame, visits: DataFrame) -> DataFrame:
+    """The ``request_id`` of each contender that shares no date with a visit or an earlier grant."""
 
     def grant(so_far: Column, request: Column) -> Column:
         granted = F.struct(
@@ -166,6 +163,10 @@ def _grant_in_turn(contenders: DataFrame) -> DataFrame:
     )
     queue = F.sort_array(F.collect_list(F.struct("request_id", dates.alias("dates"))))
     queues = contenders.groupBy("worker_id").agg(queue.alias("queue"))
-    nothing = F.struct(F.array(), F.array()).cast("struct<taken:array<date>,granted:array<bigint>>")
-    granted = F.aggregate("queue", nothing, grant)["granted"]
-    return queues.select(F.explode(granted).alias("request_id"))
+    busy = visits.groupBy("worker_id").agg(F.collect_set("visit_date").alias("busy"))
+    at_first = F.struct(
+        F.coalesce("busy", F.array()).alias("taken"),
+        F.array().cast("array<bigint>").alias("granted"),
+    )
+    granted = F.aggregate("queue", at_first, grant)["granted"]
+    return queues.join(busy, "worker_id", "left").select(F.explode(granted).alias("request_id"))

@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 
 from dutybook.catalog import IS_AUTHOR, IS_READER
 from dutybook.functions.text import join_fields
-from dutybook.functions.wallclock import day_of
+from dutybook.functions.wallclock import day_of, printed_date
 from dutybook.operators.blog.roles import reader_ids
 from dutybook.operators.grouping import join_in_order
 from dutybook.operators.numbering import assign_ids
 from dutybook.operators.skew import join_skewed
 
-# What the directory prints for a reader without addresses and for an author, and the way
-# in which reports print a date.
+# What the directory prints for a reader without addresses, and for an author.
 NO_ADDRESS_LABEL = "LEITOR - SEM ENDEREÇO CADASTRADO"
 AUTHOR_LABEL = "AUTOR - NÃO PODE TER ENDEREÇO CADASTRADO"
-DATE_FORMAT = "dd/MM/yyyy"
 
 
 def distinct_links(authorship: DataFrame) -> DataFrame:
@@ -44,7 +42,7 @@ def author_counts(posts: DataFrame, authorship: DataFrame) -> DataFrame:
     return assign_ids(counted, [F.desc_nulls_first("published_at"), "post_id"], "row_pos").select(
         "post_id",
         "title",
-        F.date_format(day_of("published_at"), DATE_FORMAT).alias("published_on"),
+        printed_date(day_of("published_at")).alias("published_on"),
         F.coalesce("author_count", F.lit(0)).alias("author_count"),
         "row_pos",
     )

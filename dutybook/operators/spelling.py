@@ -23,12 +23,10 @@ def spelling_links(texts: DataFrame, few: int = FEW_TEXTS) -> DataFrame:
     """Pairs of ids that connect all close texts, from distinct rows of ``id, block, text``."""
     accompanied = shared_values(texts, ["block"], "id")
     length = F.length("text")
-    bands = accompanied.select(
-        "id",
-        "text",
-        F.col("first_row_id").alias("block"),
-        F.explode(F.sequence(length - MAX_EDITS, length)).alias("band"),
+    marked = accompanied.select(
+        F.col("first_row_id").alias("block"), "id", "text", _letters(F.col("text")).alias("letters")
     )
+    bands = marked.withColumn("band", F.explode(F.sequence(length - MAX_EDITS, length)))
     meeting = stage(shared_values(bands, ["block", "band"], "id"))
     links = _compare(meeting.where(F.col("holders") <= few))
     crowded = meeting.where(F.col("holders") > few).select("id", "block", "text")
@@ -39,7 +37,7 @@ def spelling_links(texts: DataFrame, few: int = FEW_TEXTS) -> DataFrame:
 
 def _compare(texts: DataFrame) -> DataFrame:
     """Compare each pair of texts once, in the band that starts at its shorter length."""
-    marked = texts.select("block", "band", "id", "text", _letters(F.col("text")).alias("letters"))
+    marked = texts.select("block", "band", "id", "text", "letters")
     others = marked.toDF("block", "band", "other_id", "other", "other_letters")
     pairs = marked.where("length(text) = band").join(others, ["block", "band"])
     once = pairs.where("id < other_id OR length(other) > band")

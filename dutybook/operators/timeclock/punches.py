@@ -1,27 +1,21 @@
-"""Single punches: the ids of a shift and its employee, and ``at``, a time in microseconds."""
+"""Single punches: the ids of a shift and its employee, ``is_in``, and ``at`` in microseconds."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dutybook.functions.wallclock import floor_to
-from dutybook.operators.skew import look_up
+from dutybook.operators.running import highest_before, running
 
 PUNCH_IDS = ["shift_id", "employee_id"]
 
 
-def unclosed_punches(ins: DataFrame, outs: DataFrame, limit_us: int) -> DataFrame:
+def unclosed_punches(punches: DataFrame, limit_us: int) -> DataFrame:
     """The distinct in-punches that no out-punch with their ids follows within ``limit_us``.
 
-    Time is cut into periods of that length. Only the last out-punch of an in-punch's own period
-    and the first of the next can decide the matter, so ids that are used again and again don't
-    make every in-punch meet every out-punch.
+    Going back in time, each in-punch only has to know the earliest out-punch seen so far. So ids
+    that are used again and again don't make every in-punch meet every out-punch.
     """
-    at, period = F.col("at"), floor_to(F.col("at"), limit_us)
-    reach = outs.withColumn("period", F.explode(F.array(period, period - limit_us)))
-    closers = reach.groupBy(*PUNCH_IDS, "period").agg(
-        F.max(F.when(F.col("period") == period, at)).alias("last_within"),
-        F.min(F.when(F.col("period") < period, at)).alias("first_after"),
-    )
-    met = look_up(ins.withColumn("period", period), closers, [*PUNCH_IDS, "period"])
-    closed = (F.col("last_within") >= at) | (F.col("first_after") <= at + limit_us)
-    return met.where(~closed.eqNullSafe(True)).select(*ins.columns).distinct()
+    at, is_in = F.col("at"), F.col("is_in")
+    negated_out = highest_before(F.when(~is_in, -at))
+    met = running(punches, PUNCH_IDS, [at.desc(), is_in], negated_out=negated_out)
+    closed = -F.col("negated_out") <= at + limit_us
+    return met.where(is_in & ~closed.eqNullSafe(True)).select(*punches.columns).distinct()

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
 NULL = r"\N"
 ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
@@ -30,7 +31,11 @@ _DIALECT = {
 
 def write_delimited(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as text files in the new folder ``path``."""
-    fields = [_escape(F.col(name).cast("string")).alias(name) for name in rows.columns]
+    fields = []
+    for field in rows.schema:
+        text = F.col(field.name).cast("string")
+        is_plain = isinstance(field.dataType, NumericType | BooleanType | DateType)
+        fields.append((text if is_plain else _escape(text)).alias(field.name))
     rows.select(*fields).write.options(**_DIALECT, nullValue=NULL, emptyValue="").csv(path)
 
 

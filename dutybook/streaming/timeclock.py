@@ -51,8 +51,8 @@ class OverdueShifts(StreamJob):
     """Appends to ``alerts`` each in-punch that no out-punch follows within ``max_hours``.
 
     Takes a stream of in-punches and one of out-punches, both in time order. An in-punch is judged
-    once its own stream has moved past it and the other past its deadline. A punch without an
-    employee is a tick: it only shows that a quiet stream's clock has moved on. With ``until``, only
+    once its own stream has moved past it and the other past its deadline. A punch without
+    ids is a tick: it only shows that a quiet stream's clock has moved on. With ``until``, only
     deadlines before that time are judged.
 
     Punches that meet within a batch are settled there. Each batch leaves in ``waiting`` only the
@@ -75,11 +75,10 @@ class OverdueShifts(StreamJob):
         clocks = dict(punches.groupBy("is_in").max("at").dropna().collect())
         in_clock, out_clock = (clocks.get(is_in, _NEVER_US) for is_in in (True, False))
 
-        at, is_in, is_tick = F.col("at"), F.col("is_in"), F.isnull("employee_id")
-        ins, outs = punches.where(is_in & ~is_tick), punches.where(~is_in & ~is_tick)
+        at, is_in = F.col("at"), F.col("is_in")
         is_due = (at < in_clock) & (at + self.limit_us < min(out_clock, self.until_us))
         with Scratch(self.spark) as scratch:
-            unclosed = scratch.stage(unclosed_punches(ins, outs, self.limit_us))
+            unclosed = scratch.stage(unclosed_punches(punches.dropna(), self.limit_us))
             alerts = unclosed.where(is_due).select(*PUNCH_IDS, from_micros(at).alias("clock_in"))
             # Each stream's newest punches stay, so that its clock is known in a batch without any.
             recent = punches.where((at >= in_clock) | (~is_in & (at == out_clock)))

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
@@ -82,6 +83,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that ``argv`` names, and save its result or show the first rows."""
     arguments = vars(build_parser().parse_args(argv))
     name, save = arguments.pop("job"), arguments.pop("save")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("dutybook").setLevel(logging.INFO)
     result = jobs()[name](build_session(f"dutybook {name}"), **arguments)
     if save:
         result.write.parquet(save)

@@ -102,11 +102,10 @@ def absence_spells(shifts: DataFrame) -> DataFrame:
 def weekly_hours(shifts: DataFrame) -> DataFrame:
     """Closed shifts, open shifts and time worked per employee and week of clock-in.
 
-    Copies count once. Works on a table or on a stream.
+    Works on a table or on a stream.
     """
-    punched = shifts.select(*SHIFTS.columns).dropna(subset=["employee_id", "clock_in"])
     return (
-        punched.dropDuplicates()
+        shifts.dropna(subset=["employee_id", "clock_in"])
         .groupBy("employee_id", wallclock.week_start("clock_in").alias("week_start"))
         .agg(
             F.count("clock_out").alias("closed_shifts"),

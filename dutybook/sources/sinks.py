@@ -6,6 +6,7 @@ Spark's own stream checkpoints, this assumes one writer and a file system that r
 """
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Sequence
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from dutybook.sources import files
 from dutybook.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 _PART = "part="
 
 # Operators that number or slice rows start working when they are called. Given as a function,
@@ -28,10 +31,11 @@ Rows = DataFrame | Callable[[], DataFrame]
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to ``path``, all or nothing and at most once, and return the stored table."""
     spark = rows.sparkSession
-    if not files.exists(spark, path):
+    if not _is_published(spark, path):
         unfinished = _hidden_sibling(path)
         rows.write.parquet(unfinished)
         files.rename(spark, unfinished, path)
+        log.info("wrote %s", path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -55,6 +59,13 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [step.result() for step in running]
 
 
+def _is_published(spark: SparkSession, path: str) -> bool:
+    found = files.exists(spark, path)
+    if found:
+        log.info("keeping %s from an earlier attempt", path)
+    return found
+
+
 def _hidden_sibling(path: str) -> str:
     return posixpath.join(posixpath.dirname(path), f"_unfinished-{uuid.uuid4().hex}")
 
@@ -90,7 +101,7 @@ class OutputFolder:
         path = self.path_of(name)
         if isinstance(rows, DataFrame):
             return publish(rows, path)
-        if files.exists(self.spark, path):
+        if _is_published(self.spark, path):
             return self.spark.read.parquet(path)
         return publish(rows(), path)
 

@@ -7,14 +7,14 @@ from dutybook.operators.agency.scheduling import check_period, monthly_load
 from dutybook.sources.keyed import KeyedTable
 from dutybook.sources.raw import RawTables
 from dutybook.sources.sinks import OutputFolder, appended, in_parallel
+from dutybook.streaming.deliveries import first_deliveries
 from dutybook.streaming.job import StreamJob
 
 
 class BookingCalendar(StreamJob):
     """Keeps each worker's requested visits per month in ``calendar``.
 
-    Requests with an invalid recurrence go to ``quarantine``. A request may arrive or recur at any
-    time, so there is no watermark: the state holds the id of every request seen.
+    Requests with an invalid recurrence go to ``quarantine``.
     """
 
     def __init__(self, out: OutputFolder):
@@ -27,7 +27,7 @@ class BookingCalendar(StreamJob):
         )
 
     def transform(self, requests: DataFrame) -> DataFrame:
-        return requests.dropDuplicates(["request_id"])
+        return first_deliveries(requests, ["request_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         months = self.calendar.added_to(

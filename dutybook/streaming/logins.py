@@ -1,8 +1,4 @@
-"""Streams of the blog's login attempts. Neither their tables nor their state hold a passcode.
-
-An attempt may arrive or recur at any time, so there is no watermark: the state holds the id of
-every attempt seen.
-"""
+"""Streams of the blog's login attempts. Neither their tables nor their state hold a passcode."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +8,7 @@ from dutybook.operators.blog import accounts
 from dutybook.sources.keyed import KeyedTable
 from dutybook.sources.raw import RawTables
 from dutybook.sources.sinks import OutputFolder
+from dutybook.streaming.deliveries import first_deliveries
 from dutybook.streaming.job import StreamJob
 
 
@@ -29,7 +26,7 @@ class LoginCheck(StreamJob):
         )
 
     def transform(self, attempts: DataFrame) -> DataFrame:
-        return attempts.dropDuplicates(["attempt_id"])
+        return first_deliveries(attempts, ["attempt_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         records = self.records.added_to(
@@ -67,7 +64,7 @@ class FailedLoginBursts(StreamJob):
         )
 
     def transform(self, attempts: DataFrame) -> DataFrame:
-        return attempts.dropDuplicates(["attempt_id"])
+        return first_deliveries(attempts, ["attempt_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = accounts.failure_spans(accounts.failed_attempts(batch, self.people), self.gap_us)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dutybook.catalog import SHIFTS
 from dutybook.functions.wallclock import EPOCH, HOUR_US, MICROSECOND, from_micros, to_micros
 from dutybook.operators.timeclock.punches import PUNCH_IDS, unclosed_punches
 from dutybook.operators.timeclock.timesheets import weekly_hours
@@ -12,6 +13,7 @@ from dutybook.sources.keyed import KeyedTable
 from dutybook.sources.raw import RawTables
 from dutybook.sources.scratch import Scratch
 from dutybook.sources.sinks import OutputFolder, appended
+from dutybook.streaming.deliveries import first_deliveries
 from dutybook.streaming.job import StreamJob
 
 # The clock of a stream that has brought nothing yet.
@@ -21,8 +23,7 @@ _NEVER_US = (datetime.min - EPOCH) // MICROSECOND
 class WeeklyHours(StreamJob):
     """Keeps time worked and shift counts per employee and week in ``weekly_hours``.
 
-    A record may arrive or recur at any time, so there is no watermark and the state holds every
-    distinct record.
+    Identical records count once, and a late one still updates its week.
     """
 
     output_mode = "update"
@@ -38,7 +39,7 @@ class WeeklyHours(StreamJob):
         )
 
     def transform(self, shifts: DataFrame) -> DataFrame:
-        return weekly_hours(shifts)
+        return weekly_hours(first_deliveries(shifts, SHIFTS.columns))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.upsert(batch, batch_id)

@@ -1,7 +1,7 @@
 """Turning requests for recurring visits into dated bookings.
 
 A request starts one step after the day it was made and runs either ``until`` a date or for a
-``count`` of visits. The feed may repeat a request; every operator here counts it once.
+``count`` of visits. The feed may repeat a request, which still counts once.
 """
 
 from decimal import Decimal

@@ -120,8 +120,12 @@ def _deal(lanes: DataFrame, lists: DataFrame, depth: float) -> DataFrame:
 
 
 def _agree(free: DataFrame) -> DataFrame:
-    """Each worker offers a day to the visit with least choice, and each visit takes one offer."""
-    need = F.struct("choice", F.xxhash64("visit_id", "worker_id"), "visit_id")
-    offers = free.groupBy(*_WORKER_DAY).agg(F.min_by("visit_id", need).alias("visit_id"))
+    """Each worker offers a day to one visit, and each visit takes one of its offers.
+
+    The visit is drawn by lot, with better odds for those that have little choice. If the neediest
+    always won, it would get all offers and a pass would settle just that one.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64("visit_id", "worker_id"), 1) * F.col("choice")
+    offers = free.groupBy(*_WORKER_DAY).agg(F.min_by("visit_id", lot).alias("visit_id"))
     any_one = F.min_by("worker_id", F.xxhash64(*_WORKER_DAY)).alias("worker_id")
     return offers.groupBy("visit_id", "visit_date").agg(any_one)

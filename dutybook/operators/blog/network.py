@@ -24,8 +24,10 @@ def _joint_links(authorship: DataFrame) -> DataFrame:
 
 def coauthor_pairs(authorship: DataFrame, posts: DataFrame) -> DataFrame:
     """Every two people with a known post in common: how many, and when the last was published."""
-    dates = posts.select("post_id", "published_at")
-    links = join_skewed(_joint_links(authorship), dates, "post_id")
+    distinct = distinct_links(authorship)
+    sizes = distinct.groupBy("post_id").agg(F.count("*").alias("group_size"))
+    joint_posts = sizes.where("group_size > 1").join(posts, "post_id")
+    links = join_skewed(distinct, joint_posts, "post_id")
     pairs = with_fellows(links, links, "post_id", "person_id").where("person_id < fellow")
     people = [F.col("person_id").alias("person_a"), F.col("fellow").alias("person_b")]
     return pairs.groupBy(*people).agg(

@@ -48,8 +48,8 @@ def join_skewed(
     shuffle and no later step relies on the join's partitioning. That fails when ``other`` was just
     grouped by the keys, or the result is about to be. So the join compares a stand-in, the
     complement of an integer key or else the keys' hash as well. That gives it a partitioning of
-    its own, which is always free to be split. Whether ``other`` is small enough to broadcast
-    instead is left to Spark's size check.
+    its own, which is free to be split unless the very next step is another such join on the same
+    keys. Whether ``other`` is small enough to broadcast instead is left to Spark's size check.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     theirs = {key: f"_their_{key}" for key in keys}

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -131,3 +132,22 @@ def test_reassignment_when_districts_compete_for_scarce_workers(spark, tmp_path)
         raw["visits"], raw.members("worker"), raw["homes"], TODAY, depth=1
     )
     assert_nobody_is_left_idle(listed(result), raw.folder)
+
+
+def test_reassignment_takes_few_passes_when_all_districts_want_the_same_workers(spark, tmp_path):
+    districts, tomorrow = range(30), TODAY + timedelta(days=1)
+    rows = [(worker, no, TODAY, True) for no in districts for worker in range(1, 41 + no)]
+    rows += [(worker, None, tomorrow, True) for worker in range(41, 71)]
+    rows += [(0, no, tomorrow, False) for no in districts]
+    tables = {
+        "roster": [(worker, "worker", None, None, None) for worker in range(71)],
+        "homes": [{"home_id": no, "city": "Lima", "district": str(no)} for no in districts],
+        "visits": [(no, *row, None, None, datetime(2024, 1, 1)) for no, row in enumerate(rows)],
+    }
+    raw = RawTables(spark, write_tables(tmp_path, tables))
+    with patch.object(staffing, "_agree", wraps=staffing._agree) as passes:
+        result = staffing.reassign_stranded_visits(
+            raw["visits"], raw.members("worker"), raw["homes"], TODAY, depth=64
+        )
+    assert_nobody_is_left_idle(listed(result), raw.folder)
+    assert passes.call_count <= 4

@@ -69,7 +69,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         settings["nargs"] = "+"
     if get_origin(kind) in (Sequence, UnionType):
         kind = next(member for member in get_args(kind) if member is not NoneType)
-    settings["type"] = kind.fromisoformat if kind in (date, datetime) else kind
+    if kind is bool:
+        settings["action"] = argparse.BooleanOptionalAction
+    else:
+        settings["type"] = kind.fromisoformat if kind in (date, datetime) else kind
 
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, help=_OPTION_HELP.get(parameter.name), **settings)

@@ -95,11 +95,12 @@ def book_visits(granted: DataFrame, first_visit_id: int) -> DataFrame:
     Each request reserves a block of ids, so only the requests are sorted and not their visits.
     """
     wanted = with_date_count(granted).select(
-        "request_id", "worker_id", "home_id", "recurrence", "anchor", "date_count"
+        "request_id", "worker_id", "home_id", "recurrence", "requested_at", "anchor", "date_count"
     )
     blocks = assign_ids(wanted, ["request_id"], "first_id", first_visit_id, block="date_count")
     visit_id = (F.col("first_id") + F.col("visit_no") - 1).alias("visit_id")
-    return as_bookings(expand_dates(blocks), visit_id, "request_id")
+    recorded_at = F.col("requested_at").alias("recorded_at")
+    return as_bookings(expand_dates(blocks), visit_id, "request_id", recorded_at)
 
 
 def monthly_load(requests: DataFrame) -> DataFrame:

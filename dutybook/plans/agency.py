@@ -12,9 +12,14 @@ from dutybook.operators import changes, loading
 from dutybook.operators.agency import attendance, rejections
 from dutybook.operators.constraints import does_not_fit
 from dutybook.plans.loader import Loader
+from dutybook.plans.run import open_run
 from dutybook.sources.delimited import read_delimited
+from dutybook.sources.files import total_bytes
 from dutybook.sources.raw import RawTables
-from dutybook.sources.sinks import OutputFolder, appended, in_parallel
+from dutybook.sources.sinks import OutputFolder, appended
+
+_TABLES = ("roster", "homes", "prices", "visits")
+_VISITS_AND_FEED = ("visits", "visit_changes")
 
 
 def _load(raw: RawTables, out: OutputFolder) -> Loader:
@@ -32,8 +37,9 @@ def agency_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Writes ``workers``, ``owners``, ``homes``, ``prices``, ``visits`` and ``quarantine/*``.
     """
-    out = OutputFolder(spark, out_dir, "agency_load", data_dir=data_dir)
-    loader = _load(RawTables(spark, data_dir), out)
+    raw = RawTables(spark, data_dir)
+    out = open_run("agency_load", raw, _TABLES, out_dir)
+    loader = _load(raw, out)
     outcomes = [loader.outcomes(spec, "roster") for spec in (WORKERS, OWNERS)]
     outcomes += [loader.outcomes(spec, spec.name) for spec in (HOMES, PRICES, VISITS)]
     return reduce(DataFrame.union, outcomes)
@@ -51,10 +57,9 @@ def agency_run(
     A worker is removed for good by the first visit that takes them under ``threshold``; their
     visits stay. Writes what ``agency_load`` does, ``remaining_workers`` and ``removals``.
     """
-    out = OutputFolder(
-        spark, out_dir, "agency_run", data_dir=data_dir, year=year, threshold=threshold
-    )
-    tables = _load(RawTables(spark, data_dir), out).tables
+    raw = RawTables(spark, data_dir)
+    out = open_run("agency_run", raw, _TABLES, out_dir, year=year, threshold=threshold)
+    tables = _load(raw, out).tables
     breaches = partial(attendance.attendance_breaches, tables["visits"], year, threshold)
     removals = out.write("removals", breaches)
     out.write("remaining_workers", tables["workers"].join(removals, "worker_id", "left_anti"))
@@ -70,14 +75,16 @@ def rejection_impact(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Reads the quarantine of ``agency_load`` in ``out_dir``, and runs that load if it isn't there.
     """
-    out = OutputFolder(spark, out_dir, "agency_load", data_dir=data_dir)
-    return rejections.lost_visits_by_cause(_load(RawTables(spark, data_dir), out).quarantine)
+    raw = RawTables(spark, data_dir)
+    out = open_run("agency_load", raw, _TABLES, out_dir)
+    return rejections.lost_visits_by_cause(_load(raw, out).quarantine)
 
 
 def load_homes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``homes`` in their declared types; a bad house number becomes null and is flagged."""
-    out = OutputFolder(spark, out_dir, "load_homes", data_dir=data_dir)
-    typed = loading.load_table(RawTables(spark, data_dir)["homes"], HOMES)
+    raw = RawTables(spark, data_dir)
+    out = open_run("load_homes", raw, ["homes"], out_dir)
+    typed = loading.load_table(raw["homes"], HOMES)
     failed = (F.size("failed_columns") > 0).alias("coerce_failed")
     return out.write("homes", typed.select(*HOMES.columns, failed))
 
@@ -90,41 +97,39 @@ def load_visit_files(
     An amount that is too large becomes null and is flagged in ``paid_overflow``. Any other value
     that can't be read becomes null too, and the stored ``failed_columns`` names it.
     """
-    out = OutputFolder(spark, out_dir, "load_visit_files", paths=list(paths))
+    inputs = {path: total_bytes(spark, path) for path in paths}
+    out = OutputFolder(spark, out_dir, "load_visit_files", inputs=inputs)
     is_number = F.col("paid").try_cast("double").isNotNull()
     overflow = (does_not_fit(VISITS["paid"], "string") & is_number).alias("paid_overflow")
     typed = loading.load_table(read_delimited(spark, paths, VISITS.columns), VISITS, overflow)
     return out.write("visits", typed).drop("failed_columns")
 
 
-def append_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def append_visits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, copy_stored: bool = True
+) -> DataFrame:
     """Append the feed's inserts to the visits under all rules; returns each insert's outcome.
 
-    Writes ``visits``, in a stored and an appended part, ``quarantine`` and ``offers``.
+    Writes ``quarantine`` and ``visits``, which has a stored and an inserted part. Without
+    ``copy_stored`` it has only the latter, whose files can be added to the table where it lies.
     """
     raw = RawTables(spark, data_dir)
-    out = OutputFolder(spark, out_dir, "append_visits", data_dir=data_dir)
-    stored = raw["visits"].select(*VISITS.columns)
-
-    def judge_offers() -> DataFrame:
-        inserts = raw["visit_changes"].where(F.col("op") == changes.INSERT)
-        offers = inserts.select("change_id", *VISITS.columns).distinct()
-        parents = {"workers": raw.members("worker"), "homes": raw["homes"]}
-        verdicts = loading.append_rows(stored, offers, VISITS, parents, "change_id", AS_OF)
-        outcome = F.coalesce(loading.BROKEN_RULE, F.lit("accepted"))
-        return out.write("offers", verdicts.rows.withColumn("outcome", outcome))
-
-    offers, _ = in_parallel(
-        spark, judge_offers, lambda: out.write(appended("visits", "stored"), stored)
-    )
-    is_accepted = F.col("outcome") == "accepted"
-    out.write_all(
-        {
-            appended("visits", "inserted"): offers.where(is_accepted).select(*stored.columns),
-            "quarantine": offers.where(~is_accepted).drop(loading.BROKEN_RULE),
-        }
-    )
-    return offers.select("change_id", "visit_id", "outcome")
+    out = open_run("append_visits", raw, [*_VISITS_AND_FEED, "roster", "homes"], out_dir)
+    stored = raw["visits"]
+    inserts = raw["visit_changes"].where(F.col("op") == changes.INSERT).distinct()
+    offers = inserts.withColumnRenamed("changed_at", "recorded_at")
+    parents = {"workers": raw.members("worker"), "homes": raw["homes"]}
+    verdicts = loading.append_rows(stored, offers, VISITS, parents, "change_id", AS_OF)
+
+    outcome = F.coalesce(loading.BROKEN_RULE, F.lit("accepted")).alias("outcome")
+    tables = {
+        appended("visits", "inserted"): verdicts.accepted_with("recorded_at").to(stored.schema),
+        "quarantine": verdicts.rejected.withColumnRenamed(loading.BROKEN_RULE, "outcome"),
+    }
+    if copy_stored:
+        tables[appended("visits", "stored")] = stored
+    out.write_all(tables)
+    return verdicts.rows.select("change_id", "visit_id", outcome)
 
 
 def merge_visit_changes(
@@ -132,7 +137,7 @@ def merge_visit_changes(
 ) -> DataFrame:
     """Write the next ``visits``: the stored ones with the feed's latest change to each applied."""
     raw = RawTables(spark, data_dir)
-    out = OutputFolder(spark, out_dir, "merge_visit_changes", data_dir=data_dir)
+    out = open_run("merge_visit_changes", raw, _VISITS_AND_FEED, out_dir)
     merged = changes.merge_changes(raw["visits"], raw["visit_changes"], "visit_id", VISITS.values)
     return out.write("visits", merged)
 
@@ -140,7 +145,7 @@ def merge_visit_changes(
 def visit_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``visit_history``: every version of every visit, with the changes that bound it."""
     raw = RawTables(spark, data_dir)
-    out = OutputFolder(spark, out_dir, "visit_history", data_dir=data_dir)
+    out = open_run("visit_history", raw, _VISITS_AND_FEED, out_dir)
     values = [name for name in VISITS.values if name != "feedback"]
     history = changes.version_history(raw["visits"], raw["visit_changes"], "visit_id", values)
     return out.write("visit_history", history)

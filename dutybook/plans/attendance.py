@@ -8,8 +8,8 @@ from dutybook.defaults import ATTENDANCE_THRESHOLD, TODAY, TRAIN_BEFORE, YEAR
 from dutybook.functions.attendance import falls_short
 from dutybook.operators import mutation
 from dutybook.operators.agency import attendance, predictions
+from dutybook.plans.run import open_run
 from dutybook.sources.raw import RawTables, members_of
-from dutybook.sources.sinks import OutputFolder
 
 
 def attendance_rate(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -77,9 +77,8 @@ def purge_low_attendance(
     Writes the next ``roster``, and ``removed_workers`` with their rates. No visit is removed.
     """
     raw = RawTables(spark, data_dir)
-    out = OutputFolder(
-        spark, out_dir, "purge_low_attendance", data_dir=data_dir, year=year, threshold=threshold
-    )
+    reads = ["roster", "visits", "visit_changes"]
+    out = open_run("purge_low_attendance", raw, reads, out_dir, year=year, threshold=threshold)
     short = attendance.workers_to_purge(raw["visits"], raw["visit_changes"], year, threshold)
     names = raw.members("worker").select("worker_id", "full_name")
     removed = out.write("removed_workers", names.join(short, "worker_id"))
@@ -99,9 +98,8 @@ def delete_unreliable_workers(
     Writes the next ``roster`` and each worker's ``outcomes``, which it returns.
     """
     raw = RawTables(spark, data_dir)
-    out = OutputFolder(
-        spark, out_dir, "delete_workers", data_dir=data_dir, year=year, threshold=threshold
-    )
+    reads = ["roster", "visits"]
+    out = open_run("delete_workers", raw, reads, out_dir, year=year, threshold=threshold)
     workers = raw.members("worker").select("worker_id")
     rates = attendance.attendance_rate(workers, raw["visits"], year)
     targets = rates.where(falls_short(threshold, min_visits=0)).select("worker_id")

@@ -12,9 +12,12 @@ from dutybook.operators import loading, mutation
 from dutybook.operators.blog import accounts, network, reports, roles
 from dutybook.operators.skew import join_skewed
 from dutybook.plans.loader import Loader
+from dutybook.plans.run import open_run
 from dutybook.sources.raw import RawTables
 from dutybook.sources.sinks import OutputFolder
 
+_TABLES = ("people", "posts", "addresses", "authorship")
+
 
 def _load(raw: RawTables, out: OutputFolder, as_of: datetime) -> Loader:
     loader = Loader(out)
@@ -35,8 +38,9 @@ def blog_load(
 
     Writes ``people``, ``posts``, ``addresses``, ``authorship`` and ``quarantine/*``.
     """
-    out = OutputFolder(spark, out_dir, "blog_load", data_dir=data_dir, as_of=as_of)
-    loader = _load(RawTables(spark, data_dir), out, as_of)
+    raw = RawTables(spark, data_dir)
+    out = open_run("blog_load", raw, _TABLES, out_dir, as_of=as_of)
+    loader = _load(raw, out, as_of)
     no_post = F.lit(None).cast("bigint").alias("post_id")
     outcomes = [loader.outcomes(spec, spec.name, no_post) for spec in (PEOPLE, POSTS, ADDRESSES)]
     outcomes.append(loader.outcomes(AUTHORSHIP, AUTHORSHIP.name, F.col("post_id")))
@@ -51,7 +55,7 @@ def blog_run(
     Writes what ``blog_load`` does, ``people_with_digest`` and ``reports/*``.
     """
     raw = RawTables(spark, data_dir)
-    out = OutputFolder(spark, out_dir, "blog_run", data_dir=data_dir, as_of=as_of)
+    out = open_run("blog_run", raw, [*_TABLES, "login_attempts"], out_dir, as_of=as_of)
     tables = _load(raw, out, as_of).tables
     posts, authorship = tables["posts"], tables["authorship"]
     people = out.write("people_with_digest", _with_digest(tables["people"]))
@@ -79,7 +83,7 @@ def append_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes ``addresses``, and ``statements``, which names the rule that refused an insert.
     """
     raw = RawTables(spark, data_dir)
-    out = OutputFolder(spark, out_dir, "append_addresses", data_dir=data_dir)
+    out = open_run("append_addresses", raw, ["addresses", "people"], out_dir)
     verdicts = loading.judge(raw["addresses"], ADDRESSES, {"people": raw["people"]})
     statements = out.write("statements", loading.judge_statements(verdicts, "batch_id"))
     whole = join_skewed(raw["addresses"], statements.where("bad_rows = 0"), "batch_id", "left_semi")
@@ -97,8 +101,9 @@ def add_passcode_digest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the next ``people`` with a ``passcode_md5`` column; returns it without passcodes."""
-    out = OutputFolder(spark, out_dir, "add_passcode_digest", data_dir=data_dir)
-    return out.write("people", _with_digest(RawTables(spark, data_dir)["people"])).drop("passcode")
+    raw = RawTables(spark, data_dir)
+    out = open_run("add_passcode_digest", raw, ["people"], out_dir)
+    return out.write("people", _with_digest(raw["people"])).drop("passcode")
 
 
 def flag_readers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from dutybook.operators.agency import scheduling
 from dutybook.operators.blog import roles
 from dutybook.operators.loading import was_left_out
 from dutybook.operators.spec import Field, TableSpec
+from dutybook.plans.run import open_run
 from dutybook.sources.raw import RawTables
-from dutybook.sources.sinks import OutputFolder, appended, in_parallel
+from dutybook.sources.sinks import appended, in_parallel
 
 # The raw roster holds the columns of all three kinds of member.
 _ROSTER = replace(
@@ -167,6 +168,7 @@ _AUDITED = (
     (check_post_shared, "'authorship'", "person_id"),
     (check_period, "'schedule_requests'", "request_id"),
 )
+_AUDITED_TABLES = [spec.name for spec in _VALUE_TABLES + _CHILD_TABLES] + ["schedule_requests"]
 
 
 def integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -174,7 +176,8 @@ def integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes ``violations``, with each finding in full as JSON in ``details``, and ``summary``.
     """
-    out = OutputFolder(spark, out_dir, "integrity_audit", data_dir=data_dir)
+    raw = RawTables(spark, data_dir)
+    out = open_run("integrity_audit", raw, _AUDITED_TABLES, out_dir)
 
     def run(check, table: str, row_id: str) -> DataFrame:
         findings = check(spark, data_dir).select(

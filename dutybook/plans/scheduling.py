@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutybook.catalog import VISITS
 from dutybook.defaults import ATTENDANCE_THRESHOLD, FORECAST_FROM, TODAY, TRAIN_BEFORE
 from dutybook.operators.agency import predictions, recommendations, scheduling, staffing
 from dutybook.operators.numbering import next_id
+from dutybook.plans.run import open_run
 from dutybook.sources.raw import RawTables
-from dutybook.sources.sinks import OutputFolder, appended, in_parallel
+from dutybook.sources.sinks import appended
 
 
 def schedule_until(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,40 +31,37 @@ def _report_refusals(
     """The requests of one kind, after writing down those with an invalid recurrence."""
     raw = RawTables(spark, data_dir)
     requests = raw["schedule_requests"].where(F.col("plan_kind") == plan_kind)
-    out = OutputFolder(spark, out_dir, f"schedule_{plan_kind}", data_dir=data_dir)
+    out = open_run(f"schedule_{plan_kind}", raw, ["schedule_requests"], out_dir)
     out.write("refused_requests", scheduling.check_period(requests))
     return requests
 
 
 def book_recurring_visits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, copy_stored: bool = True
 ) -> DataFrame:
     """Carry out all valid requests under the next free visit ids; returns the new visits.
 
-    Writes ``visits``, in a stored and a booked part, ``quarantine`` and the judged ``requests``.
-    The booked part appears at once or not at all, and its rows also name their request.
+    Writes the judged ``requests``, ``quarantine`` and ``visits``, which has a stored and a booked
+    part. The booked part appears at once or not at all. Without ``copy_stored`` it is the only one,
+    and its files can be added to the table where it lies.
     """
     raw = RawTables(spark, data_dir)
-    out = OutputFolder(spark, out_dir, "book_recurring_visits", data_dir=data_dir)
-    stored = raw["visits"].select(*VISITS.columns, F.lit(None).cast("bigint").alias("request_id"))
-    workers = raw.members("worker")
+    reads = ["schedule_requests", "roster", "homes", "visits"]
+    out = open_run("book_recurring_visits", raw, reads, out_dir)
+    stored, workers = raw["visits"], raw.members("worker")
     judged = scheduling.judge_requests(raw["schedule_requests"], workers, raw["homes"])
     requests = out.write("requests", judged)
+    granted = requests.where(F.isnull("refusal"))
+    booked = scheduling.book_visits(granted, next_id(stored, "visit_id"))
 
-    def book() -> DataFrame:
-        granted = requests.where(F.isnull("refusal"))
-        booked = scheduling.book_visits(granted, next_id(stored, "visit_id"))
-        as_stored = booked.withColumn("feedback", F.lit(None).cast("string")).to(stored.schema)
-        written = out.write(appended("visits", "booked"), as_stored)
-        return written.select(*[F.col(name).cast(kind) for name, kind in booked.dtypes])
-
-    booked, *_ = in_parallel(
-        spark,
-        book,
-        lambda: out.write(appended("visits", "stored"), stored),
-        lambda: out.write("quarantine", requests.where(F.isnotnull("refusal"))),
-    )
-    return booked
+    tables = {
+        appended("visits", "booked"): booked.to(stored.schema),
+        "quarantine": requests.where(F.isnotnull("refusal")),
+    }
+    if copy_stored:
+        tables[appended("visits", "stored")] = stored
+    out.write_all(tables)
+    return booked.drop("recorded_at")
 
 
 def book_without_clashes(
@@ -75,7 +72,7 @@ def book_without_clashes(
     Writes ``decisions`` and the ``booked_visits``.
     """
     raw = RawTables(spark, data_dir)
-    out = OutputFolder(spark, out_dir, "book_without_clashes", data_dir=data_dir)
+    out = open_run("book_without_clashes", raw, ["schedule_requests", "visits"], out_dir)
     decided = scheduling.decide_without_clashes(raw["schedule_requests"], raw["visits"])
     decisions = out.write("decisions", decided)
     dates = scheduling.expand_dates(decisions.where("outcome = 'booked'"))

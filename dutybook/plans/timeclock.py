@@ -11,8 +11,10 @@ from dutybook.defaults import AS_OF, TRAIN_BEFORE
 from dutybook.operators import numbering
 from dutybook.operators.timeclock import estimates, shifts, timesheets
 from dutybook.plans.loader import Loader
+from dutybook.plans.run import open_run
 from dutybook.sources.raw import RawTables
-from dutybook.sources.sinks import OutputFolder
+
+_TABLES = ("roster", "shifts")
 
 
 def timeclock_run(
@@ -23,7 +25,7 @@ def timeclock_run(
     Writes ``employees``, ``shifts``, ``backfilled_shifts``, ``quarantine/*`` and ``reports/*``.
     """
     raw = RawTables(spark, data_dir)
-    out = OutputFolder(spark, out_dir, "timeclock_run", data_dir=data_dir, as_of=as_of)
+    out = open_run("timeclock_run", raw, _TABLES, out_dir, as_of=as_of)
     loader = Loader(out)
     loader.load((EMPLOYEES, raw.members("employee").select(*EMPLOYEES.columns)))
     loader.load((SHIFTS, raw["shifts"]))
@@ -45,7 +47,7 @@ def backfill_missing_shifts(
 ) -> DataFrame:
     """Write the next ``shifts``: eight hours for each missing clock-in, and open shifts closed."""
     raw = RawTables(spark, data_dir)
-    out = OutputFolder(spark, out_dir, "backfill_missing_shifts", data_dir=data_dir, as_of=as_of)
+    out = open_run("backfill_missing_shifts", raw, _TABLES, out_dir, as_of=as_of)
     snapshot = shifts.backfill_missing_shifts(raw.members("employee"), raw["shifts"], as_of)
     return out.write("shifts", snapshot)
 
@@ -55,7 +57,7 @@ def close_open_shifts(
 ) -> DataFrame:
     """Write the next ``shifts``, with every listed employee's open shifts closed at ``as_of``."""
     raw = RawTables(spark, data_dir)
-    out = OutputFolder(spark, out_dir, "close_open_shifts", data_dir=data_dir, as_of=as_of)
+    out = open_run("close_open_shifts", raw, _TABLES, out_dir, as_of=as_of)
     snapshot = shifts.close_open_shifts(raw["shifts"], raw.members("employee"), as_of)
     return out.write("shifts", snapshot)
 

@@ -23,6 +23,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    system, located = hadoop_path(spark, path)
+    if not system.exists(located):
+        raise FileNotFoundError(path)
+    return system.getContentSummary(located).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a name that must still be free."""
     system, old = hadoop_path(spark, source)

@@ -14,6 +14,7 @@ def test_options_are_parsed_into_their_types():
     assert (run.data_dir, run.out_dir, run.as_of) == ("in", None, datetime(2025, 1, 31, 18))
     years = parser.parse_args(["attendance_by_year", "in", "--years", "2020", "2021"]).years
     assert years == [2020, 2021]
+    assert not parser.parse_args(["append_visits", "in", "--no-copy-stored"]).copy_stored
 
 
 def test_every_job_explains_itself(capsys):

@@ -18,7 +18,7 @@ from dutybook.sources.delimited import read_delimited, write_delimited
 from dutybook.sources.keyed import KeyedTable
 from dutybook.sources.scratch import Scratch, shared_folder
 from dutybook.sources.sinks import OutputFolder, publish
-from tests.support import assert_same, bag, files_under, frame, listed, run_sql
+from tests.support import add_file, assert_same, bag, files_under, frame, listed, run_sql
 
 TRICKY_TEXT = st.text(st.sampled_from('\\NBtnr0 \t\n\r\0",#﻿ é🧹')) | st.text() | st.none()
 
@@ -74,6 +74,14 @@ def test_an_output_folder_refuses_a_different_run(spark, tmp_path):
         OutputFolder(spark, tmp_path, "job", year=2025)
 
 
+def test_a_job_refuses_to_resume_on_newer_input(spark, awkward, tmp_path):
+    add_file(tmp_path, "homes", awkward["homes"][:9])
+    jobs()["load_homes"](spark, tmp_path, tmp_path / "out")
+    add_file(tmp_path, "homes", awkward["homes"][9:])
+    with pytest.raises(ValueError, match="new folder"):
+        jobs()["load_homes"](spark, tmp_path, tmp_path / "out")
+
+
 @pytest.mark.parametrize(
     ("name", "stops_at"),
     [
@@ -104,12 +112,16 @@ def test_a_stopped_job_resumes_without_rewriting(spark, awkward_dir, tmp_path, n
 
 @pytest.mark.parametrize("name", ["append_visits", "book_recurring_visits"])
 def test_new_visits_join_the_stored_ones_once(spark, awkward, awkward_dir, tmp_path, name):
-    jobs()[name](spark, awkward_dir, tmp_path)
+    jobs()[name](spark, awkward_dir, tmp_path, copy_stored=False)
+    (new_part,) = tmp_path.glob("visits/part=*")
+    assert spark.read.parquet(str(new_part)).dtypes == frame(spark, "visits", []).dtypes
+
     result = jobs()[name](spark, awkward_dir, tmp_path)
     added = result.where("outcome = 'accepted'") if "outcome" in result.columns else result
     stored = bag([visit[:1] for visit in awkward["visits"]])
     table = spark.read.parquet(f"{tmp_path}/visits")
     assert bag(table, "visit_id") == stored + bag(added, "visit_id")
+    assert table.where("recorded_at IS NULL").isEmpty()
 
 
 def test_a_keyed_table_through_upserts_snapshots_and_a_replay(spark, tmp_path):

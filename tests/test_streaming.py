@@ -14,7 +14,7 @@ from dutybook.streaming.attendance import AttendanceMonitor
 from dutybook.streaming.bookings import stream_booking_calendar
 from dutybook.streaming.job import StreamJob
 from dutybook.streaming.logins import stream_failed_login_bursts
-from dutybook.streaming.timeclock import stream_overdue_shifts
+from dutybook.streaming.timeclock import WeeklyHours, stream_overdue_shifts
 from tests.support import add_file, assert_same, bag, listed, run_sql, write_tables
 
 FEEDS = {
@@ -142,6 +142,17 @@ def test_overdue_shifts_whichever_stream_runs_ahead(spark, tmp_path, leader):
     assert bag(run()) == bag(list(expected))
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    add_file(tmp_path, "shifts", [(1, 1, NOON, None)] * 50_000)
+    job = WeeklyHours(OutputFolder(spark, tmp_path / "out", "test"))
+    query = job.start(RawTables(spark, tmp_path).stream("shifts"))
+    query.awaitTermination()
+
+    assert listed(job.result(), "open_shifts") == [(1,)]
+    steps = {step.operatorName: step for step in query.lastProgress.stateOperators}
+    assert steps["dedupe"].customMetrics["numDroppedDuplicateRows"] < 50
+
+
 def test_a_stream_over_a_missing_table_fails_at_once(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         RawTables(spark, tmp_path).stream("visits")

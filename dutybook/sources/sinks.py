@@ -87,7 +87,7 @@ class OutputFolder:
         record = self.path_of("_run.json")
         if not files.exists(self.spark, record):
             unfinished = _hidden_sibling(record)
-            files.write_text(self.spark, unfinished, run)
+            files.write_bytes(self.spark, unfinished, run.encode())
             files.rename(self.spark, unfinished, record)
         elif (earlier := files.read_text(self.spark, record)) != run:
             raise ValueError(f"{self.path} belongs to the run {earlier}; give {run} a new folder")

@@ -1,8 +1,8 @@
 """Exact groups of near-duplicate documents, by the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets collapse into the one with the lowest id.
-2. Documents that share a prefix shingle are gathered in a block, under the lowest id that has the
-   shingle. Every similar pair meets in some block, and most documents are in none.
+2. A document that shares a quorum of its prefix shingles joins a block for each, named after the
+   lowest id that has the shingle. Every similar pair meets in a block; most documents are in none.
 3. A block is searched by signature trees, one tile of bounded size at a time. Most blocks are one
    tile. A larger one is first dealt into overlapping tiles, which connects a crowd of near copies
    in linear time.
@@ -48,7 +48,7 @@ _TILE_MEMBERS = 512
 _FAN_OUT_BITS = 5
 _LINKS_PER_BATCH = 50_000
 _SKETCH = (
-    "doc_id bigint, n_shingles bigint, digest binary, typicality float, "
+    "doc_id bigint, n_shingles bigint, digest binary, typicality float, quorum bigint, "
     "rare array<bigint>, common array<bigint>"
 )
 
@@ -71,10 +71,9 @@ def similar_groups(
         common = _common_shingles(texts, similarity, common_shingles, scratch)
         sketches = scratch.stage(map_slices(texts, partial(_sketch, similarity, common), _SKETCH))
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        originals = scratch.stage(
-            linkable.groupBy("digest", "n_shingles", "typicality").agg(F.expr("min(doc_id) doc_id"))
-        )
-        members = scratch.stage(_members(linkable, originals, tile_shingles))
+        alike = linkable.groupBy("digest", "n_shingles", "typicality", "quorum")
+        originals = scratch.stage(alike.agg(F.min("doc_id").alias("doc_id")))
+        members = scratch.stage(_members(linkable, originals, tile_shingles, scratch))
         loaded = scratch.stage(_with_texts(members, texts))
 
         tiles = _overlapping_tiles(loaded)
@@ -137,26 +136,39 @@ def _sketch(similarity: Similarity, common: Broadcast, docs: pa.RecordBatch) ->
         prefix = similarity.prefix(shingles, frequencies)
         rare, frequent = np.split(shingles[prefix], [np.count_nonzero(frequencies == 0)])
         typicality = np.log1p(frequencies).sum() / max(len(shingles), 1)
-        digest = xxh3_128_digest(shingles.tobytes())
-        sketches.append((len(shingles), digest, float(typicality), rare, frequent))
-    names = ("n_shingles", "digest", "typicality", "rare", "common")
+        digest, quorum = xxh3_128_digest(shingles.tobytes()), similarity.quorum(len(shingles))
+        sketches.append((len(shingles), digest, float(typicality), quorum, rare, frequent))
+    names = ("n_shingles", "digest", "typicality", "quorum", "rare", "common")
     return {"doc_id": docs["doc_id"], **dict(zip(names, map(list, zip(*sketches))))}
 
 
-def _members(sketches: DataFrame, originals: DataFrame, tile_shingles: int) -> DataFrame:
-    """The originals in each ``block`` of two or more, with its ``tiles`` and its ``pivot``."""
+def _shared_prefixes(sketches: DataFrame) -> DataFrame:
+    """Each document's ``blocks``, and how many of its prefix shingles are ``shared``."""
+    holders = Window.partitionBy("shingle")
+    ends = {"block": F.min("doc_id"), "last": F.max("doc_id")}
     rare = sketches.select("doc_id", F.explode("rare").alias("shingle"))
-    led = rare.withColumn("block", F.min("doc_id").over(Window.partitionBy("shingle")))
+    led = rare.withColumns({name: end.over(holders) for name, end in ends.items()})
     common = sketches.select("doc_id", F.explode("common").alias("shingle"))
-    leaders = common.groupBy("shingle").agg(F.min("doc_id").alias("block"))
-    followers = led.unionByName(join_skewed(common, leaders, "shingle")).where("doc_id > block")
-    both = followers.select("block", F.explode(F.array("block", "doc_id")).alias("doc_id"))
+    leaders = common.groupBy("shingle").agg(*(end.alias(name) for name, end in ends.items()))
+    shared = led.unionByName(join_skewed(common, leaders, "shingle")).where("block < last")
+    return shared.groupBy("doc_id").agg(
+        F.collect_set("block").alias("blocks"), F.count("*").alias("shared")
+    )
+
 
+def _members(
+    sketches: DataFrame, originals: DataFrame, tile_shingles: int, scratch: Scratch
+) -> DataFrame:
+    """The originals in each ``block`` of two or more, with its ``tiles`` and its ``pivot``."""
     weight = F.greatest("n_shingles", F.lit(tile_shingles // _TILE_MEMBERS))
     weighed = originals.groupBy("doc_id").agg(
-        F.sum(weight).alias("weight"), F.max("typicality").alias("typicality")
+        F.sum(weight).alias("weight"),
+        F.max("typicality").alias("typicality"),
+        F.min("quorum").alias("quorum"),
     )
-    members = join_skewed(both.distinct(), weighed, "doc_id")
+    candidates = weighed.join(_shared_prefixes(sketches), "doc_id").where("shared >= quorum")
+    block = F.explode("blocks").alias("block")
+    members = scratch.stage(candidates.select("doc_id", "weight", "typicality", block))
     load, count = F.sum("weight"), F.count("*")
     # Each member of a split block goes to two tiles.
     tiles = F.least(F.ceil(2 * load / tile_shingles), count)
@@ -267,7 +279,7 @@ def _tile_pairs(tiled: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
 
 
 def _search(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link the labels of similar texts within each ``block`` and its ``left`` and ``right`` tile."""
+    """Link the labels of similar texts in each ``block``'s ``left`` and ``right`` tile."""
     job = ["block", "left", "right"]
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

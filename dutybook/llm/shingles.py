@@ -38,10 +38,22 @@ class Similarity:
         return [own[runs(own)[0]] for own in ordered]
 
     def prefix(self, shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-        """The places of the rarest ``shingles``, one more than a similar set could lack.
+        """The places of the rarest ``shingles``, a few more than a similar set could lack.
 
-        Two similar sets then have a shingle in both their prefixes. That holds for any
-        ``frequencies``, however rough, as long as all sets use the same.
+        Two similar sets then have a ``quorum`` of shingles in both their prefixes. That holds for
+        any ``frequencies``, however rough, as long as all sets use the same.
         """
-        dispensable = len(shingles) * (100 - self.percent) // 100
-        return np.argsort(frequencies, kind="stable")[: dispensable + 1]
+        length = self._dispensable(len(shingles)) + _surplus(len(shingles))
+        return np.argsort(frequencies, kind="stable")[:length]
+
+    def quorum(self, size: int) -> int:
+        """How many of its prefix shingles a set shares with the prefix of any similar one."""
+        return _surplus(size - self._dispensable(size))
+
+    def _dispensable(self, size: int) -> int:
+        return size * (100 - self.percent) // 100
+
+
+def _surplus(size: int) -> int:
+    """More shingles than unrelated texts of this size tend to share by chance."""
+    return 1 + size // 50

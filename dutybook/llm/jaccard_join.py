@@ -143,7 +143,7 @@ def _sketch(similarity: Similarity, common: Broadcast, docs: pa.RecordBatch) ->
 
 
 def _shared_prefixes(sketches: DataFrame) -> DataFrame:
-    """Each document's ``blocks``, and how many of its prefix shingles are ``shared``."""
+    """Per document and ``block``, the number of prefix shingles that it has ``shared`` there."""
     holders = Window.partitionBy("shingle")
     ends = {"block": F.min("doc_id"), "last": F.max("doc_id")}
     rare = sketches.select("doc_id", F.explode("rare").alias("shingle"))
@@ -151,24 +151,28 @@ def _shared_prefixes(sketches: DataFrame) -> DataFrame:
     common = sketches.select("doc_id", F.explode("common").alias("shingle"))
     leaders = common.groupBy("shingle").agg(*(end.alias(name) for name, end in ends.items()))
     shared = led.unionByName(join_skewed(common, leaders, "shingle")).where("block < last")
-    return shared.groupBy("doc_id").agg(
-        F.collect_set("block").alias("blocks"), F.count("*").alias("shared")
-    )
+    return shared.groupBy("doc_id", "block").agg(F.count("*").alias("shared"))
 
 
 def _members(
     sketches: DataFrame, originals: DataFrame, tile_shingles: int, scratch: Scratch
 ) -> DataFrame:
-    """The originals in each ``block`` of two or more, with its ``tiles`` and its ``pivot``."""
+    """The originals in each ``block`` of two or more, with its ``tiles`` and its ``pivot``.
+
+    Two similar documents still meet if each gives up less than half its quorum. That frees a long
+    text from the many blocks that it touches by one chance shingle.
+    """
     weight = F.greatest("n_shingles", F.lit(tile_shingles // _TILE_MEMBERS))
     weighed = originals.groupBy("doc_id").agg(
         F.sum(weight).alias("weight"),
         F.max("typicality").alias("typicality"),
         F.min("quorum").alias("quorum"),
     )
-    candidates = weighed.join(_shared_prefixes(sketches), "doc_id").where("shared >= quorum")
-    block = F.explode("blocks").alias("block")
-    members = scratch.stage(candidates.select("doc_id", "weight", "typicality", block))
+    own, shared = Window.partitionBy("doc_id"), F.sum("shared")
+    sums = {"in_all": shared.over(own), "so_far": shared.over(own.orderBy("shared", "block"))}
+    touching = weighed.join(_shared_prefixes(sketches), "doc_id").withColumns(sums)
+    needed = touching.where("in_all >= quorum AND 2 * so_far >= quorum")
+    members = scratch.stage(needed.select("doc_id", "weight", "typicality", "block"))
     load, count = F.sum("weight"), F.count("*")
     # Each member of a split block goes to two tiles.
     tiles = F.least(F.ceil(2 * load / tile_shingles), count)
@@ -183,8 +187,9 @@ def _members(
 
 
 def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = join_skewed(texts, members.select("doc_id").distinct(), "doc_id", "left_semi")
-    return members.join(wanted.distinct(), "doc_id")
+    """Append ``text``. Repeated rows collapse before the one shuffle that this takes."""
+    distinct = texts.groupBy("doc_id").agg(F.collect_set("text").alias("texts"))
+    return members.join(distinct, "doc_id").withColumn("text", F.explode("texts")).drop("texts")
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -3,17 +3,21 @@
 from collections.abc import Sequence
 
 from dutybook.sources import files
-from dutybook.sources.raw import RawTables
+from dutybook.sources.raw import BUILT_ON, RawTables
 from dutybook.sources.sinks import OutputFolder
 
 
 def open_run(
     job: str, raw: RawTables, reads: Sequence[str], out_dir: str | None, **settings
 ) -> OutputFolder:
-    """Claim ``out_dir`` for a job, the raw tables that it ``reads`` and its ``settings``.
+    """Claim ``out_dir`` for a job, the tables that it ``reads`` and its ``settings``.
 
-    The sizes of those tables are part of the claim. So a run on newer input is refused, instead of
-    being handed the earlier results or mixing with them.
+    The names, sizes and modification times of those tables' files are part of the claim. So a run
+    on other input is refused, instead of being handed the earlier results or mixing with them. The
+    input folder is recorded too, which lets the next job take ``out_dir`` as its own input.
     """
-    inputs = {path: files.total_bytes(raw.spark, path) for path in map(raw.path_of, reads)}
+    inputs = files.fingerprint(raw.spark, [path for table in reads for path in raw.paths_of(table)])
+    settings[BUILT_ON] = files.qualified(raw.spark, raw.folder)
+    if out_dir and files.qualified(raw.spark, str(out_dir)) == settings[BUILT_ON]:
+        raise ValueError(f"{out_dir} is the input of {job}; give its output a new folder")
     return OutputFolder(raw.spark, out_dir, job, inputs=inputs, **settings)

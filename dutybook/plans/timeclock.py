@@ -48,8 +48,9 @@ def backfill_missing_shifts(
     """Write the next ``shifts``: eight hours for each missing clock-in, and open shifts closed."""
     raw = RawTables(spark, data_dir)
     out = open_run("backfill_missing_shifts", raw, _TABLES, out_dir, as_of=as_of)
-    snapshot = shifts.backfill_missing_shifts(raw.members("employee"), raw["shifts"], as_of)
-    return out.write("shifts", snapshot)
+    employees = raw.members("employee")
+    backfill = partial(shifts.backfill_missing_shifts, employees, raw["shifts"], as_of)
+    return out.write("shifts", backfill)
 
 
 def close_open_shifts(

@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can write to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +39,19 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and modification times of all data files under ``paths``.
+
+    Spark lists them, in parallel if they are many, and opens none.
+    """
+    for path in paths:
+        if not exists(spark, path):
+            raise FileNotFoundError(path)
+    listed = spark.read.load(sorted(set(paths)), "binaryFile", recursiveFileLookup=True)
+    digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    return listed.selectExpr(digest).first()[0]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a name that must still be free."""
     system, old = hadoop_path(spark, source)

@@ -1,9 +1,14 @@
 """The raw tables, as the three systems offer them before any rule is enforced."""
 
+import json
+from functools import cached_property, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dutybook.sources import files
+from dutybook.sources.sinks import RUN_RECORD, is_addition
 
 VISIT_VALUES = (
     "worker_id bigint, home_id bigint, visit_date date, done boolean, feedback string, "
@@ -46,48 +51,113 @@ RAW_SCHEMAS = {
         "home_id bigint, recurrence string, until_date date, visit_count int"
     ),
 }
+# A feed of requests that says in which order they arrived, and the second deliveries of tables.
+RAW_SCHEMAS["live_requests"] = (
+    f"arrival_id bigint, delivery_no int, {RAW_SCHEMAS['schedule_requests']}"
+)
+RAW_SCHEMAS |= {
+    f"later_{table}": f"offer_id bigint, {RAW_SCHEMAS[table]}"
+    for table in ("roster", "homes", "visits")
+}
 
 _PUNCHES = "shift_id bigint, employee_id bigint, punched_at timestamp_ntz"
 # What can be read as a stream: any table, and the time clock's two feeds of live punches.
 STREAM_SCHEMAS = RAW_SCHEMAS | {"in_punches": _PUNCHES, "out_punches": _PUNCHES}
 
-# A backlog is worked off in batches of about this many bytes of input files.
-BATCH_BYTES = 8 << 30
+# The session setting for the bytes of input files in each batch that works off a backlog.
+BATCH_BYTES_SETTING = "spark.dutybook.batchBytes"
+DEFAULT_BATCH_BYTES = 8 << 30
+
+# The entry of a job's record that names the folder that it read.
+BUILT_ON = "built_on"
+# The tables in which jobs store the roster's members of one kind; the last one found counts.
+_MEMBER_SNAPSHOTS = {
+    "employees": "employee",
+    "owners": "owner",
+    "workers": "worker",
+    "remaining_workers": "worker",
+}
 
 
 class RawTables:
     """A folder with one Parquet file or folder per table, each named ``<table>.parquet``.
 
     Tables are read with their declared schemas: columns match by name and nothing is inferred.
+
+    The output folder of a batch job serves as well. Its tables are read back in the raw schemas,
+    and those that the job didn't write come from the folder that it read. So each job in a chain
+    sees the writes of all before it, and no table is copied just to hand it on.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    @cached_property
+    def base(self) -> "RawTables | None":
+        """The input of the job that wrote this folder; None if the folder is raw."""
+        record = f"{self.folder}/{RUN_RECORD}"
+        if not files.exists(self.spark, record):
+            return None
+        folder = json.loads(files.read_text(self.spark, record)).get(BUILT_ON)
+        return RawTables(self.spark, folder) if folder else None
+
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(RAW_SCHEMAS[table]).parquet(self.path_of(table))
+        return reduce(DataFrame.union, self._sources(table).values())
 
-    def path_of(self, table: str) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{table}.parquet"
+    def __contains__(self, table: str) -> bool:
+        return files.exists(self.spark, self._raw_path(table)) or table in (self.base or ())
+
+    def paths_of(self, table: str) -> list[str]:
+        """Where the rows of a table lie."""
+        return list(self._sources(table)) if self.base else [self._raw_path(table)]
 
     def members(self, kind: str) -> DataFrame:
         """The roster's employees, workers or owners, with their id as ``<kind>_id``."""
         return members_of(self["roster"], kind)
 
-    def stream(self, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-        """A table as a stream of the files that are in it now and that arrive later.
-
-        With ``batch_bytes=None`` each batch takes all files that are waiting.
-        """
-        if not files.exists(self.spark, self.path_of(table)):
-            raise FileNotFoundError(self.path_of(table))
+    def stream(self, table: str) -> DataFrame:
+        """A raw table as a stream of the files that are in it and that arrive, oldest first."""
+        if self.base:
+            return self.base.stream(table)
+        if table not in self:
+            raise FileNotFoundError(self._raw_path(table))
+        size = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
         reader = self.spark.readStream.schema(STREAM_SCHEMAS[table])
-        if batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # A file stream refuses the plain path of a single file; a pattern suits files and folders.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        pattern = f"{self.folder}/{{{table}.parquet}}"
+        return reader.option("maxBytesPerTrigger", size).parquet(pattern)
+
+    def _raw_path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def _sources(self, table: str) -> dict[str, DataFrame]:
+        if not self.base:
+            path = self._raw_path(table)
+            return {path: self.spark.read.schema(RAW_SCHEMAS[table]).parquet(path)}
+        written = files.list_names(self.spark, self.folder)
+        if table in written and not is_addition(self.spark, f"{self.folder}/{table}"):
+            return self._read_back(table, table)
+        sources = self.base._sources(table)
+        if table in written:
+            sources |= self._read_back(table, table)
+        for name, kind in _MEMBER_SNAPSHOTS.items():
+            if table == "roster" and name in written:
+                is_other = F.col("member_kind") != kind
+                sources = {path: rows.where(is_other) for path, rows in sources.items()}
+                sources |= self._read_back(name, table, kind)
+        return sources
+
+    def _read_back(self, name: str, table: str, kind: str | None = None) -> dict[str, DataFrame]:
+        """A written table by its path, in the raw schema; columns that it lacks are null."""
+        path = f"{self.folder}/{name}"
+        rows = self.spark.read.parquet(path, recursiveFileLookup=True)
+        if kind:
+            rows = rows.withColumns({"member_id": F.col(f"{kind}_id"), "member_kind": F.lit(kind)})
+        schema = StructType.fromDDL(RAW_SCHEMAS[table])
+        values = (F.col(name) if name in rows.columns else F.lit(None) for name in schema.names)
+        typed = (value.cast(field.dataType) for value, field in zip(values, schema))
+        return {path: rows.select(*typed).toDF(*schema.names)}
 
 
 def members_of(roster: DataFrame, kind: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from dutybook.sources.files import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_releasing: ContextVar["Scratch | None"] = ContextVar("releasing", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder, which lies under ``spark.checkpoint.dir``.
@@ -19,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="dutybook-"))
     return context.getCheckpointDir()
@@ -30,33 +35,54 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them with their partitions and order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``rows`` now into a Parquet table, whose true size then guides later joins."""
-    path = path or new_folder(rows.sparkSession, "staged")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 class Scratch:
-    """Staging for the steps of a loop, in a new folder of its own that goes when the loop ends."""
+    """Intermediate results that can be read until the ``with`` block ends, and are then removed."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
+        self._checkpoints: list[str] = []
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        """Like ``stage``, but readable only until the ``with`` block ends."""
-        return stage(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        """Compute ``rows`` now into a Parquet table, whose true size then guides later joins."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now and keep them with their partitions and order."""
+        pinned = rows.checkpoint()
+        self._checkpoints.append(pinned._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        return pinned
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
-        system, own_folder = hadoop_path(self._spark, self._folder)
-        system.delete(own_folder, True)
+        for made_here in (self._folder, *self._checkpoints):
+            system, located = hadoop_path(self._spark, made_here)
+            system.delete(located, True)
+
+
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all that ``stage`` and ``pin`` stored during it.
+
+    It belongs around steps that write or fetch their results before they end.
+    """
+    with Scratch(spark) as scratch:
+        outer = _releasing.set(scratch)
+        try:
+            yield
+        finally:
+            _releasing.reset(outer)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """``Scratch.stage`` for rows that a result depends on; they stay until ``releasing`` ends."""
+    return (_releasing.get() or Scratch(rows.sparkSession)).stage(rows)
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """``Scratch.pin`` for rows that a result depends on; they stay until ``releasing`` ends."""
+    return (_releasing.get() or Scratch(rows.sparkSession)).pin(rows)

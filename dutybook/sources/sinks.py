@@ -11,16 +11,22 @@ import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dutybook.sources import files
-from dutybook.sources.scratch import new_folder
+from dutybook.sources.scratch import new_folder, releasing
 
 log = logging.getLogger(__name__)
 
+# The record of the job that an output folder belongs to.
+RUN_RECORD = "_run.json"
+# The part of a growing table that holds what was there before anything was added.
+STORED_PART = "stored"
+
 _PART = "part="
 
 # Operators that number or slice rows start working when they are called. Given as a function,
@@ -28,12 +34,12 @@ _PART = "part="
 Rows = DataFrame | Callable[[], DataFrame]
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
+def publish(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` to ``path``, all or nothing and at most once, and return the stored table."""
     spark = rows.sparkSession
     if not _is_published(spark, path):
         unfinished = _hidden_sibling(path)
-        rows.write.parquet(unfinished)
+        rows.write.partitionBy(*partition_by).parquet(unfinished)
         files.rename(spark, unfinished, path)
         log.info("wrote %s", path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -54,8 +60,9 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs, so that small ones don't idle the cluster."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]
 
 
@@ -84,7 +91,7 @@ class OutputFolder:
         self._claim(json.dumps({"job": job, **settings}, sort_keys=True, default=str))
 
     def _claim(self, run: str) -> None:
-        record = self.path_of("_run.json")
+        record = self.path_of(RUN_RECORD)
         if not files.exists(self.spark, record):
             unfinished = _hidden_sibling(record)
             files.write_bytes(self.spark, unfinished, run.encode())
@@ -98,12 +105,19 @@ class OutputFolder:
 
     def write(self, name: str, rows: Rows) -> DataFrame:
         """Publish one table and return it as stored."""
-        path = self.path_of(name)
         if isinstance(rows, DataFrame):
-            return publish(rows, path)
-        if _is_published(self.spark, path):
-            return self.spark.read.parquet(path)
-        return publish(rows(), path)
+            return publish(rows, self.path_of(name))
+        return self.write_together([name], lambda: [rows()])[0]
+
+    def write_together(
+        self, names: Sequence[str], compute: Callable[[], Sequence[DataFrame]]
+    ) -> list[DataFrame]:
+        """Publish the tables that one computation gives, then release what it has staged."""
+        paths = list(map(self.path_of, names))
+        if all(_is_published(self.spark, path) for path in paths):
+            return list(map(self.spark.read.parquet, paths))
+        with releasing(self.spark):
+            return self.write_all(dict(zip(names, compute(), strict=True)))
 
     def write_all(self, tables: dict[str, Rows]) -> list[DataFrame]:
         """Publish several tables at the same time and return them as stored, in the same order."""
@@ -126,3 +140,9 @@ class OutputFolder:
 def appended(table: str, part: int | str) -> str:
     """The name under which to write one part of a growing table; each part is added only once."""
     return f"{table}/{_PART}{part}"
+
+
+def is_addition(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` has only added parts, and its earlier rows lie elsewhere."""
+    parts = [name for name in files.list_names(spark, path) if name.startswith(_PART)]
+    return bool(parts) and _PART + STORED_PART not in parts

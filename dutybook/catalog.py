@@ -168,6 +168,7 @@ VISITS = TableSpec(
         ForeignKey("unknown_worker", "worker_id", "workers"),
         ForeignKey("unknown_home", "home_id", "homes"),
     ),
+    carried=("recorded_at",),
 )
 
 # The tables that arrive together in the raw roster, by its ``member_kind``.

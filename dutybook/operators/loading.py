@@ -3,15 +3,17 @@
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial, reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutybook.operators.constraints import does_not_fit, not_allowed, too_long
 from dutybook.operators.numbering import assign_ids, next_id
-from dutybook.operators.skew import look_up, repeat_rows
+from dutybook.operators.skew import join_skewed, look_up
 from dutybook.operators.spec import ForeignKey, RuleViolation, TableSpec
+from dutybook.operators.turns import grant_in_turn
 from dutybook.sources.scratch import stage
 
 # An optional column of offered rows: the names of the columns that each insert omitted.
@@ -19,6 +21,11 @@ LEFT_OUT = "left_out"
 # The columns that a verdict adds; both are null on an accepted row.
 BROKEN_RULE = "broken_rule"
 BROKEN_COLUMN = "broken_column"
+# The rules of the primary key and of the unique columns.
+REPEATED_KEY = "repeated_key"
+REPEATED_VALUE = "repeated_value"
+
+_ROW = "_row"
 
 
 @dataclass(frozen=True)
@@ -31,11 +38,8 @@ class Verdicts:
     @property
     def accepted(self) -> DataFrame:
         """The rows that broke no rule, as the table stores them."""
-        return self.accepted_with()
-
-    def accepted_with(self, *also: str) -> DataFrame:
-        """The accepted rows together with offered columns that the table doesn't declare."""
-        return to_declared(self.rows.where(F.col(BROKEN_RULE).isNull()), self.spec, *also)
+        carried = [name for name in self.spec.carried if name in self.rows.columns]
+        return to_declared(self.rows.where(F.col(BROKEN_RULE).isNull()), self.spec, *carried)
 
     @property
     def rejected(self) -> DataFrame:
@@ -99,16 +103,16 @@ def judge(
 ) -> Verdicts:
     """Test the first contents of a table, as if its rows were inserted one at a time.
 
-    Serial ids are trusted to be distinct and give the order. ``parents`` holds, by name, the tables
-    that foreign keys point to. Uniqueness is tested last, so a row that breaks another rule claims
-    no value.
+    Serial ids give the order, and rows that share one go as they are stored. ``parents`` holds, by
+    name, the tables that foreign keys point to. Keys are tested last, so a row that breaks another
+    rule claims none.
     """
-    if spec.serial is None:
-        return Verdicts(spec, _judge_links(rows, spec, parents or {}))
-    judged = _judge_values(rows, spec, parents or {})
-    if spec.unique:
-        judged = _first_holder_wins(judged, spec, spec.unique, "repeated_value", spec.serial)
-    return Verdicts(spec, judged)
+    return _settle_keys(_judge_values(rows, spec, parents or {}), spec)
+
+
+def judge_values(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> Verdicts:
+    """Test each row by itself and against its ``parents``, but not for repeated keys."""
+    return Verdicts(spec, stage(_judge_values(rows, spec, parents)))
 
 
 def append_rows(
@@ -122,17 +126,14 @@ def append_rows(
 ) -> Verdicts:
     """Test ``rows`` for addition to ``table``; the caller stores the accepted ones.
 
-    ``order_by`` holds a distinct value per row and says which was offered first. Rows without a
-    serial id get the next free ones, and a rejected row still uses up its id. The primary key is
-    settled before the unique columns. With ``on_error="raise"`` one bad row refuses them all.
+    ``order_by`` says which row was offered first; nulls lead, and ties go by serial id. Rows
+    without one get the next free ids, and a rejected row still uses up its id. With
+    ``on_error="raise"`` one bad row refuses them all.
     """
     if spec.serial and spec.serial not in rows.columns:
         rows = assign_ids(rows, [order_by], spec.serial, start=next_id(table, spec.serial))
-    judged = stage(_judge_values(apply_defaults(rows, spec, as_of), spec, parents))
-    for key, rule in ((spec.primary_key, "repeated_key"), (spec.unique, "repeated_value")):
-        if key:
-            judged = _first_holder_wins(judged, spec, key, rule, order_by, table)
-    verdicts = Verdicts(spec, judged)
+    judged = _judge_values(apply_defaults(rows, spec, as_of), spec, parents)
+    verdicts = _settle_keys(judged, spec, [order_by], table)
     if on_error == "raise" and (bad := verdicts.rejected.orderBy(order_by).first()):
         raise RuleViolation(
             f"{spec.name}: {order_by} {bad[order_by]} breaks {bad[BROKEN_RULE]} "
@@ -179,11 +180,9 @@ def _judge_values(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFr
         rules.append(_Rule("bad_type", name, F.isnotnull(offered[name]) & F.isnull(name)))
     rules += [_Rule(check.rule, check.column, ~F.expr(check.condition)) for check in spec.checks]
     rules += _bounds(spec, dict(joined.dtypes))
-    for key in spec.foreign_keys:
-        joined, parent_rules = _join_parent(joined, key, parents[key.parent])
-        rules += parent_rules
+    rules += [rule for key in spec.foreign_keys for rule in _parent_rules(key)]
 
-    return joined.select(
+    return _join_parents(joined, spec.foreign_keys, parents).select(
         *[F.col(source).alias(name) for name, source in offered.items()],
         F.coalesce(*[F.when(rule.broken, rule.name) for rule in rules]).alias(BROKEN_RULE),
         F.coalesce(*[F.when(rule.broken, rule.column) for rule in rules]).alias(BROKEN_COLUMN),
@@ -200,67 +199,105 @@ def _bounds(spec: TableSpec, types: dict[str, str]) -> Iterator[_Rule]:
             yield _Rule("not_allowed", field.name, not_allowed(field))
 
 
-def _join_parent(
-    rows: DataFrame, key: ForeignKey, parent: DataFrame
-) -> tuple[DataFrame, list[_Rule]]:
-    """Fetch, in one join, whether each row's parent exists and whether it passes its check."""
-    check, fit = key.parent_check, f"_{key.column}_fits"
-    fits = F.expr(check.condition).eqNullSafe(True) if check else F.lit(True)
-    rules = [_Rule(key.rule, key.column, F.isnotnull(key.column) & F.isnull(fit))]
-    if check:
-        rules.append(_Rule(check.rule, key.column, ~F.col(fit).eqNullSafe(True)))
-    return look_up(rows, parent.select(key.column, fits.alias(fit)), key.column), rules
+def _fit(key: ForeignKey) -> str:
+    """The column that is null without a parent, and else says whether it passes its check."""
+    return f"_{key.column}_fits"
 
 
-def _first_holder_wins(
-    judged: DataFrame,
-    spec: TableSpec,
-    key: Sequence[str],
-    rule: str,
-    order_by: str,
-    table: DataFrame | None = None,
+def _parent_rules(key: ForeignKey) -> Iterator[_Rule]:
+    yield _Rule(key.rule, key.column, F.isnotnull(key.column) & F.isnull(_fit(key)))
+    if key.parent_check:
+        yield _Rule(key.parent_check.rule, key.column, ~F.col(_fit(key)).eqNullSafe(True))
+
+
+def _join_parents(
+    rows: DataFrame, keys: Sequence[ForeignKey], parents: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Reject the good rows whose ``key`` an earlier good row, or the stored ``table``, holds."""
+    """Append the ``_fit`` of each key, with at most one shuffle of the whole rows.
 
-    def with_key(rows: DataFrame) -> DataFrame:
-        types = dict(rows.dtypes)
-        return rows.withColumns({f"_{name}": spec[name].stored(types[name]) for name in key})
+    Several parents are looked up for the distinct combinations of references, which are narrow and
+    far fewer. Only the faulty ones are joined back.
+    """
 
-    claimed = [f"_{name}" for name in key]
-    good = F.col(BROKEN_RULE).isNull()
-    keyed = with_key(judged)
-    claims = keyed.where(good).select(*claimed, order_by, F.lit(False).alias("_stored"))
+    def join_parent(children: DataFrame, key: ForeignKey) -> DataFrame:
+        condition = key.parent_check.condition if key.parent_check else "true"
+        fits = F.bool_or(F.expr(condition).eqNullSafe(True)).alias(_fit(key))
+        return look_up(children, parents[key.parent].groupBy(key.column).agg(fits), key.column)
+
+    if len(keys) < 2:
+        return reduce(join_parent, keys, rows)
+    columns, fits = [key.column for key in keys], list(map(_fit, keys))
+    # Inside a struct, null references compare as equal.
+    references = F.struct(*columns).alias("_references")
+    looked_up = reduce(join_parent, keys, rows.select(*columns).distinct())
+    is_faulty = " OR ".join(f"{fit} IS NOT TRUE" for fit in fits)
+    faults = looked_up.where(is_faulty).select(references, F.struct(*fits).alias("_fault"))
+    joined = look_up(rows.select("*", references), faults, "_references")
+    return joined.withColumns({fit: F.isnull("_fault") | F.col("_fault")[fit] for fit in fits})
+
+
+def _settle_keys(
+    judged: DataFrame, spec: TableSpec, order_by: Sequence[str] = (), table: DataFrame | None = None
+) -> Verdicts:
+    """Reject the good rows that have a key of the stored ``table`` or of an accepted earlier row.
+
+    The rows are stored once, with numbers that tell even identical ones apart. From then on only
+    their keys are shuffled, and only the losers are joined back.
+    """
+    keys = {REPEATED_KEY: spec.primary_key, REPEATED_VALUE: spec.unique}
+    keys = {rule: key for rule, key in keys.items() if key}
+    if not keys:
+        return Verdicts(spec, stage(judged))
+    numbered = stage(judged.withColumn(_ROW, F.monotonically_increasing_id()))
+    turn = F.struct(*dict.fromkeys([*order_by, spec.serial or _ROW, _ROW])).alias("turn")
+    claims = _claims(numbered.where(F.isnull(BROKEN_RULE)), spec, keys, turn)
     if table is not None:
         # A small append thus only scans the table's keys and doesn't shuffle them.
-        held = with_key(table).join(keyed.select(*claimed).distinct(), claimed, "left_semi")
-        held = held.select(*claimed, F.lit(True).alias("_stored"))
+        held = _claims(table, spec, keys).join(claims.select("slot").distinct(), "slot", "semi")
         claims = claims.unionByName(held, allowMissingColumns=True)
+    contested = stage(claims.groupBy("slot").count().where("count > 1").select("slot"))
+    if contested.isEmpty():
+        return Verdicts(spec, numbered.drop(_ROW))
+
+    rivals = join_skewed(claims, contested, "slot", "left_semi")
+    lost = stage(_losers(stage(rivals) if len(keys) > 1 else rivals, len(keys)))
+    columns = F.map_from_arrays(F.lit(list(keys)), F.lit(list(map(", ".join, keys.values()))))
+    verdict = {
+        BROKEN_RULE: F.coalesce(BROKEN_RULE, "_lost"),
+        BROKEN_COLUMN: F.coalesce(BROKEN_COLUMN, columns[F.col("_lost")]),
+    }
+    settled = numbered.join(lost, _ROW, "left").withColumns(verdict)
+    return Verdicts(spec, settled.select(*judged.columns))
+
+
+def _claims(
+    rows: DataFrame, spec: TableSpec, keys: Mapping[str, Sequence[str]], *also: Column
+) -> DataFrame:
+    """One row per row and complete key, with the key's rule and values as its ``slot``."""
+    types = dict(rows.dtypes)
 
-    holders = (
-        claims.dropna(subset=claimed)
-        .groupBy(*claimed)
-        .agg(
-            F.min(order_by).alias("_first"),
-            F.bool_or("_stored").alias("_stored"),
-            F.count("*").alias("_claims"),
-        )
-    )
-    contested = look_up(keyed, holders.where("_claims > 1"), claimed)
-    lost = good & (F.col("_stored") | (F.col(order_by) != F.col("_first")))
-    return _reject(contested, _Rule(rule, ", ".join(key), lost)).select(*judged.columns)
+    def claims_of(rule: str) -> DataFrame:
+        values = {name: spec[name].stored(types[name]) for name in keys[rule]}
+        complete = rows.withColumns(values).dropna(subset=list(values))
+        return complete.select(F.struct(F.lit(rule).alias("rule"), *values).alias("slot"), *also)
 
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(claims_of, keys))
 
-def _judge_links(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Judge a table whose whole row is its key: of identical rows only one can be accepted."""
-    distinct = rows.groupBy(*spec.columns).agg(F.count("*").alias("_copies"))
-    judged = _judge_values(distinct, spec, parents)
-    surplus = repeat_rows(judged, F.col("_copies") - 1).drop("copy_no")
-    repeated = _Rule("repeated_key", ", ".join(spec.primary_key), F.col(BROKEN_RULE).isNull())
-    return judged.unionByName(_reject(surplus, repeated)).drop("_copies")
 
+def _losers(rivals: DataFrame, key_count: int) -> DataFrame:
+    """The rows that find a slot held when their turn comes, and the first rule that they ``_lost``.
 
-def _reject(judged: DataFrame, rule: _Rule) -> DataFrame:
-    verdict = {BROKEN_RULE: rule.name, BROKEN_COLUMN: rule.column}
-    return judged.withColumns(
-        {name: F.when(rule.broken, text).otherwise(F.col(name)) for name, text in verdict.items()}
+    A claim without a turn is that of a stored row. The first claim to a slot holds it, unless some
+    row contests two slots: if that loses one, it leaves the other to the next in line.
+    """
+    offered, stored = rivals.where("turn IS NOT NULL"), rivals.where("turn IS NULL")
+    counted = offered.withColumn("wanted", F.count("*").over(Window.partitionBy("turn")))
+    holding = rivals
+    if key_count > 1 and not counted.where("wanted > 1").isEmpty():
+        granted = offered.join(grant_in_turn(counted, stored, ["slot"]), "turn")
+        holding = stored.unionByName(granted)
+    holders = holding.groupBy("slot").agg(
+        F.min("turn").alias("holder"), F.bool_or(F.isnull("turn")).alias("is_stored")
     )
+    lost = join_skewed(offered, holders, "slot").where("is_stored OR holder < turn")
+    return lost.groupBy(F.col("turn")[_ROW].alias(_ROW)).agg(F.min("slot.rule").alias("_lost"))

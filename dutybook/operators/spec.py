@@ -70,7 +70,10 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table. ``serial`` is its generated id, and a lower one means offered earlier."""
+    """A table. ``serial`` is its generated id, and a lower one means offered earlier.
+
+    The ``carried`` columns are under no rule, but are stored with the rows that have them.
+    """
 
     name: str
     fields: tuple[Field, ...]
@@ -79,6 +82,7 @@ class TableSpec:
     unique: tuple[str, ...] = ()
     checks: tuple[Check, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    carried: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:

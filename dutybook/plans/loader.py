@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dutybook.operators.loading import judge, to_declared
+from dutybook.operators.loading import Verdicts, judge
 from dutybook.operators.spec import TableSpec
 from dutybook.sources.sinks import OutputFolder, in_parallel
 
@@ -16,11 +16,13 @@ NOT_QUARANTINED = ("passcode",)
 class Loader:
     """Writes accepted rows to ``<table>`` and rejected ones to ``quarantine/<table>``.
 
+    Every offered row ends up in exactly one of the two, whose names can be given as patterns.
     Children are judged against the parents that were accepted, so a rejection carries down.
     """
 
-    def __init__(self, out: OutputFolder):
+    def __init__(self, out: OutputFolder, table: str = "{}", quarantine: str = "quarantine/{}"):
         self.out = out
+        self._patterns = table, quarantine
         self.tables: dict[str, DataFrame] = {}
         self.quarantine: dict[str, DataFrame] = {}
 
@@ -29,17 +31,9 @@ class Loader:
         in_parallel(self.out.spark, *[lambda offer=offer: self._load(*offer) for offer in offers])
 
     def _load(self, spec: TableSpec, rows: DataFrame) -> None:
-        verdicts = judge(rows, spec, self.tables)
-        rejected = verdicts.rejected.drop(*NOT_QUARANTINED)
-        quarantined = self.out.write(f"quarantine/{spec.name}", rejected)
-        if spec.serial in spec.primary_key:
-            # Leaving out the few rejected ids is cheaper than joining every parent again.
-            others = rows.dropna(subset=spec.serial).join(quarantined, spec.serial, "left_anti")
-            accepted = to_declared(others, spec)
-        else:
-            accepted = verdicts.accepted
-        self.quarantine[spec.name] = quarantined
-        self.tables[spec.name] = self.out.write(spec.name, accepted)
+        names = [pattern.format(spec.name) for pattern in self._patterns]
+        stored = self.out.write_together(names, lambda: sides_of(judge(rows, spec, self.tables)))
+        self.tables[spec.name], self.quarantine[spec.name] = stored
 
     def outcomes(self, spec: TableSpec, source_table: str, *also: Column) -> DataFrame:
         """From the stored outputs, whether each offered row of a table was ``accepted``."""
@@ -50,3 +44,8 @@ class Loader:
             for side, accepted in sides
         ]
         return reduce(DataFrame.union, parts)
+
+
+def sides_of(verdicts: Verdicts) -> list[DataFrame]:
+    """The rows for the table, and those for its quarantine."""
+    return [verdicts.accepted, verdicts.rejected.drop(*NOT_QUARANTINED)]

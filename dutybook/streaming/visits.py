@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dutybook.catalog import VISITS
 from dutybook.functions.wallclock import day_of
 from dutybook.operators.changes import is_delete, latest_changes
-from dutybook.operators.loading import BROKEN_RULE, judge
+from dutybook.operators.loading import BROKEN_RULE, judge_values
 from dutybook.sources.keyed import KeyedTable
 from dutybook.sources.raw import VISIT_VALUES, RawTables
 from dutybook.sources.sinks import OutputFolder, appended
@@ -23,11 +23,11 @@ class VisitIntake(StreamJob):
         self.parents = {"workers": workers, "homes": homes}
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = judge(batch, VISITS, self.parents)
+        verdicts = judge_values(batch, VISITS, self.parents)
         rejected = verdicts.rejected.withColumnRenamed(BROKEN_RULE, "outcome")
         self.out.write_all(
             {
-                appended("visits", batch_id): verdicts.accepted_with("recorded_at"),
+                appended("visits", batch_id): verdicts.accepted,
                 appended("quarantine", batch_id): rejected,
             }
         )

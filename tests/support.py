@@ -1,17 +1,20 @@
 """Helpers to build small tables and to compare results."""
 
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from dutybook.cli import jobs
 from dutybook.operators.skew import HOT_KEY_ROWS_SETTING
 from dutybook.session import build_session
+from dutybook.sources.files import rename
 from dutybook.sources.raw import RAW_SCHEMAS, STREAM_SCHEMAS
 
 # Make small tables take the paths of large ones: shuffled joins and sliced hot keys.
@@ -66,6 +69,32 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_at(table: str):
+    """Expect the job in the ``with`` block to fail just as it is about to publish ``table``."""
+
+    def rename_or_stop(spark: SparkSession, source: str, target: str) -> None:
+        if target.endswith(f"/{table}"):
+            raise OSError("lost the machine")
+        rename(spark, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="lost the machine"):
+        patch.setattr("dutybook.sources.files.rename", rename_or_stop)
+        yield
+
+
+def run_side_by_side(request, spark: SparkSession, folder: str) -> dict[str, Future]:
+    """Run the jobs of all selected tests that use the calling fixture, several at a time."""
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in users]
+
+    def run(name: str) -> pa.Table:
+        return jobs()[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def arrow_table(schema: str, rows) -> pa.Table:
     """Tuples, or dicts whose missing columns are null, under a DDL schema or a raw table's name."""
     columns = [column.split(" ") for column in STREAM_SCHEMAS.get(schema, schema).split(", ")]
@@ -137,9 +166,8 @@ def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
 
 
 def files_under(folder: Path | str) -> set[Path]:

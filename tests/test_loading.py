@@ -1,15 +1,18 @@
 """Loading, appending, updating and deleting. All names and tax ids are made up for the tests."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dutybook.catalog import AUTHORSHIP, POSTS, SHIFTS, VISITS, WORKERS
 from dutybook.operators import changes, loading, mutation
 from dutybook.operators.spec import RuleViolation
-from tests.support import bag, frame, listed
+from dutybook.plans.agency import agency_load
+from tests.support import bag, frame, listed, plan_of, write_tables
 
 NOW = datetime(2024, 5, 1, 9)
 OFFER = "turn int, full_name string, tax_id string"
@@ -42,6 +45,31 @@ def test_appended_rows_use_up_ids_and_only_good_rows_claim_a_value(spark, worker
     )
 
 
+def test_a_load_quarantines_repeated_ids_and_loses_no_row(spark, tmp_path):
+    expected = [(1, None, "not_null"), (1, "Ada", None), (2, "Bo", None), (2, "Cy", "repeated_key")]
+    expected += [(3, "Di", None), (3, "Di", "repeated_key"), (4, "Cy", None)]
+    expected += [(None, "Ed", "not_null")]
+    roster = [(number, "worker", name, None, name or "0") for number, name, _ in expected]
+    agency_load(spark, write_tables(tmp_path, {"roster": roster}), tmp_path / "out")
+    accepted = spark.read.parquet(f"{tmp_path}/out/workers")
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine/workers")
+    stored = accepted.unionByName(rejected, allowMissingColumns=True)
+    assert bag(stored, "worker_id", "full_name", "broken_rule") == bag(expected)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_load_shuffles_free_text_only_once(spark, awkward_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    agency_load(spark, awkward_dir)
+    assert len(re.findall(r"\) Exchange\nInput .*feedback", "".join(plans))) == 1
+
+
 def test_one_bad_row_can_refuse_a_whole_append(spark, workers):
     good, bad = (1, "Cy", "003"), (2, "Di", "1" * 12)
 

@@ -9,24 +9,31 @@ from dutybook.operators.loading import BROKEN_RULE
 from dutybook.operators.skew import flag_matches
 
 
-def lost_visits_by_cause(quarantine: Mapping[str, DataFrame]) -> DataFrame:
+def lost_visits_by_cause(quarantine: Mapping[str, DataFrame], homes: DataFrame) -> DataFrame:
     """Per rejected worker, owner and home, the visits that broke no rule before needing it.
 
-    ``quarantine`` holds the rejected rows by table. A home that lacks only its rejected owner
-    passes the blame on to them.
+    ``quarantine`` holds the rejected rows by table, and ``homes`` the accepted homes. A visit is
+    charged once, to its worker before its home, and a home that lacks only its rejected owner
+    passes the blame on to them. Of those ``lost_visits``, the ``recoverable_visits`` need no other
+    row to be mended.
     """
 
     def lost_with(table: str, column: str, rule: str) -> DataFrame:
-        orphans = quarantine["visits"].where(F.col(BROKEN_RULE) == rule)
-        return quarantine[table].join(orphans.groupBy(column).count(), column)
+        orphans = visits.where(F.col(BROKEN_RULE) == rule).groupBy(column)
+        counts = orphans.agg(F.count("*").alias("lost"), F.count_if("has_home").alias("housed"))
+        return quarantine[table].dropDuplicates([column]).join(counts, column)
 
+    visits = flag_matches(quarantine["visits"], homes.select("home_id"), "has_home")
     workers = lost_with("workers", "worker_id", "unknown_worker")
-    homes = lost_with("homes", "home_id", "unknown_home")
-    homes = flag_matches(homes, quarantine["owners"].select("owner_id"), "owner_rejected")
-    through_owner = F.col("owner_rejected") & (F.col(BROKEN_RULE) == "unknown_owner")
+    owners = quarantine["owners"].select("owner_id").distinct()
+    places = flag_matches(lost_with("homes", "home_id", "unknown_home"), owners, "bad_owner")
+    through_owner = F.col("bad_owner") & (F.col(BROKEN_RULE) == "unknown_owner")
+    own_fault = places.where(~through_owner)
     blamed = (
-        workers.selectExpr("'workers' AS source_table", "worker_id AS row_id", "count")
-        .union(homes.where(through_owner).selectExpr("'owners'", "owner_id", "count"))
-        .union(homes.where(~through_owner).selectExpr("'homes'", "home_id", "count"))
+        workers.selectExpr("'workers' AS source_table", "worker_id AS row_id", "lost", "housed")
+        .union(places.where(through_owner).selectExpr("'owners'", "owner_id", "lost", "lost"))
+        .union(own_fault.selectExpr("'homes'", "home_id", "lost", "if(bad_owner, 0, lost)"))
+    )
+    return blamed.groupBy("source_table", "row_id").agg(
+        F.sum("lost").alias("lost_visits"), F.sum("housed").alias("recoverable_visits")
     )
-    return blamed.groupBy("source_table", "row_id").agg(F.sum("count").alias("lost_visits"))

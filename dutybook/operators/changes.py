@@ -37,10 +37,23 @@ def changed_rows(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 
 def merge_changes(
-    table: DataFrame, changes: DataFrame, key: str, values: Sequence[str]
+    table: DataFrame,
+    changes: DataFrame,
+    key: str,
+    values: Sequence[str],
+    created_at: str | None = None,
 ) -> DataFrame:
-    """The table after the whole feed, with ``last_change_id``, which is null on untouched rows."""
+    """The table after the whole feed, with ``last_change_id``, which is null on untouched rows.
+
+    ``created_at`` names a column of the table that the feed lacks. A stored row keeps it, and a new
+    row takes the ``changed_at`` of its change.
+    """
     written = latest_changes(changes, key).where(~is_delete())
+    if created_at:
+        stored = changed_rows(table, changes, key).groupBy(key).agg(F.min(created_at).alias("_at"))
+        written = written.join(stored, key, "left")
+        written = written.withColumn(created_at, F.coalesce("_at", "changed_at"))
+        values = [*values, created_at]
     untouched = table.join(changes.select(key).distinct(), key, "left_anti")
     return untouched.select(key, *values).unionByName(
         written.select(key, *values, F.col("change_id").alias("last_change_id")),

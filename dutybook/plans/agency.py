@@ -14,9 +14,9 @@ from dutybook.operators.constraints import does_not_fit
 from dutybook.plans.loader import Loader
 from dutybook.plans.run import open_run
 from dutybook.sources.delimited import read_delimited
-from dutybook.sources.files import total_bytes
+from dutybook.sources.files import fingerprint
 from dutybook.sources.raw import RawTables
-from dutybook.sources.sinks import OutputFolder, appended
+from dutybook.sources.sinks import STORED_PART, OutputFolder, appended
 
 _TABLES = ("roster", "homes", "prices", "visits")
 _VISITS_AND_FEED = ("visits", "visit_changes")
@@ -77,7 +77,8 @@ def rejection_impact(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     raw = RawTables(spark, data_dir)
     out = open_run("agency_load", raw, _TABLES, out_dir)
-    return rejections.lost_visits_by_cause(_load(raw, out).quarantine)
+    loader = _load(raw, out)
+    return rejections.lost_visits_by_cause(loader.quarantine, loader.tables["homes"])
 
 
 def load_homes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,8 +98,7 @@ def load_visit_files(
     An amount that is too large becomes null and is flagged in ``paid_overflow``. Any other value
     that can't be read becomes null too, and the stored ``failed_columns`` names it.
     """
-    inputs = {path: total_bytes(spark, path) for path in paths}
-    out = OutputFolder(spark, out_dir, "load_visit_files", inputs=inputs)
+    out = OutputFolder(spark, out_dir, "load_visit_files", inputs=fingerprint(spark, paths))
     is_number = F.col("paid").try_cast("double").isNotNull()
     overflow = (does_not_fit(VISITS["paid"], "string") & is_number).alias("paid_overflow")
     typed = loading.load_table(read_delimited(spark, paths, VISITS.columns), VISITS, overflow)
@@ -106,12 +106,12 @@ def load_visit_files(
 
 
 def append_visits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, copy_stored: bool = True
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, copy_stored: bool | None = None
 ) -> DataFrame:
     """Append the feed's inserts to the visits under all rules; returns each insert's outcome.
 
-    Writes ``quarantine`` and ``visits``, which has a stored and an inserted part. Without
-    ``copy_stored`` it has only the latter, whose files can be added to the table where it lies.
+    Writes ``quarantine`` and the inserted part of ``visits``. Raw visits are copied beside it, to
+    seed the table; those of an earlier job stay where they are. ``copy_stored`` overrides that.
     """
     raw = RawTables(spark, data_dir)
     out = open_run("append_visits", raw, [*_VISITS_AND_FEED, "roster", "homes"], out_dir)
@@ -123,11 +123,11 @@ def append_visits(
 
     outcome = F.coalesce(loading.BROKEN_RULE, F.lit("accepted")).alias("outcome")
     tables = {
-        appended("visits", "inserted"): verdicts.accepted_with("recorded_at").to(stored.schema),
+        appended("visits", "inserted"): verdicts.accepted.to(stored.schema),
         "quarantine": verdicts.rejected.withColumnRenamed(loading.BROKEN_RULE, "outcome"),
     }
-    if copy_stored:
-        tables[appended("visits", "stored")] = stored
+    if copy_stored or (copy_stored is None and not raw.base):
+        tables[appended("visits", STORED_PART)] = stored
     out.write_all(tables)
     return verdicts.rows.select("change_id", "visit_id", outcome)
 
@@ -138,8 +138,9 @@ def merge_visit_changes(
     """Write the next ``visits``: the stored ones with the feed's latest change to each applied."""
     raw = RawTables(spark, data_dir)
     out = open_run("merge_visit_changes", raw, _VISITS_AND_FEED, out_dir)
-    merged = changes.merge_changes(raw["visits"], raw["visit_changes"], "visit_id", VISITS.values)
-    return out.write("visits", merged)
+    feed = raw["visit_changes"]
+    merged = changes.merge_changes(raw["visits"], feed, "visit_id", VISITS.values, "recorded_at")
+    return out.write("visits", merged).drop("recorded_at")
 
 
 def visit_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,11 +20,16 @@ from dutybook.functions.recurrence import (
 )
 from dutybook.functions.wallclock import day_of, month_start
 from dutybook.operators.numbering import assign_ids
-from dutybook.operators.skew import flag_matches
+from dutybook.operators.skew import flag_matches, join_skewed
 from dutybook.operators.spec import RuleViolation
+from dutybook.operators.turns import grant_in_turn
 
 OnError = Literal["skip", "raise"]
 
+# Two series that ever share a date share one within this many months of the later start. By then a
+# monthly date has been clamped for good, and has since fallen on every day of the fortnight.
+MEETING_MONTHS = 120
+
 
 def check_period(requests: DataFrame) -> DataFrame:
     """The requests with an unknown or null recurrence, even those that would book nothing."""
@@ -116,22 +121,25 @@ def monthly_load(requests: DataFrame) -> DataFrame:
     )
 
 
-def decide_without_clashes(requests: DataFrame, visits: DataFrame) -> DataFrame:
+def decide_without_clashes(
+    requests: DataFrame, visits: DataFrame, turn: Column | None = None
+) -> DataFrame:
     """Grant requests first come, first served and all or nothing, never doubling a worker's day.
 
-    Appends ``anchor``, ``date_count`` and ``outcome``: ``booked``, ``clash`` or ``empty``.
-
-    Whether a request fits depends on which earlier ones did, so a worker's requests have to be
-    taken in turn. Parallel steps first boil them down to those that could win at all, and their
-    visits to distinct days. What is left of a worker is then bound by the calendar, however many
-    requests and visits they have.
+    Appends ``anchor``, ``date_count`` and ``outcome``: ``booked``, ``clash`` or ``empty``. Requests
+    go by ``request_id``, or by another ``turn`` that tells them apart. The work is divided by
+    worker and day, so no task sees all of one worker's requests.
     """
     counted = with_date_count(requests)
-    granted = _grant_in_turn(_contenders(counted), visits)
+    counted = counted.withColumn("turn", F.col("request_id") if turn is None else turn)
+    day = ["worker_id", "visit_date"]
+    busy = visits.select(*day).distinct()
+    granted = grant_in_turn(_deciding_dates(_contenders(counted), busy), busy, day)
     decided = flag_matches(counted.distinct(), granted, "booked")
     date_count = F.when(F.isnull("worker_id"), 0).otherwise(F.col("date_count"))
     outcome = F.when(date_count == 0, "empty").when(F.col("booked"), "booked").otherwise("clash")
-    return decided.withColumns({"date_count": date_count, "outcome": outcome}).drop("booked")
+    decision = {"date_count": date_count, "outcome": outcome}
+    return decided.withColumns(decision).drop("turn", "booked")
 
 
 def _contenders(counted: DataFrame) -> DataFrame:
@@ -142,32 +150,20 @@ def _contenders(counted: DataFrame) -> DataFrame:
     """
     series = ["worker_id", "recurrence", "anchor"]
     dated = counted.where(F.isnotnull("worker_id") & (F.col("date_count") > 0))
-    earliest = dated.groupBy(*series, "date_count").agg(F.min("request_id").alias("request_id"))
-    shortest = F.min("date_count").over(Window.partitionBy(*series).orderBy("request_id"))
+    earliest = dated.groupBy(*series, "date_count").agg(F.min("turn").alias("turn"))
+    shortest = F.min("date_count").over(Window.partitionBy(*series).orderBy("turn"))
     return earliest.withColumn("shortest", shortest).where("date_count = shortest").drop("shortest")
 
 
-def _grant_in_turn(contenders: DataFrame, visits: DataFrame) -> DataFrame:
-    """The ``request_id`` of each contender that shares no date with a visit or an earlier grant."""
-
-    def grant(so_far: Column, request: Column) -> Column:
-        granted = F.struct(
-            F.concat(so_far["taken"], request["dates"]).alias("taken"),
-            F.array_append(so_far["granted"], request["request_id"]).alias("granted"),
-        )
-        clashes = F.arrays_overlap(so_far["taken"], request["dates"])
-        return F.when(clashes, so_far).otherwise(granted)
+def _deciding_dates(contenders: DataFrame, busy: DataFrame) -> DataFrame:
+    """The dates of each contender on which its first clash, if it has any, must fall.
 
-    dates = F.transform(
-        F.sequence(F.lit(1), "date_count"),
-        lambda step: nth_date(F.col("recurrence"), F.col("anchor"), step),
-    )
-    queue = F.sort_array(F.collect_list(F.struct("request_id", dates.alias("dates"))))
-    queues = contenders.groupBy("worker_id").agg(queue.alias("queue"))
-    busy = visits.groupBy("worker_id").agg(F.collect_set("visit_date").alias("busy"))
-    at_first = F.struct(
-        F.coalesce("busy", F.array()).alias("taken"),
-        F.array().cast("array<bigint>").alias("granted"),
-    )
-    granted = F.aggregate("queue", at_first, grant)["granted"]
-    return queues.join(busy, "worker_id", "left").select(F.explode(granted).alias("request_id"))
+    Those end with the worker's last busy day or when all their series have met, whichever is
+    later. So a request for the next thousand years is decided exactly, from its first few.
+    """
+    all_met = contenders.select("worker_id", F.add_months("anchor", MEETING_MONTHS))
+    horizons = busy.union(all_met).groupBy("worker_id").agg(F.max("visit_date").alias("horizon"))
+    within = steps_through(F.col("recurrence"), F.col("anchor"), F.col("horizon"))
+    bounded = join_skewed(contenders, horizons, "worker_id")
+    dates = expand_dates(bounded.withColumn("date_count", F.least("date_count", within)))
+    return dates.select("turn", "worker_id", "visit_date", F.col("date_count").alias("wanted"))

@@ -1,6 +1,7 @@
 """Jobs that book the agency's visits and put workers on them."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from dutybook.operators.agency import predictions, recommendations, scheduling,
 from dutybook.operators.numbering import next_id
 from dutybook.plans.run import open_run
 from dutybook.sources.raw import RawTables
-from dutybook.sources.sinks import appended
+from dutybook.sources.sinks import STORED_PART, appended
 
 
 def schedule_until(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,29 +38,33 @@ def _report_refusals(
 
 
 def book_recurring_visits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, copy_stored: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    copy_stored: bool | None = None,
+    first_visit_id: int | None = None,
 ) -> DataFrame:
     """Carry out all valid requests under the next free visit ids; returns the new visits.
 
-    Writes the judged ``requests``, ``quarantine`` and ``visits``, which has a stored and a booked
-    part. The booked part appears at once or not at all. Without ``copy_stored`` it is the only one,
-    and its files can be added to the table where it lies.
+    Writes the judged ``requests``, ``quarantine`` and the booked part of ``visits``, which appears
+    at once or not at all. Raw visits are copied beside it, to seed the table; those of an earlier
+    job stay where they are. ``copy_stored`` overrides that.
     """
     raw = RawTables(spark, data_dir)
     reads = ["schedule_requests", "roster", "homes", "visits"]
-    out = open_run("book_recurring_visits", raw, reads, out_dir)
+    out = open_run("book_recurring_visits", raw, reads, out_dir, first_visit_id=first_visit_id)
     stored, workers = raw["visits"], raw.members("worker")
     judged = scheduling.judge_requests(raw["schedule_requests"], workers, raw["homes"])
     requests = out.write("requests", judged)
     granted = requests.where(F.isnull("refusal"))
-    booked = scheduling.book_visits(granted, next_id(stored, "visit_id"))
+    booked = scheduling.book_visits(granted, first_visit_id or next_id(stored, "visit_id"))
 
     tables = {
         appended("visits", "booked"): booked.to(stored.schema),
         "quarantine": requests.where(F.isnotnull("refusal")),
     }
-    if copy_stored:
-        tables[appended("visits", "stored")] = stored
+    if copy_stored or (copy_stored is None and not raw.base):
+        tables[appended("visits", STORED_PART)] = stored
     out.write_all(tables)
     return booked.drop("recorded_at")
 
@@ -73,8 +78,8 @@ def book_without_clashes(
     """
     raw = RawTables(spark, data_dir)
     out = open_run("book_without_clashes", raw, ["schedule_requests", "visits"], out_dir)
-    decided = scheduling.decide_without_clashes(raw["schedule_requests"], raw["visits"])
-    decisions = out.write("decisions", decided)
+    decide = partial(scheduling.decide_without_clashes, raw["schedule_requests"], raw["visits"])
+    decisions = out.write("decisions", decide)
     dates = scheduling.expand_dates(decisions.where("outcome = 'booked'"))
     out.write("booked_visits", scheduling.as_bookings(dates, "request_id", "visit_no"))
     return decisions.select("request_id", "date_count", "outcome")

@@ -66,12 +66,36 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         for member_id, kind in zip(dice.ids(len(kinds)), kinds, strict=True)
     ]
     members = {kind: [row[0] for row in roster if row[1] == kind] for kind in kinds}
-    return {
+    tables = {
         "roster": roster,
         "shifts": _shifts(dice, members["employee"][:-3]),
         **_blog(dice),
         **_agency(dice, members["worker"][:-2], members["owner"]),
     }
+    return tables | _later_deliveries(dice, tables)
+
+
+def _later_deliveries(dice: _Dice, tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """Rows like the earlier ones, whose ids are new, already taken, or waited for by children."""
+
+    def again(table: str, count: int) -> list[tuple]:
+        ids = [*range(1, 2 * len(tables[table])), 9_000]
+        rows = dice.choices(tables[table], k=count)
+        return [(dice.choice([row[0], *dice.sample(ids, 2)]), *row[1:]) for row in rows]
+
+    later = {
+        "later_roster": [
+            (*row[:-1], dice.choice([row[-1], f"{dice.randrange(60, 80):011}"]))
+            for row in again("roster", 150)
+        ],
+        "later_homes": again("homes", 60),
+        "later_visits": again("visits", 150),
+        "live_requests": [(dice.randint(1, 3), *row) for row in again("schedule_requests", 240)],
+    }
+    return {
+        table: [(serial, *row) for serial, row in zip(dice.ids(len(rows)), rows, strict=True)]
+        for table, rows in later.items()
+    }
 
 
 def _with_copies(dice: _Dice, rows: list[tuple]) -> list[tuple]:

@@ -1,6 +1,7 @@
 """Slow and obvious versions of the harder computations, to check the fast ones against."""
 
 import calendar
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
@@ -20,9 +21,23 @@ def dates_after(day: date, recurrence: str) -> Iterator[date]:
 
 def first_come_first_served(requests: list[tuple], visits: list[tuple]) -> list[tuple]:
     """Each distinct request's id, number of dates and outcome, deciding them one by one."""
+    return decide_in_order(sorted(set(requests)), visits)
+
+
+def decide_on_arrival(arrivals: list[tuple], visits: list[tuple]) -> list[tuple]:
+    """Each request's id, delivery, number of dates and outcome, deciding it when it first comes."""
+    firsts = {}
+    for _, delivery, *request in sorted(arrivals, key=lambda row: (row[1], row[0])):
+        firsts.setdefault(request[0], (delivery, request))
+    decisions = decide_in_order([request for _, request in firsts.values()], visits)
+    return [(number, firsts[number][0], *decision) for number, *decision in decisions]
+
+
+def decide_in_order(requests: list, visits: list[tuple]) -> list[tuple]:
+    """Each request's id, number of dates and outcome, deciding them as they are listed."""
     taken = {(visit[1], visit[3]) for visit in visits}
     decisions = []
-    for request_id, made, kind, worker, _, recurrence, until, count in sorted(set(requests)):
+    for request_id, made, kind, worker, _, recurrence, until, count in requests:
         dates = dates_after(made.date(), recurrence)
         if worker is not None and kind == "count":
             wanted = {(worker, day) for day in islice(dates, max(count or 0, 0))}
@@ -37,6 +52,55 @@ def first_come_first_served(requests: list[tuple], visits: list[tuple]) -> list[
     return decisions
 
 
+def load_two_deliveries(tables: dict[str, list[tuple]]) -> list[tuple]:
+    """Each row's table, id and final outcome, inserting the agency's rows one at a time."""
+    held, outcomes = set(), {}
+
+    def fits(text: str | None, length: int = 100) -> bool:
+        return text is not None and len(text.rstrip(" ")) <= length
+
+    # Each of these gives the parents and the keys of a row, or nothing if its values are bad.
+    def member(number, kind, name, _, tax_id):
+        if fits(name) and fits(tax_id, 11):
+            return set(), {(kind, number), (kind, tax_id.rstrip(" "))}
+
+    def home(number, owner, city, district, street, unit, house_no, size):
+        is_number = re.fullmatch(" *[+-]?[0-9]+ *", house_no or "")
+        is_placed = all(map(fits, (city, district, street, unit or ""))) and owner is not None
+        is_sized = size in ("pequena", "media", "grande")
+        if is_number and -(2**31) <= int(house_no) < 2**31 and is_placed and is_sized:
+            return {("owner", owner)}, {("home", number)}
+
+    def visit(number, worker, home_id, day, done, _, paid, __):
+        if None not in (worker, home_id, day, done, paid) and 0 <= paid < 10**8:
+            return {("worker", worker), ("home", home_id)}, {("visit", number, day, worker)}
+
+    def insert(source: str, row_id: int, needs: tuple[set, set] | None) -> None:
+        if not needs:
+            outcome = "bad_value"
+        elif not needs[0] <= held:
+            outcome = "no_parent"
+        elif needs[1] & held:
+            outcome = "repeated_key"
+        else:
+            outcome = "readmitted" if (source, row_id) in outcomes else "accepted"
+            held.update(needs[1])
+        outcomes[source, row_id] = outcome
+
+    rules = {"roster": member, "homes": home, "visits": visit}
+    for is_second in (False, True):
+        for table, rule in rules.items():
+            offers = [(table, row[0], row) for row in sorted(tables[table])]
+            if is_second:
+                later = f"later_{table}"
+                offers += [(later, row[0], row[1:]) for row in sorted(tables[later])]
+            for source, row_id, row in offers:
+                is_ignored = table == "roster" and row[1] not in ("worker", "owner")
+                if not is_ignored and outcomes.get((source, row_id)) != "accepted":
+                    insert(source, row_id, rule(*row))
+    return [(*row, outcome) for row, outcome in outcomes.items()]
+
+
 def lowest_linked(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
     """For each node that is linked to a lower one, the lowest that it is linked to."""
     neighbours = defaultdict(set)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import islice
 from unittest.mock import patch
 
 import pytest
@@ -12,7 +13,7 @@ from dutybook.operators.agency import scheduling, staffing
 from dutybook.operators.spec import RuleViolation
 from dutybook.plans import scheduling as jobs
 from dutybook.sources.raw import RawTables
-from tests.by_hand import first_come_first_served
+from tests.by_hand import dates_after, first_come_first_served
 from tests.support import bag, frame, listed, run_sql, write_tables
 
 
@@ -73,6 +74,29 @@ def test_one_worker_flooded_with_requests(spark):
     assert bag(decided, "request_id", "date_count", "outcome") == bag(expected)
 
 
+def test_a_year_of_open_ended_requests_for_one_worker(spark):
+    days = [datetime(2024, 1, 1) + timedelta(days=offset) for offset in range(366)]
+    series = [(day, recurrence) for day in days for recurrence in ("mensal", "quinzenal")]
+    random.Random(3).shuffle(series)
+    visits = [(1, 1, 1, date(2060, 3, 5), True, None, None, days[0])]
+
+    def requests(until: date) -> list[tuple]:
+        return [request(number, *own, until=until) for number, own in enumerate(series)]
+
+    open_ended = frame(spark, "schedule_requests", requests(date.max))
+    decided = scheduling.decide_without_clashes(open_ended, frame(spark, "visits", visits))
+    expected = first_come_first_served(requests(date(2110, 1, 1)), visits)
+    assert bag(decided, "request_id", "outcome") == bag([(no, fate) for no, _, fate in expected])
+    assert min(listed(decided, "date_count")) > (95_000,)
+
+
+def test_a_monthly_date_meets_every_fortnightly_one_in_time():
+    # The calendar repeats after 400 years, and a date is clamped for good after 24 months.
+    firsts = [day.toordinal() % 14 for day in islice(dates_after(date(2000, 1, 1), "mensal"), 5000)]
+    months = scheduling.MEETING_MONTHS - 26
+    assert all(len(set(firsts[start : start + months])) == 14 for start in range(4800))
+
+
 def assert_nobody_is_left_idle(result: list[tuple], folder: str) -> None:
     """Exactly the stranded visits are listed, and they hold a maximal matching of candidates."""
     workers = {row[0] for row in listed(run_sql("FROM roster", folder)) if row[1] == "worker"}

@@ -1,112 +1,175 @@
 """Themes in the free-text feedback on visits, found without a dictionary of any language.
 
-The words of one theme turn up together and avoid those of the others, while filler words go with
-everything. One pass over the distinct texts measures that as a matrix of correlations between the
-commonest words. Its size is fixed, and its leading eigenvectors sort the words into themes.
+The words of one theme turn up together, while filler words go with everything. So every word of
+the vocabulary gets a place in a space of a few axes, and is moved again and again to the mean of
+the words that it appears with. Filler ends up at the origin and each theme in a direction of its
+own, the further out the rarer it is. That is correspondence analysis by subspace iteration. The
+places are a table, a step is two joins, and only a matrix of axes by axes leaves Spark.
 """
 
+from functools import reduce
+from operator import add
+
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutybook.functions.attendance import was_done
 from dutybook.functions.text import words
-from dutybook.sources.scratch import stage
+from dutybook.operators.skew import join_skewed, look_up
+from dutybook.sources.scratch import Scratch, stage
 
-# Themes are made of the commonest words that occur in at least this many different texts.
-VOCABULARY_SIZE = 600
-MIN_TEXTS = 6
 MAX_THEMES = 20
 TERMS_SHOWN = 6
-# A word belongs to a theme if it leans to it by this many standard errors, and to little else.
-MIN_LEANING = 2.0
+STEPS = 8
+# Each word is drawn to the origin as if by this many texts, so that chance makes no theme.
+PRIOR_TEXTS = 2.0
+# Themes end at the last drop of this size in the strengths of the axes, from at least that much.
+MIN_DROP = 0.04
+MIN_STRENGTH = 0.15
+# A word speaks for a theme if the cosine between their directions is higher than this.
 MIN_PURITY = 0.75
 # The theme of feedback that uses no word of any theme.
 NO_THEME = -1
 
 
-def feedback_themes(visits: DataFrame, themes: int | None = None) -> DataFrame:
+def feedback_themes(
+    visits: DataFrame, themes: int | None = None, max_themes: int = MAX_THEMES
+) -> DataFrame:
     """Per worker and theme: its ``tone``, its ``terms``, the ``mentions`` and their ``share_pct``.
 
-    A comment goes to the theme of which it uses most words. A theme is a ``complaint`` if its
+    A comment goes to the theme that its words lean to most. A theme is a ``complaint`` if its
     visits were missed more often than visits with feedback are in general, and otherwise
-    ``praise``. Unless it is given, the number of ``themes`` is read from the data.
+    ``praise``. Unless the number of ``themes`` is given, it is read from the data, up to
+    ``max_themes``. Every word and comment takes part, but a stock phrase counts only once.
     """
-    comments = visits.where(F.isnotnull("worker_id") & (F.trim("feedback") != ""))
-    lexicon = learn_lexicon(comments, themes)
-    themed = comments.withColumn("words", words("feedback")).withColumn("theme_id", _vote(lexicon))
-    mentions = stage(
-        themed.groupBy("worker_id", "theme_id").agg(
-            F.count("*").alias("mentions"), F.count_if(~was_done()).alias("misses")
+    if min(themes or 2, max_themes) < 2:
+        raise ValueError("it takes at least two themes to tell them apart")
+    written = visits.where(F.isnotnull("worker_id") & (F.trim("feedback") != ""))
+    comments = written.withColumn("text_id", F.xxhash64("feedback"))
+    with Scratch(visits.sparkSession) as scratch:
+        uses = scratch.stage(_word_uses(comments))
+        lexicon = scratch.stage(_learn_lexicon(uses, themes, max_themes, scratch))
+        themed = look_up(comments, _vote(uses, lexicon), "text_id").fillna(NO_THEME, ["theme_id"])
+        mentions = stage(
+            themed.groupBy("worker_id", "theme_id").agg(
+                F.count("*").alias("mentions"), F.count_if(~was_done()).alias("misses")
+            )
         )
-    )
-
-    outcomes = mentions.groupBy("theme_id").sum("mentions", "misses").collect()
-    uses, misses = sum(row[1] for row in outcomes), sum(row[2] for row in outcomes)
-    complaints = [theme for theme, used, missed in outcomes if missed * uses > misses * used]
-    theme_id = F.col("theme_id")
-    tone = F.when(theme_id.isin(complaints), "complaint").otherwise("praise")
-    terms = F.lit([" ".join(theme[:TERMS_SHOWN]) for theme in lexicon]).cast("array<string>")
+        # One row per theme.
+        described = F.broadcast(stage(_describe(lexicon, mentions)))
     of_worker = F.sum("mentions").over(Window.partitionBy("worker_id"))
-    return mentions.select(
-        "worker_id",
-        "theme_id",
-        F.when(theme_id != NO_THEME, tone).alias("tone"),
-        F.get(terms, theme_id).alias("terms"),
-        "mentions",
-        (100 * F.col("mentions") / of_worker).alias("share_pct"),
+    share = (100 * F.col("mentions") / of_worker).alias("share_pct")
+    return mentions.join(described, "theme_id", "left").select(
+        "worker_id", "theme_id", "tone", "terms", "mentions", share
     )
 
 
-def learn_lexicon(comments: DataFrame, themes: int | None = None) -> list[list[str]]:
-    """The words of each theme, the most telling first. A stock phrase counts only once."""
-    distinct = comments.select("feedback").distinct()
-    texts = stage(distinct.select(F.array_distinct(words("feedback")).alias("words")))
-    usage = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = usage.where(F.col("count") >= MIN_TEXTS).orderBy(F.desc("count"), "word")
-    vocabulary = [word for word, _ in commonest.take(VOCABULARY_SIZE)]
-    if len(vocabulary) < 2:
-        return []
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "uses").transform(texts)
-    # Scaled to one length, a few rambling texts can't tie every word to every other.
-    scaled = Normalizer(inputCol="uses", outputCol="weights").transform(vectors)
-    correlations = np.nan_to_num(Correlation.corr(scaled, "weights").first()[0].toArray())
-    groups = _group_words(correlations, themes, standard_error=texts.count() ** -0.5)
-    return [[vocabulary[word] for word in group] for group in groups if group]
-
-
-def _group_words(
-    correlations: np.ndarray, themes: int | None, standard_error: float
-) -> list[list[int]]:
-    """Sort word numbers into themes. n themes span n - 1 axes, and each has a direction there."""
-    strengths, axes = np.linalg.eigh(correlations - np.eye(len(correlations)))
-    strengths, axes = strengths[::-1].clip(min=0), axes[:, ::-1]
-    themes = themes or int(np.diff(strengths[:MAX_THEMES]).argmin()) + 2
-    places = (axes * np.sqrt(strengths))[:, : themes - 1]
-    lengths = np.linalg.norm(places, axis=1).clip(min=np.finfo(float).tiny)
-
-    # Each direction is that of the word which the earlier directions explain least.
-    leanings = np.zeros((len(places), themes))
+def _word_uses(comments: DataFrame) -> DataFrame:
+    """Each distinct ``word`` of each distinct text, and how many ``others`` the text has."""
+    texts = comments.select("text_id", "feedback").distinct()
+    listed = texts.withColumn("words", F.array_distinct(words("feedback")))
+    return listed.selectExpr("text_id", "explode(words) AS word", "size(words) - 1D AS others")
+
+
+def _learn_lexicon(
+    uses: DataFrame, themes: int | None, max_themes: int, scratch: Scratch
+) -> DataFrame:
+    """The words that speak for a theme, with its ``theme_id``, their ``leaning`` and ``mass``."""
+    axes = max(max_themes, 2 * (themes or 0))
+    # All pairs of words in one text weigh 1 together, so rambling can't tie every word to all.
+    paired = uses.where("others > 0").withColumn("pair", F.expr("1 / (others * (others + 1))"))
+    scattered = F.array(*[F.hash("word", F.lit(axis)) / 2**31 for axis in range(axes)])
+    places = paired.select("word").distinct().withColumn("place", scattered)
+    for _ in range(STEPS):
+        moved = scratch.stage(_move(places, paired, axes))
+        center, spread, agreement = _moments(moved, axes)
+        sizes, turn = np.linalg.eigh(spread)
+        whitening = turn * np.where(sizes > 1e-9, sizes.clip(min=1e-9) ** -0.5, 0)
+        places = moved.select("word", _project(center, whitening).alias("place"))
+
+    strengths, turn = np.linalg.eigh(-agreement)
+    strengths = (-strengths).clip(min=0)
+    themes = themes or _count_themes(strengths)
+    # n themes span n - 1 axes.
+    leading = _project(center, (turn * np.sqrt(strengths))[:, : themes - 1])
+    return _sort_words(scratch.stage(moved.select("word", "mass", leading.alias("place"))), themes)
+
+
+def _move(places: DataFrame, paired: DataFrame, axes: int) -> DataFrame:
+    """Each word's ``place`` among its companions, where it ``was``, and its ``mass`` in texts."""
+    placed = join_skewed(paired, places, "word")
+    place, pair = F.col("place"), F.col("pair")
+    in_text = Window.partitionBy("text_id")
+    pulls = F.array(*[F.sum(place[axis]).over(in_text) - place[axis] for axis in range(axes)])
+    mass = F.sum(pair * F.col("others"))
+    means = [F.sum(pair * F.col("pull")[axis]) / (mass + PRIOR_TEXTS) for axis in range(axes)]
+    pulled = placed.withColumn("pull", pulls).groupBy("word", place.alias("was"))
+    return pulled.agg(F.array(*means).alias("place"), mass.alias("mass"))
+
+
+def _moments(moved: DataFrame, axes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The mean place, the places' spread around it, and their products with the earlier ones."""
+    weight = F.col("mass") + PRIOR_TEXTS
+    factors = F.concat(F.array(F.col("mass") / weight, F.lit(1.0)), "place", "was")
+    rows = moved.select("mass", "place", F.posexplode(factors).alias("row", "factor"))
+    columns = [F.lit(1.0), *(F.col("place")[axis] for axis in range(axes))]
+    products = [F.sum(weight * F.col("factor") * column) for column in columns]
+    sums = np.zeros((2 * axes + 2, axes + 1))
+    for row, *values in rows.groupBy("row").agg(*products).collect():
+        sums[row] = values
+    center = sums[0, 1:] / (sums[0, 0] or 1)
+    centering = np.vstack([-center, np.eye(axes)])
+    return center, centering.T @ sums[1 : axes + 2] @ centering, sums[axes + 2 :] @ centering
+
+
+def _dot(vector: Column, length: int) -> Column:
+    return reduce(add, (F.col("place")[axis] * vector[axis] for axis in range(length)))
+
+
+def _project(origin: np.ndarray, directions: np.ndarray) -> Column:
+    """How far ``place`` lies from ``origin`` along each column of ``directions``."""
+    with_shift = np.vstack([directions, -origin @ directions]).T.tolist()
+    lines = F.from_json(F.lit(str(with_shift)), "array<array<double>>")
+    return F.transform(lines, lambda line: _dot(line, len(origin)) + line[len(origin)])
+
+
+def _count_themes(strengths: np.ndarray) -> int:
+    drops = -np.diff(strengths)
+    clear = np.flatnonzero((drops >= MIN_DROP) & (strengths[:-1] >= MIN_STRENGTH))
+    return int(clear[-1] if len(clear) else drops.argmax()) + 2
+
+
+def _sort_words(places: DataFrame, themes: int) -> DataFrame:
+    """Give each theme the direction of the word that the earlier directions explain least."""
+    origin = np.zeros(themes - 1)
+    length = F.sqrt(_dot(F.col("place"), len(origin)))
+    directions = np.zeros((len(origin), themes))
     for theme in range(themes):
-        anchor = (lengths - leanings.max(axis=1)).argmax()
-        leanings[:, theme] = places @ places[anchor] / lengths[anchor]
-
-    leaning, nearest = leanings.max(axis=1), leanings.argmax(axis=1)
-    telling = (leaning > MIN_LEANING * standard_error) & (leaning > MIN_PURITY * lengths)
-    ranked = [word for word in np.argsort(-leaning) if telling[word]]
-    return [[word for word in ranked if nearest[word] == theme] for theme in range(themes)]
-
-
-def _vote(lexicon: list[list[str]]) -> Column:
-    """The number of the theme that has most of a row's ``words``."""
-
-    def votes(theme: list[str]) -> Column:
-        return F.size(F.filter("words", lambda word: word.isin(theme)))
-
-    # Of equal counts the lowest number wins, so no theme wins without a vote.
-    tallies = enumerate([F.lit(0), *map(votes, lexicon)], start=NO_THEME)
-    ballots = [F.struct((-count).alias("lack"), F.lit(no).alias("theme")) for no, count in tallies]
-    return F.array_min(F.array(*ballots))["theme"]
+        unexplained = (length - F.array_max(_project(origin, directions))) * F.sqrt("mass")
+        for (anchor,) in places.orderBy(unexplained.desc(), "word").select("place").take(1):
+            directions[:, theme] = np.divide(anchor, np.linalg.norm(anchor) or 1)
+    leaning = F.array_max("leanings").alias("leaning")
+    theme_id = (F.array_position("leanings", leaning) - 1).cast("int").alias("theme_id")
+    measured = places.withColumn("leanings", _project(origin, directions))
+    return measured.where(leaning > MIN_PURITY * length).select("word", "mass", theme_id, leaning)
+
+
+def _vote(uses: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The ``theme_id`` of each text that has a word of the lexicon."""
+    votes = join_skewed(uses, lexicon, "word").groupBy("text_id", "theme_id").sum("leaning")
+    winner = F.max_by("theme_id", F.struct("sum(leaning)", "theme_id"))
+    return votes.groupBy("text_id").agg(winner.alias("theme_id"))
+
+
+def _describe(lexicon: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each theme's ``tone``, and its most telling words as ``terms``."""
+    telling = Window.partitionBy("theme_id").orderBy(F.expr("leaning * mass").desc(), "word")
+    ranked = lexicon.withColumn("rank", F.row_number().over(telling))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    shown = ranked.where(F.col("rank") <= TERMS_SHOWN).groupBy("theme_id")
+    miss_rate = F.sum("misses") / F.sum("mentions")
+    is_worse = F.col("miss_rate") > mentions.agg(miss_rate).scalar()
+    tones = mentions.groupBy("theme_id").agg(miss_rate.alias("miss_rate"))
+    toned = tones.withColumn("tone", F.when(is_worse, "complaint").otherwise("praise"))
+    return shown.agg(F.array_join(in_order, " ").alias("terms")).join(toned, "theme_id")

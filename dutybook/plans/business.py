@@ -47,6 +47,14 @@ def duplicate_home_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return homes.duplicate_home_groups(RawTables(spark, data_dir)["homes"])
 
 
-def feedback_themes(spark: SparkSession, data_dir: str, themes: int | None = None) -> DataFrame:
-    """Find the themes of praise and complaint in visit feedback, and count them per worker."""
-    return feedback.feedback_themes(RawTables(spark, data_dir)["visits"], themes)
+def feedback_themes(
+    spark: SparkSession,
+    data_dir: str,
+    themes: int | None = None,
+    max_themes: int = feedback.MAX_THEMES,
+) -> DataFrame:
+    """Find the themes of praise and complaint in visit feedback, and count them per worker.
+
+    Unless the number of ``themes`` is given, it is read from the data, up to ``max_themes``.
+    """
+    return feedback.feedback_themes(RawTables(spark, data_dir)["visits"], themes, max_themes)

@@ -231,6 +231,30 @@ def test_planted_themes_are_found_with_their_tone(spark):
     assert (found[4].theme_id, found[4].mentions) == (feedback.NO_THEME, 1)
 
 
+def test_a_rare_complaint_is_found_among_words_that_are_all_commoner(spark):
+    # Feedback made up for the test: each worker has 160 words of their own, and all share 10.
+    dice = random.Random(4)
+
+    def some_words(owner: int, known: int, count: int) -> list[str]:
+        numbers = dice.sample(range(1000 * owner, 1000 * owner + known), count)
+        return ["".join("abcdefghij"[int(digit)] for digit in str(number)) for number in numbers]
+
+    sizes = {1: 3000, 2: 3000, 3: 3000, 4: 3000, 5: 400}
+    rows = [
+        (worker, worker < 5, " ".join(some_words(worker, 160, 6) + some_words(9, 10, 2)))
+        for worker, size in sizes.items()
+        for _ in range(size)
+    ]
+    commonest = dict(Counter(word for row in rows for word in row[2].split()).most_common(650))
+    assert commonest.keys().isdisjoint(some_words(5, 160, 160))
+
+    visits = frame(spark, "worker_id bigint, done boolean, feedback string", rows)
+    found = feedback.feedback_themes(visits).toArrow()
+    expected = [(no, size, "praise" if no < 5 else "complaint") for no, size in sizes.items()]
+    assert bag(found, "worker_id", "mentions", "tone") == bag(expected)
+    assert len(bag(found, "theme_id")) == 5
+
+
 def test_themes_learned_from_words_alone_tell_missed_visits_from_done_ones(spark, sample_dir):
     missed = """SELECT worker_id, count(*) FROM visits
                 WHERE NOT done AND trim(feedback) <> '' AND worker_id IS NOT NULL GROUP BY ALL"""

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from dutybook.operators.blog.reports import distinct_links
 from dutybook.operators.components import linked_groups
 from dutybook.operators.grouping import shared_values, with_fellows, with_group_size
-from dutybook.operators.skew import join_skewed
+from dutybook.operators.skew import join_skewed, look_up
 from dutybook.sources.scratch import Scratch, stage
 
 # Scores are stored after this many iterations, which keeps plans short and bounds lost work.
 ITERATIONS_PER_STAGE = 5
+# To count coauthors, the authors of a post are paired only if they are no more than this many.
+SMALL_POST_AUTHORS = 32
 
 
 def _joint_links(authorship: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def author_influence(
             if done and done % ITERATIONS_PER_STAGE == 0:
                 scores = scratch.stage(scores)
             scores = _pass_scores(scores, routes, damping)
-        return stage(_coauthor_counts(links).join(scores, "person_id"))
+        return stage(_coauthor_counts(links, scratch).join(scores, "person_id"))
 
 
 def _score_routes(links: DataFrame) -> DataFrame:
@@ -85,18 +87,47 @@ def _pass_scores(scores: DataFrame, routes: DataFrame, damping: float) -> DataFr
     return received.agg((1 - damping + damping * taken).alias("score"))
 
 
-def _coauthor_counts(links: DataFrame) -> DataFrame:
-    """The number of distinct coauthors per person.
+def _coauthor_counts(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The number of distinct coauthors per person, without pairing the authors of large posts.
 
-    Those of a person's largest post are simply counted. Only the authors of their other posts are
-    listed, to find the ones that the largest doesn't have.
+    The authors of a person's largest post are simply counted. People with the same large posts form
+    a circle, for which one of them finds the circles that its other large posts add. Only small
+    posts are listed person by person.
     """
-    largest = links.groupBy("person_id").agg(F.max(F.struct("group_size", "post_id")).alias("main"))
-    other_links = join_skewed(links, largest, "person_id").where("post_id <> main.post_id")
-    met = with_fellows(other_links, links, "post_id", "person_id")
+    is_large = F.col("group_size") > SMALL_POST_AUTHORS
+    mains = links.groupBy("person_id").agg(F.max(F.struct("group_size", "post_id")).alias("main"))
+    circles = scratch.stage(_circles(links.where(is_large)))
+    sizes = circles.groupBy(F.col("circle").alias("fellow")).agg(F.count("*").alias("size"))
+
+    speakers = circles.where("person_id = circle")
+    speaking = join_skewed(links.where(is_large), speakers, "person_id", "left_semi")
+    speaking = with_group_size(speaking.drop("group_size"), "post_id")
+    neighbours = scratch.stage(_beyond_main(speaking, links, mains).toDF("circle", "fellow"))
+    reach = join_skewed(neighbours, sizes, "fellow").groupBy("circle").sum("size")
+
+    met = look_up(_beyond_main(links.where(~is_large), links, mains), circles, "person_id")
+    met = look_up(met, circles.toDF("fellow", "other"), "fellow")
+    singly = join_skewed(met, neighbours.toDF("circle", "other"), ["circle", "other"], "left_anti")
+    counts = (
+        mains.select("person_id", (F.col("main.group_size") - 1).alias("coauthors"))
+        .union(join_skewed(circles, reach, "circle").drop("circle"))
+        .union(singly.select("person_id", F.lit(1)))
+    )
+    return counts.groupBy("person_id").agg(F.sum("coauthors").alias("coauthors"))
+
+
+def _circles(links: DataFrame) -> DataFrame:
+    """Each person's ``circle``: the lowest id with the same posts, by a 128-bit hash of the set."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "post_id")) for half in range(2)]
+    signed = links.groupBy("person_id").agg(F.array(*halves).alias("posts"))
+    lowest = signed.groupBy("posts").agg(F.min("person_id").alias("circle"))
+    return join_skewed(signed, lowest, "posts").select("person_id", "circle")
+
+
+def _beyond_main(listed: DataFrame, links: DataFrame, mains: DataFrame) -> DataFrame:
+    """Each person with every ``fellow`` on their ``listed`` posts who is not on their main post."""
+    others = join_skewed(listed, mains, "person_id").where("post_id <> main.post_id")
+    met = with_fellows(others, listed, "post_id", "person_id")
     members = links.select(F.col("person_id").alias("fellow"), "post_id")
     candidates = met.select("person_id", "fellow", "main.post_id").distinct()
-    further = join_skewed(candidates, members, ["fellow", "post_id"], "left_anti")
-    counts = largest.select("person_id", (F.col("main.group_size") - 1).alias("coauthors"))
-    all_counts = counts.union(further.select("person_id", F.lit(1)))
-    return all_counts.groupBy("person_id").agg(F.sum("coauthors").alias("coauthors"))
+    return join_skewed(candidates, members, ["fellow", "post_id"], "left_anti").drop("post_id")

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dutybook.operators import grouping, running, skew
+from dutybook.operators.blog import network
 from dutybook.operators.components import connected_components
 from dutybook.operators.numbering import SLICE, assign_ids, sorted_slices
 from dutybook.operators.spelling import spelling_links
@@ -123,6 +124,28 @@ def test_tiles_pair_every_two_members_once(spark, monkeypatch):
     assert bag(pairs, "team", "member", "fellow") == bag(expected)
 
 
+@pytest.mark.parametrize("small_post_authors", [1, 4, 100])
+def test_coauthor_counts_whichever_posts_are_large(spark, monkeypatch, small_post_authors):
+    monkeypatch.setattr(network, "SMALL_POST_AUTHORS", small_post_authors)
+    dice = random.Random(3)
+    posts = [dice.sample(range(70), dice.choice([2, 2, 3, 4, 5, 20])) for _ in range(25)]
+    links = [(person, post_id) for post_id, authors in enumerate(posts) for person in authors]
+    expected = {
+        person: len({other for authors in posts if person in authors for other in authors}) - 1
+        for person, _ in links
+    }
+    scored = network.author_influence(frame(spark, "authorship", links), iterations=0)
+    assert dict(listed(scored, "person_id", "coauthors")) == expected
+
+
+def test_three_posts_that_share_50000_authors_list_no_pairs(spark):
+    links = spark.range(3).selectExpr(
+        "explode(sequence(1000 * id, 1000 * id + 51999)) AS person_id", "id AS post_id"
+    )
+    counts = bag(network.author_influence(links, iterations=1), "coauthors")
+    assert counts == {(51_999,): 2000, (52_999,): 2000, (53_999,): 50_000}
+
+
 def test_components_of_long_chains_and_a_hub(spark):
     dice = random.Random(3)
     shuffled = dice.sample(range(1_000, 1_400), 400)

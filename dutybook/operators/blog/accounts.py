@@ -100,11 +100,16 @@ def reused_passcodes(people: DataFrame) -> DataFrame:
     return sharing.select("person_id", F.col("first_row_id").alias("first_person_id"), "holders")
 
 
-def duplicate_accounts(people: DataFrame, addresses: DataFrame, authorship: DataFrame) -> DataFrame:
-    """Later accounts whose email differs only in case or outer spaces, and what each one owns."""
+def later_accounts(people: DataFrame) -> DataFrame:
+    """The accounts whose email a lower id, their survivor, has but for case or outer spaces."""
     keyed = people.select("person_id", fold("email").alias("email_key")).where("email_key <> ''")
     later = shared_values(keyed, ["email_key"], "person_id").where("person_id <> first_row_id")
-    accounts = later.select("person_id", F.col("first_row_id").alias("survivor_id"), "email_key")
+    return later.select("person_id", F.col("first_row_id").alias("survivor_id"), "email_key")
+
+
+def duplicate_accounts(people: DataFrame, addresses: DataFrame, authorship: DataFrame) -> DataFrame:
+    """The ``later_accounts``, and what each one owns."""
+    accounts = later_accounts(people)
     for name, owned in (("address_count", addresses), ("post_count", distinct_links(authorship))):
         counts = owned.groupBy("person_id").agg(F.count("*").alias(name))
         accounts = accounts.join(counts, "person_id", "left").fillna(0, [name])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dutybook.catalog import ADDRESSES, AUTHORSHIP, PEOPLE, POSTS
 from dutybook.defaults import AS_OF
 from dutybook.operators import loading, mutation
-from dutybook.operators.blog import accounts, network, reports, roles
+from dutybook.operators.blog import accounts, merging, network, reports, roles
 from dutybook.operators.skew import join_skewed
 from dutybook.plans.loader import Loader
 from dutybook.plans.run import open_run
@@ -191,3 +191,31 @@ def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts with nearly the same email, and what a merge would move."""
     raw = RawTables(spark, data_dir)
     return accounts.duplicate_accounts(raw["people"], raw["addresses"], raw["authorship"])
+
+
+def blog_account_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fold duplicate accounts into their survivors; returns what became of every row.
+
+    Writes ``survivors``, the next ``people``, ``addresses`` and ``authorship``, and to
+    ``quarantine/*`` the rows that the survivor may not have.
+    """
+    raw = RawTables(spark, data_dir)
+    moves = {
+        "people": merging.merge_people,
+        "addresses": merging.move_addresses,
+        "authorship": merging.move_links,
+    }
+    out = open_run("blog_account_merge", raw, list(moves), out_dir)
+    survivors = out.write("survivors", merging.find_survivors(raw["people"]))
+    tables, outcomes = {}, []
+    for table, move in moves.items():
+        decided = move(raw[table], survivors)
+        tables[table] = merging.next_snapshot(decided)
+        if table != "people":
+            tables[f"quarantine/{table}"] = decided.where("outcome = 'refused'")
+        post_id = F.col("post_id") if table == "authorship" else F.lit(None).cast("bigint")
+        row_id = decided.columns[0]
+        outcomes.append(decided.select(F.lit(table), row_id, post_id, "outcome", "new_person_id"))
+    out.write_all(tables)
+    columns = ("source_table", "row_id", "post_id", "outcome", "new_person_id")
+    return reduce(DataFrame.union, outcomes).toDF(*columns)

@@ -3,7 +3,9 @@
 Spark rewrites a call of one of these functions into a join, so it may be applied to whole tables.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,11 @@ from dutybook.catalog import IS_READER, MEMBER_TABLES
 from dutybook.defaults import YEAR
 from dutybook.functions.attendance import rate_pct
 from dutybook.operators.agency import attendance, scheduling
+from dutybook.operators.blog.accounts import DIGEST
+from dutybook.operators.mutation import add_hash_column
 from dutybook.plans import blog, timeclock
 from dutybook.sources.raw import RAW_SCHEMAS, RawTables
+from dutybook.sources.sinks import in_parallel
 
 _ATTENDANCE_RATE = """
     attendance_rate(worker BIGINT, calendar_year INT) RETURNS DOUBLE
@@ -30,20 +35,42 @@ _IS_SHARED_POST = """
     is_shared_post(post BIGINT) RETURNS BOOLEAN
     RETURN (SELECT bool_or(is_shared) FROM posts WHERE post_id = post)
 """
-_LOG_IN = """
+_LOG_IN = f"""
     log_in(typed_email STRING, typed_passcode STRING)
     RETURNS TABLE (person_id BIGINT, full_name STRING, kind STRING)
-    RETURN SELECT person_id, full_name, rtrim(kind) FROM people
-           WHERE email = typed_email AND passcode = typed_passcode
+    RETURN SELECT person_id, full_name, rtrim(kind) FROM credentials
+           WHERE email = typed_email AND {DIGEST} = md5(typed_passcode)
 """
 
-_REPORTS = (
-    timeclock.hours_worked_ranking,
-    timeclock.open_shifts,
-    blog.people_directory,
-    blog.author_counts,
-    blog.author_lists,
-)
+REPORTS = {
+    "hours_worked_ranking": timeclock.hours_worked_ranking,
+    "open_shifts": timeclock.open_shifts,
+    "people_directory": blog.people_directory,
+    "author_counts": blog.author_counts,
+    "author_lists": blog.author_lists,
+}
+
+_REPORT_LINES = """
+    SELECT 'hours_worked_ranking' AS report, employee_id AS row_id, full_name AS label,
+           NULL AS ref_id, NULL AS detail, worked_us AS amount, NULL AS clock_in, row_pos
+    FROM hours_worked_ranking
+    UNION ALL
+    SELECT 'open_shifts', employee_id, full_name, shift_id, NULL, NULL, clock_in, row_pos
+    FROM open_shifts
+    UNION ALL
+    SELECT 'people_directory', person_id, full_name, NULL, details, NULL, NULL, NULL
+    FROM people_directory
+    UNION ALL
+    SELECT 'author_counts', post_id, title, NULL, published_on, author_count, NULL, row_pos
+    FROM author_counts
+    UNION ALL
+    SELECT 'author_lists', post_id, title, NULL, authors, NULL, NULL, NULL
+    FROM author_lists
+    UNION ALL
+    SELECT 'match_credentials', person_id, full_name, attempt_id, kind, NULL, NULL, NULL
+    FROM (SELECT DISTINCT attempt_id, email, passcode FROM login_attempts) AS attempt,
+         LATERAL log_in(attempt.email, attempt.passcode)
+"""
 
 
 def register_attendance(spark: SparkSession, data_dir: str) -> None:
@@ -65,7 +92,10 @@ def register_all(spark: SparkSession, data_dir: str) -> None:
     """
     raw = RawTables(spark, data_dir)
     for table in RAW_SCHEMAS:
-        raw[table].createOrReplaceTempView(table)
+        if table in raw:
+            raw[table].createOrReplaceTempView(table)
+    credentials = add_hash_column(raw["people"], "passcode", DIGEST).drop("passcode")
+    credentials.createOrReplaceTempView("credentials")
     for kind, spec in MEMBER_TABLES.items():
         raw.members(kind).createOrReplaceTempView(spec.name)
     scheduling.schedule(raw["schedule_requests"]).createOrReplaceTempView("requested_visits")
@@ -74,18 +104,31 @@ def register_all(spark: SparkSession, data_dir: str) -> None:
         _create_function(spark, function)
 
 
-def register_reports(spark: SparkSession, data_dir: str) -> None:
-    """Compute the time clock's and the blog's standing reports, and define each under its name."""
-    for report in _REPORTS:
-        report(spark, data_dir).createOrReplaceTempView(report.__name__)
+def register_reports(spark: SparkSession, data_dir: str, names: Iterable[str] = REPORTS) -> None:
+    """Compute standing reports, and define each as a view and as a table function of its name."""
+
+    def register(name: str) -> None:
+        REPORTS[name](spark, data_dir).createOrReplaceTempView(name)
+        _create_function(spark, f"{name}() RETURNS TABLE RETURN SELECT * FROM {name}")
+
+    in_parallel(spark, *[partial(register, name) for name in names])
 
 
 def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """Run one Spark SQL statement over the raw tables and the routines."""
+    """Run one Spark SQL statement over the raw tables, the routines and the reports.
+
+    Only the reports that the statement names are computed.
+    """
     register_all(spark, data_dir)
+    register_reports(spark, data_dir, REPORTS.keys() & re.findall(r"\w+", statement.lower()))
     return spark.sql(statement)
 
 
+def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call the five reports and the login routine from SQL; returns all their lines."""
+    return sql(spark, data_dir, _REPORT_LINES)
+
+
 def attendance_by_year(
     spark: SparkSession, data_dir: str, years: Sequence[int] = (YEAR - 1, YEAR, YEAR + 1)
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 
 from dutybook import cli
-from tests.support import listed
+from dutybook.plans import routines
+from tests.support import bag, listed
 
 
 def test_options_are_parsed_into_their_types():
@@ -29,3 +30,13 @@ def test_a_result_is_saved(spark, awkward, awkward_dir, tmp_path):
     target = str(tmp_path / "result")
     cli.main(["sql", awkward_dir, "SELECT count(*) AS visits FROM visits", "--save", target])
     assert listed(spark.read.parquet(target)) == [(len(awkward["visits"]),)]
+
+
+@pytest.mark.parametrize("report", routines.REPORTS)
+def test_sql_computes_only_the_named_report(spark, awkward_dir, tmp_path, monkeypatch, report):
+    for other in routines.REPORTS.keys() - {report}:
+        monkeypatch.setitem(routines.REPORTS, other, None)
+    statement = f"SELECT * FROM {report.upper()} UNION ALL SELECT * FROM {report}()"
+    cli.main(["sql", awkward_dir, statement, "--save", f"{tmp_path}/lines"])
+    expected = listed(cli.jobs()[report](spark, awkward_dir))
+    assert bag(spark.read.parquet(f"{tmp_path}/lines")) == bag(2 * expected)

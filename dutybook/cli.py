@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from dutybook.plans import (
     agency,
+    agency_chains,
     attendance,
     blog,
     business,
@@ -21,15 +22,17 @@ from dutybook.plans import (
     timeclock,
 )
 from dutybook.session import build_session
+from dutybook.sources.scratch import releasing
 from dutybook.streaming import attendance as attendance_streams
 from dutybook.streaming import bookings, logins, visits
 from dutybook.streaming import timeclock as timeclock_streams
 
-_BATCH_MODULES = (timeclock, blog, agency, attendance, scheduling, business, integrity, routines)
+_AGENCY_MODULES = (agency, agency_chains, attendance, scheduling, business)
+_BATCH_MODULES = (timeclock, blog, *_AGENCY_MODULES, integrity, routines)
 _STREAM_MODULES = (attendance_streams, visits, bookings, timeclock_streams, logins)
 
 _OPTION_HELP = {
-    "data_dir": "folder of the raw tables",
+    "data_dir": "folder of the raw tables, or the output folder of an earlier job",
     "out_dir": "folder for the job's tables; give it again to resume",
     "every": "keep running, with a batch this often, such as '1 minute'",
 }
@@ -88,8 +91,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("dutybook").setLevel(logging.INFO)
-    result = jobs()[name](build_session(f"dutybook {name}"), **arguments)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(truncate=40)
+    spark = build_session(f"dutybook {name}")
+    with releasing(spark):
+        result = jobs()[name](spark, **arguments)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(truncate=40)

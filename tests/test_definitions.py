@@ -1,15 +1,13 @@
 """Every job with a fixed result returns what its SQL definition says."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
 import pytest
 
 from dutybook.cli import jobs
 from dutybook.definitions import definition
-from tests.support import AS_ON_A_CLUSTER, assert_same, listed, run_sql, settings
+from tests.support import AS_ON_A_CLUSTER, assert_same, listed, run_side_by_side, run_sql, settings
 
 # Jobs without one fixed result, or whose result SQL can't state; other tests cover them.
 WITHOUT_DEFINITION = {
@@ -17,10 +15,12 @@ WITHOUT_DEFINITION = {
     "book_without_clashes",
     "feedback_themes",
     "homes_served",
+    "incremental_agency_load",
     "no_show_risk",
     "reassign_stranded_visits",
     "shift_length_estimate",
     "shift_length_percentiles",
+    "stream_booking_without_clashes",
     "visit_demand_forecast",
     "worker_recommendations",
 }
@@ -29,6 +29,7 @@ OTHER_INPUT = {"load_visit_files", "sql", "stream_overdue_shifts"}
 DEFINED = [name for name in jobs() if name not in WITHOUT_DEFINITION | OTHER_INPUT]
 # Jobs that fetch a figure or loop before they return, or that return rows without any input.
 EAGER = {
+    "agency_year_end",
     "attendance_monitor",
     "attendance_threshold_sweep",
     "backfill_missing_shifts",
@@ -39,18 +40,6 @@ EAGER = {
 }
 
 
-def run_side_by_side(request, spark, folder: str) -> dict[str, Future]:
-    """Run the jobs of all selected tests that use the calling fixture, several at a time."""
-    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    names = [test.callspec.params["name"] for test in users]
-
-    def run(name: str) -> pa.Table:
-        return jobs()[name](spark, folder).toArrow()
-
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in names}
-
-
 @pytest.fixture(scope="module")
 def sample_runs(request, spark, sample_dir):
     return run_side_by_side(request, spark, sample_dir)

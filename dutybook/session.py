@@ -2,15 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Joins on hot keys count on adaptive execution to split their largest partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Streams remember every delivery they have seen, which outgrows the heap on a large feed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loops and streams run the same stages again and again; compile each only once.
     "spark.sql.codegen.useIdInClassName": "false",

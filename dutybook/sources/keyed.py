@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,48 +15,55 @@ BATCH = "batch_id"
 # The batch number under which a table's starting contents are stored.
 INITIAL_BATCH = -1
 
-_PART_NAME = re.compile(r"(changes|snapshot)_(-?\d+)")
+# The session setting for how much of each part the lookup of one key may have to read.
+BUCKET_BYTES_SETTING = "spark.dutybook.bucketBytes"
+DEFAULT_BUCKET_BYTES = 16 << 20
+# A part is merged with the newer ones once all together are this many times its size.
+MERGE_FACTOR = 4
+
+_BUCKET = "bucket"
+_PART_NAME = re.compile(r"batches_(-?\d+)_(-?\d+)_in_(\d+)")
+
+
+class _Part(NamedTuple):
+    """The rows that the batches from ``first`` to ``last`` wrote, in a power of two of buckets."""
+
+    first: int
+    last: int
+    buckets: int = 1
 
 
 class KeyedTable:
-    """Upserts without rewriting the table each time.
+    """Upserts and lookups that cost what a batch touches, however large the table is.
 
-    A batch publishes only the rows that it changes, as ``changes_<batch>``, so a replayed batch
-    alters nothing. After ``snapshot_every`` batches the whole table is published as
-    ``snapshot_<batch>``, which makes all earlier folders obsolete once that batch is committed.
-    Of the rows with one key the latest is current, or the one with the highest ``version``.
+    A batch publishes only the rows that it changes, as a part of its own, so a replayed batch
+    alters nothing. Parts of similar size are merged, which rewrites a row about once each time that
+    the table grows fourfold. A large part is laid out in buckets by the first key column, and a
+    lookup opens only the buckets of its keys. Of the rows with one key the latest is current, or
+    the one with the highest ``version``.
+
+    Parts that a merge has replaced are removed one batch later, if this object wrote them.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        version: str = BATCH,
-        snapshot_every: int = 16,
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], version: str = BATCH
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.version = version
-        self.snapshot_every = snapshot_every
         self.columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, {BATCH} bigint"
+        self._bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        self._written_here: set[_Part] = set()
+        self._sizes: dict[_Part, int] = {}
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those just ``before`` a batch.
+        """The current rows, or those just ``before`` the latest batch.
 
-        ``matching`` holds some or all key columns and limits the rows to those values.
+        ``matching`` holds the first key column, and any others, and limits the rows to its values.
         """
-        parts = self._live_parts(before)
-        rows = read_parts(self.spark, parts, self._stored_schema)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(parts) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(self.version))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*self.columns)
+        return self._current(self._live_parts(before), matching).drop(BATCH)
 
     def added_to(self, rows: DataFrame, batch_id: int, **totals: Column) -> DataFrame:
         """Per key of a batch's ``rows``, the aggregates ``totals`` over them and the stored row."""
@@ -65,23 +73,90 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return them as stored."""
-        stored = self._publish(rows, "changes", batch_id)
-        if len(self._live_parts(batch_id + 1)) > self.snapshot_every:
-            self._publish(self.read(before=batch_id + 1), "snapshot", batch_id)
-        return stored
-
-    def _publish(self, rows: DataFrame, kind: str, batch_id: int) -> DataFrame:
+        own = _Part(batch_id, batch_id)
         stamped = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias(BATCH))
-        return publish(stamped, f"{self.path}/{kind}_{batch_id}").drop(BATCH)
+        self._publish(stamped, own)
+        self._retire()
+        # Only the earlier batches are committed; this one may yet be replayed against them.
+        self._merge(self._live_parts(before=batch_id))
+        return self._current([own]).drop(BATCH)
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give a new table its starting contents; a table in use is left alone."""
+        if not self._parts():
+            self.upsert(rows, INITIAL_BATCH)
+
+    def obsolete_paths(self) -> list[str]:
+        """The replaced parts that are still there, such as those of an earlier run."""
+        return sorted(map(self._path_of, set(self._parts()) - set(self._live_parts())))
 
-    def _live_parts(self, before: int | None) -> list[str]:
-        """The latest snapshot and the changes after it."""
+    def _current(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
+        rows = read_parts(self.spark, self._paths(parts, matching), self._stored_schema)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if len(parts) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(self.version))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.select(*self.columns, BATCH)
+
+    def _paths(self, parts: list[_Part], matching: DataFrame | None) -> list[str]:
+        """The folders that may hold the keys in ``matching``."""
+        finest = max((part.buckets for part in parts), default=1)
+        if matching is None or finest == 1:
+            return list(map(self._path_of, parts))
+        # At most one number per bucket.
+        touched = [row[0] for row in matching.select(self._bucket(finest)).distinct().collect()]
+        paths = [self._path_of(part) for part in parts if part.buckets == 1]
+        for part in (part for part in parts if part.buckets > 1):
+            names = {f"{_BUCKET}={number % part.buckets}" for number in touched}
+            folders = (f"{self._path_of(part)}/{name}" for name in names)
+            paths += [folder for folder in folders if files.exists(self.spark, folder)]
+        return paths
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(buckets))
+
+    def _merge(self, parts: list[_Part]) -> None:
+        """Merge from the oldest part that is outgrown, or too large to stay in one piece."""
+        self._sizes = {
+            part: self._sizes.get(part) or files.total_bytes(self.spark, self._path_of(part))
+            for part in parts
+        }
+        for place, part in enumerate(parts):
+            size, total = self._sizes[part], sum(map(self._sizes.get, parts[place:]))
+            if total >= MERGE_FACTOR * size or (part.buckets == 1 and size > self._bucket_bytes):
+                buckets = 1 << (total // self._bucket_bytes).bit_length()
+                merged = _Part(part.first, parts[-1].last, buckets)
+                self._publish(self._current(parts[place:]), merged)
+                return
+
+    def _publish(self, rows: DataFrame, part: _Part) -> None:
+        if files.exists(self.spark, self._path_of(part)):
+            return
+        if part.buckets == 1:
+            publish(rows, self._path_of(part))
+        else:
+            dealt = rows.withColumn(_BUCKET, self._bucket(part.buckets)).hint("rebalance", _BUCKET)
+            publish(dealt, self._path_of(part), _BUCKET)
+        self._written_here.add(part)
+
+    def _retire(self) -> None:
+        for part in self._written_here - set(self._live_parts()):
+            system, located = files.hadoop_path(self.spark, self._path_of(part))
+            system.delete(located, True)
+            self._written_here.remove(part)
+
+    def _path_of(self, part: _Part) -> str:
+        return f"{self.path}/batches_{part.first}_{part.last}_in_{part.buckets}"
+
+    def _parts(self) -> list[_Part]:
         names = map(_PART_NAME.fullmatch, files.list_names(self.spark, self.path))
+        return [_Part(*map(int, name.groups())) for name in names if name]
+
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
+        """The widest parts that cover the batches ``before`` one, oldest first."""
         live = []
-        for batch_id, kind in sorted((int(name[2]), name[1]) for name in names if name):
-            if before is not None and batch_id >= before:
-                break
-            if kind == "snapshot":
-                live.clear()
-            live.append(f"{self.path}/{kind}_{batch_id}")
+        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last, -part.buckets)):
+            if (before is None or part.last < before) and (not live or part.first > live[-1].last):
+                live.append(part)
         return live

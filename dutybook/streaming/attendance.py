@@ -9,16 +9,16 @@ from dutybook.functions.attendance import falls_short, rate_pct, was_done
 from dutybook.functions.wallclock import in_year
 from dutybook.operators.agency.attendance import COUNTS, FACTS, count_visits
 from dutybook.operators.changes import is_delete, latest_changes
-from dutybook.sources.keyed import INITIAL_BATCH, KeyedTable
+from dutybook.sources.keyed import KeyedTable
 from dutybook.sources.raw import RawTables
-from dutybook.sources.sinks import OutputFolder, appended
+from dutybook.sources.sinks import OutputFolder, appended, in_parallel, no_rows
 from dutybook.streaming.job import StreamJob
 
 RATES = (
     "worker_id bigint, total_visits bigint, done_visits bigint, rate_pct double, "
     "below_threshold boolean"
 )
-# Per changed visit: for whom it counts now and for whom before its latest change, null for nobody.
+# Per visit: for whom it counts now and for whom before its latest change, null for nobody.
 _LEDGER = (
     "visit_id bigint, change_id bigint, worker_id bigint, done boolean, "
     "old_worker_id bigint, old_done boolean"
@@ -30,8 +30,8 @@ class AttendanceMonitor(StreamJob):
 
     The stored visits are counted once. From then on a change takes back what its visit counted
     for and adds what it counts for now. The feed doesn't send the row before a change, so that
-    comes from the ``ledger`` of changed visits or else from the stored visits, which must stay as
-    they were when the monitor first started.
+    comes from a ``ledger``. It starts as three columns of the year's stored visits, which are not
+    read again.
 
     A batch raises an alert for each worker whom one of its inserts or updates names and who is
     under the threshold after it. Deletes change the rates but raise none.
@@ -52,7 +52,13 @@ class AttendanceMonitor(StreamJob):
         self.rates = KeyedTable(self.spark, out.path_of("rates"), RATES, ["worker_id"])
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        self.rates.upsert(self._rated(count_visits(self.stored)), INITIAL_BATCH)
+        unchanged = self.stored.select("visit_id", "worker_id", was_done().alias("done"))
+        entries = no_rows(self.spark, _LEDGER).unionByName(unchanged, allowMissingColumns=True)
+        in_parallel(
+            self.spark,
+            lambda: self.ledger.seed(entries),
+            lambda: self.rates.seed(self._rated(count_visits(self.stored))),
+        )
         return super().start(*streams, every=every)
 
     def transform(self, changes: DataFrame) -> DataFrame:
@@ -91,10 +97,7 @@ class AttendanceMonitor(StreamJob):
             "visit_id", "change_id", counts_for.alias("worker_id"), was_done().alias("done")
         )
         changed = batch.select("visit_id").distinct()
-        stored = self.stored.select("visit_id", "worker_id", was_done().alias("done"))
-        known = self.ledger.read(before=batch_id, matching=changed).unionByName(
-            stored.join(changed, "visit_id", "left_semi"), allowMissingColumns=True
-        )
+        known = self.ledger.read(before=batch_id, matching=changed)
         before = latest_changes(known, "visit_id").selectExpr(
             "visit_id",
             "change_id AS old_change_id",

@@ -1,11 +1,13 @@
-"""The stream of requests for recurring visits."""
+"""Streams of requests for recurring visits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from dutybook.operators.agency.scheduling import check_period, monthly_load
+from dutybook.operators.agency import scheduling
 from dutybook.sources.keyed import KeyedTable
 from dutybook.sources.raw import RawTables
+from dutybook.sources.scratch import stage
 from dutybook.sources.sinks import OutputFolder, appended, in_parallel
 from dutybook.streaming.deliveries import first_deliveries
 from dutybook.streaming.job import StreamJob
@@ -31,21 +33,78 @@ class BookingCalendar(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         months = self.calendar.added_to(
-            monthly_load(batch),
+            scheduling.monthly_load(batch),
             batch_id,
             visit_count=F.sum("visit_count"),
             request_count=F.sum("request_count"),
         )
+        invalid = scheduling.check_period(batch)
         in_parallel(
             self.spark,
             lambda: self.calendar.upsert(months, batch_id),
-            lambda: self.out.write(appended("quarantine", batch_id), check_period(batch)),
+            lambda: self.out.write(appended("quarantine", batch_id), invalid),
         )
 
     def result(self) -> DataFrame:
         return self.calendar.read()
 
 
+class ClashFreeBookings(StreamJob):
+    """Grants each request as it arrives, if all its dates are free; a decision is final.
+
+    A batch's requests are taken in order of ``delivery_no`` and ``arrival_id``, so the feed's files
+    must appear in that order too. Only the first arrival of a ``request_id`` counts. The job keeps
+    ``decisions``, appends to ``booked_visits``, and notes in ``busy_days`` the days that the stored
+    visits and its own grants have taken.
+    """
+
+    def __init__(self, out: OutputFolder, visits: DataFrame):
+        super().__init__(out)
+        self.visits = visits
+        self.decisions = KeyedTable(
+            self.spark,
+            out.path_of("decisions"),
+            "request_id bigint, delivery_no int, date_count int, outcome string, "
+            "worker_id bigint, home_id bigint, recurrence string, anchor date",
+            key=["request_id"],
+        )
+        self.busy_days = KeyedTable(
+            self.spark,
+            out.path_of("busy_days"),
+            "worker_id bigint, visit_date date",
+            key=["worker_id", "visit_date"],
+        )
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.busy_days.seed(self.visits.select(*self.busy_days.key).dropna().distinct())
+        return super().start(*streams, every=every)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        turn = F.struct("delivery_no", "arrival_id")
+        arrival_no = F.row_number().over(Window.partitionBy("request_id").orderBy(turn))
+        firsts = batch.withColumn("arrival_no", arrival_no).where("arrival_no = 1")
+        known = self.decisions.read(before=batch_id, matching=firsts.select("request_id"))
+        new = stage(firsts.join(known, "request_id", "left_anti"))
+
+        busy = self.busy_days.read(before=batch_id, matching=new.select("worker_id").distinct())
+        decided = scheduling.decide_without_clashes(new, busy, turn)
+        granted = self.decisions.upsert(decided, batch_id).where("outcome = 'booked'")
+        visits = scheduling.as_bookings(scheduling.expand_dates(granted), "request_id", "visit_no")
+        self.busy_days.upsert(self.out.write(appended("booked_visits", batch_id), visits), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.decisions.read().select("request_id", "delivery_no", "date_count", "outcome")
+
+
+def stream_booking_without_clashes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Grant ``live_requests`` as they arrive, unless they would double a worker's day."""
+    raw = RawTables(spark, data_dir)
+    out = OutputFolder(spark, out_dir, "clash_free_bookings", data_dir=data_dir)
+    return ClashFreeBookings(out, raw["visits"]).run(raw.stream("live_requests"), every=every)
+
+
 def stream_booking_calendar(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dutybook.session import RECOMMENDED_SETTINGS, STATE_STORE_SETTING
+from dutybook.sources.scratch import releasing
 from dutybook.sources.sinks import OutputFolder, no_rows
 
 
@@ -37,7 +39,12 @@ class StreamJob(ABC):
         """The job's main table as it now stands."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: with a batch ``every`` so often, or else until the backlog is done."""
+        """Start or resume: with a batch ``every`` so often, or else until the backlog is done.
+
+        A session that names no state store is given RocksDB, as the default one lies on the heap.
+        """
+        if self.spark.conf.get(STATE_STORE_SETTING, None) is None:
+            self.spark.conf.set(STATE_STORE_SETTING, RECOMMENDED_SETTINGS[STATE_STORE_SETTING])
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(*streams)
@@ -59,7 +66,7 @@ class StreamJob(ABC):
 
     def _hand_over(self, batch: DataFrame, batch_id: int) -> None:
         if not self.cache_batches:
-            self.write_batch(batch, batch_id)
+            self._write(batch, batch_id)
             return
         # A stateful stream runs in a copy of the session without adaptive execution. The union
         # moves its batch into ours, where skewed joins are split and small shuffles merged.
@@ -68,6 +75,10 @@ class StreamJob(ABC):
             # Spark commits the stream's state only once the batch has been read in full, which a
             # replay that finds its outputs already written would never do.
             if batch.count():
-                self.write_batch(ours, batch_id)
+                self._write(ours, batch_id)
         finally:
             batch.unpersist()
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        with releasing(self.spark):
+            self.write_batch(batch, batch_id)

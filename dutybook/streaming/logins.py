@@ -46,7 +46,7 @@ class FailedLoginBursts(StreamJob):
     """Keeps in ``bursts`` each email's runs of failures that lie under ``gap_minutes`` apart.
 
     Short runs are stored too, because a late attempt can lengthen or unite them. A run that is
-    absorbed by an earlier one stays behind with 0 failures.
+    absorbed by an earlier one stays behind with 0 failures. A batch writes only what it changes.
     """
 
     def __init__(
@@ -73,11 +73,14 @@ class FailedLoginBursts(StreamJob):
         spans = runs.unionByName(new, allowMissingColumns=True)
         chained = accounts.chain_spans(spans, self.gap_us)
         united = chained.groupBy("email", F.col("burst_at").alias("first_at")).agg(
-            F.max("last_at").alias("last_at"), F.sum("failures").alias("failures")
+            F.max("last_at").alias("last_at"),
+            F.sum("failures").alias("failures"),
+            F.bool_or(F.isnull("was_stored")).alias("has_grown"),
         )
+        grown = united.where("has_grown").drop("has_grown")
         absorbed = chained.where("was_stored AND first_at <> burst_at")
         emptied = absorbed.select("email", "first_at", "last_at", F.lit(0).alias("failures"))
-        self.bursts.upsert(united.unionByName(emptied), batch_id)
+        self.bursts.upsert(grown.unionByName(emptied), batch_id)
 
     def result(self) -> DataFrame:
         """The runs that are long enough to count as bursts."""

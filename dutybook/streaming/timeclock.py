@@ -1,5 +1,6 @@
 """Streams of the time clock."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,13 @@ from dutybook.operators.timeclock.punches import PUNCH_IDS, unclosed_punches
 from dutybook.operators.timeclock.timesheets import weekly_hours
 from dutybook.sources.keyed import KeyedTable
 from dutybook.sources.raw import RawTables
-from dutybook.sources.scratch import Scratch
+from dutybook.sources.scratch import stage
 from dutybook.sources.sinks import OutputFolder, appended
 from dutybook.streaming.deliveries import first_deliveries
 from dutybook.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 # The clock of a stream that has brought nothing yet.
 _NEVER_US = (datetime.min - EPOCH) // MICROSECOND
 
@@ -39,7 +42,8 @@ class WeeklyHours(StreamJob):
         )
 
     def transform(self, shifts: DataFrame) -> DataFrame:
-        return weekly_hours(first_deliveries(shifts, SHIFTS.columns))
+        counted = shifts.dropna(subset=["employee_id", "clock_in"])
+        return weekly_hours(first_deliveries(counted, SHIFTS.columns))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.upsert(batch, batch_id)
@@ -56,6 +60,10 @@ class OverdueShifts(StreamJob):
     ids is a tick: it only shows that a quiet stream's clock has moved on. With ``until``, only
     deadlines before that time are judged.
 
+    A punch that is older than its stream's clock from earlier batches goes to ``late_punches``,
+    with a warning. Such an in-punch is not judged, as its out-punch may be forgotten by then. Such
+    an out-punch still closes a waiting shift, but can't take back an alert.
+
     Punches that meet within a batch are settled there. Each batch leaves in ``waiting`` only the
     shifts still open and the out-punches that are ahead of the in-punches, whereas a join of the
     two streams would store every punch of a backlog before it could drop any.
@@ -72,27 +80,43 @@ class OverdueShifts(StreamJob):
         return both.select(*PUNCH_IDS, "is_in", to_micros(F.col("punched_at")).alias("at"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        punches = batch.union(self.out.read_latest("waiting", batch.schema, before=batch_id))
-        clocks = dict(punches.groupBy("is_in").max("at").dropna().collect())
-        in_clock, out_clock = (clocks.get(is_in, _NEVER_US) for is_in in (True, False))
-
+        earlier = self.out.read_latest("waiting", batch.schema, before=batch_id)
         at, is_in = F.col("at"), F.col("is_in")
+        in_clock, out_clock = _clocks(earlier)
+        is_late = at < F.when(is_in, in_clock).otherwise(out_clock)
+        late = batch.where(is_late).dropna().withColumn("punched_at", from_micros(at)).drop("at")
+
+        punches = batch.where(~(is_in & is_late)).union(earlier)
+        in_clock, out_clock = _clocks(punches)
         is_due = (at < in_clock) & (at + self.limit_us < min(out_clock, self.until_us))
-        with Scratch(self.spark) as scratch:
-            unclosed = scratch.stage(unclosed_punches(punches.dropna(), self.limit_us))
-            alerts = unclosed.where(is_due).select(*PUNCH_IDS, from_micros(at).alias("clock_in"))
-            # Each stream's newest punches stay, so that its clock is known in a batch without any.
-            recent = punches.where((at >= in_clock) | (~is_in & (at == out_clock)))
-            waiting = recent.unionByName(unclosed.where(~is_due)).distinct()
-            self.out.write_all(
-                {appended("alerts", batch_id): alerts, appended("waiting", batch_id): waiting}
-            )
+        unclosed = stage(unclosed_punches(punches.dropna(), self.limit_us))
+        # Each stream's newest punches stay, so that its clock is known in a batch without any.
+        recent = punches.where((at >= in_clock) | (~is_in & (at == out_clock)))
+        tables = {
+            "alerts": unclosed.where(is_due).select(*PUNCH_IDS, from_micros(at).alias("clock_in")),
+            "waiting": recent.unionByName(unclosed.where(~is_due)).distinct(),
+        }
+        if not late.isEmpty():
+            log.warning("batch %d has punches out of order; see late_punches", batch_id)
+            tables["late_punches"] = late
+        self.out.write_all({appended(name, batch_id): rows for name, rows in tables.items()})
+
+    def late_punches(self) -> DataFrame:
+        """All punches that came out of order."""
+        schema = "shift_id bigint, employee_id bigint, is_in boolean, punched_at timestamp_ntz"
+        return self.out.read_appended("late_punches", schema)
 
     def result(self) -> DataFrame:
         schema = "shift_id bigint, employee_id bigint, clock_in timestamp_ntz"
         return self.out.read_appended("alerts", schema)
 
 
+def _clocks(punches: DataFrame) -> tuple[int, int]:
+    """The times of the newest in-punch and the newest out-punch."""
+    newest = dict(punches.groupBy("is_in").max("at").dropna().collect())
+    return newest.get(True, _NEVER_US), newest.get(False, _NEVER_US)
+
+
 def stream_overdue_shifts(
     spark: SparkSession,
     data_dir: str,

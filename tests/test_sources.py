@@ -10,15 +10,23 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dutybook.catalog import VISITS
-from dutybook.cli import jobs
+from dutybook.cli import jobs, main
 from dutybook.definitions import definition
 from dutybook.plans.agency import load_visit_files
-from dutybook.sources import files
 from dutybook.sources.delimited import read_delimited, write_delimited
 from dutybook.sources.keyed import KeyedTable
 from dutybook.sources.scratch import Scratch, shared_folder
 from dutybook.sources.sinks import OutputFolder, publish
-from tests.support import add_file, assert_same, bag, files_under, frame, listed, run_sql
+from tests.support import (
+    add_file,
+    assert_same,
+    bag,
+    files_under,
+    frame,
+    listed,
+    run_sql,
+    stopping_at,
+)
 
 TRICKY_TEXT = st.text(st.sampled_from('\\NBtnr0 \t\n\r\0",#﻿ é🧹')) | st.text() | st.none()
 
@@ -82,28 +90,29 @@ def test_a_job_refuses_to_resume_on_newer_input(spark, awkward, tmp_path):
         jobs()["load_homes"](spark, tmp_path, tmp_path / "out")
 
 
+def test_a_job_refuses_to_resume_on_changed_input_of_equal_size(spark, tmp_path):
+    add_file(tmp_path, "homes", [{"home_id": 1, "city": "Lima"}])
+    jobs()["load_homes"](spark, tmp_path, tmp_path / "out")
+    (file,) = files_under(tmp_path / "homes.parquet")
+    file.write_bytes(file.read_bytes().replace(b"Lima", b"Roma"))
+    with pytest.raises(ValueError, match="new folder"):
+        jobs()["load_homes"](spark, tmp_path, tmp_path / "out")
+
+
 @pytest.mark.parametrize(
     ("name", "stops_at"),
     [
         ("timeclock_run", "reports/open_shifts"),
         ("blog_load", "quarantine/authorship"),
+        ("blog_account_merge", "addresses"),
         ("agency_run", "removals"),
         ("append_visits", "quarantine"),
         ("book_recurring_visits", "visits/part=booked"),
     ],
 )
 def test_a_stopped_job_resumes_without_rewriting(spark, awkward_dir, tmp_path, name, stops_at):
-    rename = files.rename
-
-    def rename_or_stop(session, source: str, target: str) -> None:
-        if target.endswith(stops_at):
-            raise OSError("lost the machine")
-        rename(session, source, target)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(files, "rename", rename_or_stop)
-        with pytest.raises(OSError, match="lost the machine"):
-            jobs()[name](spark, awkward_dir, tmp_path)
+    with stopping_at(stops_at):
+        jobs()[name](spark, awkward_dir, tmp_path)
     written = files_under(tmp_path)
 
     assert_same(jobs()[name](spark, awkward_dir, tmp_path), run_sql(definition(name), awkward_dir))
@@ -124,18 +133,32 @@ def test_new_visits_join_the_stored_ones_once(spark, awkward, awkward_dir, tmp_p
     assert table.where("recorded_at IS NULL").isEmpty()
 
 
-def test_a_keyed_table_through_upserts_snapshots_and_a_replay(spark, tmp_path):
+def test_a_keyed_table_through_upserts_merges_and_a_replay(spark, tmp_path):
     schema = "key int, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
     assert table.read().isEmpty()
-    for batch_id in range(4):
+    for batch_id in range(7):
+        table.upsert(frame(spark, schema, [(-1, batch_id), (batch_id, 0)]), batch_id)
+    earlier_run = files_under(tmp_path)
+    assert not (tmp_path / "batches_0_0_in_1").exists()
+
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    table.upsert(frame(spark, schema, [(-1, 99)]), 6)
+    assert dict(listed(table.read())) == dict.fromkeys(range(7), 0) | {-1: 6}
+    assert dict(listed(table.read(before=6))) == dict.fromkeys(range(6), 0) | {-1: 5}
+    assert listed(table.read(matching=frame(spark, "key int", [(-1,), (9,)]))) == [(-1, 6)]
+
+    for batch_id in range(7, 11):
         table.upsert(frame(spark, schema, [(-1, batch_id), (batch_id, 0)]), batch_id)
-    table.upsert(frame(spark, schema, [(-1, 99)]), 3)
+    assert table.obsolete_paths() and earlier_run < files_under(tmp_path)
+
 
-    assert (tmp_path / "snapshot_2").exists()
-    assert dict(listed(table.read())) == {-1: 3, 0: 0, 1: 0, 2: 0, 3: 0}
-    assert dict(listed(table.read(before=2))) == {-1: 1, 0: 0, 1: 0}
-    assert listed(table.read(matching=frame(spark, "key int", [(-1,), (9,)]))) == [(-1, 3)]
+def test_a_job_that_has_written_its_result_leaves_nothing_staged(spark, awkward_dir, tmp_path):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = files_under(shared)
+    jobs()["timeclock_run"](spark, awkward_dir, tmp_path / "run")
+    main(["number_shifts", awkward_dir, "--save", f"{tmp_path}/numbered"])
+    assert files_under(shared) == before
 
 
 def test_scratch_removes_only_its_own_folder(spark):

@@ -2,20 +2,33 @@
 
 import random
 from datetime import date, datetime, timedelta
+from statistics import median
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dutybook.cli import jobs
 from dutybook.definitions import definition
-from dutybook.sources.raw import RawTables
+from dutybook.session import STATE_STORE_SETTING
+from dutybook.sources import keyed
+from dutybook.sources.raw import BATCH_BYTES_SETTING, RawTables
 from dutybook.sources.sinks import OutputFolder
 from dutybook.streaming.attendance import AttendanceMonitor
-from dutybook.streaming.bookings import stream_booking_calendar
+from dutybook.streaming.bookings import stream_booking_calendar, stream_booking_without_clashes
 from dutybook.streaming.job import StreamJob
 from dutybook.streaming.logins import stream_failed_login_bursts
-from dutybook.streaming.timeclock import WeeklyHours, stream_overdue_shifts
-from tests.support import add_file, assert_same, bag, listed, run_sql, write_tables
+from dutybook.streaming.timeclock import OverdueShifts, WeeklyHours, stream_overdue_shifts
+from tests.by_hand import decide_on_arrival
+from tests.support import (
+    add_file,
+    assert_same,
+    bag,
+    files_under,
+    listed,
+    run_sql,
+    settings,
+    write_tables,
+)
 
 FEEDS = {
     "attendance_monitor": "visit_changes",
@@ -93,6 +106,69 @@ def test_a_late_failure_unites_two_runs_into_a_burst(spark, tmp_path):
     assert listed(stream_failed_login_bursts(spark, data_dir, tmp_path / "out")) == [
         ("a@x.example", NOON, NOON + timedelta(minutes=13), 6)
     ]
+    rewritten = spark.read.parquet(f"{tmp_path}/out/bursts/batches_1_1_in_1")
+    assert bag(rewritten, "failures") == bag([(6,), (0,)])
+
+
+def test_small_batches_cost_a_small_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    dice, day = random.Random(1), date(2024, 5, 1)
+    ids = dice.sample(range(10**12), 150_000)
+    stored = [(no, no % 50, 1, day, no % 3 > 0, None, None, NOON) for no in ids]
+    data_dir = write_tables(tmp_path / "in", {"visits": stored})
+    for change_id in range(41):
+        change = (change_id, NOON, dice.choice("UUD"), dice.choice(ids[:30]), 7, 1, day, True)
+        add_file(data_dir, "visit_changes", [(*change, None, None)])
+
+    def size(*folders) -> int:
+        return sum(file.stat().st_size for folder in folders for file in files_under(folder))
+
+    read, written, read_parts, publish = [], [], keyed.read_parts, keyed.publish
+
+    def measured_read(session, paths, schema):
+        read.append(size(*paths))
+        return read_parts(session, paths, schema)
+
+    def measured_publish(rows, path, *partition_by):
+        publish(rows, path, *partition_by)
+        written.append(size(path))
+
+    monkeypatch.setattr(keyed, "read_parts", measured_read)
+    monkeypatch.setattr(keyed, "publish", measured_publish)
+    small = {BATCH_BYTES_SETTING: "1", keyed.BUCKET_BYTES_SETTING: "50000"}
+    with settings(spark, small | {"spark.sql.shuffle.partitions": "1"}):
+        rates = jobs()["attendance_monitor"](spark, data_dir, tmp_path / "out")
+    assert_same(rates, run_sql(definition("attendance_monitor"), data_dir))
+
+    # The ledger is written whole twice, to seed it and to lay it out, and read whole as often.
+    table = max(written)
+    assert len(list(tmp_path.glob("out/alerts/part=*"))) == 41
+    assert sum(written) < 2.5 * table
+    assert sum(amount > table / 10 for amount in read) <= 3 and median(read) < table / 20
+    assert size(tmp_path / "out/ledger") < 1.1 * table
+    assert len(list(tmp_path.glob("out/ledger/*"))) < 12
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_requests_are_granted_in_order_of_arrival_across_a_crash(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    arrivals, visits = (listed(run_sql(f"FROM {t}", folder)) for t in ("live_requests", "visits"))
+    data_dir = write_tables(tmp_path / "in", {"visits": visits})
+
+    def deliver(*numbers: int) -> None:
+        add_file(data_dir, "live_requests", [row for row in arrivals[::-1] if row[1] in numbers])
+
+    def run():
+        return stream_booking_without_clashes(spark, data_dir, tmp_path / "out")
+
+    deliver(1)
+    run()
+    deliver(2)
+    crash_once(run)
+    deliver(*range(3, 10))
+    expected = decide_on_arrival(arrivals, visits)
+    assert bag(run()) == bag(expected)
+    booked = bag(spark.read.parquet(f"{tmp_path}/out/booked_visits"), "request_id")
+    assert booked == {(no,): count for no, _, count, outcome in expected if outcome == "booked"}
 
 
 def test_an_invalid_request_is_quarantined_once(spark, tmp_path):
@@ -142,6 +218,34 @@ def test_overdue_shifts_whichever_stream_runs_ahead(spark, tmp_path, leader):
     assert bag(run()) == bag(list(expected))
 
 
+def test_a_punch_out_of_order_is_reported_and_not_misjudged(spark, tmp_path):
+    def at(hours: int) -> datetime:
+        return NOON + timedelta(hours=hours)
+
+    raw = RawTables(spark, tmp_path)
+    job = OverdueShifts(OutputFolder(spark, tmp_path / "out", "test"))
+    deliveries = [
+        ([(1, 1, at(0)), (None, None, at(50))], [(2, 1, at(9)), (None, None, at(50))]),
+        ([(2, 1, at(1)), (3, 1, at(50)), (None, None, at(99))], [(1, 1, at(8)), (4, 1, at(99))]),
+    ]
+    for ins, outs in deliveries:
+        add_file(tmp_path, "in_punches", ins)
+        add_file(tmp_path, "out_punches", outs)
+        alerts = job.run(raw.stream("in_punches"), raw.stream("out_punches"))
+    assert bag(alerts) == bag([(1, 1, at(0)), (3, 1, at(50))])
+    assert bag(job.late_punches()) == bag([(2, 1, True, at(1)), (1, 1, False, at(8))])
+
+
+def test_state_goes_to_rocksdb_unless_the_session_names_a_store(spark, tmp_path):
+    add_file(tmp_path, "shifts", [(1, 1, NOON, None)])
+    with settings(spark, {STATE_STORE_SETTING: ""}):
+        spark.conf.unset(STATE_STORE_SETTING)
+        job = WeeklyHours(OutputFolder(spark, tmp_path / "out", "test"))
+        query = job.start(RawTables(spark, tmp_path).stream("shifts"))
+        query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
     add_file(tmp_path, "shifts", [(1, 1, NOON, None)] * 50_000)
     job = WeeklyHours(OutputFolder(spark, tmp_path / "out", "test"))

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -31,6 +31,8 @@ _AGENCY_MODULES = (agency, agency_chains, attendance, scheduling, business)
 _BATCH_MODULES = (timeclock, blog, *_AGENCY_MODULES, integrity, routines)
 _STREAM_MODULES = (attendance_streams, visits, bookings, timeclock_streams, logins)
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _OPTION_HELP = {
     "data_dir": "folder of the raw tables, or the output folder of an earlier job",
     "out_dir": "folder for the job's tables; give it again to resume",
@@ -38,7 +40,7 @@ _OPTION_HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """The public functions of the job modules that return a result, by name."""
     return {
         name: function
@@ -51,11 +53,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
+def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
+    """One subcommand for each of the ``available`` jobs, by default all ``jobs``."""
     parser = argparse.ArgumentParser(prog="dutybook", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -85,15 +87,16 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(option, default=parameter.default, help=text, **settings)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, available: Jobs | None = None) -> None:
     """Run the job that ``argv`` names, and save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    available = available or jobs()
+    arguments = vars(build_parser(available).parse_args(argv))
     name, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("dutybook").setLevel(logging.INFO)
     spark = build_session(f"dutybook {name}")
     with releasing(spark):
-        result = jobs()[name](spark, **arguments)
+        result = available[name](spark, **arguments)
         if save:
             result.write.parquet(save)
         else:

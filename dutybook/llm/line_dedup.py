@@ -32,10 +32,12 @@ _PROBES_PER_TASK = 2_000_000
 class LineIndex:
     """Per ``shard``, a serialized ``table`` of the number of documents that hold each line.
 
-    ``hits`` has the sum of each shard's counts, and ``size`` the bytes of all tables.
+    Lines in fewer than ``min_docs`` documents are left out, and their fingerprints tell them from
+    the others. ``hits`` has the sum of each shard's counts, and ``size`` the bytes of all tables.
     """
 
     shards: DataFrame
+    min_docs: int
     hits: np.ndarray
     size: int
 
@@ -55,13 +57,13 @@ class LineIndex:
             shards = stage(map_slices(columns, _build_shards, schema, "count"))
         sizes = shards.select("shard", "hits", F.octet_length("table").alias("size")).toArrow()
         hits[sizes["shard"].to_numpy()] = sizes["hits"].to_numpy()
-        return cls(shards, hits, sum(sizes["size"].to_pylist()))
+        return cls(shards, min_docs, hits, sum(sizes["size"].to_pylist()))
 
 
 def line_removals(
     docs: DataFrame,
     min_docs: int = MIN_DOCS,
-    shard_lines: int = SHARD_LINES,
+    index: LineIndex | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Per row of ``docs``: its other columns in ``rest``, ``n_lines``, ``n_dropped`` and ``text``.
@@ -69,18 +71,23 @@ def line_removals(
     Lines are equal if they are after stripping ASCII white space and lower-casing A to Z. A line
     that ``min_docs`` or more rows hold is dropped from all of them, however often each repeats it;
     blank lines always stay. A null or empty text is one blank line. Ids play no part, so repeated
-    rows each count. Lines are told apart by 128-bit hashes. The two sizes only divide the work.
+    rows each count. Lines are told apart by 128-bit hashes.
+
+    The counts come from ``docs``, or from an ``index`` that was built before: for several
+    thresholds, say, or over a larger corpus. ``broadcast_bytes`` only decides how it is probed.
     """
-    index = LineIndex.build(docs, min_docs, shard_lines)
+    index = index or LineIndex.build(docs, min_docs)
+    if min_docs < max(index.min_docs, 1):
+        raise ValueError(f"the index knows only lines in {index.min_docs} or more documents")
     others = docs.drop("text")
     rows = docs.select(F.struct(others["*"]).alias("rest"), whole_text())
     if index.size <= broadcast_bytes:
         stored = index.shards.select("shard", "table").collect()
         tables = {shard: CountTable.from_bytes(table) for shard, table in stored}
         shared = docs.sparkSession.sparkContext.broadcast(tables)
-        is_common = partial(_probe_here, shared, len(index.hits))
+        is_common = partial(_probe_here, shared, len(index.hits), min_docs)
     else:
-        rows, is_common = _probe_at_shards(rows, index), _were_found
+        rows, is_common = _probe_at_shards(rows, index, min_docs), _were_found
     schema = f"rest struct<{others.schema.toDDL()}>, n_lines bigint, n_dropped bigint, text string"
     return map_slices(rows, partial(_drop_lines, is_common), schema)
 
@@ -128,17 +135,19 @@ def _build_shards(shards: pa.RecordBatch) -> Columns:
     }
 
 
-def _probe_here(tables: Broadcast, shard_count: int, _docs, keys: list[bytes]) -> np.ndarray:
+def _probe_here(
+    tables: Broadcast, shard_count: int, min_docs: int, _docs: pa.RecordBatch, keys: list[bytes]
+) -> np.ndarray:
     halves = _halves(keys)
     shards = _shards_of(halves, shard_count)
     is_common = np.zeros(len(keys), bool)
     for shard, table in tables.value.items():
-        is_common[shards == shard] = table.look_up(halves[shards == shard]) > 0
+        is_common[shards == shard] = table.look_up(halves[shards == shard]) >= min_docs
     return is_common
 
 
-def _probe_at_shards(rows: DataFrame, index: LineIndex) -> DataFrame:
-    """Append ``found``, the keys of each text that the index holds, without moving the index.
+def _probe_at_shards(rows: DataFrame, index: LineIndex, min_docs: int) -> DataFrame:
+    """Append ``found``, the common keys of each text, by sending the probes to the shards.
 
     A shard with very common lines is copied to several lanes, which share its probes.
     """
@@ -159,13 +168,13 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex) -> DataFrame:
     tables = index.shards.select("shard", every_lane, F.lit(None), "table")
     lane = ["shard", "lane"]
     queued = asked.union(tables).repartition(*lane).sortWithinPartitions(*lane, "asker")
-    answers = map_batches(queued, _answer, "asker bigint, key binary")
+    answers = map_batches(queued, partial(_answer, min_docs), "asker bigint, key binary")
     found = answers.groupBy("asker").agg(F.collect_list("key").alias("found"))
     return look_up(numbered, found, "asker")
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Keep the probes that their shard holds; its table comes before them, without an asker."""
+def _answer(min_docs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Keep the probes of common lines; a shard's table comes before them, without an asker."""
     shard = table = None
     for batch in batches:
         kinds = 2 * batch["shard"].to_numpy() + np.asarray(batch["asker"].is_valid())
@@ -173,7 +182,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             if not run["asker"][0].is_valid:
                 shard, table = run["shard"][0], CountTable.from_bytes(run["payload"][0].as_py())
             elif run["shard"][0] == shard:
-                hits = run.filter(table.look_up(_halves(run["payload"].to_pylist())) > 0)
+                hits = run.filter(table.look_up(_halves(run["payload"].to_pylist())) >= min_docs)
                 yield {"asker": hits["asker"], "key": hits["payload"]}
 
 

@@ -52,9 +52,12 @@ def test_odd_rows_lose_the_same_lines_wherever_they_probe(spark, monkeypatch, br
     rows = odd_rows() + [(no, "\n".join(dice.choices(lines, k=6))) for no in range(100, 200)]
     rows += [(200, "twice\ntwice\ntwice"), (201, "twice")]
     docs = corpus(spark, rows, "n_lines key found rest asker")
-    cleaned = line_removals(docs, 3, shard_lines=20, broadcast_bytes=broadcast_bytes)
+    index = LineIndex.build(docs, min_docs=2, shard_lines=20)
+    cleaned = line_removals(docs, 3, index, broadcast_bytes)
     found = cleaned.select("rest.doc_id", "n_lines", "n_dropped", "text")
     assert bag(found) == bag(by_hand(rows, 3))
+    with pytest.raises(ValueError, match="2 or more"):
+        line_removals(docs, 1, index)
 
 
 def test_an_index_of_all_lines_counts_documents(spark):

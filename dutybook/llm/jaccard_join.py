@@ -93,14 +93,14 @@ def similar_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each of the ``similar_groups``, one row with the lowest id, with all its columns.
 
-    Texts without words are in no group and stay. So do rows with a null id, but once if repeated.
+    Texts without words are in no group and stay, and so do all rows with a null id.
     """
     later = similar_groups(docs, similarity).where("doc_id > component_id").select("doc_id")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-    first = F.min_by("row", F.xxhash64("row")).alias("row")
+    first = F.min_by("row", F.xxhash64("row.text")).alias("row")
     identified = rows.where("doc_id IS NOT NULL").join(later, "doc_id", "left_anti")
     kept = identified.groupBy("doc_id").agg(first)
-    return kept.union(rows.where("doc_id IS NULL").distinct()).select("row.*")
+    return kept.union(rows.where("doc_id IS NULL")).select("row.*")
 
 
 def _common_shingles(

@@ -91,7 +91,8 @@ def pack_pieces(
     pieces = pieces.drop("sequence_id", "offset")
     packers = max(1, math.ceil(doc_count / (open_bins * ROUNDS_PER_PACKER)))
     rounds = max(1, math.ceil(doc_count / (open_bins * packers)))
-    content = F.xxhash64(F.struct("*"))
+    hashable = (pieces[at] for at, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind)
+    content = F.xxhash64(*hashable)
     turn = F.pmod(content, F.lit(packers * rounds))
     dealt = pieces.select(
         (turn % packers).alias("packer"),

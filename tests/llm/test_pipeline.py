@@ -16,7 +16,8 @@ STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
 def write_corpus(spark, folder, rows, labels) -> str:
     docs = corpus(spark, rows, "kept score row").withColumn("n_chars", F.lit(None).cast("bigint"))
-    docs.write.parquet(f"{folder}/documents.parquet")
+    extras = {"crawl.notes": F.expr("map('a', 1)"), "seen at": F.expr("timestamp'2024-01-01'")}
+    docs.withColumns(extras).write.parquet(f"{folder}/documents.parquet")
     pq.write_table(arrow_table("doc_id bigint, quality int", labels), folder / "labels.parquet")
     return str(folder)
 

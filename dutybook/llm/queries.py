@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from dutybook.llm import (
     jaccard_join,
+    licenses,
     line_dedup,
     packing,
+    phrase_fingerprints,
     piece_encoding,
     quality_classifier,
     quality_rules,
@@ -79,6 +81,16 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of each document, for a corpus that has a ``path`` column."""
+    return licenses.scan_licenses(documents(spark, data_dir))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Lempel-Ziv signature and fingerprint."""
+    return phrase_fingerprints.fingerprints(documents(spark, data_dir))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of five-word shingles, and its group at a similarity of 0.8."""
     return jaccard_join.similar_groups(documents(spark, data_dir))
@@ -117,3 +129,17 @@ def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality_classifier.quality_scores(documents(spark, data_dir), model)
     predicted = (F.col("score") >= quality_classifier.MIN_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+JOBS = (
+    quality_outliers,
+    quality_predictions,
+    common_line_removal,
+    near_duplicate_groups,
+    document_fingerprints,
+    file_licenses,
+    document_lengths,
+    piece_round_trip,
+    packing_layout,
+    training_shards,
+)

@@ -6,6 +6,7 @@ fair sample to tell how many (Raff and Nicholas, "An Alternative to NCD for Larg
 Lempel-Ziv Jaccard Distance", 2017).
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from dutybook.llm.batches import as_lists, offsets_of, runs, text_function
+from dutybook.llm.batches import (
+    Columns,
+    as_lists,
+    map_batches,
+    offsets_of,
+    runs,
+    slices,
+    text_function,
+    whole_text,
+)
 
 # The standard error of a likeness is at most half the inverse square root of this.
 SIGNATURE_SIZE = 256
@@ -45,6 +55,28 @@ def fingerprints(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
     return signed.withColumn("fingerprint", as_fingerprint(F.col("signature")))
 
 
+def compare_edits(rows: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
+    """How like each ``text`` its ``edited`` version is, and as a yardstick the text before it.
+
+    Returns per row its other columns in ``rest``, the ``fingerprint`` and ``edited_fingerprint``,
+    and the likenesses ``near_edited`` and ``near_previous``. Nothing is shuffled: the previous text
+    is that in the same partition, and the first of each has a null there. Null texts are empty.
+    """
+    others = rows.drop("text", "edited")
+    edited = whole_text("edited").alias("edited")
+    texts = rows.select(F.struct(others["*"]).alias("rest"), whole_text(), edited)
+    names = ("own", "of_edited", "of_previous")
+    schema = f"rest struct<{others.schema.toDDL()}>" + "".join(f", {n} array<int>" for n in names)
+    own, of_edited, of_previous = map(F.col, names)
+    return map_batches(texts, partial(_sign_in_order, size), schema).select(
+        "rest",
+        as_fingerprint(own).alias("fingerprint"),
+        as_fingerprint(of_edited).alias("edited_fingerprint"),
+        likeness(own, of_edited, size).alias("near_edited"),
+        likeness(own, of_previous, size).alias("near_previous"),
+    )
+
+
 def as_fingerprint(hashes: Column) -> Column:
     """A signature as text, with eight hexadecimal digits per hash."""
     digits = F.transform(hashes, lambda value: F.right(F.lpad(F.hex(value), 16, "0"), F.lit(8)))
@@ -70,3 +102,16 @@ def _signatures(size: int, texts: pa.Array) -> pa.ListArray:
         ordered = np.sort(hashes.view(np.int32))
         smallest.append(ordered[runs(ordered)[0][:size]])
     return as_lists(offsets_of(list(map(len, smallest))), np.concatenate(smallest))
+
+
+def _sign_in_order(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    last = pa.nulls(1, pa.list_(pa.int32()))
+    for rows in slices(batches):
+        own = _signatures(size, rows["text"])
+        yield {
+            "rest": rows["rest"],
+            "own": own,
+            "of_edited": _signatures(size, rows["edited"]),
+            "of_previous": pa.concat_arrays([last, own[:-1]]),
+        }
+        last = own[-1:]

@@ -6,9 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh32_digest
 
-from dutybook.llm.phrase_fingerprints import fingerprints, likeness, phrases, signature
+from dutybook.llm.phrase_fingerprints import (
+    compare_edits,
+    fingerprints,
+    likeness,
+    phrases,
+    signature,
+)
 from tests.llm.corpus import corpus, odd_rows, prose
-from tests.support import bag, frame, listed
+from tests.support import bag, frame, listed, settings
 
 
 def test_each_phrase_is_the_shortest_new_stretch():
@@ -40,5 +46,13 @@ def test_likeness_estimates_the_share_of_common_phrases(spark):
     assert found[4:] == [0.5, 1, 0, 1]
 
 
+def test_a_text_is_compared_with_its_edit_and_with_the_text_before(spark):
+    rows = [(1, "abc", "abd"), (2, "abd", None), (3, None, ""), (4, "", "x"), (5, "x", "x")]
+    edits = frame(spark, "own int, text string, edited string", rows).coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = listed(compare_edits(edits).select("rest.own", "near_edited", "near_previous"))
+    assert found == [(1, 0.5, None), (2, 0, 0.5), (3, 1, 0), (4, 0, 1), (5, 1, 0)]
+
+
 def test_an_empty_table(spark):
     assert fingerprints(corpus(spark, [])).isEmpty()

@@ -1,25 +1,27 @@
-"""Exact groups of near-duplicate documents, by the Jaccard similarity of their word shingles.
+"""The exact self-join of a corpus on the Jaccard similarity of word shingles: pairs, or groups.
 
 1. Documents with equal sets collapse into the one with the lowest id.
 2. A document that shares a quorum of its prefix shingles joins a block for each, named after the
    lowest id that has the shingle. Every similar pair meets in a block; most documents are in none.
 3. A block is searched by signature trees, one tile of bounded size at a time. Most blocks are one
-   tile. A larger one is first dealt into overlapping tiles, which connects a crowd of near copies
-   in linear time.
+   tile. For groups, a larger one is first dealt into overlapping tiles, which connects a crowd of
+   near copies in linear time.
 4. What is still apart in a larger block is settled by a dual traversal whose upper levels are
    tables. It hands the surviving pairs of tiles to the trees, so no link is missed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from dutybook.llm.batches import (
@@ -32,7 +34,7 @@ from dutybook.llm.batches import (
 )
 from dutybook.llm.frequent import commonest
 from dutybook.llm.shingles import Similarity
-from dutybook.llm.signature_tree import Member, link_similar, may_match
+from dutybook.llm.signature_tree import Member, link_similar, list_similar, may_match
 from dutybook.operators.components import connected_components
 from dutybook.operators.running import running, total
 from dutybook.operators.skew import join_skewed, look_up
@@ -47,12 +49,53 @@ _TILE_MEMBERS = 512
 # A node in the tables has up to two to the power of this many children.
 _FAN_OUT_BITS = 5
 _LINKS_PER_BATCH = 50_000
+_LINKS = "node bigint, root bigint"
+_PAIRS = "doc_a bigint, doc_b bigint, similarity double"
 _SKETCH = (
     "doc_id bigint, n_shingles bigint, digest binary, typicality float, quorum bigint, "
     "rare array<bigint>, common array<bigint>"
 )
 
 
+class SimilarPairs(NamedTuple):
+    """The ``pairs`` between originals, and for every document its original among the ``copies``."""
+
+    pairs: DataFrame
+    copies: DataFrame
+
+
+class _Candidates(NamedTuple):
+    """The set ``sizes`` of all rows, their ``copies``, and the blocks' ``members`` with texts."""
+
+    sizes: DataFrame
+    copies: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    tile_shingles: int = TILE_SHINGLES,
+    common_shingles: int = COMMON_SHINGLES,
+) -> SimilarPairs:
+    """Every similar pair of distinct shingle sets, and which documents have each set.
+
+    ``copies`` gives each ``doc_id`` its ``original``, the lowest id with an equal set. ``pairs``
+    has ``doc_a`` below ``doc_b``, both originals, and their ``similarity``. Rows with a null id or
+    without words are in neither. n near copies of one text make n² / 2 pairs, so ask for the
+    ``similar_groups`` unless the pairs themselves are wanted.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        found = _candidates(docs, similarity, tile_shingles, common_shingles, scratch)
+        tiles = _overlapping_tiles(found.members.where("tiles = 1"))
+        split = found.members.where("tiles > 1").withColumn("label", F.col("doc_id"))
+        if (apart := _tiles_apart(split, similarity, tile_shingles, scratch)) is not None:
+            tiles = tiles.unionByName(apart)
+        listed = _search(tiles, similarity, list_similar, _PAIRS)
+        pairs = listed.groupBy("doc_a", "doc_b").agg(F.max("similarity").alias("similarity"))
+        return SimilarPairs(stage(pairs), stage(found.copies.distinct()))
+
+
 def similar_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -66,28 +109,18 @@ def similar_groups(
     one node with all their links; a row with a null id has no links and a null component. The two
     sizes only divide the work. Shingles are compared by 64-bit hashes.
     """
-    texts = ids_and_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
-        common = _common_shingles(texts, similarity, common_shingles, scratch)
-        sketches = scratch.stage(map_slices(texts, partial(_sketch, similarity, common), _SKETCH))
-        linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        alike = linkable.groupBy("digest", "n_shingles", "typicality", "quorum")
-        originals = scratch.stage(alike.agg(F.min("doc_id").alias("doc_id")))
-        members = scratch.stage(_members(linkable, originals, tile_shingles, scratch))
-        loaded = scratch.stage(_with_texts(members, texts))
-
-        tiles = _overlapping_tiles(loaded)
-        roots = connected_components(scratch.stage(_search(tiles, similarity)))
-        if not (split := loaded.where("tiles > 1")).isEmpty():
-            missed = _settle(_labelled(split, roots), similarity, tile_shingles, scratch)
-            roots = roots if missed is None else connected_components(roots.union(missed))
-
-        labelled = _labelled(originals, roots)
-        groups = labelled.select("digest", F.col("label").alias("root"))
-        copies = join_skewed(linkable.select("doc_id", "digest"), groups, "digest")
-        roots = connected_components(copies.select("doc_id", "root"))
-        result = _labelled(sketches, roots).withColumnRenamed("label", "component_id")
-        return stage(result.select("doc_id", "n_shingles", "component_id"))
+
+        def links_in(tiles: DataFrame) -> DataFrame:
+            return scratch.stage(_search(tiles, similarity, link_similar, _LINKS))
+
+        found = _candidates(docs, similarity, tile_shingles, common_shingles, scratch)
+        links = links_in(_overlapping_tiles(found.members))
+        roots = connected_components(links.union(found.copies))
+        if not (split := found.members.where("tiles > 1")).isEmpty():
+            apart = _tiles_apart(_labelled(split, roots), similarity, tile_shingles, scratch)
+            roots = roots if apart is None else connected_components(roots.union(links_in(apart)))
+        return stage(_labelled(found.sizes, roots).withColumnRenamed("label", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -103,6 +136,27 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.union(rows.where("doc_id IS NULL")).select("row.*")
 
 
+def _candidates(
+    docs: DataFrame, similarity: Similarity, tile_shingles: int, common_limit: int, scratch: Scratch
+) -> _Candidates:
+    texts = ids_and_texts(docs)
+    common = _common_shingles(texts, similarity, common_limit, scratch)
+    sketches = scratch.stage(map_slices(texts, partial(_sketch, similarity, common), _SKETCH))
+    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+    originals = scratch.stage(
+        linkable.groupBy("digest", "n_shingles", "quorum").agg(
+            F.min("doc_id").alias("doc_id"), F.max("typicality").alias("typicality")
+        )
+    )
+    named = originals.select("digest", F.col("doc_id").alias("original"))
+    members = scratch.stage(_members(linkable, originals, tile_shingles, scratch))
+    return _Candidates(
+        sizes=sketches.select("doc_id", "n_shingles"),
+        copies=join_skewed(linkable, named, "digest").select("doc_id", "original"),
+        members=scratch.stage(_with_texts(members, texts)),
+    )
+
+
 def _common_shingles(
     texts: DataFrame, similarity: Similarity, limit: int, scratch: Scratch
 ) -> Broadcast:
@@ -213,10 +267,10 @@ def _overlapping_tiles(loaded: DataFrame) -> DataFrame:
     )
 
 
-def _settle(
+def _tiles_apart(
     split: DataFrame, similarity: Similarity, tile_shingles: int, scratch: Scratch
 ) -> DataFrame | None:
-    """The links between labels that the overlapping tiles missed; None if there can be none."""
+    """The pairs of tiles in which different labels may be linked; None if there can be none."""
     split = scratch.stage(split.withColumn("member", F.monotonically_increasing_id()))
     hopeful = scratch.stage(_hopeful(split, similarity, scratch))
     if hopeful.isEmpty():
@@ -231,8 +285,7 @@ def _settle(
     pairs = _tile_pairs(tiled, similarity.percent, scratch)
     sides = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("left", "right"))))
     loaded = tiled.join(split.select("member", "text"), "member")
-    tiles = join_skewed(sides, loaded.select("block", "tile", "label", "text"), ["block", "tile"])
-    return scratch.stage(_search(tiles, similarity))
+    return join_skewed(sides, loaded.select("block", "tile", "label", "text"), ["block", "tile"])
 
 
 def _hopeful(split: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -283,9 +336,11 @@ def _tile_pairs(tiled: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     return pairs
 
 
-def _search(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link the labels of similar texts in each ``block``'s ``left`` and ``right`` tile."""
-    job = ["block", "left", "right"]
+def _search(
+    tiles: DataFrame, similarity: Similarity, compare: Callable[..., Iterable[tuple]], schema: str
+) -> DataFrame:
+    """What ``compare`` finds between each ``block``'s ``left`` and ``right`` tile."""
+    job, names = ["block", "left", "right"], StructType.fromDDL(schema).names
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for part in slices(batches):
@@ -293,18 +348,18 @@ def _search(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             sets = map(Member, part["label"].to_pylist(), similarity.shingles(part["text"]))
             yield from zip(jobs, part["tile"].to_pylist(), sets)
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for (_, left, right), rows in groupby(members(batches), itemgetter(0)):
             sides = {left: [], right: []}
             for _, tile, member in rows:
                 sides[tile].append(member)
             others = None if left == right else sides[right]
-            yield from link_similar(sides[left], others, similarity.percent)
+            yield from compare(sides[left], others, similarity.percent)
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         found = links(batches)
         while some := list(islice(found, _LINKS_PER_BATCH)):
-            yield dict(zip(("node", "root"), np.array(some).T))
+            yield dict(zip(names, map(list, zip(*some))))
 
     queued = tiles.repartition(*job).sortWithinPartitions(*job)
-    return map_batches(queued, in_batches, "node bigint, root bigint")
+    return map_batches(queued, in_batches, schema)

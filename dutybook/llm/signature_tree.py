@@ -56,15 +56,35 @@ def link_similar(
     crowd of near copies takes about one comparison each.
     """
     forest = _Forest()
-    sides = _leaves([left] if right is None else [left, right], percent)
-    if all(sides):
-        roots = list(map(_grow, sides))
-        _traverse(roots[0], roots[-1], percent, forest)
+    _compare(left, right, percent, forest)
     return ((label, forest.root(label)) for label in list(forest.parents))
 
 
+def list_similar(
+    left: Sequence[Member], right: Sequence[Member] | None, percent: int
+) -> list[tuple[int, int, float]]:
+    """Like ``link_similar``, but every pair of labels, the lower first, with its similarity."""
+    pairs = _Pairs()
+    _compare(left, right, percent, pairs)
+    return pairs.found
+
+
+class _Pairs:
+    """Notes every match between two labels."""
+
+    def __init__(self):
+        self.found = []
+
+    def add(self, one: Node, other: Node, overlap: int) -> None:
+        union = one.smallest + other.smallest - overlap
+        self.found.append((*sorted((one.label, other.label)), overlap / union))
+
+    def connects(self, one: Node, other: Node) -> bool:
+        return one.is_linked and other.is_linked and one.label == other.label
+
+
 class _Forest:
-    """Disjoint sets of labels, each under its lowest."""
+    """Unites the labels that match into disjoint sets, each under its lowest."""
 
     def __init__(self):
         self.parents = {}
@@ -75,14 +95,23 @@ class _Forest:
             label = self.parents[label]
         return label
 
-    def unite(self, one: int, other: int) -> None:
-        lower, higher = sorted((self.root(one), self.root(other)))
+    def add(self, one: Node, other: Node, _overlap: int) -> None:
+        lower, higher = sorted((self.root(one.label), self.root(other.label)))
         self.parents[higher] = lower
 
     def connects(self, one: Node, other: Node) -> bool:
         return one.is_linked and other.is_linked and self.root(one.label) == self.root(other.label)
 
 
+def _compare(
+    left: Sequence[Member], right: Sequence[Member] | None, percent: int, matches: _Forest | _Pairs
+) -> None:
+    sides = _leaves([left] if right is None else [left, right], percent)
+    if all(sides):
+        roots = list(map(_grow, sides))
+        _traverse(roots[0], roots[-1], percent, matches)
+
+
 def _leaves(sides: list[Sequence[Member]], percent: int) -> list[list[Node]]:
     """Per side, a leaf for each member that has enough shareable tokens to match anything."""
     members = [(number, member) for number, side in enumerate(sides) for member in side]
@@ -125,23 +154,23 @@ def _parent(one: Node, other: Node) -> Node:
     )
 
 
-def _traverse(one: Node, other: Node, percent: int, forest: _Forest) -> None:
+def _traverse(one: Node, other: Node, percent: int, matches: _Forest | _Pairs) -> None:
     if one is other:
         if one.children:
             first, second = one.children
             for pair in ((first, first), (second, second), (first, second)):
-                _traverse(*pair, percent, forest)
-            one.is_linked = forest.connects(first, second)
+                _traverse(*pair, percent, matches)
+            one.is_linked = matches.connects(first, second)
         return
 
     overlap = min((one.bitmap & other.bitmap).bit_count(), one.reach, other.reach)
-    if not may_match(overlap, one, other, percent) or forest.connects(one, other):
+    if not may_match(overlap, one, other, percent) or matches.connects(one, other):
         return
     if not one.children:
         one, other = other, one
     if one.children:
         for child in one.children:
-            _traverse(other, child, percent, forest)
-        one.is_linked = forest.connects(*one.children)
+            _traverse(other, child, percent, matches)
+        one.is_linked = matches.connects(*one.children)
     else:
-        forest.unite(one.label, other.label)
+        matches.add(one, other, overlap)

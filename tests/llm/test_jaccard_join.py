@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dutybook.llm import jaccard_join, queries, signature_tree
-from dutybook.llm.jaccard_join import drop_near_duplicates, similar_groups
+from dutybook.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from dutybook.llm.shingles import Similarity
-from dutybook.llm.signature_tree import Member, link_similar
+from dutybook.llm.signature_tree import Member, link_similar, list_similar
 from tests.by_hand import lowest_linked
 from tests.llm.corpus import ODD_TEXTS, corpus, prose, run_corpus_sql
 from tests.support import assert_same, bag, listed
@@ -54,6 +54,7 @@ def test_trees_connect_what_all_pairs_connect(left, right, percent):
     for pairs, others in ((combinations(left, 2), None), (product(left, right), members(right))):
         links = [(a, b) for (a, one), (b, other) in pairs if is_similar(one, other, percent)]
         assert dict(link_similar(members(left), others, percent)) == lowest_linked(links)
+        assert sorted(pair[:2] for pair in list_similar(members(left), others, percent)) == links
 
 
 @pytest.mark.parametrize("crowd_size", [2, 512])
@@ -89,6 +90,21 @@ def test_no_link_is_lost_between_tiles(spark, tile_shingles, common_shingles):
     assert bag(found) == bag(expected)
 
 
+def test_every_pair_of_originals_is_listed_once(spark):
+    dice = random.Random(5)
+    sets = [frozenset(dice.sample("abcdefghijklm", dice.randint(7, 10))) for _ in range(150)]
+    sets += [frozenset("stuvw"), frozenset("stuv"), frozenset("stuv")]
+    rows = [*enumerate(map(" ".join, sets)), (None, "s t u v"), (900, None)]
+    pairs, copies = similar_pairs(corpus(spark, rows), Similarity(1), tile_shingles=100)
+    assert bag(copies) == bag([(number, sets.index(own)) for number, own in enumerate(sets)])
+    expected = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(map(sets.index, sets))), 2)
+        if is_similar(sets[a], sets[b], 80)
+    ]
+    assert bag(pairs) == bag(expected)
+
+
 def test_long_texts_on_both_sides_of_the_threshold(spark):
     dice = random.Random(4)
     words = prose(dice, 12_000).split()

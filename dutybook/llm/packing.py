@@ -14,9 +14,9 @@ from dutybook.llm.batches import Columns, ids_and_texts, map_batches, map_slices
 from dutybook.llm.byte_bpe import ByteBpe, byte_bpe_loader
 
 SEQUENCE_TOKENS = 2048
-OPEN_BINS = 4096
+OPEN_BINS = 256
 # One packer takes this many rounds of about as many documents as it has bins.
-ROUNDS_PER_PACKER = 4
+ROUNDS_PER_PACKER = 64
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 

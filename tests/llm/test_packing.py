@@ -51,7 +51,7 @@ def test_an_oversized_piece_is_refused():
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_odd_rows_come_back_out_of_their_sequences(spark, bpe_path, bpe_ids):
     pieces = cut_pieces(corpus(spark, odd_rows(), "piece length ids offset"), bpe_path, 0, 64)
-    packed = pack_pieces(pieces, len(odd_rows()), 64, open_bins=3)
+    packed = pack_pieces(pieces, 1000, 64, open_bins=3)
     fill_of_sequences(packed, 64)
     sequences = dict(listed(join_pieces(packed), "sequence_id", "ids"))
     places = listed(packed, "doc_id", "piece", "start", "sequence_id", "offset", "length")
@@ -65,7 +65,7 @@ def test_odd_rows_come_back_out_of_their_sequences(spark, bpe_path, bpe_ids):
         for number, start, ids in pieces_of([*bpe_ids(text), 0], 64)
     ]
     assert bag(found) == bag(expected)
-    assert bag(pack_pieces(pieces.repartition(5), len(odd_rows()), 64, open_bins=3)) == bag(packed)
+    assert bag(pack_pieces(pieces.repartition(5), 1000, 64, open_bins=3)) == bag(packed)
 
 
 def test_the_sample_is_packed_near_the_optimum(spark, sample_dir, sample_rows, bpe_ids):

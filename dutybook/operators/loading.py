@@ -255,12 +255,12 @@ def _settle_keys(
         # A small append thus only scans the table's keys and doesn't shuffle them.
         held = _claims(table, spec, keys).join(claims.select("slot").distinct(), "slot", "semi")
         claims = claims.unionByName(held, allowMissingColumns=True)
-    contested = stage(claims.groupBy("slot").count().where("count > 1").select("slot"))
-    if contested.isEmpty():
+    tally = claims.groupBy("slot.rule", F.xxhash64("slot")).count()
+    broken = [rule for (rule,) in tally.where("count > 1").select("rule").distinct().collect()]
+    if not broken:
         return Verdicts(spec, numbered.drop(_ROW))
 
-    rivals = join_skewed(claims, contested, "slot", "left_semi")
-    lost = stage(_losers(stage(rivals) if len(keys) > 1 else rivals, len(keys)))
+    lost = stage(_losers(claims.where(F.col("slot.rule").isin(broken)), len(broken)))
     columns = F.map_from_arrays(F.lit(list(keys)), F.lit(list(map(", ".join, keys.values()))))
     verdict = {
         BROKEN_RULE: F.coalesce(BROKEN_RULE, "_lost"),
@@ -284,20 +284,20 @@ def _claims(
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(claims_of, keys))
 
 
-def _losers(rivals: DataFrame, key_count: int) -> DataFrame:
+def _losers(claims: DataFrame, key_count: int) -> DataFrame:
     """The rows that find a slot held when their turn comes, and the first rule that they ``_lost``.
 
-    A claim without a turn is that of a stored row. The first claim to a slot holds it, unless some
-    row contests two slots: if that loses one, it leaves the other to the next in line.
+    A claim without a turn is that of a stored row. With one key, the first claim to a slot holds
+    it. With two, a row that loses one slot leaves its other to the next in line.
     """
-    offered, stored = rivals.where("turn IS NOT NULL"), rivals.where("turn IS NULL")
-    counted = offered.withColumn("wanted", F.count("*").over(Window.partitionBy("turn")))
-    holding = rivals
-    if key_count > 1 and not counted.where("wanted > 1").isEmpty():
+    holder = [F.min("turn").alias("holder"), F.bool_or(F.isnull("turn")).alias("is_stored")]
+    holders = claims.groupBy("slot").agg(*holder, F.count("*").alias("rivals")).where("rivals > 1")
+    offered = claims.where("turn IS NOT NULL")
+    if key_count > 1:
+        rivals = stage(join_skewed(claims, holders, "slot", "left_semi"))
+        offered, stored = rivals.where("turn IS NOT NULL"), rivals.where("turn IS NULL")
+        counted = offered.withColumn("wanted", F.count("*").over(Window.partitionBy("turn")))
         granted = offered.join(grant_in_turn(counted, stored, ["slot"]), "turn")
-        holding = stored.unionByName(granted)
-    holders = holding.groupBy("slot").agg(
-        F.min("turn").alias("holder"), F.bool_or(F.isnull("turn")).alias("is_stored")
-    )
+        holders = stored.unionByName(granted).groupBy("slot").agg(*holder)
     lost = join_skewed(offered, holders, "slot").where("is_stored OR holder < turn")
     return lost.groupBy(F.col("turn")[_ROW].alias(_ROW)).agg(F.min("slot.rule").alias("_lost"))

@@ -70,6 +70,8 @@ DEFAULT_BATCH_BYTES = 8 << 30
 
 # The entry of a job's record that names the folder that it read.
 BUILT_ON = "built_on"
+# The name under which a job stores a table a second time, after changing it further.
+_LATER_SNAPSHOTS = {"shifts": "backfilled_shifts"}
 # The tables in which jobs store the roster's members of one kind; the last one found counts.
 _MEMBER_SNAPSHOTS = {
     "employees": "employee",
@@ -136,6 +138,8 @@ class RawTables:
             path = self._raw_path(table)
             return {path: self.spark.read.schema(RAW_SCHEMAS[table]).parquet(path)}
         written = files.list_names(self.spark, self.folder)
+        if _LATER_SNAPSHOTS.get(table) in written:
+            return self._read_back(_LATER_SNAPSHOTS[table], table)
         if table in written and not is_addition(self.spark, f"{self.folder}/{table}"):
             return self._read_back(table, table)
         sources = self.base._sources(table)

@@ -34,6 +34,7 @@ def test_a_day_at_the_time_clock(spark, tmp_path):
     )
     ranking = spark.read.parquet(f"{out}/reports/hours_ranking")
     assert listed(ranking, "employee_id", "worked_us") == [(2, 8 * HOUR_US), (4, 8 * HOUR_US)]
+    assert bag(timeclock.hours_worked_ranking(spark, out)) == bag(ranking)
     still_open = spark.read.parquet(f"{out}/reports/open_shifts")
     assert listed(still_open, "employee_id") == [(5,), (3,), (1,)]
 

@@ -1,6 +1,7 @@
 """Operators that turn a corpus of documents into training data for language models.
 
 They take a DataFrame with an integer ``doc_id`` and a ``text``, and ignore any column that they
-don't name. Every row is a document, and a null text is an empty one. ``queries`` applies each
-operator to a folder of tables. Nothing else in the library depends on this package.
+don't name. Every row is a document, a null text is an empty one, texts of any length are read
+whole, and an empty table gives an empty result. ``queries`` applies each operator to a folder of
+tables. Nothing else in the library depends on this package.
 """

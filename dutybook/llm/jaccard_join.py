@@ -108,6 +108,7 @@ def similar_groups(
     included. A text without words, or a null one, is linked to nothing. Rows that repeat an id are
     one node with all their links; a row with a null id has no links and a null component. The two
     sizes only divide the work. Shingles are compared by 64-bit hashes.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
 

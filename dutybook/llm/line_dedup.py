@@ -71,7 +71,8 @@ def line_removals(
     Lines are equal if they are after stripping ASCII white space and lower-casing A to Z. A line
     that ``min_docs`` or more rows hold is dropped from all of them, however often each repeats it;
     blank lines always stay. A null or empty text is one blank line. Ids play no part, so repeated
-    rows each count. Lines are told apart by 128-bit hashes.
+    rows each count. Lines of any length are told apart by 128-bit hashes, no column name can clash,
+    and an empty table gives no rows.
 
     The counts come from ``docs``, or from an ``index`` that was built before: for several
     thresholds, say, or over a larger corpus. ``broadcast_bytes`` only decides how it is probed.

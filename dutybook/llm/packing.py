@@ -72,6 +72,7 @@ def cut_pieces(
     Only a longer document is cut, and its first piece is the short one. A null or empty text is
     one piece with the end id alone. Returns ``doc_id``, ``piece`` from 0, its ``start`` in the
     document, its ``length``, and its ``ids`` as little-endian unsigned 32-bit numbers.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     cut = partial(_cut, byte_bpe_loader(tokenizer_path), end_id, capacity)
     return map_slices(ids_and_texts(docs), cut, _PIECES)

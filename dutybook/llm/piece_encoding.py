@@ -17,7 +17,9 @@ _ENCODED = "doc_id bigint, ids array<int>"
 def encode(docs: DataFrame, model_path: str, begin: bool = False, end: bool = True) -> DataFrame:
     """Per row of ``docs``, whatever its id: ``doc_id`` and the ``ids`` of its whole text.
 
+    Of merges that tie the leftmost goes first, and repeated rows are each encoded.
     ``begin`` and ``end`` add the model's two marks, which are all that a null or empty text gets.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     work = partial(_encode, _read(model_path), begin, end)
     return map_slices(ids_and_texts(docs), work, _ENCODED)

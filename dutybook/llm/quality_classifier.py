@@ -56,6 +56,7 @@ def quality_scores(docs: DataFrame, model: LinearModel) -> DataFrame:
     """Per row of ``docs``, whatever its id: ``doc_id`` and the ``score`` of its text, 0 to 1.
 
     Only the text counts. One without words, or a null one, gets the score of the bias alone.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _score(docs, model).alias("score"))
 

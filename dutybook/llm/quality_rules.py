@@ -43,6 +43,7 @@ def quality_verdicts(
     ``source`` a minimum-covariance-determinant estimate, and are kept if their squared Mahalanobis
     ``distance`` from it lies within the chi-squared quantile ``level``. A null language or source
     is a value like any other, and repeated rows each count and share their verdict.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     counted = stage(_counted(docs, F.col("doc_id")))
     judged = _judged(counted, _estimates(counted, min_group_docs), level)

@@ -46,6 +46,7 @@ def count_tokens(
     is read, which takes care of every hot key; the long tail is shuffled.
 
     Null and empty texts count 0. Rows with a null or repeated id each get their own count.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     load = byte_bpe_loader(tokenizer_path)
     with Scratch(docs.sparkSession) as scratch:

@@ -73,7 +73,8 @@ def write_training_order(
     cut into sequences; a partition's last one is padded with that id. A null or empty text is the
     end id alone, and an empty table gives no shard. The index has per sequence its ``sequence_id``
     in the corpus, its ``slot`` in training, its ``shard`` and ``byte_offset``, its ``n_tokens``
-    before padding, the ``doc_ids`` in it, and the ``ids_crc32`` of its bytes.
+    before padding, the ``doc_ids`` in it, and the ``ids_crc32`` of its bytes. A long text spans
+    many sequences, repeated rows are each written, and other columns are ignored.
 
     ``docs`` is read twice, first to count, so that the tokens are stored nowhere but in one
     shuffle. It should be a stored table: if its partitions differ between the readings, the job

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dutybook.llm.queries import documents
-from tests.llm.corpus import ODD_TEXTS, corpus, crc_of, prose
+from tests.llm.corpus import ODD_TEXTS, corpus, crc_of, odd_rows, prose
 from tests.support import arrow_table, bag, files_under, listed
 
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
@@ -53,5 +53,16 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, stored, bpe
     assert files_under(tmp_path) == written
 
 
+@pytest.mark.parametrize(
+    ("name", "lost"),
+    [("quality_classifier", 0), ("line_dedup", 0), ("jaccard_join", 1), ("best_fit_packing", 0)],
+)
+def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, tmp_path, name, lost):
+    folder = write_corpus(spark, tmp_path, odd_rows(), [(no, 1) for no in range(9)] + [(9, None)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, folder), folder)
+    whole = result.where("piece = 0") if name == STAGE_NAMES[-1] else result
+    assert whole.toArrow().num_rows == len(odd_rows()) - lost
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()

@@ -1,7 +1,9 @@
 """From a raw corpus to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the
-corpus. All but the last return the columns that they were given. An empty table stays empty.
+corpus. All but the last return the columns that they were given, whatever their names. Texts of any
+length are read whole, a null text counts as empty, and an empty table stays empty. Repeated rows
+are treated alike until the fourth stage keeps one of them.
 """
 
 from functools import partial
@@ -9,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dutybook.cli import main
 from dutybook.llm import jaccard_join, line_dedup, packing, quality_classifier, quality_rules
 from dutybook.llm.queries import checked_pieces, documents, quality_model
 from dutybook.plans.run import open_run
@@ -63,3 +66,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = out.write(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(available={"run": run})

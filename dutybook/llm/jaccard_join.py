@@ -37,7 +37,7 @@ from dutybook.llm.shingles import Similarity
 from dutybook.llm.signature_tree import Member, link_similar, list_similar, may_match
 from dutybook.operators.components import connected_components
 from dutybook.operators.running import running, total
-from dutybook.operators.skew import join_skewed, look_up
+from dutybook.operators.skew import join_skewed, look_up, repeat_rows
 from dutybook.sources.scratch import Scratch, stage
 
 # The most shingles whose frequencies are broadcast, at 12 bytes each.
@@ -256,9 +256,10 @@ def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _overlapping_tiles(loaded: DataFrame) -> DataFrame:
     """Deal each member to two tiles of its block, and the most typical one to all of them."""
     drawn = [F.pmod(F.xxhash64("block", "doc_id", F.lit(draw)), F.col("tiles")) for draw in (0, 1)]
-    every = F.sequence(F.lit(0), F.col("tiles") - 1)
-    own = F.when(F.expr("doc_id = pivot"), every).otherwise(F.array_distinct(F.array(*drawn)))
-    return loaded.withColumn("tile", F.explode(own)).select(
+    is_pivot = F.expr("tiles > 1 AND doc_id = pivot")
+    dealt = loaded.where(~is_pivot).withColumn("tile", F.explode(F.array_distinct(F.array(*drawn))))
+    pivots = repeat_rows(loaded.where(is_pivot), F.col("tiles"), "tile")
+    return dealt.union(pivots.withColumn("tile", F.col("tile") - 1)).select(
         "block",
         F.col("tile").alias("left"),
         F.col("tile").alias("right"),

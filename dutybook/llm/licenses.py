@@ -3,6 +3,7 @@
 Everything here is Spark SQL; no Python runs on the executors.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,11 @@ LICENSE_FILE_NAME = r"(?i)^(licen[sc]e|copying|unlicense)([._-]|$)"
 MAX_TEMPLATE_CHARS = 10_000_000
 
 _FILE = ["doc_id", "path"]
+# English function words, which almost any text holds. They count, but are not searched for.
+_FUNCTION_WORDS = (
+    "a all an and any are as at be but by can for from if in into is it its may not of on one or "
+    "so that the this to under was will with without you your"
+).split()
 
 
 def scan_licenses(
@@ -41,8 +47,9 @@ def scan_licenses(
     files = files.select(*_FILE, F.make_valid_utf8("text").alias("text"))
     with Scratch(files.sparkSession) as scratch:
         weights = scratch.stage(_template_weights(files.sparkSession, templates))
-        passages = _passages(files, _anchors(weights, min_similarity))
-        cosines = _cosines(passages, weights, _idf(len(templates), F.lit(0)))
+        unseen_idf = _idf(len(templates), F.lit(0))
+        passages = _passages(files, weights, unseen_idf, min_similarity)
+        cosines = _cosines(passages, weights, unseen_idf)
         own = stage(_best_per_file(files, cosines.where(F.col("similarity") >= min_similarity)))
     return _inherit(own)
 
@@ -99,25 +106,47 @@ def _anchors(weights: DataFrame, min_similarity: float) -> list[str]:
     """Terms of which a passage must hold one to be similar enough to any template.
 
     A cosine is at most the length of the part of the template's vector that the passage shares. So
-    each template can spare its shortest words, as long as they stay below the threshold together.
+    each template can spare its plainest words, as long as they stay below the threshold together.
     """
-    shortest_first = Window.partitionBy("template").orderBy(F.length("term"), "term")
-    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(shortest_first))
+    plainness = [~F.col("term").isin(_FUNCTION_WORDS), F.length("term"), "term"]
+    plainest_first = Window.partitionBy("template").orderBy(*plainness)
+    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(plainest_first))
     needed = weights.withColumn("reach", reach).where(F.round("reach", 9) >= min_similarity)
     return sorted(term for (term,) in needed.select("term").distinct().collect())
 
 
-def _passages(files: DataFrame, anchors: list[str]) -> DataFrame:
-    """The distinct lines, paragraphs and whole licence files that hold an anchor."""
+def _passages(
+    files: DataFrame, weights: DataFrame, unseen_idf: Column, min_similarity: float
+) -> DataFrame:
+    """The distinct lines, paragraphs and whole licence files that could be similar enough.
+
+    Such a passage holds an anchor, and the words of the templates make up enough of its squared
+    length. Each use of one adds at most 4 / e times its squared idf, and each other word at least
+    its own. Both bounds are tested within the row.
+    """
+    anchors = _anchors(weights, min_similarity)
+    idfs = dict(weights.select("term", "idf").distinct().collect())
+    most_per_use = 4 / math.e * max(idfs.values(), default=0) ** 2
+
+    def is_anchored(words: Column) -> Column:
+        return F.exists(words, lambda word: word.isin(anchors))
+
+    def is_dense(words: Column) -> Column:
+        def by_unseen(unseen: Column) -> Column:
+            known = most_per_use * (F.size(words) - F.size(unseen))
+            other = unseen_idf**2 * F.size(F.array_distinct(unseen))
+            return known >= min_similarity**2 * (known + other)
+
+        return _given(F.filter(words, lambda word: ~word.isin(list(idfs))), by_unseen)
 
-    def is_anchored(text: Column) -> Column:
-        return F.exists(_words(text), lambda word: word.isin(anchors))
+    def may_match(passage: Column) -> Column:
+        return _given(_words(passage), lambda words: is_anchored(words) & is_dense(words))
 
     text = F.col("text")
     whole = F.array(F.when(_is_license_file(), text))
     parts = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n\h*+\r?\n"), whole))
-    passages = F.explode(F.filter(parts, is_anchored)).alias("text")
-    return files.where(is_anchored(text)).select(*_FILE, passages).distinct()
+    passages = F.explode(F.filter(parts, may_match)).alias("text")
+    return files.where(is_anchored(_words(text))).select(*_FILE, passages).distinct()
 
 
 def _cosines(passages: DataFrame, weights: DataFrame, unseen_idf: Column) -> DataFrame:

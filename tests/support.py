@@ -24,6 +24,9 @@ AS_ON_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Thousands of tiny jobs end before the optimising compiler would pay off.
+_FOR_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -43,6 +46,7 @@ def local_session(folder: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _FOR_SHORT_JOBS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -3,6 +3,7 @@
 from itertools import groupby
 from operator import itemgetter
 
+import pyarrow as pa
 import pytest
 
 from dutybook.cli import jobs
@@ -51,6 +52,11 @@ def awkward_runs(request, spark, awkward_dir):
         return run_side_by_side(request, spark, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_side_by_side(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_sample_tables(sample_runs, sample_dir, name):
     assert_same(sample_runs[name].result(), run_sql(definition(name), sample_dir))
@@ -77,10 +83,10 @@ def test_author_lists_are_numbered_with_equal_titles_together(spark, awkward_dir
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_DEFINITION | EAGER))
-def test_on_empty_tables(spark, empty_dir, name):
-    result = jobs()[name](spark, empty_dir)
+def test_on_empty_tables(empty_runs, empty_dir, name):
+    result = empty_runs[name].result()
     if name in WITHOUT_DEFINITION:
-        assert result.isEmpty()
-        assert "void" not in dict(result.dtypes).values()
+        assert result.num_rows == 0
+        assert pa.null() not in result.schema.types
     else:
         assert_same(result, run_sql(definition(name), empty_dir))

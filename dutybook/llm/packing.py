@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from dutybook.llm.batches import Columns, ids_and_texts, map_batches, map_slices, offsets_of
 from dutybook.llm.byte_bpe import ByteBpe, byte_bpe_loader
+from dutybook.operators.skew import task_count
 
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 256
 # One packer takes this many rounds of about as many documents as it has bins.
-ROUNDS_PER_PACKER = 64
+ROUNDS_PER_PACKER = 16
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -100,7 +101,8 @@ def pack_pieces(
         F.struct(turn, -F.col("length"), "doc_id", "piece", content).alias("order"),
         F.struct("*").alias("row"),
     )
-    queued = dealt.repartition("packer").sortWithinPartitions("packer", "order").drop("order")
+    spread = dealt.repartitionById(min(packers, task_count(pieces)), F.col("packer").cast("int"))
+    queued = spread.sortWithinPartitions("packer", "order").drop("order")
     schema = f"row struct<{pieces.schema.toDDL()}>, sequence_id bigint, offset bigint"
     packed = map_batches(queued, partial(_pack, capacity, open_bins, packers), schema)
     return packed.select("row.*", "sequence_id", "offset")

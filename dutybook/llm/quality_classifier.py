@@ -48,7 +48,8 @@ def train(
     sample = texts.join(F.broadcast(chosen), ["doc_id", "content"]).distinct()
     fetched = sample.select("content", "label", "text").toArrow()
     ordered = fetched.sort_by([("content", "ascending"), ("label", "ascending")])
-    examples = [found for part in slices(ordered.to_batches()) for found in features(part["text"])]
+    few_at_a_time = slices(ordered.to_batches(max_chunksize=100))
+    examples = [found for part in few_at_a_time for found in features(part["text"])]
     return LinearModel.fit(examples, ordered["label"].to_numpy() == 1)
 
 

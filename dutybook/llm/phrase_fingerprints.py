@@ -18,7 +18,9 @@ from xxhash import xxh32_intdigest
 from dutybook.llm.batches import (
     Columns,
     as_lists,
+    ids_and_texts,
     map_batches,
+    map_slices,
     offsets_of,
     runs,
     slices,
@@ -51,8 +53,13 @@ def fingerprints(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
 
     Equal texts have equal fingerprints, and that of a null or empty text is empty.
     """
-    signed = docs.select("doc_id", signature(F.col("text"), size).alias("signature"))
-    return signed.withColumn("fingerprint", as_fingerprint(F.col("signature")))
+
+    def sign(rows: pa.RecordBatch) -> Columns:
+        signed = _signatures(size, rows["text"])
+        return {"doc_id": rows["doc_id"], "signature": signed, "fingerprint": _spelled(signed)}
+
+    schema = "doc_id bigint, signature array<int>, fingerprint string"
+    return map_slices(ids_and_texts(docs), sign, schema)
 
 
 def compare_edits(rows: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
@@ -65,24 +72,19 @@ def compare_edits(rows: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
     others = rows.drop("text", "edited")
     edited = whole_text("edited").alias("edited")
     texts = rows.select(F.struct(others["*"]).alias("rest"), whole_text(), edited)
-    names = ("own", "of_edited", "of_previous")
-    schema = f"rest struct<{others.schema.toDDL()}>" + "".join(f", {n} array<int>" for n in names)
-    own, of_edited, of_previous = map(F.col, names)
+    schema = (
+        f"rest struct<{others.schema.toDDL()}>, fingerprint string, edited_fingerprint string, "
+        "own array<int>, of_edited array<int>, of_previous array<int>"
+    )
     return map_batches(texts, partial(_sign_in_order, size), schema).select(
         "rest",
-        as_fingerprint(own).alias("fingerprint"),
-        as_fingerprint(of_edited).alias("edited_fingerprint"),
-        likeness(own, of_edited, size).alias("near_edited"),
-        likeness(own, of_previous, size).alias("near_previous"),
+        "fingerprint",
+        "edited_fingerprint",
+        likeness(F.col("own"), F.col("of_edited"), size).alias("near_edited"),
+        likeness(F.col("own"), F.col("of_previous"), size).alias("near_previous"),
     )
 
 
-def as_fingerprint(hashes: Column) -> Column:
-    """A signature as text, with eight hexadecimal digits per hash."""
-    digits = F.transform(hashes, lambda value: F.right(F.lpad(F.hex(value), 16, "0"), F.lit(8)))
-    return F.lower(F.array_join(digits, ""))
-
-
 def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:
     """From two signatures, the estimated share of their phrases that both texts have.
 
@@ -104,14 +106,21 @@ def _signatures(size: int, texts: pa.Array) -> pa.ListArray:
     return as_lists(offsets_of(list(map(len, smallest))), np.concatenate(smallest))
 
 
+def _spelled(signatures: pa.ListArray) -> list[str]:
+    """Each signature with eight hexadecimal digits per hash."""
+    return [hashes.values.to_numpy().astype(">i4").tobytes().hex() for hashes in signatures]
+
+
 def _sign_in_order(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     last = pa.nulls(1, pa.list_(pa.int32()))
     for rows in slices(batches):
-        own = _signatures(size, rows["text"])
+        own, of_edited = _signatures(size, rows["text"]), _signatures(size, rows["edited"])
         yield {
             "rest": rows["rest"],
+            "fingerprint": _spelled(own),
+            "edited_fingerprint": _spelled(of_edited),
             "own": own,
-            "of_edited": _signatures(size, rows["edited"]),
+            "of_edited": of_edited,
             "of_previous": pa.concat_arrays([last, own[:-1]]),
         }
         last = own[-1:]

@@ -85,6 +85,8 @@ class KeyedTable:
         """Give a new table its starting contents; a table in use is left alone."""
         if not self._parts():
             self.upsert(rows, INITIAL_BATCH)
+            self._merge(self._live_parts())
+            self._retire()
 
     def obsolete_paths(self) -> list[str]:
         """The replaced parts that are still there, such as those of an earlier run."""

@@ -43,9 +43,13 @@ class Scratch:
         self._folder = new_folder(spark, "scratch")
         self._checkpoints: list[str] = []
 
+    def new_path(self) -> str:
+        """A path for an intermediate table that nothing has used before."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now into a Parquet table, whose true size then guides later joins."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -78,11 +82,16 @@ def releasing(spark: SparkSession) -> Iterator[None]:
             _releasing.reset(outer)
 
 
+def current_scratch(spark: SparkSession) -> Scratch:
+    """That of the innermost ``releasing`` block; outside any, one that is never removed."""
+    return _releasing.get() or Scratch(spark)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """``Scratch.stage`` for rows that a result depends on; they stay until ``releasing`` ends."""
-    return (_releasing.get() or Scratch(rows.sparkSession)).stage(rows)
+    return current_scratch(rows.sparkSession).stage(rows)
 
 
 def pin(rows: DataFrame) -> DataFrame:
     """``Scratch.pin`` for rows that a result depends on; they stay until ``releasing`` ends."""
-    return (_releasing.get() or Scratch(rows.sparkSession)).pin(rows)
+    return current_scratch(rows.sparkSession).pin(rows)

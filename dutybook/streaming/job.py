@@ -57,11 +57,12 @@ class StreamJob(ABC):
 
     def run(self, *streams: DataFrame, every: str | None = None) -> DataFrame:
         """``start``, wait for the query to end and return the ``result``."""
-        query = self.start(*streams, every=every)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with releasing(self.spark):
+            query = self.start(*streams, every=every)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         return self.result()
 
     def _hand_over(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,23 +1,60 @@
 """Streams of the blog's login attempts. Neither their tables nor their state hold a passcode."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dutybook.functions.wallclock import MINUTE_US
 from dutybook.operators.blog import accounts
 from dutybook.sources.keyed import KeyedTable
 from dutybook.sources.raw import RawTables
+from dutybook.sources.scratch import current_scratch
 from dutybook.sources.sinks import OutputFolder
 from dutybook.streaming.deliveries import first_deliveries
 from dutybook.streaming.job import StreamJob
 
 
-class LoginCheck(StreamJob):
-    """Keeps each account's successes, failures and last success in ``login_records``."""
+class _LoginJob(StreamJob):
+    """Meets each attempt once, with just the accounts that have its email.
+
+    For that the accounts are copied at every start to a scratch table that is laid out by email.
+    Its passcodes are hashed with a secret of this run, so the copy gives none of them away.
+    """
 
     def __init__(self, out: OutputFolder, people: DataFrame):
         super().__init__(out)
         self.people = people
+        self._secret = secrets.token_hex()
+        self._accounts: KeyedTable | None = None
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._accounts = KeyedTable(
+            self.spark,
+            current_scratch(self.spark).new_path(),
+            "email string, person_id bigint, passcode string",
+            key=["email", "person_id"],
+        )
+        self._accounts.seed(self._masked(self.people.dropna(subset="email")))
+        return super().start(*streams, every=every)
+
+    def transform(self, attempts: DataFrame) -> DataFrame:
+        return first_deliveries(attempts, ["attempt_id"])
+
+    def _with_accounts(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The attempts and the accounts that they name, with their passcodes hashed alike."""
+        return self._masked(batch), self._accounts.read(matching=batch.select("email").distinct())
+
+    def _masked(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("passcode", F.sha2(F.concat(F.lit(self._secret), "passcode"), 256))
+
+
+class LoginCheck(_LoginJob):
+    """Keeps each account's successes, failures and last success in ``login_records``."""
+
+    def __init__(self, out: OutputFolder, people: DataFrame):
+        super().__init__(out, people)
         self.records = KeyedTable(
             self.spark,
             out.path_of("login_records"),
@@ -25,12 +62,9 @@ class LoginCheck(StreamJob):
             key=["person_id"],
         )
 
-    def transform(self, attempts: DataFrame) -> DataFrame:
-        return first_deliveries(attempts, ["attempt_id"])
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         records = self.records.added_to(
-            accounts.login_records(batch, self.people),
+            accounts.login_records(*self._with_accounts(batch)),
             batch_id,
             successes=F.sum("successes"),
             failures=F.sum("failures"),
@@ -42,7 +76,7 @@ class LoginCheck(StreamJob):
         return self.records.read()
 
 
-class FailedLoginBursts(StreamJob):
+class FailedLoginBursts(_LoginJob):
     """Keeps in ``bursts`` each email's runs of failures that lie under ``gap_minutes`` apart.
 
     Short runs are stored too, because a late attempt can lengthen or unite them. A run that is
@@ -52,8 +86,7 @@ class FailedLoginBursts(StreamJob):
     def __init__(
         self, out: OutputFolder, people: DataFrame, gap_minutes: int = 10, min_failures: int = 5
     ):
-        super().__init__(out)
-        self.people = people
+        super().__init__(out, people)
         self.gap_us = gap_minutes * MINUTE_US
         self.min_failures = min_failures
         self.bursts = KeyedTable(
@@ -63,11 +96,9 @@ class FailedLoginBursts(StreamJob):
             key=["email", "first_at"],
         )
 
-    def transform(self, attempts: DataFrame) -> DataFrame:
-        return first_deliveries(attempts, ["attempt_id"])
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = accounts.failure_spans(accounts.failed_attempts(batch, self.people), self.gap_us)
+        failures = accounts.failed_attempts(*self._with_accounts(batch))
+        new = accounts.failure_spans(failures, self.gap_us)
         stored = self.bursts.read(before=batch_id, matching=new.select("email").distinct())
         runs = stored.where("failures > 0").withColumn("was_stored", F.lit(True))
         spans = runs.unionByName(new, allowMissingColumns=True)

@@ -139,11 +139,11 @@ def test_small_batches_cost_a_small_part_of_a_large_table(spark, tmp_path, monke
         rates = jobs()["attendance_monitor"](spark, data_dir, tmp_path / "out")
     assert_same(rates, run_sql(definition("attendance_monitor"), data_dir))
 
-    # The ledger is written whole twice, to seed it and to lay it out, and read whole as often.
+    # The ledger is written whole twice, to seed it and to lay it out, and no batch reads it whole.
     table = max(written)
     assert len(list(tmp_path.glob("out/alerts/part=*"))) == 41
     assert sum(written) < 2.5 * table
-    assert sum(amount > table / 10 for amount in read) <= 3 and median(read) < table / 20
+    assert sum(amount > table / 10 for amount in read) <= 2 and median(read) < table / 20
     assert size(tmp_path / "out/ledger") < 1.1 * table
     assert len(list(tmp_path.glob("out/ledger/*"))) < 12
 

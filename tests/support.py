@@ -135,9 +135,10 @@ def write_tables(folder: Path, tables: dict[str, list], files: int = 1) -> str:
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of raw tables."""
     with duckdb.connect() as database:
-        for table in RAW_SCHEMAS:
-            path = Path(folder) / f"{table}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
+                pattern = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(pattern)).to_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

@@ -13,7 +13,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from dutybook.sources import files
 from dutybook.sources.scratch import new_folder
@@ -55,6 +55,20 @@ def map_slices(
     return map_batches(rows, lambda batches: map(work, slices(batches, sized_by)), schema)
 
 
+def map_carrying(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """``map_batches`` for ``work`` that also hands on the struct ``rest``, without reading it.
+
+    Its fields travel under their positions, since Arrow refuses names that repeat.
+    """
+    named = rows.schema["rest"].dataType.toNullable()
+    placed = StructType([StructField(f"_{at}", field.dataType) for at, field in enumerate(named)])
+    sent = rows.withColumn("rest", F.col("rest").cast(placed))
+    mapped = map_batches(sent, work, f"rest struct<{placed.toDDL()}>, {schema}")
+    return mapped.withColumn("rest", F.col("rest").cast(named))
+
+
 def text_function(work: Callable[[pa.Array], object], returns: str) -> Callable[[Column], Column]:
     """A column function from ``work``, which maps an array of whole texts to one value each."""
     _ship_library(SparkSession.active().sparkContext)

@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from dutybook.llm.batches import Columns, map_batches, map_slices, offsets_of, runs, whole_text
+from dutybook.llm.batches import (
+    Columns,
+    map_batches,
+    map_carrying,
+    map_slices,
+    offsets_of,
+    runs,
+    slices,
+    whole_text,
+)
 from dutybook.llm.perfect_hash import CountTable
 from dutybook.operators.skew import look_up
 from dutybook.sources.scratch import Scratch, stage
@@ -89,15 +98,15 @@ def line_removals(
         is_common = partial(_probe_here, shared, len(index.hits), min_docs)
     else:
         rows, is_common = _probe_at_shards(rows, index, min_docs), _were_found
-    schema = f"rest struct<{others.schema.toDDL()}>, n_lines bigint, n_dropped bigint, text string"
-    return map_slices(rows, partial(_drop_lines, is_common), schema)
+    drop, schema = partial(_drop_lines, is_common), "n_lines bigint, n_dropped bigint, text string"
+    return map_carrying(rows, lambda batches: map(drop, slices(batches)), schema)
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """All rows and columns of ``docs``, with the ``text`` that ``line_removals`` leaves."""
-    cleaned = line_removals(docs, min_docs)
-    columns = (F.col(name) if name == "text" else F.col("rest")[name] for name in docs.columns)
-    return cleaned.select(*columns).toDF(*docs.columns)
+    names = ["text" if name.lower() == "text" else f"_{at}" for at, name in enumerate(docs.columns)]
+    cleaned = line_removals(docs.toDF(*names), min_docs).select("text", "rest.*")
+    return cleaned.select(*names).toDF(*docs.columns)
 
 
 def _split(texts: pa.Array) -> list[list[bytes]]:

@@ -19,7 +19,7 @@ from dutybook.llm.batches import (
     Columns,
     as_lists,
     ids_and_texts,
-    map_batches,
+    map_carrying,
     map_slices,
     offsets_of,
     runs,
@@ -73,10 +73,10 @@ def compare_edits(rows: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
     edited = whole_text("edited").alias("edited")
     texts = rows.select(F.struct(others["*"]).alias("rest"), whole_text(), edited)
     schema = (
-        f"rest struct<{others.schema.toDDL()}>, fingerprint string, edited_fingerprint string, "
+        "fingerprint string, edited_fingerprint string, "
         "own array<int>, of_edited array<int>, of_previous array<int>"
     )
-    return map_batches(texts, partial(_sign_in_order, size), schema).select(
+    return map_carrying(texts, partial(_sign_in_order, size), schema).select(
         "rest",
         "fingerprint",
         "edited_fingerprint",

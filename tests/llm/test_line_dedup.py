@@ -73,6 +73,14 @@ def test_other_columns_pass_through(spark):
     assert bag(cleaned) == bag([(*row, "extra", "extra") for row in expected])
 
 
+def test_column_names_may_repeat_or_differ_in_case(spark):
+    docs = corpus(spark, [(1, "a\nb"), (2, "a")]).selectExpr("doc_id x", "text Text", "'y' x")
+    cleaned = drop_common_lines(docs, 2)
+    assert cleaned.dtypes == docs.dtypes
+    assert sorted(map(tuple, cleaned.collect())) == [(1, "b", "y"), (2, "", "y")]
+    assert sorted(tuple(row.rest) for row in line_removals(docs).collect()) == [(1, "y"), (2, "y")]
+
+
 def test_the_sample(spark, sample_dir):
     expected = run_corpus_sql(queries.statement("common_line_removal"), sample_dir)
     assert_same(queries.common_line_removal(spark, sample_dir), expected)

@@ -6,19 +6,22 @@ fair sample to tell how many (Raff and Nicholas, "An Alternative to NCD for Larg
 Lempel-Ziv Jaccard Distance", 2017).
 """
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh32_digest
 
 from dutybook.llm.batches import (
     Columns,
     as_lists,
     ids_and_texts,
+    lengths,
     map_carrying,
     map_slices,
     offsets_of,
@@ -31,16 +34,16 @@ from dutybook.llm.batches import (
 # The standard error of a likeness is at most half the inverse square root of this.
 SIGNATURE_SIZE = 256
 
+# Phrases as keys, which keep the order in which they were found.
+_Dictionary = dict[str, None]
+_COMPARED = (
+    "fingerprint string, edited_fingerprint string, near_edited double, near_previous double"
+)
+
 
 def phrases(text: str) -> set[str]:
     """The Lempel-Ziv dictionary of a text, by code points. A last, known phrase adds nothing."""
-    dictionary, phrase = set(), ""
-    for character in text:
-        phrase += character
-        if phrase not in dictionary:
-            dictionary.add(phrase)
-            phrase = ""
-    return dictionary
+    return set(_parse(text, {}))
 
 
 def signature(text: Column, size: int = SIGNATURE_SIZE) -> Column:
@@ -51,7 +54,9 @@ def signature(text: Column, size: int = SIGNATURE_SIZE) -> Column:
 def fingerprints(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
     """Per row of ``docs``, whatever its id: ``doc_id``, ``signature`` and its ``fingerprint``.
 
-    Equal texts have equal fingerprints, and that of a null or empty text is empty.
+    Equal texts have equal fingerprints, and that of a null or empty text is empty. Repeated rows
+    each get theirs, long texts are read whole, other columns are ignored, and an empty table gives
+    no rows.
     """
 
     def sign(rows: pa.RecordBatch) -> Columns:
@@ -67,22 +72,13 @@ def compare_edits(rows: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
 
     Returns per row its other columns in ``rest``, the ``fingerprint`` and ``edited_fingerprint``,
     and the likenesses ``near_edited`` and ``near_previous``. Nothing is shuffled: the previous text
-    is that in the same partition, and the first of each has a null there. Null texts are empty.
+    is that in the same partition, and the first of each has a null there. Null texts are empty,
+    long ones are read whole, no column name can clash, and an empty table gives no rows.
     """
     others = rows.drop("text", "edited")
     edited = whole_text("edited").alias("edited")
     texts = rows.select(F.struct(others["*"]).alias("rest"), whole_text(), edited)
-    schema = (
-        "fingerprint string, edited_fingerprint string, "
-        "own array<int>, of_edited array<int>, of_previous array<int>"
-    )
-    return map_carrying(texts, partial(_sign_in_order, size), schema).select(
-        "rest",
-        "fingerprint",
-        "edited_fingerprint",
-        likeness(F.col("own"), F.col("of_edited"), size).alias("near_edited"),
-        likeness(F.col("own"), F.col("of_previous"), size).alias("near_previous"),
-    )
+    return map_carrying(texts, partial(_compare_in_order, size), _COMPARED)
 
 
 def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:
@@ -96,14 +92,42 @@ def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:
     return F.when(left == right, 1.0).otherwise(F.size(shared) / sampled)
 
 
+def _parse(text: str, known: _Dictionary) -> _Dictionary:
+    """The ``known`` phrases, followed by those that ``text`` adds to them."""
+    dictionary, phrase = known.copy(), ""
+    for character in text:
+        phrase += character
+        if phrase not in dictionary:
+            dictionary[phrase] = None
+            phrase = ""
+    return dictionary
+
+
+def _hashes(dictionary: _Dictionary, skipped: int = 0) -> np.ndarray:
+    digests = b"".join(map(xxh32_digest, islice(dictionary, skipped, None)))
+    return np.frombuffer(digests, ">i4").astype(np.int32)
+
+
+def _smallest(size: int, *hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(np.concatenate(hashes))
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]][: size - 1]])
+
+
+def _listed(signatures: Sequence[np.ndarray]) -> pa.ListArray:
+    return as_lists(offsets_of(list(map(len, signatures))), np.concatenate(signatures))
+
+
 def _signatures(size: int, texts: pa.Array) -> pa.ListArray:
-    smallest = []
-    for text in texts.to_pylist():
-        dictionary = phrases(text)
-        hashes = np.fromiter(map(xxh32_intdigest, dictionary), np.uint32, len(dictionary))
-        ordered = np.sort(hashes.view(np.int32))
-        smallest.append(ordered[runs(ordered)[0][:size]])
-    return as_lists(offsets_of(list(map(len, smallest))), np.concatenate(smallest))
+    return _listed([_smallest(size, _hashes(_parse(text, {}))) for text in texts.to_pylist()])
+
+
+def _sign_versions(size: int, text: str, edited: str) -> list[np.ndarray]:
+    """The signatures of both. The parse never looks ahead, so their common start is parsed once."""
+    common = bisect_left(range(len(text)), True, key=lambda at: text[: at + 1] != edited[: at + 1])
+    known = _parse(text[:common], {})
+    parsed, shared = sum(map(len, known)), _hashes(known)
+    endings = (_parse(version[parsed:], known) for version in (text, edited))
+    return [_smallest(size, shared, _hashes(ending, len(known))) for ending in endings]
 
 
 def _spelled(signatures: pa.ListArray) -> list[str]:
@@ -111,16 +135,30 @@ def _spelled(signatures: pa.ListArray) -> list[str]:
     return [hashes.values.to_numpy().astype(">i4").tobytes().hex() for hashes in signatures]
 
 
-def _sign_in_order(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _likenesses(size: int, left: pa.ListArray, right: pa.ListArray) -> pa.Array:
+    """The ``likeness`` of many pairs, which spares their signatures the way back into Spark."""
+    # A cell is the number of a pair, then a signed hash.
+    pairs = np.arange(len(left) + 1) << 32
+    cells = [np.repeat(pairs[:-1], lengths(side)) + side.flatten() for side in (left, right)]
+    ordered = np.sort(np.concatenate(cells))
+    starts, holders = runs(ordered)
+    bounds = np.searchsorted(ordered[starts], pairs - (1 << 31))
+    sampled, shared_before = np.minimum(np.diff(bounds), size), offsets_of(holders - 1)
+    shared = shared_before[bounds[:-1] + sampled] - shared_before[bounds[:-1]]
+    shares = np.divide(shared, sampled, out=np.ones(len(left)), where=sampled > 0)
+    return pa.array(shares, mask=np.asarray(right.is_null()))
+
+
+def _compare_in_order(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     last = pa.nulls(1, pa.list_(pa.int32()))
     for rows in slices(batches):
-        own, of_edited = _signatures(size, rows["text"]), _signatures(size, rows["edited"])
+        versions = rows["text"].to_pylist(), rows["edited"].to_pylist()
+        own, of_edited = map(_listed, zip(*map(partial(_sign_versions, size), *versions)))
         yield {
             "rest": rows["rest"],
             "fingerprint": _spelled(own),
             "edited_fingerprint": _spelled(of_edited),
-            "own": own,
-            "of_edited": of_edited,
-            "of_previous": pa.concat_arrays([last, own[:-1]]),
+            "near_edited": _likenesses(size, own, of_edited),
+            "near_previous": _likenesses(size, own, pa.concat_arrays([last, own[:-1]])),
         }
         last = own[-1:]

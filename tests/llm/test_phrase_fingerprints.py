@@ -54,5 +54,26 @@ def test_a_text_is_compared_with_its_edit_and_with_the_text_before(spark):
     assert found == [(1, 0.5, None), (2, 0, 0.5), (3, 1, 0), (4, 0, 1), (5, 1, 0)]
 
 
+def test_versions_compare_as_if_each_were_signed_alone(spark):
+    dice = random.Random(2)
+
+    def drawn() -> str:
+        return "".join(dice.choices("ab😀", k=dice.choice([0, 1, 2, 7, 40, 900])))
+
+    starts = [drawn() for _ in range(300)]
+    versions = [(start + drawn(), start + drawn()) for start in starts]
+    rows = frame(spark, "text string, edited string", versions)
+    compared = compare_edits(rows.select("*", F.array("text", "edited").alias("texts")), size=64)
+    texts = sorted({text for pair in versions for text in pair})
+    signed = fingerprints(corpus(spark, enumerate(texts)), size=64)
+    alone = {texts[number]: own for number, own in listed(signed, "doc_id", "fingerprint")}
+    found = listed(compared.select("rest.texts", "fingerprint", "edited_fingerprint"))
+    assert len(found) == len(versions)
+    for (text, edited), own, of_edited in found:
+        assert (own, of_edited) == (alone[text], alone[edited])
+    apart = likeness(signature(F.col("text"), 64), signature(F.col("edited"), 64), 64)
+    assert listed(compared, "near_edited") == listed(rows.select(apart))
+
+
 def test_an_empty_table(spark):
     assert fingerprints(corpus(spark, [])).isEmpty()

@@ -96,6 +96,19 @@ def similar_pairs(
         return SimilarPairs(stage(pairs), stage(found.copies.distinct()))
 
 
+def link_counts(found: SimilarPairs) -> DataFrame:
+    """Each of the ``copies`` with ``n_links``, the number of other documents similar to it.
+
+    Copies are counted and never paired. Different texts under one id pool their links.
+    """
+    sizes = found.copies.groupBy("original").agg(F.count("*").alias("holders"))
+    ends = found.pairs.selectExpr("stack(2, doc_a, doc_b, doc_b, doc_a) AS (partner, original)")
+    unequal = join_skewed(ends, sizes, "original").select("partner", "holders")
+    linked = sizes.withColumn("holders", F.col("holders") - 1).union(unequal)
+    counts = linked.groupBy("original").agg(F.sum("holders").alias("n_links"))
+    return join_skewed(found.copies, counts, "original")
+
+
 def similar_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),

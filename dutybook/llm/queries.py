@@ -96,6 +96,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similar_groups(documents(spark, data_dir))
 
 
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document with words: the first of its exact copies, and how many others are like it."""
+    return jaccard_join.link_counts(jaccard_join.similar_pairs(documents(spark, data_dir)))
+
+
 def training_shards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, key: str = "epoch-0"
 ) -> DataFrame:
@@ -136,6 +141,7 @@ JOBS = (
     quality_predictions,
     common_line_removal,
     near_duplicate_groups,
+    near_duplicate_links,
     document_fingerprints,
     file_licenses,
     document_lengths,

@@ -90,19 +90,21 @@ def test_no_link_is_lost_between_tiles(spark, tile_shingles, common_shingles):
     assert bag(found) == bag(expected)
 
 
-def test_every_pair_of_originals_is_listed_once(spark):
+def test_every_pair_of_originals_is_listed_once_and_every_link_counted(spark):
     dice = random.Random(5)
     sets = [frozenset(dice.sample("abcdefghijklm", dice.randint(7, 10))) for _ in range(150)]
     sets += [frozenset("stuvw"), frozenset("stuv"), frozenset("stuv")]
     rows = [*enumerate(map(" ".join, sets)), (None, "s t u v"), (900, None)]
-    pairs, copies = similar_pairs(corpus(spark, rows), Similarity(1), tile_shingles=100)
-    assert bag(copies) == bag([(number, sets.index(own)) for number, own in enumerate(sets)])
+    found = similar_pairs(corpus(spark, rows), Similarity(1), tile_shingles=100)
+    assert bag(found.copies) == bag([(number, sets.index(own)) for number, own in enumerate(sets)])
     expected = [
         (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(set(map(sets.index, sets))), 2)
         if is_similar(sets[a], sets[b], 80)
     ]
-    assert bag(pairs) == bag(expected)
+    assert bag(found.pairs) == bag(expected)
+    links = [sum(is_similar(own, other, 80) for other in sets) - 1 for own in sets]
+    assert bag(jaccard_join.link_counts(found), "doc_id", "n_links") == bag(list(enumerate(links)))
 
 
 def test_long_texts_on_both_sides_of_the_threshold(spark):
@@ -143,3 +145,4 @@ def test_the_sample(spark, sample_dir):
 
 def test_an_empty_table(spark):
     assert similar_groups(corpus(spark, [])).isEmpty()
+    assert jaccard_join.link_counts(similar_pairs(corpus(spark, []))).isEmpty()

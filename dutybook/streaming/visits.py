@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dutybook.catalog import VISITS
 from dutybook.functions.wallclock import day_of
@@ -9,21 +10,39 @@ from dutybook.operators.changes import is_delete, latest_changes
 from dutybook.operators.loading import BROKEN_RULE, judge_values
 from dutybook.sources.keyed import KeyedTable
 from dutybook.sources.raw import VISIT_VALUES, RawTables
+from dutybook.sources.scratch import current_scratch
 from dutybook.sources.sinks import OutputFolder, appended
 from dutybook.streaming.job import StreamJob
 
 
 class VisitIntake(StreamJob):
-    """Validates arriving visits into ``visits`` and ``quarantine``, however late they are."""
+    """Validates arriving visits into ``visits`` and ``quarantine``, however late they are.
+
+    The ids of the workers and homes are copied at every start to scratch tables that are laid out
+    by id, so that a batch reads only the buckets that it refers to.
+    """
 
     cache_batches = False
 
     def __init__(self, out: OutputFolder, workers: DataFrame, homes: DataFrame):
         super().__init__(out)
         self.parents = {"workers": workers, "homes": homes}
+        self._parent_ids: dict[str, KeyedTable] = {}
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        scratch = current_scratch(self.spark)
+        for key in VISITS.foreign_keys:
+            ids = KeyedTable(self.spark, scratch.new_path(), f"{key.column} bigint", [key.column])
+            ids.seed(self.parents[key.parent].select(F.col(key.column).cast("bigint")).distinct())
+            self._parent_ids[key.parent] = ids
+        return super().start(*streams, every=every)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = judge_values(batch, VISITS, self.parents)
+        referred_to = {
+            parent: ids.read(matching=batch.select(*ids.key).distinct())
+            for parent, ids in self._parent_ids.items()
+        }
+        verdicts = judge_values(batch, VISITS, referred_to)
         rejected = verdicts.rejected.withColumnRenamed(BROKEN_RULE, "outcome")
         self.out.write_all(
             {

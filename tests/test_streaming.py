@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime, timedelta
 from statistics import median
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,6 +19,7 @@ from dutybook.streaming.bookings import stream_booking_calendar, stream_booking_
 from dutybook.streaming.job import StreamJob
 from dutybook.streaming.logins import stream_failed_login_bursts
 from dutybook.streaming.timeclock import OverdueShifts, WeeklyHours, stream_overdue_shifts
+from dutybook.streaming.visits import VisitIntake
 from tests.by_hand import decide_on_arrival
 from tests.support import (
     add_file,
@@ -260,3 +262,18 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_pat
 def test_a_stream_over_a_missing_table_fails_at_once(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         RawTables(spark, tmp_path).stream("visits")
+
+
+def test_intake_opens_only_the_buckets_of_the_parents_that_it_needs(spark, tmp_path, monkeypatch):
+    references = enumerate([(1, 2), (-1, 2), (1, -2), (None, 2)])
+    visits = [(no, *parents, NOON.date(), True, None, 10, NOON) for no, parents in references]
+    raw = RawTables(spark, write_tables(tmp_path / "in", {"visits": visits}))
+    workers, homes = (spark.range(20_000).toDF(name) for name in ("worker_id", "home_id"))
+    monkeypatch.setattr(keyed, "read_parts", read := Mock(wraps=keyed.read_parts))
+    with settings(spark, {keyed.BUCKET_BYTES_SETTING: "8000"}):
+        job = VisitIntake(OutputFolder(spark, tmp_path / "out", "intake"), workers, homes)
+        outcomes = dict(listed(job.run(raw.stream("visits")), "outcome", "visit_count"))
+    assert outcomes == {"accepted": 1, "unknown_worker": 1, "unknown_home": 1, "not_null": 1}
+    for lookup in read.call_args_list[-2:]:
+        _, opened, _ = lookup.args
+        assert 0 < len(opened) <= 3 and all("/bucket=" in path for path in opened)

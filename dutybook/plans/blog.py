@@ -58,10 +58,11 @@ def blog_run(
     out = open_run("blog_run", raw, [*_TABLES, "login_attempts"], out_dir, as_of=as_of)
     tables = _load(raw, out, as_of).tables
     posts, authorship = tables["posts"], tables["authorship"]
-    people = out.write("people_with_digest", _with_digest(tables["people"]))
+    people = _with_digest(tables["people"])
 
-    directory, counts, bylines, logins = out.write_all(
+    _, directory, counts, bylines, logins = out.write_all(
         {
+            "people_with_digest": people,
             "reports/directory": partial(reports.people_directory, people, tables["addresses"]),
             "reports/author_counts": partial(reports.author_counts, posts, authorship),
             "reports/author_lists": partial(reports.author_lists, posts, authorship, people),

@@ -1,14 +1,14 @@
 """Wordings that identify common licences, by SPDX identifier.
 
-Each licence has its one-line notice first, and then, where it has one, the standard file header or
-the granting paragraph of its text.
+Each licence has its one-line notice first, and then, where it has them, its granting paragraph and
+its standard file header. Empty lines part the paragraphs of a wording.
 """
 
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
     "the {name} as published by the Free Software Foundation, either version {version} of the "
-    "License, or (at your option) any later version. This program is distributed in the hope that "
-    "it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "License, or (at your option) any later version.\n\nThis program is distributed in the hope "
+    "that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
     "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."
 )
 _BSD_CLAUSES = (
@@ -24,6 +24,33 @@ _BSD_ENDORSEMENT = (
     "endorse or promote products derived from this software without specific prior written "
     "permission."
 )
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED "
+    "AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+    "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    'software and associated documentation files (the "Software"), to deal in the Software '
+    "without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+    "persons to whom the Software is furnished to do so, subject to the following conditions:"
+)
+_MIT_TERMS = (
+    "The above copyright notice and this permission notice shall be included in all copies or "
+    "substantial portions of the Software.\n\n"
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
+    "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, "
+    "DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING "
+    "FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
 
 
 def _gnu(name: str, version: str) -> tuple[str, str]:
@@ -40,26 +67,28 @@ TEMPLATES = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
-        "persons to whom the Software is furnished to do so, subject to the following conditions:",
+        _MIT_GRANT,
+        f"{_MIT_GRANT}\n\n{_MIT_TERMS}",
     ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
-        "except in compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to "
-        'in writing, software distributed under the License is distributed on an "AS IS" BASIS, '
+        "except in compliance with the License. You may obtain a copy of the License at\n\n"
+        "http://www.apache.org/licenses/LICENSE-2.0\n\nUnless required by applicable law or agreed "
+        'to in writing, software distributed under the License is distributed on an "AS IS" BASIS, '
         "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License "
         "for the specific language governing permissions and limitations under the License.",
     ),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_CLAUSES),
+    "BSD-2-Clause": (
+        "Licensed under the BSD 2-Clause License.",
+        _BSD_CLAUSES,
+        f"{_BSD_CLAUSES}\n\n{_BSD_DISCLAIMER}",
+    ),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
         f"{_BSD_CLAUSES} {_BSD_ENDORSEMENT}",
+        f"{_BSD_CLAUSES} {_BSD_ENDORSEMENT}\n\n{_BSD_DISCLAIMER}",
     ),
     "ISC": (
         "Licensed under the ISC License.",

@@ -19,8 +19,14 @@ UNKNOWN = "unknown"
 LICENSE_FILE_NAME = r"(?i)^(licen[sc]e|copying|unlicense)([._-]|$)"
 # Templates are broadcast, so their total length is limited.
 MAX_TEMPLATE_CHARS = 10_000_000
+# The longest standard header, that of BSD-3-Clause, has an opening, three clauses and a disclaimer.
+HEADER_PARAGRAPHS = 5
 
 _FILE = ["doc_id", "path"]
+_WORD = r"[\p{L}\p{N}]+"
+_EMPTY_LINE = r"\n\h*+\r?\n"
+# A line that is empty or holds only comment marks, which in batch files, m4 and Fortran are words.
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+(?:(?i:rem|dnl|c)\h*+\r?)?\n"
 # English function words, which almost any text holds. They count, but are not searched for.
 _FUNCTION_WORDS = (
     "a all an and any are as at be but by can for from if in into is it its may not of on one or "
@@ -35,11 +41,14 @@ def scan_licenses(
 ) -> DataFrame:
     """Per ``doc_id`` and ``path``: the ``license``, its ``similarity`` and the file ``stated_in``.
 
-    Every line and paragraph of a text may be a header, and a licence file is also taken whole. The
-    passage with the highest TF-IDF cosine to a template, if at least ``min_similarity``, names the
-    file's own licence. A file without one has ``inherited`` that of the licence file in the nearest
-    folder above it. A licence file that resembles no template is ``UNKNOWN``, and still shields its
-    folder from the licences further up. With neither, the licence is null.
+    Every line, paragraph and block between empty lines may be a header, and a licence file is also
+    taken whole. Lines of only comment marks part paragraphs too. Spans of neighbouring paragraphs
+    find a header within a longer comment. The passage with the highest TF-IDF cosine to a template,
+    if at least ``min_similarity``, names the file's own licence.
+
+    A file without one has ``inherited`` that of the licence file in the nearest folder above it. A
+    licence file that resembles no template is ``UNKNOWN``, and still shields its folder from the
+    licences further up. With neither, the licence is null.
 
     Rows with the same id and path, nulls included, are one file. A null or empty text states
     nothing, and a null path inherits nothing. Ties go to the first licence and path by name.
@@ -56,7 +65,7 @@ def scan_licenses(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def _term_frequencies(text: Column) -> Column:
@@ -89,13 +98,17 @@ def _idf(license_count: int, holders: Column) -> Column:
 
 
 def _template_weights(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each template as a unit vector: ``license``, ``template``, ``term``, ``idf``, ``weight``."""
+    """Each template as a unit vector: ``license``, ``template``, ``term``, ``idf``, ``weight``.
+
+    A template ``is_long`` if it has several paragraphs.
+    """
     wordings = [(name, text) for name, texts in templates.items() for text in texts]
     if not 0 < sum(len(text) for _, text in wordings) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates must have from 1 to {MAX_TEMPLATE_CHARS} characters")
     rows = [F.struct(*map(F.lit, (number, *wording))) for number, wording in enumerate(wordings)]
     listed = spark.range(1).select(F.inline(F.array(*rows))).toDF("template", "license", "text")
-    terms = listed.select("template", "license", _term_frequencies(F.col("text")))
+    is_long = F.col("text").rlike(_PARAGRAPH_BREAK).alias("is_long")
+    terms = listed.select("template", "license", is_long, _term_frequencies(F.col("text")))
     holders = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
@@ -119,7 +132,7 @@ def _anchors(weights: DataFrame, min_similarity: float) -> list[str]:
 def _passages(
     files: DataFrame, weights: DataFrame, unseen_idf: Column, min_similarity: float
 ) -> DataFrame:
-    """The distinct lines, paragraphs and whole licence files that could be similar enough.
+    """The distinct passages that could be similar enough, of ``kind`` part, span or whole.
 
     Such a passage holds an anchor, and the words of the templates make up enough of its squared
     length. Each use of one adds at most 4 / e times its squared idf, and each other word at least
@@ -143,18 +156,43 @@ def _passages(
     def may_match(passage: Column) -> Column:
         return _given(_words(passage), lambda words: is_anchored(words) & is_dense(words))
 
+    def of_kind(kind: str, texts: Column) -> Column:
+        def label(passage: Column) -> Column:
+            return F.struct(F.lit(kind).alias("kind"), passage.alias("text"))
+
+        return F.transform(F.array_distinct(texts), label)
+
     text = F.col("text")
-    whole = F.array(F.when(_is_license_file(), text))
-    parts = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n\h*+\r?\n"), whole))
-    passages = F.explode(F.filter(parts, may_match)).alias("text")
+    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), lambda part: part.rlike(_WORD))
+    offered = F.concat(
+        of_kind("part", F.concat(F.split(text, "\n"), paragraphs, F.split(text, _EMPTY_LINE))),
+        of_kind("span", _given(paragraphs, _spans)),
+        of_kind("whole", F.array(F.when(_is_license_file(), text))),
+    )
+    passages = F.inline(F.filter(offered, lambda passage: may_match(passage["text"])))
     return files.where(is_anchored(_words(text))).select(*_FILE, passages).distinct()
 
 
+def _spans(paragraphs: Column) -> Column:
+    """The text of every two to ``HEADER_PARAGRAPHS`` neighbouring paragraphs."""
+
+    def of_length(length: int) -> Column:
+        spans = F.transform(paragraphs, lambda _, at: F.slice(paragraphs, at + 1, length))
+        return F.filter(spans, lambda span: F.size(span) == length)
+
+    spans = F.concat(*map(of_length, range(2, HEADER_PARAGRAPHS + 1)))
+    return F.transform(spans, lambda span: F.array_join(span, "\n"))
+
+
 def _cosines(passages: DataFrame, weights: DataFrame, unseen_idf: Column) -> DataFrame:
-    """The ``similarity`` of each passage to each template that it shares a term with."""
+    """The ``similarity`` of each passage to each template that it shares a term with.
+
+    A span is compared only with long templates, because a piece of one header can be all of another
+    licence's grant, as the first two of three BSD clauses are.
+    """
     postings = F.collect_list(F.struct("template", "license", "weight")).alias("postings")
     index = F.broadcast(weights.groupBy("term", "idf").agg(postings))
-    passage = [*_FILE, "passage"]
+    passage = [*_FILE, "kind", "passage"]
     named = passages.withColumn("passage", F.xxhash64("text"))
     terms = named.select(*passage, _term_frequencies(F.col("text"))).join(index, "term", "left")
     own = F.col("tf") * F.coalesce("idf", unseen_idf)
@@ -166,7 +204,9 @@ def _cosines(passages: DataFrame, weights: DataFrame, unseen_idf: Column) -> Dat
     dots = products.groupBy(*passage, "template", "license").agg(F.expr("sum(own * weight) AS dot"))
     squared = F.max(F.when(F.isnull("template"), F.col("dot"))).over(Window.partitionBy(*passage))
     cosines = dots.withColumn("similarity", F.round(F.col("dot") / F.sqrt(squared), 9))
-    return cosines.where(F.isnotnull("template")).select(*_FILE, "license", "similarity")
+    shapes = F.broadcast(weights.select("template", "is_long").distinct())
+    compared = cosines.join(shapes, "template").where("is_long OR kind != 'span'")
+    return compared.select(*_FILE, "license", "similarity")
 
 
 def _best_per_file(files: DataFrame, matches: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Recognising licences and handing them down folders. The files are made up for the tests."""
+"""Recognising licences and handing them down folders.
+
+The texts in ``license_samples`` are verbatim copies. All other files are made up for the tests.
+"""
 
 import math
 import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +22,10 @@ FILES = "doc_id bigint, path string, text string"
 MIT, APACHE = TEMPLATES["MIT"][0], TEMPLATES["Apache-2.0"][0]
 
 
+def sample(name: str) -> str:
+    return (Path(__file__).parent / "license_samples" / f"{name}.txt").read_text("utf-8")
+
+
 def terms(text: str) -> Counter:
     return Counter(re.findall(r"[^\W_]+", text.lower()))
 
@@ -55,13 +63,31 @@ def test_similarities_equal_a_dense_comparison_with_every_template(spark):
 
 def test_every_header_is_recognised_deep_in_a_file(spark):
     body = prose(random.Random(1), 2000)
-    headers = {name: textwrap.fill(texts[-1], 70) for name, texts in TEMPLATES.items()}
     rows = [
-        (0, name, f"{body}\n\n{textwrap.indent(header, '# ')}\n\n{body}")
-        for name, header in headers.items()
+        (no, name, f"{body}\n\n{textwrap.indent(textwrap.fill(text, 70), '# ')}\n\n{body}")
+        for name, texts in TEMPLATES.items()
+        for no, text in enumerate(texts)
     ]
     scanned = scan_licenses(frame(spark, FILES, rows))
-    assert dict(listed(scanned, "path", "license")) == {name: name for name in TEMPLATES}
+    assert bag(scanned, "path", "license") == bag([(name, name) for _, name, _ in rows])
+
+
+def test_a_commented_header_overrides_the_licence_of_its_folder(spark):
+    def in_long_comment(mark: str, end: str) -> str:
+        around = prose(random.Random(2), 300)
+        text = f"{around}\n\n{sample('py4j')}\n{around}"
+        return "".join(f"{mark} {line}".rstrip() + end for line in text.splitlines())
+
+    headers = [(sample("six_header"), "MIT"), (sample("xxhash_header"), "BSD-2-Clause")]
+    headers += [
+        (in_long_comment(mark, end), "BSD-3-Clause")
+        for mark in ("#", "//", " *", "--", ";;", "@REM", "dnl")
+        for end in ("\n", "\r\n")
+    ]
+    rows = [(no, "a/source", f"{header}code") for no, (header, _) in enumerate(headers)]
+    scanned = scan_licenses(frame(spark, FILES, [*rows, (-1, "a/LICENSE", APACHE)]))
+    found = bag(scanned.where("doc_id >= 0"), "doc_id", "license", "inherited")
+    assert found == bag([(no, name, False) for no, (_, name) in enumerate(headers)])
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

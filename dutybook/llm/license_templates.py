@@ -1,9 +1,15 @@
 """Wordings that identify common licences, by SPDX identifier.
 
 Each licence has its one-line notice first, and then, where it has them, its granting paragraph and
-its standard file header. Empty lines part the paragraphs of a wording.
+its standard file header. Its full text comes last, and for MIT and BSD is also the header. Empty
+lines part the paragraphs of a wording.
+
+The full texts serve for matching only. Those of AGPL-3.0, CC-BY-4.0 and CC-BY-NC-4.0 are rebuilt
+from GPL-3.0 and CC-BY-SA-4.0, and have not been compared with the published ones.
 """
 
+from importlib import resources
+
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
     "the {name} as published by the Free Software Foundation, either version {version} of the "
@@ -63,7 +69,12 @@ def _creative_commons(code: str, terms: str) -> tuple[str, str]:
     return f"Licensed under CC {code} 4.0.", spelled
 
 
-TEMPLATES = {
+def _full_text(name: str) -> str:
+    return (resources.files(__package__) / "license_texts" / f"{name}.txt").read_text("utf-8")
+
+
+_HEADER_IS_FULL_TEXT = ("MIT", "BSD-2-Clause", "BSD-3-Clause")
+_NOTICES_AND_HEADERS = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -112,3 +123,9 @@ TEMPLATES = {
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
+TEMPLATES = {
+    name: wordings if name in _HEADER_IS_FULL_TEXT else (*wordings, _full_text(name))
+    for name, wordings in _NOTICES_AND_HEADERS.items()
+}
+# LGPL-3.0 only adds permissions to GPL-3.0, so the two often come in one file.
+TEMPLATES["LGPL-3.0"] += (f"{_full_text('LGPL-3.0')}\n{_full_text('GPL-3.0')}",)

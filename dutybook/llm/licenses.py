@@ -44,7 +44,8 @@ def scan_licenses(
     Every line, paragraph and block between empty lines may be a header, and a licence file is also
     taken whole. Lines of only comment marks part paragraphs too. Spans of neighbouring paragraphs
     find a header within a longer comment. The passage with the highest TF-IDF cosine to a template,
-    if at least ``min_similarity``, names the file's own licence.
+    if at least ``min_similarity``, names the file's own licence. But a licence file that as a whole
+    is that similar to a template of several paragraphs is named by it, whatever its parts quote.
 
     A file without one has ``inherited`` that of the licence file in the nearest folder above it. A
     licence file that resembles no template is ``UNKNOWN``, and still shields its folder from the
@@ -188,7 +189,8 @@ def _cosines(passages: DataFrame, weights: DataFrame, unseen_idf: Column) -> Dat
     """The ``similarity`` of each passage to each template that it shares a term with.
 
     A span is compared only with long templates, because a piece of one header can be all of another
-    licence's grant, as the first two of three BSD clauses are.
+    licence's grant, as the first two of three BSD clauses are. The match of a whole licence file
+    with a long template ``is_decisive``.
     """
     postings = F.collect_list(F.struct("template", "license", "weight")).alias("postings")
     index = F.broadcast(weights.groupBy("term", "idf").agg(postings))
@@ -206,14 +208,16 @@ def _cosines(passages: DataFrame, weights: DataFrame, unseen_idf: Column) -> Dat
     cosines = dots.withColumn("similarity", F.round(F.col("dot") / F.sqrt(squared), 9))
     shapes = F.broadcast(weights.select("template", "is_long").distinct())
     compared = cosines.join(shapes, "template").where("is_long OR kind != 'span'")
-    return compared.select(*_FILE, "license", "similarity")
+    is_decisive = F.expr("is_long AND kind = 'whole'").alias("is_decisive")
+    return compared.select(*_FILE, "license", "similarity", is_decisive)
 
 
 def _best_per_file(files: DataFrame, matches: DataFrame) -> DataFrame:
     """Every file with the licence that it states itself, if any."""
     fallback = F.when(_is_license_file(), UNKNOWN).alias("license")
     offers = files.select(*_FILE, fallback).unionByName(matches, allowMissingColumns=True)
-    best = F.min_by(F.struct("license", "similarity"), _rank()).alias("best")
+    decisive_first = F.struct(~F.coalesce("is_decisive", F.lit(False)), _rank())
+    best = F.min_by(F.struct("license", "similarity"), decisive_first).alias("best")
     return offers.groupBy(*_FILE).agg(best).select(*_FILE, "best.*")
 
 

@@ -90,6 +90,23 @@ def test_a_commented_header_overrides_the_licence_of_its_folder(spark):
     assert found == bag([(no, name, False) for no, (_, name) in enumerate(headers)])
 
 
+def test_a_licence_file_is_named_by_its_whole_text(spark):
+    texts = [
+        (sample("GPL-3"), "GPL-3.0"),
+        (sample("LGPL-2.1"), "LGPL-2.1"),
+        (sample("LGPL-3"), "LGPL-3.0"),
+        (sample("LGPL-3") + sample("GPL-3"), "LGPL-3.0"),
+        (sample("py4j"), "BSD-3-Clause"),
+        (sample("zstandard"), "BSD-3-Clause"),
+        (f"{sample('LGPL-2.1')}\nThe icons:\n{MIT}", "LGPL-2.1"),
+    ]
+    rows = [(no, f"{no}/COPYING", text) for no, (text, _) in enumerate(texts)]
+    rows += [(no, f"{no}/src/main.c", "code") for no in range(len(texts))]
+    scanned = scan_licenses(frame(spark, FILES, rows)).collect()
+    assert {row.path: row.license for row in scanned} == {at: texts[no][1] for no, at, _ in rows}
+    assert min(row.similarity for row in scanned) > 0.9
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_the_nearest_licence_file_is_inherited(spark):
     tree = {

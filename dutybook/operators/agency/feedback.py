@@ -19,7 +19,8 @@ from dutybook.functions.text import words
 from dutybook.operators.skew import join_skewed, look_up
 from dutybook.sources.scratch import Scratch, stage
 
-MAX_THEMES = 20
+# The first fit has this many axes. They are doubled until the weakest is too weak for a theme.
+FIRST_AXES = 20
 TERMS_SHOWN = 6
 STEPS = 8
 # Each word is drawn to the origin as if by this many texts, so that chance makes no theme.
@@ -34,16 +35,17 @@ NO_THEME = -1
 
 
 def feedback_themes(
-    visits: DataFrame, themes: int | None = None, max_themes: int = MAX_THEMES
+    visits: DataFrame, themes: int | None = None, max_themes: int | None = None
 ) -> DataFrame:
     """Per worker and theme: its ``tone``, its ``terms``, the ``mentions`` and their ``share_pct``.
 
     A comment goes to the theme that its words lean to most. A theme is a ``complaint`` if its
     visits were missed more often than visits with feedback are in general, and otherwise
-    ``praise``. Unless the number of ``themes`` is given, it is read from the data, up to
-    ``max_themes``. Every word and comment takes part, but a stock phrase counts only once.
+    ``praise``. Unless the number of ``themes`` is given, it is read from the data, with no limit
+    but a ``max_themes`` that the caller sets. Every word and comment takes part, but a stock phrase
+    counts only once.
     """
-    if min(themes or 2, max_themes) < 2:
+    if (themes or 2) < 2 or (max_themes is not None and max_themes < 2):
         raise ValueError("it takes at least two themes to tell them apart")
     written = visits.where(F.isnotnull("worker_id") & (F.trim("feedback") != ""))
     comments = written.withColumn("text_id", F.xxhash64("feedback"))
@@ -73,10 +75,28 @@ def _word_uses(comments: DataFrame) -> DataFrame:
 
 
 def _learn_lexicon(
-    uses: DataFrame, themes: int | None, max_themes: int, scratch: Scratch
+    uses: DataFrame, themes: int | None, max_themes: int | None, scratch: Scratch
 ) -> DataFrame:
     """The words that speak for a theme, with its ``theme_id``, their ``leaning`` and ``mass``."""
-    axes = max(max_themes, 2 * (themes or 0))
+    axes = max(max_themes or FIRST_AXES, 2 * (themes or 0))
+    moved, center, strengths, turn = _fit_axes(uses, axes, scratch)
+    # Words that avoid each other take up axes too, with a negative strength. The doubling ends at
+    # the latest when the axes outnumber the words, as the surplus has no strength.
+    while not (themes or max_themes) and abs(strengths).min() >= MIN_STRENGTH:
+        axes *= 2
+        moved, center, strengths, turn = _fit_axes(uses, axes, scratch)
+
+    strengths = strengths.clip(min=0)
+    themes = themes or _count_themes(strengths)
+    # n themes span n - 1 axes.
+    leading = _project(center, (turn * np.sqrt(strengths))[:, : themes - 1])
+    return _sort_words(scratch.stage(moved.select("word", "mass", leading.alias("place"))), themes)
+
+
+def _fit_axes(
+    uses: DataFrame, axes: int, scratch: Scratch
+) -> tuple[DataFrame, np.ndarray, np.ndarray, np.ndarray]:
+    """The words' places, their center, and the axes' strengths and directions, strongest first."""
     # All pairs of words in one text weigh 1 together, so rambling can't tie every word to all.
     paired = uses.where("others > 0").withColumn("pair", F.expr("1 / (others * (others + 1))"))
     scattered = F.array(*[F.hash("word", F.lit(axis)) / 2**31 for axis in range(axes)])
@@ -89,11 +109,7 @@ def _learn_lexicon(
         places = moved.select("word", _project(center, whitening).alias("place"))
 
     strengths, turn = np.linalg.eigh(-agreement)
-    strengths = (-strengths).clip(min=0)
-    themes = themes or _count_themes(strengths)
-    # n themes span n - 1 axes.
-    leading = _project(center, (turn * np.sqrt(strengths))[:, : themes - 1])
-    return _sort_words(scratch.stage(moved.select("word", "mass", leading.alias("place"))), themes)
+    return moved, center, -strengths, turn
 
 
 def _move(places: DataFrame, paired: DataFrame, axes: int) -> DataFrame:

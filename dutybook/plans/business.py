@@ -51,10 +51,10 @@ def feedback_themes(
     spark: SparkSession,
     data_dir: str,
     themes: int | None = None,
-    max_themes: int = feedback.MAX_THEMES,
+    max_themes: int | None = None,
 ) -> DataFrame:
     """Find the themes of praise and complaint in visit feedback, and count them per worker.
 
-    Unless the number of ``themes`` is given, it is read from the data, up to ``max_themes``.
+    Unless the number of ``themes`` is given, it is read from the data, up to ``max_themes`` if set.
     """
     return feedback.feedback_themes(RawTables(spark, data_dir)["visits"], themes, max_themes)

@@ -255,6 +255,22 @@ def test_a_rare_complaint_is_found_among_words_that_are_all_commoner(spark):
     assert len(bag(found, "theme_id")) == 5
 
 
+def test_every_one_of_many_themes_is_found(spark):
+    # Feedback made up for the test: each of 26 workers has 16 words of their own.
+    dice = random.Random(4)
+
+    def comment(owner: int) -> str:
+        numbers = dice.sample(range(100 * owner, 100 * owner + 16), 5)
+        return " ".join(map(str, numbers)).translate(str.maketrans("0123456789", "abcdefghij"))
+
+    workers = range(1, 27)
+    rows = [(worker, True, comment(worker)) for worker in workers for _ in range(100)]
+    visits = frame(spark, "worker_id bigint, done boolean, feedback string", rows)
+    found = feedback.feedback_themes(visits).collect()
+    assert sorted((row.worker_id, row.mentions) for row in found) == [(no, 100) for no in workers]
+    assert len({row.theme_id for row in found} - {feedback.NO_THEME}) == len(workers)
+
+
 def test_themes_learned_from_words_alone_tell_missed_visits_from_done_ones(spark, sample_dir):
     missed = """SELECT worker_id, count(*) FROM visits
                 WHERE NOT done AND trim(feedback) <> '' AND worker_id IS NOT NULL GROUP BY ALL"""

@@ -1,5 +1,6 @@
 """Helpers to build small tables and to compare results."""
 
+import re
 from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from dutybook.cli import jobs
 from dutybook.operators.skew import HOT_KEY_ROWS_SETTING
@@ -175,6 +176,30 @@ def plan_of(rows: DataFrame) -> str:
     return explain(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def counting_scans(spark: SparkSession):
+    """Count, by folder, the scans of all that is written or collected in the ``with`` block."""
+    plans, scans = [], Counter()
+    frame_type = type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame_type.collect
+
+    def recorded_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    def recorded_collect(rows: DataFrame) -> list:
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    whole_paths = {"spark.sql.maxMetadataStringLength": "10000"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, whole_paths):
+        patch.setattr(DataFrameWriter, "parquet", recorded_write)
+        patch.setattr(frame_type, "collect", recorded_collect)
+        yield scans
+    scan = r"\) Scan parquet.*\n(?:.+\n)*?Location: \w+ \[file:(.+)\]"
+    scans.update(map(Path, re.findall(scan, "\n".join(plans))))
+
+
 def files_under(folder: Path | str) -> set[Path]:
     """All files in a folder tree."""
     return {path for path in Path(folder).rglob("*") if path.is_file()}

@@ -9,7 +9,16 @@ from dutybook.cli import jobs
 from dutybook.definitions import definition
 from dutybook.sources.raw import RAW_SCHEMAS, RawTables
 from tests import by_hand
-from tests.support import assert_same, bag, frame, listed, run_sql, stopping_at, write_tables
+from tests.support import (
+    assert_same,
+    bag,
+    counting_scans,
+    frame,
+    listed,
+    run_sql,
+    stopping_at,
+    write_tables,
+)
 
 DAY, FIRST, SECOND = date(2024, 5, 1), datetime(2024, 4, 1), datetime(2024, 12, 5)
 PLACE = ("Lima", "Sul", "Rua A", None, "1", "media")
@@ -87,6 +96,22 @@ def test_a_quarantined_child_is_readmitted_once_its_parent_arrives(spark, tmp_pa
     assert rules == {1: "repeated_key", 2: "unknown_home"}
 
 
+def test_a_second_load_searches_the_stored_visits_once(spark, tmp_path, run):
+    tables = {
+        "roster": [(1, "worker", "Ada", None, "1"), (2, "owner", "Bo", None, "2")],
+        "homes": [(1, 2, *PLACE)],
+        "visits": [(*visit(1), FIRST)],
+        "later_visits": [(no, *visit(key), SECOND) for no, key in enumerate([1, 2, 2, None])],
+    }
+    write_tables(tmp_path / "raw", tables)
+    with counting_scans(spark) as scans:
+        outcomes = run("incremental_agency_load", "raw", "out")
+    assert scans[tmp_path / "out/visits/part=stored"] == 1
+    assert bag(outcomes.where("source_table = 'later_visits'"), "row_id", "outcome") == bag(
+        [(0, "repeated_key"), (1, "accepted"), (2, "repeated_key"), (3, "bad_value")]
+    )
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_a_stopped_second_load_equals_inserting_row_by_row(spark, tables, request, tmp_path):
     folder = request.getfixturevalue(tables)

@@ -45,6 +45,27 @@ def test_appended_rows_use_up_ids_and_only_good_rows_claim_a_value(spark, worker
     )
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_an_append_bears_null_and_repeated_keys_on_both_sides(spark):
+    stored = [(1, "Ada", "1"), (1, "Ada", "1"), (None, "Bo", "2"), (3, "Cy", None)]
+    expected = [
+        (None, 1, "7", "repeated_key"),
+        (None, 4, "2 ", "repeated_value"),
+        (1, 4, "7", None),
+        (1, 4, "7", "repeated_key"),
+        (2, None, "8", "not_null"),
+        (3, 5, None, "not_null"),
+        (4, 3, "8", "repeated_key"),
+        (5, 5, "8", None),
+    ]
+    schema = "place int, worker_id bigint, tax_id string, full_name string"
+    offers = frame(spark, schema, [(*row[:3], "Di") for row in expected])
+    table = frame(spark, WORKERS.schema, stored)
+    judged = loading.append_rows(table, offers, WORKERS, {}, "place", NOW).rows
+    assert bag(judged, "place", "worker_id", "tax_id", "broken_rule") == bag(expected)
+    assert loading.append_rows(table, offers.limit(0), WORKERS, {}, "place", NOW).rows.isEmpty()
+
+
 def test_a_load_quarantines_repeated_ids_and_loses_no_row(spark, tmp_path):
     expected = [(1, None, "not_null"), (1, "Ada", None), (2, "Bo", None), (2, "Cy", "repeated_key")]
     expected += [(3, "Di", None), (3, "Di", "repeated_key"), (4, "Cy", None)]

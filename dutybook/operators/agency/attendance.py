@@ -18,24 +18,46 @@ COUNTS = ["total_visits", "done_visits"]
 FACTS = ["worker_id", "visit_date", "done"]
 
 
-def count_visits(visits: DataFrame, *also_by: Column | str) -> DataFrame:
-    """``total_visits`` and ``done_visits`` per named worker and ``also_by``."""
-    return (
-        visits.where(F.isnotnull("worker_id"))
-        .groupBy("worker_id", *also_by)
-        .agg(F.count("*").alias("total_visits"), F.count_if(was_done()).alias("done_visits"))
-    )
+def count_visits(
+    visits: DataFrame,
+    *also_by: Column | str,
+    only: Column | None = None,
+    overall: Sequence[Column] = (),
+) -> DataFrame:
+    """``total_visits`` and ``done_visits`` per named worker and ``also_by``.
 
+    With ``only`` they count just the visits that meet it. The aggregates ``overall`` see them all.
+    """
+    counted = F.lit(True) if only is None else only
+    counts = [
+        F.count_if(counted).alias("total_visits"),
+        F.count_if(counted & was_done()).alias("done_visits"),
+    ]
+    named = visits.where(F.isnotnull("worker_id"))
+    return named.groupBy("worker_id", *also_by).agg(*counts, *overall)
 
-def year_counts(visits: DataFrame, year: int) -> DataFrame:
-    """The counts of every worker who has a visit in ``year``."""
-    return count_visits(visits.where(in_year("visit_date", year)))
 
+def year_counts(visits: DataFrame, year: int, *overall: Column) -> DataFrame:
+    """The counts of every worker who has a visit in ``year``.
 
-def attendance_rate(workers: DataFrame, visits: DataFrame, year: int) -> DataFrame:
-    """Append each worker's counts and ``rate_pct`` for ``year``; all are 0 without visits."""
-    counted = workers.join(year_counts(visits, year), "worker_id", "left").fillna(0, COUNTS)
-    return counted.withColumn("rate_pct", rate_pct())
+    ``overall`` are further aggregates over the visits of any date, taken from the same scan.
+    Workers whose visits all lie outside ``year`` then have a row too.
+    """
+    that_year = in_year("visit_date", year)
+    if overall:
+        return count_visits(visits, only=that_year, overall=overall)
+    return count_visits(visits.where(that_year))
+
+
+def attendance_rate(
+    workers: DataFrame, visits: DataFrame, year: int, *overall: Column
+) -> DataFrame:
+    """Append each worker's counts and ``rate_pct`` for ``year``; all are 0 without visits.
+
+    The aggregates ``overall``, as in ``year_counts``, are null for a worker without any visit.
+    """
+    counted = workers.join(year_counts(visits, year, *overall), "worker_id", "left")
+    return counted.fillna(0, COUNTS).withColumn("rate_pct", rate_pct())
 
 
 def running_attendance(visits: DataFrame, year: int, other_years: bool = False) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dutybook.catalog import HOMES, OWNERS, VISITS, WORKERS
 from dutybook.defaults import AS_OF, ATTENDANCE_THRESHOLD, YEAR
 from dutybook.functions.attendance import falls_short
-from dutybook.functions.wallclock import in_year
 from dutybook.operators import changes, loading
 from dutybook.operators.agency import attendance
 from dutybook.operators.numbering import next_id
@@ -17,6 +16,7 @@ from dutybook.plans import agency, scheduling
 from dutybook.plans.loader import Loader, sides_of
 from dutybook.plans.run import open_run
 from dutybook.sources.raw import RawTables, members_of
+from dutybook.sources.scratch import stage
 from dutybook.sources.sinks import STORED_PART, OutputFolder, appended, in_parallel
 
 # Each table with the raw table and the kind of member that it comes from, parents first.
@@ -111,34 +111,32 @@ def agency_year_end(
     out = OutputFolder(spark, out_dir, "agency_year_end", year=year, threshold=threshold)
     loaded, merged, purged, booked = map(out.path_of, ("loaded", "merged", "purged", "booked"))
 
-    agency.agency_load(spark, data_dir, loaded)
+    outcomes = agency.agency_load(spark, data_dir, loaded)
     at_load = RawTables(spark, loaded)
-    visits = _merge_valid_changes(at_load, merged)
-    removals = _remove_short_workers(RawTables(spark, merged), purged, year, threshold)
-    # The ids of rejected and deleted visits are not given out again.
-    used = raw["visits"].select("visit_id").union(raw["visit_changes"].select("visit_id"))
+    _merge_valid_changes(at_load, merged)
+    rates = _remove_short_workers(RawTables(spark, merged), purged, year, threshold)
+    # The ids of rejected and deleted visits are not given out again; the feed has the deleted ones.
+    rejected = outcomes.where("source_table = 'visits' AND NOT accepted")
+    known = rates.select("highest_id").union(rejected.select("row_id"))
+    used = raw["visit_changes"].select("visit_id").union(known)
     bookings = scheduling.book_recurring_visits(
         spark, purged, booked, copy_stored=True, first_visit_id=next_id(used, "visit_id")
     )
 
-    tested = in_year("visit_date", year)
     tallies = [
         at_load["visits"].groupBy("worker_id").agg(F.count("*").alias("loaded_visits")),
-        visits.groupBy("worker_id").agg(
-            F.count("*").alias("merged_visits"),
-            F.count_if(tested).alias("total_visits"),
-            F.count_if(tested & F.col("done")).alias("done_visits"),
-        ),
-        removals.select("worker_id", F.lit(True).alias("removed")),
         bookings.groupBy("worker_id").agg(F.count("*").alias("booked_visits")),
     ]
-    totals = at_load.members("worker").select("worker_id")
+    totals = rates
     for tally in tallies:
         totals = totals.join(tally, "worker_id", "left")
-    return totals.fillna(0).fillna(False)
+    removed = falls_short(threshold).alias("removed")
+    return totals.fillna(0).select(
+        "worker_id", "loaded_visits", "merged_visits", *attendance.COUNTS, removed, "booked_visits"
+    )
 
 
-def _merge_valid_changes(raw: RawTables, out_dir: str) -> DataFrame:
+def _merge_valid_changes(raw: RawTables, out_dir: str) -> None:
     """Write the next ``visits``, and the changes that break a rule to ``quarantine``."""
     out = open_run("valid_changes", raw, ["visits", "visit_changes", "roster", "homes"], out_dir)
 
@@ -151,14 +149,19 @@ def _merge_valid_changes(raw: RawTables, out_dir: str) -> DataFrame:
         merged = changes.merge_changes(stored, kept, "visit_id", VISITS.values, "recorded_at")
         return [merged, verdicts.rejected.distinct()]
 
-    return out.write_together(["visits", "quarantine"], tables)[0]
+    out.write_together(["visits", "quarantine"], tables)
 
 
 def _remove_short_workers(raw: RawTables, out_dir: str, year: int, threshold: int) -> DataFrame:
-    """Write the remaining ``workers`` and the ``removals``, and return the latter."""
+    """Write the remaining ``workers`` and the ``removals``, and return every worker's attendance.
+
+    The same scan of the visits gives each worker's ``merged_visits`` and their ``highest_id``.
+    """
     out = open_run("removals", raw, ["roster", "visits"], out_dir, year=year, threshold=threshold)
     workers = raw.members("worker").select(*WORKERS.columns)
-    rates = attendance.attendance_rate(workers.drop("tax_id"), raw["visits"], year)
-    removals = out.write("removals", rates.where(falls_short(threshold)))
-    out.write("workers", workers.join(removals, "worker_id", "left_anti"))
-    return removals
+    overall = [F.count("*").alias("merged_visits"), F.max("visit_id").alias("highest_id")]
+    rates = stage(attendance.attendance_rate(workers, raw["visits"], year, *overall))
+    is_short = falls_short(threshold)
+    out.write("removals", rates.where(is_short).drop("tax_id", "merged_visits", "highest_id"))
+    out.write("workers", rates.where(~is_short).select(*WORKERS.columns))
+    return rates

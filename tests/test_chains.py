@@ -143,6 +143,35 @@ def test_a_stopped_year_end_leaves_each_visit_once(spark, awkward_dir, tmp_path)
     assert bag(spark.read.parquet(f"{tmp_path}/purged/workers"), "worker_id") == bag(remaining)
 
 
+@pytest.mark.parametrize(("loaded_id", "first_free_id"), [(4, 51), (60, 61)])
+def test_a_year_end_counts_the_merged_visits_once(spark, tmp_path, run, loaded_id, first_free_id):
+    last_year = (loaded_id, 3, 1, date(2023, 5, 1), False, None, Decimal(0))
+    loaded = [visit(1), visit(1), visit(1, worker_id=2, done=False), visit(2), last_year]
+    rejected = [visit(None), visit(50, worker_id=None)]
+    tables = {
+        "roster": [(no, "worker", "Ada", None, str(no)) for no in (1, 2, 3, 4, 4, None)]
+        + [(9, "owner", "Bo", None, "9")],
+        "homes": [(1, 9, *PLACE), (99, None, *PLACE)],
+        "visits": [(*row, FIRST) for row in loaded + rejected],
+        "visit_changes": [(1, SECOND, "D", *visit(2))] * 2,
+        "schedule_requests": [(no, SECOND, "count", no, 1, "mensal", None, 1) for no in (1, 2)],
+    }
+    write_tables(tmp_path / "raw", tables)
+    with counting_scans(spark) as scans:
+        totals = run("agency_year_end", "raw", "out").collect()
+    assert sorted(totals) == [
+        (1, 2, 1, 1, 1, False, 1),
+        (2, 1, 1, 1, 0, True, 0),
+        (3, 1, 1, 0, 0, False, 0),
+        (4, 0, 0, 0, 0, False, 0),
+    ]
+    assert listed(spark.read.parquet(f"{tmp_path}/out/purged/removals")) == [(2, "Ada", 1, 0, 0.0)]
+    booked = spark.read.parquet(f"{tmp_path}/out/booked/visits/part=booked")
+    assert listed(booked, "visit_id") == [(first_free_id,)]
+    # The load reads the references and then the rows; the merged visits are counted and copied.
+    assert scans[tmp_path / "raw/visits.parquet"] == scans[tmp_path / "out/merged/visits"] == 2
+
+
 def test_merging_accounts_again_keeps_every_row(spark, awkward_dir, tmp_path, run):
     first = bag(jobs()["blog_account_merge"](spark, awkward_dir, tmp_path / "once"), "outcome")
     assert bag(run("blog_account_merge", "once", "twice"), "outcome") == {
